@@ -18,18 +18,19 @@ def round_measure(value: Column | str) -> Column:
     return F.rint(as_column(value) * 100) / 100
 
 
-def _hash(*values: Column | str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*values), 64 - _HASH_BITS)
-
-
 def hashed_key(natural_key: Column | str) -> Column:
-    """A positive surrogate key that depends on the natural key alone, for small dimensions."""
-    return _hash(natural_key) + 1
+    """A positive surrogate key for a small dimension, from the MD5 digest of its natural key.
+
+    It is the same in every load, and any other system can compute it too.
+    """
+    leading_digits = F.substring(F.md5(natural_key), 1, _HASH_BITS // 4)
+    return F.conv(leading_digits, 16, 10).cast("bigint") + 1
 
 
 def stable_fraction(value: Column | str, seed: int) -> Column:
     """A number spread evenly over [0, 1) that depends only on the value and the seed."""
-    return _hash(value, F.lit(seed).cast("bigint")) / 2**_HASH_BITS
+    hashed = F.xxhash64(value, F.lit(seed).cast("bigint"))
+    return F.shiftrightunsigned(hashed, 64 - _HASH_BITS) / 2**_HASH_BITS
 
 
 def or_zero(value: Column | str) -> Column:

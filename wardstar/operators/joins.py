@@ -28,21 +28,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(rekeyed, list(on), how)
 
 
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a flat table now, and mark it for broadcast if it measures at most ``limit`` bytes.
-
-    Left alone, Spark learns that a derived table is small only after it has shuffled the other
-    side of the join. A table over the limit is joined by shuffle as usual.
-    """
-    table = materialize(table)
+def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure a table of flat columns, and tell whether it takes at most ``limit`` bytes."""
     text_bytes = [
         F.coalesce(F.octet_length(name), F.lit(0))
         for name, kind in table.dtypes
         if kind == "string"
     ]
     row_bytes = sum(text_bytes, F.lit(8 * (len(table.columns) + 1)))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute a table now, and mark it for broadcast if it :func:`fits_broadcast`.
+
+    Left alone, Spark learns that a derived table is small only after it has shuffled the other
+    side of the join. A table over the limit is joined by shuffle as usual.
+    """
+    table = materialize(table)
+    return F.broadcast(table) if fits_broadcast(table, limit) else table
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

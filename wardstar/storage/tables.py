@@ -166,6 +166,9 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self._newest().drop(self._WRITTEN)
 
+    def has(self, label: str) -> bool:
+        return self._changes.has(label)
+
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replace all stored rows of the keys in ``rows``, unless this label was applied before."""
         versions = self._changes.versions

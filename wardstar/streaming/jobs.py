@@ -1,0 +1,105 @@
+"""Jobs that replay a folder of raw tables through a stream, with a stop and restart on the way."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardstar.config import HEMOGLOBIN, RED_CELLS
+from wardstar.operators.joins import broadcast_if_small
+from wardstar.sources import schemas
+from wardstar.sources.records import Records
+from wardstar.sources.selections import events_of, items_labelled
+from wardstar.star.builder import StarBuilder
+from wardstar.star.dimensions import all_time_values
+from wardstar.star.facts import admitting_units
+from wardstar.star.model import PROVIDERS
+from wardstar.streaming import loads, monitors, totals
+from wardstar.streaming.feeds import replay
+from wardstar.streaming.sinks import LiveTable
+
+
+def _labelled(feed: DataFrame, records: Records, label: str) -> DataFrame:
+    return events_of(feed, items_labelled(records["d_items"], label))
+
+
+def stream_transfusion_facts(spark: SparkSession, source: str) -> DataFrame:
+    """Transfusion facts, appended once each as administrations arrive."""
+    star = StarBuilder(Records(spark, source))
+    units = admitting_units(star.records["transfers"], star.dimension(PROVIDERS))
+    job = partial(
+        loads.transfusion_facts,
+        products=broadcast_if_small(star.blood_items),
+        units=broadcast_if_small(units),
+    )
+    return replay(star.records, ["inputevents"], job).select(
+        "encounter_num",
+        "patient_num",
+        "concept_cd",
+        "careunit",
+        "start_time",
+        "end_time",
+        "tval_char",
+        "quantity_num",
+    )
+
+
+def stream_event_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """The administration feed without re-sent copies, but with every correction."""
+    return replay(Records(spark, source), ["inputevents"], loads.deduplicated_events)
+
+
+def stream_date_dimension(spark: SparkSession, source: str) -> DataFrame:
+    """A date dimension that grows from the administration and bedside feeds, under fixed keys."""
+    columns = {table: schemas.time_columns(table) for table in ("inputevents", "chartevents")}
+
+    def job(*feeds: DataFrame, location: str) -> LiveTable:
+        values = all_time_values(dict(zip(columns, feeds, strict=True)), columns)
+        return loads.date_dimension(values, location=location)
+
+    dates = replay(Records(spark, source), list(columns), job)
+    return dates.select("date_id", "full_date", "taarich_amiti")
+
+
+def stream_product_usage(spark: SparkSession, source: str) -> DataFrame:
+    """Red-cell use per stay, kept current without waiting for the warehouse load."""
+    records = Records(spark, source)
+
+    def job(events: DataFrame, location: str) -> LiveTable:
+        return totals.product_usage(_labelled(events, records, RED_CELLS), location=location)
+
+    return replay(records, ["inputevents"], job)
+
+
+def stream_daily_item_volume(spark: SparkSession, source: str) -> DataFrame:
+    """Daily totals of every administered item, revised when late entries arrive."""
+    records = Records(spark, source)
+    job = partial(totals.daily_item_volume, d_items=records["d_items"])
+    return replay(records, ["inputevents"], job)
+
+
+def stream_current_unit(spark: SparkSession, source: str) -> DataFrame:
+    """Where each stay was admitted and where it moved last, from the transfer feed."""
+    return replay(Records(spark, source), ["transfers"], totals.current_unit)
+
+
+def stream_transfusion_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """Each stay's runs of red-cell bags, merged when a late entry closes the gap between two."""
+    records = Records(spark, source)
+
+    def job(events: DataFrame, location: str) -> LiveTable:
+        red_cells = _labelled(events, records, RED_CELLS)
+        return monitors.transfusion_sessions(red_cells, location=location)
+
+    return replay(records, ["inputevents"], job)
+
+
+def stream_low_hemoglobin_response(spark: SparkSession, source: str) -> DataFrame:
+    """Hemoglobin readings below 7 and the red cells that followed, whichever feed came first."""
+    records = Records(spark, source)
+
+    def job(charted: DataFrame, given: DataFrame, location: str) -> LiveTable:
+        readings = _labelled(charted, records, HEMOGLOBIN)
+        red_cells = _labelled(given, records, RED_CELLS)
+        return monitors.low_hemoglobin_response(readings, red_cells, location=location)
+
+    return replay(records, ["chartevents", "inputevents"], job)
