@@ -16,7 +16,7 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 # A second later than any that to_seconds gives, which closes open intervals.
-END_OF_TIME = 10_000 * 366 * DAY
+END_OF_TIME = 2**39
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 

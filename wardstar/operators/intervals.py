@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from wardstar.functions.times import END_OF_TIME, to_seconds
 from wardstar.operators.joins import broadcast_if_small, lookup, spread, union_all
 from wardstar.operators.scans import Measure, measure_inputs, measure_totals
+from wardstar.storage.scratch import materialize
 
-# A key with more intervals than this is joined through shared cells instead of directly.
 DIRECT_JOIN_ROWS = 128
 
+# The slot widths tried for crowded keys, as powers of two seconds: from 4 minutes to 12 days.
+_SLOT_BITS = (8, 12, 16, 20)
+
 
 def as_spans(
     rows: DataFrame, start: str, end: str, *columns: str, open_ended: bool = False
@@ -46,9 +49,8 @@ def overlap_join(
     the right side's ``labels`` and the ``measures``. Each overlap is counted in exactly one
     result row, so aggregating the result equals aggregating all overlapping pairs.
 
-    Keys with at most ``direct_rows`` right rows are simply joined. For the others, time is cut
-    into nested cells of 1, 2, 4, ... seconds and the right side is aggregated per cell, so a left
-    row meets a few dozen cells however many intervals lie there.
+    A left row is never compared with more than ``direct_rows`` right rows at a time. Keys with no
+    more than that are simply joined, and the others go through :func:`_join_by_cells`.
     """
     measures = measures or {}
     right = right.select(*keys, *labels, *measure_inputs(measures), "_from", "_until")
@@ -57,32 +59,14 @@ def overlap_join(
         return _join_directly(left, right, keys)
 
     crowded = broadcast_if_small(crowded)
-    ordinary = _join_directly(
-        left.join(crowded, list(keys), "left_anti"),
-        right.join(crowded, list(keys), "left_anti"),
-        keys,
-    )
+    sides = (left, right)
+    ordinary = _join_directly(*(side.join(crowded, list(keys), "left_anti") for side in sides), keys)
     left, right = (
-        spread(side.join(crowded, list(keys), "left_semi"), *side.columns) for side in (left, right)
+        materialize(spread(side.join(crowded, list(keys), "left_semi"), *side.columns))
+        for side in sides
     )
-
-    # Either a left row starts inside a right one, or the right one starts later inside the left.
-    rest_of_left = left.withColumn("_from", F.col("_from") + 1)
-    right_levels, left_levels = _levels(right), _levels(rest_of_left)
-    cases = [(_cells_at_start(left, right_levels), _covering_cells(right, right_levels))]
-    if left_levels:
-        cases.append(
-            (_covering_cells(rest_of_left, left_levels), _cells_at_start(right, left_levels))
-        )
-
-    cell = [*keys, "_level", "_cell"]
-    joined = [ordinary]
-    for left_cells, right_cells in cases:
-        totals = right_cells.groupBy(*cell, *labels).agg(
-            F.count("*").alias("_rows"), *measure_totals(measures)
-        )
-        joined.append(lookup(left_cells, totals, cell, "inner").select(*ordinary.columns))
-    return union_all(joined)
+    by_cells = _join_by_cells(left, right, keys, labels, measures, direct_rows)
+    return union_all([ordinary, by_cells.select(*ordinary.columns)])
 
 
 def _join_directly(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,28 +78,101 @@ def _join_directly(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
-def _levels(spans: DataFrame) -> int:
-    """How many cell sizes it takes to cover the longest of the spans."""
-    longest = spans.agg(F.max(F.col("_until") - F.col("_from"))).first()[0]
-    return (longest or 0).bit_length()
+def _join_by_cells(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    labels: Sequence[str],
+    measures: Mapping[str, Measure],
+    direct_rows: int,
+) -> DataFrame:
+    """Find overlaps as starts that lie inside a span of the other side.
 
+    Time is cut into slots that hold few right-side starts and ends. In the slot of either end, a
+    span is compared with the starts there. Between its ends it covers whole slots, and those are
+    grouped as in a segment tree into cells of 1, 2, 4, ... slots. The right side is aggregated per
+    cell, so even a span over millions of rows takes a few dozen lookups.
+    """
+    bits = _slot_bits(right, keys, direct_rows)
+    slot, cell = [*keys, "_slot"], [*keys, "_level", "_cell"]
+
+    def totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*by, *labels).agg(F.count("*").alias("_rows"), *measure_totals(measures))
+
+    # Left rows that start inside a right one.
+    starts, levels = _starts(left, bits), _levels(right, bits)
+    found = [_join_directly(starts, _ends(right, bits), slot)]
+    if levels:
+        slots = _enclosing_cells(starts.select(*slot).distinct(), levels)
+        covers = totals(_covering_cells(right, bits, levels), cell)
+        found.append(lookup(starts, totals(lookup(slots, covers, cell, "inner"), slot), slot, "inner"))
+
+    # Right rows that start later, inside a left one.
+    rest = left.withColumn("_from", F.col("_from") + 1).where("_from < _until")
+    starts, levels = _starts(right, bits), _levels(rest, bits)
+    found.append(_join_directly(_ends(rest, bits), starts, slot))
+    if levels:
+        inside = totals(_enclosing_cells(totals(starts, slot), levels), cell)
+        found.append(lookup(_covering_cells(rest, bits, levels), inside, cell, "inner"))
+    return union_all(found)
+
+
+def _slot_bits(spans: DataFrame, keys: Sequence[str], direct_rows: int) -> int:
+    """The widest slot, as a power of two seconds, in which no key has too many starts and ends.
+
+    A slot of one second always does, because a span covers it wholly or not at all. Open ends
+    don't count, as they lie on a slot boundary.
+    """
+    too_wide = (
+        spans.withColumn("_at", F.explode(F.array_distinct(F.array("_from", F.col("_until") - 1))))
+        .where(F.col("_at") < END_OF_TIME - 1)
+        .withColumn("_bits", F.explode(F.lit(list(_SLOT_BITS))))
+        .groupBy(*keys, "_bits", F.expr("shiftright(_at, _bits)"))
+        .count()
+        .where(F.col("count") > direct_rows)
+        .agg(F.min("_bits"))
+        .first()[0]
+    )
+    return max((bits for bits in _SLOT_BITS if too_wide is None or bits < too_wide), default=0)
+
+
+def _whole_slots(bits: int) -> tuple[Column, Column]:
+    """The first slot that a span covers wholly, and the one after the last."""
+    return F.shiftright(F.col("_from") - 1, bits) + 1, F.shiftright("_until", bits)
+
+
+def _starts(spans: DataFrame, bits: int) -> DataFrame:
+    """Each span's first second, in its slot."""
+    return spans.withColumns({"_until": F.col("_from") + 1, "_slot": F.shiftright("_from", bits)})
 
-def _at_each_level(rows: DataFrame, levels: int) -> DataFrame:
-    return rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
 
+def _ends(spans: DataFrame, bits: int) -> DataFrame:
+    """Each span in the slots that it covers only in part."""
+    first, beyond = _whole_slots(bits)
+    touched = F.array(F.shiftright("_from", bits), F.shiftright(F.col("_until") - 1, bits))
+    placed = spans.withColumn("_slot", F.explode(F.array_distinct(touched)))
+    return placed.where((F.col("_slot") < first) | (F.col("_slot") >= beyond))
 
-def _cell_of(second: str) -> Column:
-    return F.expr(f"shiftright({second}, _level)")
+
+def _levels(spans: DataFrame, bits: int) -> int:
+    """How many cell sizes it takes to cover the whole slots of the longest span."""
+    first, beyond = _whole_slots(bits)
+    return max(spans.agg(F.max(beyond - first)).first()[0] or 0, 0).bit_length()
+
+
+def _at_each_level(rows: DataFrame, levels: int) -> DataFrame:
+    return rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
 
 
-def _cells_at_start(spans: DataFrame, levels: int) -> DataFrame:
-    """One row for each cell that holds the span's first second."""
-    return _at_each_level(spans, levels).withColumn("_cell", _cell_of("_from"))
+def _enclosing_cells(slots: DataFrame, levels: int) -> DataFrame:
+    """One row for each cell that holds the slot."""
+    return _at_each_level(slots, levels).withColumn("_cell", F.expr("shiftright(_slot, _level)"))
 
 
-def _covering_cells(spans: DataFrame, levels: int) -> DataFrame:
-    """One row for each of the largest cells that tile the span, at most two per level."""
-    first, beyond = _cell_of("_from - 1") + 1, _cell_of("_until")
+def _covering_cells(spans: DataFrame, bits: int, levels: int) -> DataFrame:
+    """One row for each of the largest cells that tile a span's whole slots, at most two a level."""
+    first = F.expr(f"shiftright(_from - 1, _level + {bits}) + 1")
+    beyond = F.expr(f"shiftright(_until, _level + {bits})")
 
     # An outermost whole cell is needed when its sibling sticks out of the span.
     needed = F.array(

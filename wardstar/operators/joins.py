@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardstar.storage.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
+LISTED_VALUES = 1000
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +29,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(rekeyed, list(on), how)
 
 
+def keep_listed(
+    rows: DataFrame, table: DataFrame, column: str, limit: int = LISTED_VALUES
+) -> DataFrame:
+    """Keep the rows whose value in a column occurs in the table's column of that name.
+
+    Up to ``limit`` values become a constant filter, which reaches the file scan and lets it skip
+    row groups. More than that are semi-joined.
+    """
+    values = [row[0] for row in table.select(column).take(limit + 1)]
+    if len(values) <= limit:
+        return rows.where(F.col(column).isin(values))
+    return lookup(rows, table.select(column), [column], "left_semi").select(*rows.columns)
+
+
 def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     """Measure a table of flat columns, and tell whether it takes at most ``limit`` bytes."""
     text_bytes = [

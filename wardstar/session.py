@@ -11,8 +11,11 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 RUNTIME_DEFAULTS = {
-    # Split a hot join key even where that costs the next operator an extra shuffle.
+    # Split a hot join key early, and even where that costs the next operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Hash instead of sorting when every partition of a join's smaller side measures this or less.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Feeds may be arbitrarily late, so stream state never expires and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +23,12 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# One machine's partitions are far smaller than a cluster's, and so are its lopsided ones.
+LOCAL_DEFAULTS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+}
+
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -43,6 +52,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the session's owner left unset, and no others."""
     defaults = dict(RUNTIME_DEFAULTS)
     if is_local(spark):
+        defaults |= LOCAL_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardstar.config import ADMIT_EVENT, BLOOD_KEYWORD
 from wardstar.functions.text import diagnosis_code, is_named, mentions
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import keep_listed, lookup
 
 
 def blood_items(d_items: DataFrame, events: DataFrame, keyword: str = BLOOD_KEYWORD) -> DataFrame:
@@ -14,7 +14,7 @@ def blood_items(d_items: DataFrame, events: DataFrame, keyword: str = BLOOD_KEYW
     Categories are unreliable row by row, so one such event makes all the item's events count.
     """
     ordered_as_blood = events.where(mentions("ordercategoryname", keyword)).select("itemid")
-    return d_items.join(ordered_as_blood.distinct(), "itemid", "left_semi")
+    return keep_listed(d_items, ordered_as_blood.distinct(), "itemid")
 
 
 def items_labelled(d_items: DataFrame, label: str) -> DataFrame:
@@ -23,8 +23,7 @@ def items_labelled(d_items: DataFrame, label: str) -> DataFrame:
 
 def events_of(events: DataFrame, items: DataFrame) -> DataFrame:
     """The events, from a table or a stream, that concern one of the items."""
-    wanted = items.select(F.col("itemid").alias("_wanted"))
-    return events.join(wanted, F.col("itemid") == F.col("_wanted"), "left_semi")
+    return keep_listed(events, items, "itemid")
 
 
 def admit_rows(transfers: DataFrame, event: str = ADMIT_EVENT) -> DataFrame:

@@ -1,6 +1,6 @@
 """Wires the raw tables to the star's dimensions and fact loads."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 from typing import Protocol
@@ -8,14 +8,19 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.config import LoadConfig
-from wardstar.operators.joins import union_all
+from wardstar.operators.joins import broadcast_if_small, union_all
+from wardstar.session import concurrently
 from wardstar.sources import selections
 from wardstar.sources.records import Records
 from wardstar.sources.schemas import BUSINESS_TABLES
 from wardstar.star import dimensions, facts, model
-from wardstar.star.constraints import flag_violations, valid_rows
+from wardstar.star.constraints import valid_rows
 from wardstar.star.model import Table
 
+# Dimensions that are far smaller than the tables they come from, which Spark can't foresee. They
+# are computed and measured before anything is joined to them.
+_CONDENSED = (model.CONCEPTS, model.PROVIDERS, model.PATIENTS)
+
 
 class Star(Protocol):
     """What a report reads: a published warehouse, or a :class:`StarBuilder` over raw tables."""
@@ -31,7 +36,7 @@ class Star(Protocol):
 
 
 class StarBuilder:
-    """The star as lazy DataFrames. Only what a caller asks for is planned, and nothing is stored.
+    """The star derived on demand. Only what a caller asks for is computed, and no table is kept.
 
     A load that has stored a dimension hands it back through :meth:`use`, and later tables are then
     built on the stored rows.
@@ -119,22 +124,29 @@ class StarBuilder:
 
     def dimension(self, table: Table) -> DataFrame:
         if table not in self._dimensions:
-            self.use(table, valid_rows(self.dimension_candidates(table), table, self.loaded_at))
+            rows = valid_rows(self.dimension_candidates(table), table, self.loaded_at)
+            self.use(table, broadcast_if_small(rows) if table in _CONDENSED else rows)
         return self._dimensions[table]
 
-    def _parents(self, without: Iterable[Table] = ()) -> dict[Table, DataFrame]:
-        tables = {field.references for field in model.FACTS.foreign_keys}.difference(without)
-        return {table: self.dimension(table) for table in tables}
+    def parents(self) -> dict[Table, DataFrame]:
+        """The dimensions that a candidate fact's keys may miss.
+
+        Its provider key was found in the provider dimension and its date keys come from columns
+        that feed the date dimension, so those can only be null.
+        """
+        concurrently(self.records.spark, self.dimension, _CONDENSED)
+        return {t: self.dimension(t) for t in (model.ADMISSIONS, model.PATIENTS, model.CONCEPTS)}
 
-    def checked_facts(self, load: str, *, check_dates: bool = True) -> DataFrame:
-        """One load's candidate facts, each with the ``reasons`` for which it is rejected."""
-        parents = self._parents(() if check_dates else [model.DATES])
-        return flag_violations(self.fact_candidates(load), model.FACTS, parents)
+    def loads(self, *loads: str) -> dict[str, DataFrame]:
+        """The :meth:`fact_candidates` of the named loads, or of all three."""
+        loads = loads or model.LOADS
+        self.dimension(model.PROVIDERS)
+        candidates = concurrently(self.records.spark, self.fact_candidates, loads)
+        return dict(zip(loads, candidates, strict=True))
 
     def facts(self, *loads: str) -> DataFrame:
-        # The dates that go with these facts come from the same columns, so no key can be missing.
-        parents = self._parents(without=[model.DATES])
-        candidates = union_all(self.fact_candidates(load) for load in loads or model.LOADS)
+        parents = self.parents()
+        candidates = union_all(self.loads(*loads).values())
         return valid_rows(candidates, model.FACTS, self.loaded_at, parents)
 
     def dates_of(self, load: str) -> DataFrame:

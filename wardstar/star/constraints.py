@@ -42,6 +42,13 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1")
 
 
+def orphan_keys(rows: DataFrame, table: Table, parent: Table, parent_rows: DataFrame) -> DataFrame:
+    """The values in any of a table's foreign keys to one parent that the parent lacks."""
+    columns = [field.name for field in table.foreign_keys if field.references is parent]
+    values = rows.select(F.explode(F.array(*columns)).alias(parent.primary_key))
+    return values.dropna().distinct().join(parent_rows, parent.primary_key, "left_anti")
+
+
 def require_primary_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
     """Raise unless the key is complete and different in every row."""
     incomplete = _any_of([F.col(part).isNull() for part in key])

@@ -12,7 +12,7 @@ from wardstar.config import LoadConfig
 from wardstar.functions import times
 from wardstar.functions.numbers import or_zero, round_measure
 from wardstar.operators.asof import as_of_day
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import broadcast_if_small, lookup
 from wardstar.sources.selections import admit_rows, mark_transfused, on_stays_of
 from wardstar.star.constraints import outside_domain
 from wardstar.star.model import DIAGNOSIS, FACTS, MEASURE, RESULT, TRANSFUSION
@@ -148,8 +148,8 @@ def _cohort_diagnoses(diagnoses_icd: DataFrame, transfusions: DataFrame, scope:
     on_transfused_stays = on_stays_of(coded, transfusions)
     if scope == "stay":
         return on_transfused_stays
-    codes = on_transfused_stays.select("icd_code").distinct()
-    return lookup(coded, codes, ["icd_code"], "left_semi")
+    codes = broadcast_if_small(on_transfused_stays.select("icd_code").distinct())
+    return coded.join(codes, "icd_code", "left_semi")
 
 
 def diagnosis_facts(
@@ -191,7 +191,8 @@ def transfusion_facts(transfusions: DataFrame, units: DataFrame) -> DataFrame:
     ``transfusions`` may be a stream, and ``units`` comes from :func:`admitting_units`. The measures
     are rounded but still doubles, so that one too large for the table can be reported.
     """
-    rows = transfusions.where("starttime IS NOT NULL AND endtime IS NOT NULL").join(units, STAY)
+    # With the ids taken from the units, later checks on them run per stay and not per event.
+    rows = units.join(transfusions.where("starttime IS NOT NULL AND endtime IS NOT NULL"), STAY)
     values = {
         "VALTYPE_CD": F.lit(NUMERIC_VALUE),
         "TVAL_CHAR": F.col("ordercategoryname"),

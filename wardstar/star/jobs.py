@@ -15,7 +15,7 @@ def _stored_dimension(spark: SparkSession, source: str, table: model.Table) -> D
     """Check a dimension, store it beside its quarantine and read the accepted rows back."""
     star = StarBuilder(Records(spark, source))
     stored = CheckedTable(spark, scratch_folder(spark, table.name), table)
-    stored.load_dimension(star.dimension_candidates(table), star.loaded_at)
+    stored.load(star.dimension_candidates(table), table.name, star.loaded_at)
     return stored.accepted()
 
 

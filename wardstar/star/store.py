@@ -1,12 +1,20 @@
 """Stores a declared table together with its quarantine."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wardstar.star.constraints import REASONS, declared_columns, flag_violations, repeated_keys
+from wardstar.operators.joins import union_all
+from wardstar.star.constraints import (
+    REASONS,
+    declared_columns,
+    flag_violations,
+    orphan_keys,
+    repeated_keys,
+)
 from wardstar.star.model import Table
 from wardstar.storage.quarantine import Verdicts, write_with_quarantine
 from wardstar.storage.tables import Version, Versions
@@ -26,8 +34,8 @@ class CheckedTable:
     def has(self, label: str) -> bool:
         return self._versions.labelled(label) is not None
 
-    def _write(self, checked: DataFrame, label: str, loaded_at: datetime, *, full: bool) -> Version:
-        version = self._versions.begin(label, full=full)
+    def _write(self, checked: DataFrame, label: str, loaded_at: datetime) -> Version:
+        version = self._versions.begin(label, full=self.table.primary_key is not None)
         rejected = F.col(REASONS).isNotNull()
         original = F.to_json(F.struct(*(name for name in checked.columns if name != REASONS)))
         rows = checked.select(
@@ -38,24 +46,34 @@ class CheckedTable:
         write_with_quarantine(rows, rejected, version.path)
         return version
 
-    def append(self, checked: DataFrame, label: str, loaded_at: datetime) -> None:
-        """Add rows that carry their ``reasons``, unless this label was appended before."""
-        if not self.has(label):
-            self._versions.commit(self._write(checked, label, loaded_at, full=False))
+    def load(
+        self,
+        candidates: DataFrame,
+        label: str,
+        loaded_at: datetime,
+        parents: Mapping[Table, DataFrame] | None = None,
+        trusted_parents: Mapping[Table, DataFrame] | None = None,
+    ) -> None:
+        """Check rows against all the table's constraints and store them under a label.
 
-    def load_dimension(self, candidates: DataFrame, loaded_at: datetime) -> None:
-        """Check a dimension's rows and make them the whole table, labelled with the table's name.
+        The rows replace a table that has a primary key, and are appended to one that has none.
 
-        The primary key is checked on the written key column, which is far cheaper than shuffling
-        whole rows. Only if it fails are the rows written again, with the repeats in quarantine.
+        The primary key and the keys to ``trusted_parents`` are expected to hold. They are checked
+        on the written key columns, which is far cheaper than shuffling whole rows. Only if one
+        fails are the rows written again, with the offenders in quarantine.
         """
-        table = self.table
-        version = self._write(flag_violations(candidates, table), table.name, loaded_at, full=True)
+        table, parents, trusted = self.table, dict(parents or {}), dict(trusted_parents or {})
+        version = self._write(flag_violations(candidates, table, parents), label, loaded_at)
+
         written = self.spark.read.schema(table.schema).parquet(Verdicts(version.path).accepted)
-        repeated = repeated_keys(written, [table.primary_key])
-        if not repeated.isEmpty():
-            checked = flag_violations(candidates, table, repeated=repeated)
-            version = self._write(checked, table.name, loaded_at, full=True)
+        offenders = [orphan_keys(written, table, *parent) for parent in trusted.items()]
+        repeated = None
+        if table.primary_key:
+            repeated = repeated_keys(written, [table.primary_key])
+            offenders.append(repeated)
+        if offenders and not union_all(offenders).isEmpty():
+            checked = flag_violations(candidates, table, parents | trusted, repeated)
+            version = self._write(checked, label, loaded_at)
         self._versions.commit(version)
 
     def paths(self) -> Verdicts:
