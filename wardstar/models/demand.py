@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardstar.config import Rebasing
 from wardstar.functions.numbers import or_zero
 from wardstar.functions.times import rebased_year
+from wardstar.operators.joins import union_all
 from wardstar.storage.scratch import materialize
 
 # The smoothing weights tried. Each product keeps the one with the best one-month-ahead record.
@@ -23,7 +24,8 @@ def monthly_demand(transfusions: DataFrame, rebasing: Rebasing = Rebasing()) ->
     """Bags and volume per product and rebased month, with zeros for the months without any.
 
     A bag is an order at its first start and with its last entered volume, so that copies and
-    corrections don't count as demand. ``month`` counts months from January of year 0.
+    corrections don't count as demand. ``month`` counts months from January of year 0, and
+    ``coverage`` tells how much of the month the records cover.
     """
     bags = (
         transfusions.where("starttime IS NOT NULL")
@@ -35,18 +37,47 @@ def monthly_demand(transfusions: DataFrame, rebasing: Rebasing = Rebasing()) ->
     )
     month = rebased_year("started", rebasing) * 12 + F.month("started") - 1
     used = materialize(
-        bags.groupBy("itemid", month.alias("month")).agg(
+        bags.groupBy("itemid", month.alias("month"), F.year("started").alias("source_year")).agg(
             F.count("*").alias("bags"), F.sum(F.greatest("ml", F.lit(0))).alias("volume_ml")
         )
     )
     all_months = used.agg(F.sequence(F.min("month"), F.max("month"))).scalar()
-    calendar = used.select("itemid").distinct().withColumn("month", all_months)
-    calendar = calendar.withColumn("month", F.explode("month"))
-    return calendar.join(used, ["itemid", "month"], "left").fillna(0, ["bags", "volume_ml"])
+    quiet_months = (
+        used.select("itemid")
+        .distinct()
+        .withColumn("months", all_months)
+        .select("itemid", F.explode("months").alias("month"))
+    )
+    return (
+        union_all([used, quiet_months])
+        .groupBy("itemid", "month", _year().alias("year"))
+        .agg(F.sum("bags").alias("bags"), F.sum("volume_ml").alias("volume_ml"))
+        .join(_coverage(used), "year", "left")
+        .fillna(0, ["bags", "volume_ml", "coverage"])
+        .drop("year")
+    )
+
+
+def _coverage(used: DataFrame) -> DataFrame:
+    """Each real year's activity relative to a fully recorded year, or 1 if it is one.
+
+    The first and last real year fold fewer source years than the others, which would otherwise
+    pass for a collapse in demand.
+    """
+    span = F.max("source_year") - F.min("source_year")
+    years = used.groupBy(_year().alias("year")).agg(span.alias("span"), F.sum("bags").alias("bags"))
+    by_span = years.groupBy("span").agg(F.avg("bags").alias("bags"))
+    widest = by_span.agg(F.max(F.struct("span", "bags"))).scalar()
+    share = F.when(F.col("span") < F.col("full.span"), F.col("bags") / F.col("full.bags"))
+    return years.withColumn("full", widest).select("year", F.least(share, F.lit(1)).alias("coverage"))
+
+
+def _year() -> Column:
+    return F.floor(F.col("month") / 12).cast("int")
 
 
-def _month_of_year(month: Column | str = "month") -> Column:
-    return F.pmod(month, F.lit(12)) + 1
+def _month_of_year() -> Column:
+    return F.pmod("month", F.lit(12)) + 1
 
 
 def _seasonal_indexes(demand: DataFrame) -> DataFrame:
@@ -54,7 +85,7 @@ def _seasonal_indexes(demand: DataFrame) -> DataFrame:
 
     The shrinkage is the part of the differences between months that year-to-year noise explains.
     """
-    year = Window.partitionBy("itemid", F.floor(F.col("month") / 12))
+    year = Window.partitionBy("itemid", _year())
     whole_years = demand.withColumns(
         {"year_mean": F.avg("bags").over(year), "months": F.count("*").over(year)}
     ).where("months = 12 AND year_mean > 0")
@@ -74,15 +105,18 @@ def _with_season(months: DataFrame, indexes: DataFrame) -> DataFrame:
 
 
 def _smooth(series: Column, weight: Column) -> Column:
-    """Run through a series, giving its last ``level`` and its summed squared one-step ``error``."""
+    """Run through a series, giving its last ``level`` and its summed squared one-step ``error``.
+
+    A partly covered month is scaled up to a full one, and counts for that much less.
+    """
 
     def step(state: Column, point: Column) -> Column:
-        adjusted = F.try_divide(point["bags"], point["season"])
+        adjusted = F.try_divide(point["bags"], point["coverage"] * point["season"])
         level = F.coalesce(state["level"], adjusted)
-        miss = or_zero(point["bags"] - level * point["season"])
+        miss = or_zero(adjusted - level)
         return F.struct(
-            (level + weight * or_zero(adjusted - level)).alias("level"),
-            (state["error"] + miss * miss).alias("error"),
+            (level + weight * point["coverage"] * miss).alias("level"),
+            (state["error"] + point["coverage"] * miss * miss).alias("error"),
         )
 
     start = F.struct(F.lit(None).cast("double").alias("level"), F.lit(0.0).alias("error"))
@@ -90,13 +124,15 @@ def _smooth(series: Column, weight: Column) -> Column:
 
 
 def forecast_demand(demand: DataFrame, horizon: int = 12) -> DataFrame:
-    """Continue :func:`monthly_demand` by ``horizon`` months: bags, a 90% interval and volume."""
+    """Continue :func:`monthly_demand` by fully covered months: bags, a 90% interval and volume."""
     indexes = _seasonal_indexes(demand)
+    point = F.struct("month", "bags", "coverage", "season")
     histories = (
         _with_season(demand, indexes)
         .groupBy("itemid")
         .agg(
-            F.sort_array(F.collect_list(F.struct("month", "bags", "season"))).alias("series"),
+            F.sort_array(F.collect_list(point)).alias("series"),
+            F.sum("coverage").alias("covered_months"),
             F.max("month").alias("last_month"),
             or_zero(F.try_divide(F.sum("volume_ml"), F.sum("bags"))).alias("ml_per_bag"),
         )
@@ -112,12 +148,11 @@ def forecast_demand(demand: DataFrame, horizon: int = 12) -> DataFrame:
         .withColumn("month", F.col("last_month") + ahead)
     )
     bags = or_zero(F.col("fit.level") * F.col("season"))
-    variance = F.col("fit.error") / F.greatest(F.size("series") - 1, F.lit(1))
+    variance = F.col("fit.error") / F.greatest(F.col("covered_months") - 1, F.lit(1))
     margin = _INTERVAL_WIDTH * F.sqrt(variance * (1 + (ahead - 1) * F.col("weight") ** 2))
-    year = F.floor(F.col("month") / 12).cast("int")
     return _with_season(future, indexes).select(
         "itemid",
-        F.make_date(year, "month_of_year", F.lit(1)).alias("month_start"),
+        F.make_date(_year(), "month_of_year", F.lit(1)).alias("month_start"),
         ahead,
         bags.alias("forecast_bags"),
         F.greatest(bags - margin, F.lit(0)).alias("low_bags"),

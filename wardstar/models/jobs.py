@@ -44,8 +44,15 @@ def stay_usage_segments(spark: SparkSession, source: str) -> DataFrame:
 def diagnosis_phenotypes(spark: SparkSession, source: str) -> DataFrame:
     """Each stay as a mix of learned disease patterns, a compact stand-in for its many codes."""
     records = Records(spark, source)
-    learned = phenotypes.learn_phenotypes(records["diagnoses_icd"])
-    return phenotypes.labelled_mixes(learned, records["d_icd_diagnoses"])
+    attributed = phenotypes.attribute_diagnoses(records["diagnoses_icd"])
+    return phenotypes.stay_mixes(attributed, records["d_icd_diagnoses"])
+
+
+def phenotype_profiles(spark: SparkSession, source: str) -> DataFrame:
+    """The diagnoses that make up each learned disease pattern, for a clinician to name it."""
+    records = Records(spark, source)
+    attributed = phenotypes.attribute_diagnoses(records["diagnoses_icd"])
+    return phenotypes.phenotype_profiles(attributed, records["d_icd_diagnoses"])
 
 
 def product_demand_forecast(spark: SparkSession, source: str) -> DataFrame:

@@ -1,105 +1,121 @@
-"""Recurring disease patterns, learned as topics with stays as documents and diagnoses as words."""
+"""Recurring disease patterns, learned as topics with stays as documents and diagnoses as words.
 
-from dataclasses import dataclass
+Diagnosis lists are short and patterns are many, and a topic model started at random then lumps
+unrelated patterns together. So the topics, and their number, are first read off the graph of
+associated diagnoses, and then fitted by expectation-maximisation as in probabilistic latent
+semantic analysis. A diagnosis can belong only to the patterns that it is linked to, or to the
+background, which keeps the model about as small as its input.
+"""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardstar.functions.text import diagnosis_code
-from wardstar.operators.joins import broadcast_if_small, spread
-from wardstar.sources.selections import stay_diagnoses
+from wardstar.operators.components import both_directions, connected_components
+from wardstar.operators.joins import broadcast_if_small, lookup, spread, union_all
+from wardstar.operators.pairs import cooccurrences
+from wardstar.sources.selections import stay_diagnoses, stays_of
 from wardstar.storage.scratch import materialize
-from wardstar.storage.tables import no_rows
-
-# The most diagnoses that the model weighs, which bounds its size.
-MAX_DIAGNOSES = 20_000
-
-# Online learning takes this many steps. Each sees at least this many stays, or all of them, and
-# together they see as many stays as there are.
-_STEPS = 30
-_STAYS_PER_STEP = 10_000
-
-_MIX_SCHEMA = "hadm_id bigint, phenotype int, share double"
-_PROFILE_SCHEMA = "phenotype int, place int, diagnosis_cd string, weight double"
-
-
-@dataclass(frozen=True)
-class Phenotypes:
-    """Each stay's ``share`` of each phenotype, and each phenotype's heaviest diagnoses."""
-
-    mixes: DataFrame
-    profiles: DataFrame
-
-
-def learn_phenotypes(
-    diagnoses_icd: DataFrame, phenotypes: int = 12, described_by: int = 10, seed: int = 1
-) -> Phenotypes:
-    """Fit latent Dirichlet allocation to all coded stays. A stay's shares add up to 1."""
-    spark = diagnoses_icd.sparkSession
-    codes = F.sort_array(F.collect_list("diagnosis_cd")).alias("codes")
-    stays = spread(stay_diagnoses(diagnoses_icd), "hadm_id").groupBy("hadm_id").agg(codes)
-    stays = materialize(stays.sortWithinPartitions("hadm_id"))
-    size = stays.count()
-    if not size:
-        schemas = (_MIX_SCHEMA, _PROFILE_SCHEMA)
-        return Phenotypes(*(no_rows(spark, StructType.fromDDL(ddl)) for ddl in schemas))
-
-    words = _vectorizer(stays)
-    documents = words.transform(stays)
-    model = LDA(
-        k=phenotypes,
-        seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, max(_STAYS_PER_STEP / size, 1 / _STEPS)),
-        learningOffset=1.0,
-    ).fit(documents)
-
-    # A stay with none of the modelled diagnoses comes back as all zeros, and is shared out evenly.
-    shares = vector_to_array(F.col("topicDistribution"))
-    even = F.array_repeat(F.lit(1 / phenotypes), phenotypes)
-    mixes = (
-        model.transform(documents)
-        .select("hadm_id", shares.alias("shares"))
-        .withColumn("shares", F.when(F.array_max("shares") > 0, F.col("shares")).otherwise(even))
-        .select("hadm_id", F.posexplode("shares").alias("phenotype", "share"))
+
+# The phenotype that explains the diagnoses that no pattern does.
+BACKGROUND = "background"
+
+# Two diagnoses are associated if they reach all three of these.
+MIN_SHARED_STAYS = 5
+MIN_JACCARD_PERCENT = 5
+MIN_LIFT = 3
+
+
+def _seed_memberships(coded: DataFrame) -> DataFrame:
+    """The patterns that each diagnosis may belong to, with a first ``weight`` for each.
+
+    Joining each diagnosis to its strongest associate alone gives groups that don't chain into one.
+    """
+    stays = stays_of(coded).count()
+    shared, one, other = F.col("shared"), F.col("baskets_a"), F.col("baskets_b")
+    associated = (
+        cooccurrences(coded, "hadm_id", "diagnosis_cd", MIN_SHARED_STAYS, MIN_JACCARD_PERCENT)
+        .where(shared / one * stays >= MIN_LIFT * other)
+        .withColumn("strength", shared / (one + other - shared))
+    )
+    links = materialize(both_directions(associated, "item_a", "item_b", "strength"))
+    strongest = F.max(F.struct("strength", "neighbour"))["neighbour"].alias("neighbour")
+    groups = connected_components(links.groupBy("node").agg(strongest), "node", "neighbour")
+    return (
+        lookup(links, groups.toDF("neighbour", "phenotype"), ["neighbour"], "inner")
+        .groupBy(F.col("node").alias("diagnosis_cd"), "phenotype")
+        .agg(F.sum("strength").alias("weight"))
     )
-    profiles = [
-        (topic["topic"], place, words.vocabulary[index], weight)
-        for topic in model.describeTopics(described_by).collect()
-        for place, (index, weight) in enumerate(zip(*topic[1:], strict=True), 1)
-    ]
-    return Phenotypes(mixes, spark.createDataFrame(profiles, _PROFILE_SCHEMA))
 
 
-def _vectorizer(stays: DataFrame) -> CountVectorizerModel:
-    """Number the diagnoses in a fixed order, so that a seed always leads to the same model."""
-    counts = stays.select(F.explode("codes").alias("code")).groupBy("code").count()
-    common = counts.orderBy(F.desc("count"), "code").limit(MAX_DIAGNOSES)
-    vocabulary = [row["code"] for row in common.collect()]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="codes", outputCol="features")
+def attribute_diagnoses(diagnoses_icd: DataFrame, steps: int = 3) -> DataFrame:
+    """Share each diagnosis of each stay among the phenotypes that can explain it, as ``weight``.
+
+    A pattern is named by the code of one of its diagnoses.
+    """
+    coded = materialize(stay_diagnoses(diagnoses_icd))
+    membership = ["diagnosis_cd", "phenotype"]
+    one_diagnosis = Window.partitionBy("hadm_id", "diagnosis_cd")
+    normalised = F.col("weight") / F.sum("weight").over(one_diagnosis)
+
+    in_patterns = coded.join(broadcast_if_small(_seed_memberships(coded)), "diagnosis_cd")
+    in_background = coded.withColumns({"phenotype": F.lit(BACKGROUND), "weight": F.lit(0.1)})
+    rows = materialize(union_all([in_patterns, in_background]).withColumn("weight", normalised))
+
+    # A phenotype is as likely as the stay's other diagnoses make it, plus its share of all stays.
+    presence = F.sum("weight").over(Window.partitionBy("hadm_id", "phenotype"))
+    likelihood = F.col("typicality") * (presence - F.col("weight") + F.col("prevalence"))
+    diagnoses = coded.count()
+    for _ in range(steps):
+        model = _profiles(rows).withColumn("prevalence", F.try_divide("size", F.lit(diagnoses)))
+        rows = materialize(
+            spread(rows.join(broadcast_if_small(model), membership), "hadm_id")
+            .select("hadm_id", *membership, likelihood.alias("weight"))
+            .withColumn("weight", normalised)
+        )
+    return rows
+
+
+def _profiles(attributed: DataFrame) -> DataFrame:
+    """Per phenotype and diagnosis: its expected ``stays``, and their part of the pattern's size."""
+    return (
+        attributed.groupBy("phenotype", "diagnosis_cd")
+        .agg(F.sum("weight").alias("stays"))
+        .withColumn("size", F.sum("stays").over(Window.partitionBy("phenotype")))
+        .withColumn("typicality", F.col("stays") / F.col("size"))
+    )
 
 
-def named_profiles(learned: Phenotypes, d_icd_diagnoses: DataFrame) -> DataFrame:
-    """The phenotypes' heaviest diagnoses with their titles, null if the dictionary has none."""
+def phenotype_profiles(attributed: DataFrame, d_icd_diagnoses: DataFrame) -> DataFrame:
+    """Each phenotype's diagnoses with their titles, the most typical in first ``place``."""
     titles = d_icd_diagnoses.select(
         diagnosis_code().alias("diagnosis_cd"), F.col("long_title").alias("diagnosis_name")
     )
-    named = learned.profiles.join(titles, "diagnosis_cd", "left")
-    return named.select(*learned.profiles.columns, "diagnosis_name")
+    typical_first = Window.partitionBy("phenotype").orderBy(
+        F.round("stays", 6).desc(), "diagnosis_cd"
+    )
+    return (
+        _profiles(attributed)
+        .withColumn("place", F.row_number().over(typical_first))
+        .join(titles, "diagnosis_cd", "left")
+        .select("phenotype", "place", "diagnosis_cd", "diagnosis_name", "stays", "typicality")
+    )
 
 
-def labelled_mixes(learned: Phenotypes, d_icd_diagnoses: DataFrame, names: int = 3) -> DataFrame:
-    """Each stay's share of each phenotype, which is labelled by its leading diagnoses."""
+def stay_mixes(attributed: DataFrame, d_icd_diagnoses: DataFrame, label_names: int = 3) -> DataFrame:
+    """Each stay's phenotypes, labelled by their leading diagnoses, with shares that add up to 1."""
     leading = F.struct("place", F.coalesce("diagnosis_name", "diagnosis_cd").alias("name"))
     labels = (
-        named_profiles(learned, d_icd_diagnoses)
-        .where(F.col("place") <= names)
+        phenotype_profiles(attributed, d_icd_diagnoses)
+        .where(F.col("place") <= label_names)
         .groupBy("phenotype")
         .agg(F.array_join(F.sort_array(F.collect_list(leading))["name"], "; ").alias("label"))
     )
-    labelled = learned.mixes.join(broadcast_if_small(labels), "phenotype")
-    return labelled.select(*learned.mixes.columns, "label")
+    share = F.col("diagnoses") / F.sum("diagnoses").over(Window.partitionBy("hadm_id"))
+    return (
+        attributed.groupBy("hadm_id", "phenotype")
+        .agg(F.sum("weight").alias("diagnoses"))
+        .withColumn("share", share)
+        .join(broadcast_if_small(labels), "phenotype")
+        .select("hadm_id", "phenotype", "label", "diagnoses", "share")
+    )

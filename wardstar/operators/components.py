@@ -12,13 +12,13 @@ from wardstar.operators.joins import lookup
 from wardstar.storage.scratch import materialize
 
 
-def both_directions(edges: DataFrame, one: str, other: str) -> DataFrame:
-    """Each edge twice, as ``node`` and ``neighbour``."""
+def both_directions(edges: DataFrame, one: str, other: str, *columns: str) -> DataFrame:
+    """Each edge twice, as ``node`` and ``neighbour``, with any further columns."""
     ends = [
         F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour"))
         for a, b in ((one, other), (other, one))
     ]
-    return edges.select(F.inline(F.array(*ends)))
+    return edges.select(F.inline(F.array(*ends)), *columns)
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
