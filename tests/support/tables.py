@@ -2,16 +2,18 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.sources.records import table_file
-from wardstar.sources.schemas import SOURCE_TABLES, declared_columns
+from wardstar.sources.schemas import SOURCE_TABLES, ddl, declared_columns
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -43,6 +45,11 @@ def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def frame_of(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows of a source table. Omitted columns are null."""
+    return spark.createDataFrame(list(rows), ddl(table))
+
+
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each source table."""
     connection = duckdb.connect()
@@ -87,3 +94,10 @@ def assert_matches_sql(frame: DataFrame, source: str, sql: str) -> int:
     assert frame.dtypes == [(name, _SPARK_NAMES.get(kind, kind)) for name, kind in kinds], kinds
     assert_same_rows(frame.collect(), expected)
     return len(expected)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The formatted plan, in its final form if the frame has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

@@ -94,14 +94,16 @@ def _seasonal_indexes(demand: DataFrame) -> DataFrame:
         F.avg(ratio).alias("ratio"), (F.var_samp(ratio) / F.count("*")).alias("noise")
     )
     product = Window.partitionBy("itemid")
-    trust = 1 - F.try_divide(F.avg("noise").over(product), F.var_samp("ratio").over(product))
-    index = 1 + F.greatest(trust, F.lit(0)) * (F.col("ratio") - 1)
-    return raw.select("itemid", "month_of_year", index.alias("season"))
+    noise_share = F.try_divide(F.avg("noise").over(product), F.var_samp("ratio").over(product))
+    trusted = raw.withColumn("trust", F.greatest(1 - noise_share, F.lit(0)))
+    index = 1 + F.col("trust") * (F.col("ratio") - 1)
+    return trusted.select("itemid", "month_of_year", index.alias("season"), "trust")
 
 
 def _with_season(months: DataFrame, indexes: DataFrame) -> DataFrame:
     dated = months.withColumn("month_of_year", _month_of_year())
-    return dated.join(indexes, ["itemid", "month_of_year"], "left").fillna({"season": 1.0})
+    seasoned = dated.join(indexes, ["itemid", "month_of_year"], "left")
+    return seasoned.fillna({"season": 1.0, "trust": 0.0})
 
 
 def _smooth(series: Column, weight: Column) -> Column:
@@ -125,6 +127,7 @@ def _smooth(series: Column, weight: Column) -> Column:
 
 def forecast_demand(demand: DataFrame, horizon: int = 12) -> DataFrame:
     """Continue :func:`monthly_demand` by fully covered months: bags, a 90% interval and volume."""
+    demand = materialize(demand)
     indexes = _seasonal_indexes(demand)
     point = F.struct("month", "bags", "coverage", "season")
     histories = (
@@ -148,7 +151,11 @@ def forecast_demand(demand: DataFrame, horizon: int = 12) -> DataFrame:
         .withColumn("month", F.col("last_month") + ahead)
     )
     bags = or_zero(F.col("fit.level") * F.col("season"))
-    variance = F.col("fit.error") / F.greatest(F.col("covered_months") - 1, F.lit(1))
+
+    # Past errors flatter a model that was fitted to them: widen them as Akaike's final prediction
+    # error does, counting the level, its weight and as much of the season as was trusted.
+    months, fitted = F.col("covered_months"), 2 + 11 * F.col("trust")
+    variance = F.col("fit.error") / months * (months + fitted) / F.greatest(months - fitted, F.lit(1))
     margin = _INTERVAL_WIDTH * F.sqrt(variance * (1 + (ahead - 1) * F.col("weight") ** 2))
     return _with_season(future, indexes).select(
         "itemid",

@@ -34,7 +34,7 @@ def usage_segments(transfusions: DataFrame, segments: int = 5, attempts: int = 4
     k-means run can settle badly, so the best of several starts is kept.
     """
     stays = materialize(stay_usage(transfusions))
-    if stays.isEmpty():
+    if len(stays.select(*USAGE).distinct().take(2)) < 2:
         return stays.withColumn("segment", F.lit(0))
 
     logs = {f"log_{name}": F.log1p(name) for name in USAGE}
