@@ -33,15 +33,19 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
+    """Write rows of a source table as one Parquet file. Omitted columns are null."""
+    columns, rows = declared_columns(table), list(rows)
+    assert all(set(row) <= set(columns) for row in rows), f"unknown column in {table}"
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns.items())
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
 def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write a source folder. Omitted tables are empty, and omitted columns null."""
+    """Write a source folder. Omitted tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in {*SOURCE_TABLES, *tables}:
-        columns = declared_columns(table)
-        schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns.items())
-        rows = list(tables.get(table, ()))
-        assert all(set(row) <= set(columns) for row in rows), f"unknown column in {table}"
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / table_file(table))
+        write_table(folder / table_file(table), table, tables.get(table, ()))
     return str(folder)
 
 

@@ -10,8 +10,6 @@ from wardstar.incremental.transfusions import TransfusionLoader
 from wardstar.sources.records import Records
 from wardstar.star.builder import StarBuilder
 from wardstar.star.constraints import ConstraintViolation
-from wardstar.star.facts import admitting_units
-from wardstar.star.model import PROVIDERS
 from wardstar.storage.tables import StoredTable
 
 
@@ -104,7 +102,7 @@ def test_only_corrected_orders_are_restamped(spark, table):
 def test_an_interrupted_delivery_is_finished_and_back_filled_once(spark, tmp_path, monkeypatch):
     star = StarBuilder(Records(spark, write_source(tmp_path / "source", **small_tables())))
     events, d_items = star.records["inputevents"], star.records["d_items"]
-    units = admitting_units(star.records["transfers"], star.dimension(PROVIDERS))
+    units = star.units()
 
     def fail(*arguments):
         raise OSError("the disk is gone")

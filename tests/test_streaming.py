@@ -1,24 +1,29 @@
 """Streams under late rows and under failures at the worst moment."""
 
+import uuid
 from pathlib import Path
 
 import pytest
 
-from tests.support.tables import at, frame_of, rows_of
+from tests.support.awkward_hospital import awkward_tables
+from tests.support.tables import assert_matches_sql, at, rows_of, write_table
+from wardstar import cli
+from wardstar.jobs import all_streams
+from wardstar.plain_sql import statement
+from wardstar.sources.records import Records
 from wardstar.star.dimensions import time_values
 from wardstar.streaming import loads, monitors, totals
-from wardstar.streaming.feeds import read_feed
+from wardstar.streaming.feeds import Feeds
 
 
 class Inbox:
     def __init__(self, spark, folder: Path, table: str):
-        self._spark, self._folder, self._table = spark, folder / table, table
+        self._folder, self._table = folder / table, table
         self._folder.mkdir()
-        self.feed = read_feed(spark, str(self._folder), table)
+        self.feed = Feeds(Records(spark, str(folder)), str(folder))[table]
 
     def receive(self, *rows: dict) -> None:
-        arrived = frame_of(self._spark, self._table, rows)
-        arrived.coalesce(1).write.mode("append").parquet(str(self._folder))
+        write_table(self._folder / f"{uuid.uuid4()}.parquet", self._table, rows)
 
 
 @pytest.fixture
@@ -48,8 +53,22 @@ def lose_last_commit(location: str) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+@pytest.mark.parametrize("name", all_streams())
+def test_a_restarted_stream_ends_with_the_rows_of_its_sql(spark, awkward_source, tmp_path, name):
+    tables = awkward_tables()
+    inboxes = {t: Inbox(spark, tmp_path, t) for t in ("inputevents", "chartevents", "transfers")}
+    command = ["stream", name, "--source", awkward_source, "--inboxes", str(tmp_path)]
+    command += ["--target", str(tmp_path / "live")]
+    for half in (0, 1):
+        for table, inbox in inboxes.items():
+            inbox.receive(*tables[table][half::2])
+        output = str(tmp_path / f"after-{half}")
+        assert cli.main([*command, "--output", output]) == 0
+    assert assert_matches_sql(spark.read.parquet(output), awkward_source, statement(name)) > 0
+
+
 def test_copies_are_dropped_even_after_a_replayed_batch(events, location):
-    landed = loads.deduplicated_events(events.feed, location=location)
+    landed = loads.deduplicated_events(events.feed, location)
     events.receive(bag(1, "10:00"), bag(1, "10:00"), bag(2, "10:00", None))
     landed.catch_up()
     lose_last_commit(location)
@@ -59,18 +78,18 @@ def test_copies_are_dropped_even_after_a_replayed_batch(events, location):
 
 
 def test_totals_count_a_replayed_batch_once(events, location):
-    usage = totals.product_usage(events.feed, location=location)
+    usage = totals.product_usage(events.feed, location)
     assert usage.read().isEmpty()
     events.receive(bag(1, "22:00"), bag(2, "21:00", None, stay=2))
     usage.catch_up()
     lose_last_commit(location)
     events.receive(bag(3, "22:30"))
-    totals.product_usage(events.feed, location=location).catch_up()
+    totals.product_usage(events.feed, location).catch_up()
     assert rows_of(usage.read()) == [(1, 2, 200.0, 1.5), (2, 1, None, 2.0)]
 
 
 def test_a_late_bag_joins_two_sessions(events, location):
-    sessions = monitors.transfusion_sessions(events.feed, location=location)
+    sessions = monitors.transfusion_sessions(events.feed, location)
     events.receive(bag(1, "01:00"), bag(2, "13:00"), bag(3, "19:00:01"), bag(4, "05:00", stay=2))
     sessions.catch_up()
     assert sessions.read().count() == 4
@@ -89,7 +108,7 @@ def test_a_reading_is_answered_whichever_feed_comes_first(spark, tmp_path, event
         return {"hadm_id": 1, "charttime": on_the_day(hour), "valuenum": value}
 
     charted = Inbox(spark, tmp_path, "chartevents")
-    answers = monitors.low_hemoglobin_response(charted.feed, events.feed, location=location)
+    answers = monitors.low_hemoglobin_response(charted.feed, events.feed, location)
     charted.receive(reading("05:00", 6.5), reading("06:00", 7.0))
     events.receive(bag(1, "20:00"))
     answers.catch_up()
@@ -105,7 +124,7 @@ def test_a_reading_is_answered_whichever_feed_comes_first(spark, tmp_path, event
 
 
 def test_an_old_time_seen_late_changes_no_key(events, location):
-    dates = loads.date_dimension(time_values(events.feed, ["starttime"]), location=location)
+    dates = loads.date_dimension(time_values(events.feed, ["starttime"]), location)
     events.receive(bag(1, "10:00"))
     dates.catch_up()
     before = rows_of(dates.read())

@@ -20,6 +20,7 @@ from wardstar.sources.sampling import write_patient_sample
 from wardstar.sources.schemas import SOURCE_TABLES
 from wardstar.star.constraints import ConstraintViolation
 from wardstar.storage.layers import Layer
+from wardstar.streaming.feeds import Feeds
 
 REPORTS = {
     "product_usage_report": usage.product_usage_report,
@@ -40,6 +41,7 @@ def _load(options: argparse.Namespace) -> DataFrame:
         staging_name=options.staging_name,
         provider_scope=options.provider_scope,
         cohort_scope=options.cohort_scope,
+        unify_spellings=options.unify_spellings,
     )
     published = run_load(
         build_session(),
@@ -75,17 +77,29 @@ def _run(options: argparse.Namespace) -> DataFrame:
     return jobs.all_jobs()[options.job](build_session(), options.source)
 
 
+def _stream(options: argparse.Namespace) -> DataFrame:
+    records = Records(build_session(), options.source)
+    feeds = Feeds(records, options.inboxes, dict.fromkeys(SOURCE_TABLES, options.files_per_batch))
+    live = jobs.all_streams()[options.name](feeds, options.target)
+    if options.every:
+        live.follow(options.every).awaitTermination()
+    else:
+        live.catch_up()
+    return live.read()
+
+
 def _list(options: argparse.Namespace) -> None:
-    for package in jobs.PACKAGES:
-        print(f"{package}:")
-        for name, job in jobs.jobs_of(package).items():
+    groups = {package: jobs.jobs_of(package) for package in jobs.PACKAGES}
+    for group, members in (groups | {"streams": jobs.all_streams()}).items():
+        print(f"{group}:")
+        for name, job in members.items():
             print(f"  {name}: {jobs.summary(job)}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardstar", description="A blood-product warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("list", help="list the jobs that 'run' offers").set_defaults(action=_list)
+    commands.add_parser("list", help="list the jobs and streams").set_defaults(action=_list)
 
     def command(name: str, action, purpose: str, *folders: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
@@ -103,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--warehouse-name", default="warehouse")
     load.add_argument("--provider-scope", choices=["patient", "stay"], default="patient")
     load.add_argument("--cohort-scope", choices=["code", "stay"], default="code")
+    load.add_argument("--unify-spellings", action="store_true", help="compare keys case-blind")
 
     report = command("report", _report, "answer a report from a published star", "warehouse")
     report.add_argument("name", choices=REPORTS)
@@ -119,6 +134,11 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run one job over raw tables", "source")
     run.add_argument("job", choices=jobs.all_jobs(), metavar="job")
+
+    stream = command("stream", _stream, "keep a table current", "source", "inboxes", "target")
+    stream.add_argument("name", choices=jobs.all_streams(), metavar="stream")
+    stream.add_argument("--every", type=int, metavar="SECONDS", help="don't stop once caught up")
+    stream.add_argument("--files-per-batch", type=int, default=1000)
     return parser
 
 

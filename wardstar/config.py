@@ -37,6 +37,8 @@ class LoadConfig:
             or only under the units that admitted the ``stay``.
         cohort_scope: Load a diagnosis when its ``code`` occurs on any transfused stay, or only
             when its own ``stay`` was transfused.
+        unify_spellings: Treat units, test names and diagnosis codes that differ only in case or
+            trailing spaces as one, under their most common spelling.
     """
 
     source_name: str = "hospital"
@@ -48,6 +50,7 @@ class LoadConfig:
     time_columns: Mapping[str, Sequence[str]] | None = None
     provider_scope: Literal["patient", "stay"] = "patient"
     cohort_scope: Literal["code", "stay"] = "code"
+    unify_spellings: bool = False
 
     def __post_init__(self) -> None:
         if self.provider_scope not in ("patient", "stay"):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardstar.config import LoadConfig
 from wardstar.incremental.dates import append_times, upload_label
-from wardstar.session import concurrently
+from wardstar.session import together
 from wardstar.sources.selections import blood_items, events_of
 from wardstar.star import facts
 from wardstar.star.dimensions import time_values
@@ -54,12 +54,12 @@ class TransfusionLoader:
         candidates = materialize(candidates)
         oversized = facts.has_oversized_measure()
         times = time_values(candidates, ["start_time", "end_time"])
-        steps = (
+        together(
+            self.spark,
             lambda: self.held.append(waiting, label),
             lambda: self.quarantine.append(candidates.where(oversized), label),
             lambda: append_times(self.dates, times, upload_id, self.config.rebasing),
         )
-        concurrently(self.spark, lambda step: step(), steps)
 
         # The facts come last: they refer to the dimensions, and they mark the delivery as done.
         loaded = candidates.where(~oversized).withColumn(LOAD_TIME, F.current_timestamp())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstar.operators.joins import fits_broadcast, lookup, spread
+from wardstar.operators.joins import broadcaster, spread
 from wardstar.operators.similarity import similar_sets
 from wardstar.sources.selections import mark_transfused, stay_diagnoses
 from wardstar.storage.scratch import materialize
@@ -37,11 +37,10 @@ def cohort_affinity(
         own_flag = F.col("transfused").cast("double")
         from_diagnoses = F.avg("value").over(Window.partitionBy("hadm_id"))
         scored = links.withColumn("affinity", own_flag)
-        small = fits_broadcast(_diagnosis_values(scored))
+        hinted = broadcaster(_diagnosis_values(scored))
         for _ in range(steps):
-            values = materialize(_diagnosis_values(scored))
-            scored = lookup(links, F.broadcast(values) if small else values, ["diagnosis_cd"])
-            scored = scored.withColumn(
+            values = hinted(materialize(_diagnosis_values(scored)))
+            scored = links.join(values, "diagnosis_cd").withColumn(
                 "affinity", (1 - damping) * own_flag + damping * from_diagnoses
             )
         return materialize(scored.select("hadm_id", "transfused", "affinity").distinct())

@@ -46,7 +46,7 @@ def usage_segments(transfusions: DataFrame, segments: int = 5, attempts: int = 4
         return KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points)
 
     models = concurrently(stays.sparkSession, fit, range(attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models.values(), key=lambda model: model.summary.trainingCost)
     intensity = [centre.sum() for centre in best.clusterCenters()]
     light_to_heavy = sorted(range(len(intensity)), key=intensity.__getitem__)
     segment = F.array_position(F.lit(light_to_heavy), F.col("prediction")) - 1

@@ -1,6 +1,6 @@
 """Joins and unions that hold up under hot keys and unknown table sizes."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -43,25 +43,32 @@ def keep_listed(
     return lookup(rows, table.select(column), [column], "left_semi").select(*rows.columns)
 
 
-def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Measure a table of flat columns, and tell whether it takes at most ``limit`` bytes."""
+def broadcaster(
+    table: DataFrame, limit: int = BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """Measure a table of flat columns, for a loop that joins to tables no larger than it.
+
+    Returns ``F.broadcast`` if it takes at most ``limit`` bytes. Otherwise the returned function
+    does nothing, and the tables are joined by shuffle as usual.
+    """
     text_bytes = [
         F.coalesce(F.octet_length(name), F.lit(0))
         for name, kind in table.dtypes
         if kind == "string"
     ]
     row_bytes = sum(text_bytes, F.lit(8 * (len(table.columns) + 1)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast if size <= limit else lambda rows: rows
 
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a table now, and mark it for broadcast if it :func:`fits_broadcast`.
+    """Compute a table now, and mark it for broadcast if it measures at most ``limit`` bytes.
 
     Left alone, Spark learns that a derived table is small only after it has shuffled the other
-    side of the join. A table over the limit is joined by shuffle as usual.
+    side of the join.
     """
     table = materialize(table)
-    return F.broadcast(table) if fits_broadcast(table, limit) else table
+    return broadcaster(table, limit)(table)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

@@ -18,13 +18,6 @@ from wardstar.star import facts, model, views
 from wardstar.star.constraints import ConstraintViolation
 from wardstar.storage.layers import Layer
 
-# The only source columns whose times the facts refer to.
-_FACT_TIME_COLUMNS = {
-    "admissions": ("admittime", "dischtime"),
-    "inputevents": ("starttime", "endtime"),
-    "omr": ("chartdate",),
-}
-
 
 def _scratch_layers(spark: SparkSession) -> tuple[Layer, Layer]:
     return Layer.scratch(spark, "staging"), Layer.scratch(spark, "warehouse")
@@ -64,7 +57,8 @@ def staging_build(spark: SparkSession, source: str) -> DataFrame:
 
 def observation_fact(spark: SparkSession, source: str) -> DataFrame:
     """Store the checked fact table, and read it back with units and times in place of keys."""
-    staged = _staged_tables(spark, source, LoadConfig(time_columns=_FACT_TIME_COLUMNS))
+    only_fact_times = LoadConfig(time_columns=dict(facts.TIME_SOURCES.values()))
+    staged = _staged_tables(spark, source, only_fact_times)
     stored, dates, providers = (
         staged.table(table).accepted() for table in (model.FACTS, model.DATES, model.PROVIDERS)
     )

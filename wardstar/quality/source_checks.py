@@ -11,6 +11,7 @@ from wardstar.functions.text import diagnosis_code, folded
 from wardstar.operators.counts import literal_rows
 from wardstar.operators.joins import lookup, union_all
 from wardstar.sources.schemas import SOURCE_TABLES
+from wardstar.sources.spellings import usual_spelling
 from wardstar.star import model
 from wardstar.star.constraints import outside_domain
 from wardstar.star.dimensions import STAY_ATTRIBUTES
@@ -204,10 +205,10 @@ def key_spelling_clashes(
         .agg(F.count("*").alias("row_count"))
         .withColumn("folded", folded("spelling"))
     )
-    most_used = F.min(F.struct((-F.col("row_count")).alias("rarity"), "spelling"))
+    usual = usual_spelling("spelling", "row_count")
     clashes = (
         spellings.groupBy("source_column", "folded")
-        .agg(F.count("*").alias("variants"), most_used["spelling"].alias("usual_spelling"))
+        .agg(F.count("*").alias("variants"), usual.alias("usual_spelling"))
         .where("variants > 1")
         .drop("variants")
     )

@@ -9,27 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstar.reports import cohorts, usage
 from wardstar.sources.records import Records
 from wardstar.star.builder import StarBuilder
-from wardstar.star.model import PATIENTS
+from wardstar.star.model import PATIENTS, TRANSFUSION
 
 
 def product_usage_report(spark: SparkSession, source: str) -> DataFrame:
     """Packed red cells per stay: transfusions, volume and hours, heaviest use first."""
-    return usage.product_usage_report(StarBuilder.over(spark, source))
+    return usage.product_usage_report(StarBuilder.over(spark, source, TRANSFUSION))
 
 
 def product_usage_elapsed(spark: SparkSession, source: str) -> DataFrame:
     """Every product's use per stay, with true hours beside those that rebasing distorts."""
-    return usage.product_usage_elapsed(StarBuilder.over(spark, source))
+    return usage.product_usage_elapsed(StarBuilder.over(spark, source, TRANSFUSION))
 
 
 def product_calendar_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Product use by real month, with subtotals by quarter, half-year, year and product."""
-    return usage.product_calendar_rollup(StarBuilder.over(spark, source))
+    return usage.product_calendar_rollup(StarBuilder.over(spark, source, TRANSFUSION))
 
 
 def unit_weekday_hour_profile(spark: SparkSession, source: str) -> DataFrame:
     """When in the week each admitting unit's patients are transfused, for staffing the bank."""
-    return usage.unit_weekday_hour_profile(StarBuilder.over(spark, source))
+    return usage.unit_weekday_hour_profile(StarBuilder.over(spark, source, TRANSFUSION))
 
 
 def encounter_summary(spark: SparkSession, source: str) -> DataFrame:

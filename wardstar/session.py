@@ -16,11 +16,14 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Hash instead of sorting when every partition of a join's smaller side measures this or less.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write accepted and quarantined rows side by side instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Feeds may be arbitrarily late, so stream state never expires and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # One machine's partitions are far smaller than a cluster's, and so are its lopsided ones.
@@ -60,12 +63,17 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> dict[T, R]:
     """Run an action on independent items at once, so that small jobs don't idle the cluster.
 
     Every action has ended when this returns or raises. Job groups and tags are inherited.
     """
-    items = list(items)
+    items, inherit = list(items), inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {item: pool.submit(inherit(action), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps :func:`concurrently`."""
+    concurrently(spark, lambda step: step(), steps)

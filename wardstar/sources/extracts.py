@@ -83,5 +83,4 @@ def ingest(
         finally:
             parsed.unpersist()
 
-    tables = list(tables)
-    return dict(zip(tables, concurrently(spark, load, tables), strict=True))
+    return concurrently(spark, load, tables)

@@ -52,8 +52,7 @@ class Records:
 
     def open(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Open several tables at once, so that a bad one fails a job before any work is done."""
-        tables = list(tables)
-        return dict(zip(tables, concurrently(self.spark, self.__getitem__, tables), strict=True))
+        return concurrently(self.spark, self.__getitem__, tables)
 
     @cached_property
     def delivered(self) -> list[str]:

@@ -36,4 +36,4 @@ def write_patient_sample(
         rows.write.parquet(path)
         return records.spark.read.schema(rows.schema).parquet(path)
 
-    return dict(zip(tables, concurrently(records.spark, write, tables), strict=True))
+    return concurrently(records.spark, write, tables)

@@ -1,18 +1,19 @@
 """Wires the raw tables to the star's dimensions and fact loads."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable
 from datetime import datetime, timezone
-from functools import cached_property
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.config import LoadConfig
 from wardstar.operators.joins import broadcast_if_small, union_all
-from wardstar.session import concurrently
+from wardstar.session import concurrently, together
 from wardstar.sources import selections
 from wardstar.sources.records import Records
 from wardstar.sources.schemas import BUSINESS_TABLES
+from wardstar.sources.spellings import SPELLED_KEYS, unify_spellings
 from wardstar.star import dimensions, facts, model
 from wardstar.star.constraints import valid_rows
 from wardstar.star.model import Table
@@ -39,7 +40,7 @@ class StarBuilder:
     """The star derived on demand. Only what a caller asks for is computed, and no table is kept.
 
     A load that has stored a dimension hands it back through :meth:`use`, and later tables are then
-    built on the stored rows.
+    built on the stored rows. Several threads may share one builder.
     """
 
     def __init__(
@@ -48,85 +49,107 @@ class StarBuilder:
         self.records = records
         self.config = config
         self.loaded_at = loaded_at or datetime.now(timezone.utc)
-        self._dimensions: dict[Table, DataFrame] = {}
+        self._derived: dict[Hashable, DataFrame] = {}
+        self._locks: dict[Hashable, Lock] = {}
 
     @classmethod
-    def over(cls, spark: SparkSession, source: str) -> "StarBuilder":
-        """The default star of a source folder, with all its business tables opened up front."""
-        records = Records(spark, source)
-        records.open(BUSINESS_TABLES)
-        return cls(records)
+    def over(
+        cls, spark: SparkSession, source: str, *loads: str, config: LoadConfig = LoadConfig()
+    ) -> "StarBuilder":
+        """A source folder's star, with all that the named loads, or all three, need made ready."""
+        star = cls(Records(spark, source), config)
+        star.records.open(BUSINESS_TABLES)
+        together(spark, star.parents, lambda: star.loads(*loads))
+        return star
+
+    def _once(self, key: Hashable, derive: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._derived:
+                self._derived[key] = derive()
+            return self._derived[key]
+
+    def source(self, table: str) -> DataFrame:
+        """A raw table as the load sees it."""
+        if self.config.unify_spellings and table in SPELLED_KEYS:
+            return self._once(table, lambda: unify_spellings(self.records, table))
+        return self.records[table]
 
-    @cached_property
+    @property
     def blood_items(self) -> DataFrame:
-        items, events = self.records["d_items"], self.records["inputevents"]
-        return selections.blood_items(items, events, self.config.blood_keyword)
-
-    @cached_property
-    def transfusions(self) -> DataFrame:
-        return selections.events_of(self.records["inputevents"], self.blood_items)
+        items, events = self.source("d_items"), self.source("inputevents")
+        keyword = self.config.blood_keyword
+        return self._once("blood items", lambda: selections.blood_items(items, events, keyword))
 
     @property
-    def time_columns(self) -> Mapping[str, Sequence[str]]:
-        return self.config.time_columns or self.records.time_columns
+    def transfusions(self) -> DataFrame:
+        events = self.source("inputevents")
+        return self._once("transfusions", lambda: selections.events_of(events, self.blood_items))
 
     def time_values(self) -> DataFrame:
         """Every value of the columns that feed the date dimension, repeats included."""
-        return dimensions.all_time_values(self.records.open(self.time_columns), self.time_columns)
+        columns = self.config.time_columns or self.records.time_columns
+        return dimensions.all_time_values(self.records.open(columns), columns)
 
     def dimension_candidates(self, table: Table) -> DataFrame:
         """A dimension's rows before its constraints are checked."""
-        records, config = self.records, self.config
+        source, config = self.source, self.config
         match table:
             case model.ADMISSIONS:
-                return dimensions.admissions_dim(records["admissions"])
+                return dimensions.admissions_dim(source("admissions"))
             case model.PATIENTS:
-                return dimensions.patients_dimension(records["patients"], records["admissions"])
+                return dimensions.patients_dimension(source("patients"), source("admissions"))
             case model.DATES:
                 return dimensions.date_dimension(self.time_values(), config.rebasing)
             case model.DIAGNOSES:
-                return dimensions.diagnoses_dimension(records["d_icd_diagnoses"])
+                return dimensions.diagnoses_dimension(source("d_icd_diagnoses"))
             case model.PROVIDERS:
-                return dimensions.provider_dimension(records["transfers"], config.admit_event)
+                return dimensions.provider_dimension(source("transfers"), config.admit_event)
             case model.BLOOD_PRODUCTS:
                 return self.blood_items
             case model.CONCEPTS:
                 products = self.dimension(model.BLOOD_PRODUCTS)
                 diagnoses = self.dimension(model.DIAGNOSES)
-                return dimensions.concept_dimension(products, diagnoses, records["omr"], config)
+                return dimensions.concept_dimension(products, diagnoses, source("omr"), config)
         raise ValueError(f"{table.name} is not a dimension")
 
-    def fact_candidates(self, load: str) -> DataFrame:
-        """One load's facts before the fact table's constraints are checked."""
-        records, config = self.records, self.config
-        transfers, providers = records["transfers"], self.dimension(model.PROVIDERS)
-        match load:
-            case model.RESULT:
-                omr, admissions = records["omr"], records["admissions"]
-                return facts.result_facts(omr, admissions, transfers, providers, config)
-            case model.DIAGNOSIS:
-                return facts.diagnosis_facts(
-                    records["diagnoses_icd"],
-                    self.transfusions,
-                    transfers,
-                    self.dimension(model.ADMISSIONS),
-                    self.dimension(model.DIAGNOSES),
-                    providers,
-                    config,
-                )
-            case model.TRANSFUSION:
-                units = facts.admitting_units(transfers, providers, config)
-                return facts.transfusion_facts(self.transfusions, units)
-        raise ValueError(f"unknown fact load {load!r}")
-
     def use(self, table: Table, stored: DataFrame) -> None:
-        self._dimensions[table] = stored
+        self._derived[table] = stored
 
     def dimension(self, table: Table) -> DataFrame:
-        if table not in self._dimensions:
+        def derive() -> DataFrame:
             rows = valid_rows(self.dimension_candidates(table), table, self.loaded_at)
-            self.use(table, broadcast_if_small(rows) if table in _CONDENSED else rows)
-        return self._dimensions[table]
+            return broadcast_if_small(rows) if table in _CONDENSED else rows
+
+        return self._once(table, derive)
+
+    def fact_candidates(self, load: str) -> DataFrame:
+        """One load's facts before the fact table's constraints are checked."""
+        derive = {
+            model.RESULT: self._result_facts,
+            model.DIAGNOSIS: self._diagnosis_facts,
+            model.TRANSFUSION: lambda: facts.transfusion_facts(self.transfusions, self.units()),
+        }
+        return self._once(load, derive[load])
+
+    def _result_facts(self) -> DataFrame:
+        sources = map(self.source, ("omr", "admissions", "transfers"))
+        return facts.result_facts(*sources, self.dimension(model.PROVIDERS), self.config)
+
+    def _diagnosis_facts(self) -> DataFrame:
+        coded = self.source("diagnoses_icd")
+        cohort = facts.cohort_diagnoses(coded, self.transfusions, self.config.cohort_scope)
+        stays, diagnoses = self.dimension(model.ADMISSIONS), self.dimension(model.DIAGNOSES)
+        return facts.diagnosis_facts(cohort, self.units(), stays, diagnoses)
+
+    def units(self) -> DataFrame:
+        """The admit rows with their provider keys."""
+        providers = self.dimension(model.PROVIDERS)
+        return facts.admitting_units(self.source("transfers"), providers, self.config)
+
+    def loads(self, *loads: str) -> dict[str, DataFrame]:
+        """The :meth:`fact_candidates` of the named loads, or of all three."""
+        loads = loads or model.LOADS
+        return concurrently(self.records.spark, self.fact_candidates, loads)
 
     def parents(self) -> dict[Table, DataFrame]:
         """The dimensions that a candidate fact's keys may miss.
@@ -134,26 +157,15 @@ class StarBuilder:
         Its provider key was found in the provider dimension and its date keys come from columns
         that feed the date dimension, so those can only be null.
         """
-        concurrently(self.records.spark, self.dimension, _CONDENSED)
-        return {t: self.dimension(t) for t in (model.ADMISSIONS, model.PATIENTS, model.CONCEPTS)}
-
-    def loads(self, *loads: str) -> dict[str, DataFrame]:
-        """The :meth:`fact_candidates` of the named loads, or of all three."""
-        loads = loads or model.LOADS
-        self.dimension(model.PROVIDERS)
-        candidates = concurrently(self.records.spark, self.fact_candidates, loads)
-        return dict(zip(loads, candidates, strict=True))
+        tables = (model.ADMISSIONS, model.PATIENTS, model.CONCEPTS)
+        return concurrently(self.records.spark, self.dimension, tables)
 
     def facts(self, *loads: str) -> DataFrame:
-        parents = self.parents()
         candidates = union_all(self.loads(*loads).values())
-        return valid_rows(candidates, model.FACTS, self.loaded_at, parents)
+        return valid_rows(candidates, model.FACTS, self.loaded_at, self.parents())
 
     def dates_of(self, load: str) -> DataFrame:
-        if load == model.TRANSFUSION:
-            values = dimensions.time_values(self.transfusions, ["starttime", "endtime"])
-        elif load == model.DIAGNOSIS:
-            values = dimensions.time_values(self.records["admissions"], ["admittime", "dischtime"])
-        else:
-            values = dimensions.time_values(self.records["omr"], ["chartdate"])
+        table, columns = facts.TIME_SOURCES[load]
+        rows = self.transfusions if load == model.TRANSFUSION else self.source(table)
+        values = dimensions.time_values(rows, columns)
         return dimensions.date_dimension(values, self.config.rebasing)

@@ -29,6 +29,13 @@ MEASURE_SOURCES = {
     "PATIENTWEIGHT-NVAL_NUM": "patientweight",
 }
 
+# The source table and columns that give each load its start and end.
+TIME_SOURCES = {
+    RESULT: ("omr", ("chartdate",)),
+    DIAGNOSIS: ("admissions", ("admittime", "dischtime")),
+    TRANSFUSION: ("inputevents", ("starttime", "endtime")),
+}
+
 TEXT_VALUE, NUMERIC_VALUE = "T", "N"
 
 
@@ -55,6 +62,13 @@ def _with_provider(admits: DataFrame, providers: DataFrame) -> DataFrame:
     return lookup(admits, providers.select("careunit", "provider_cd"), ["careunit"])
 
 
+def admitting_units(
+    transfers: DataFrame, providers: DataFrame, config: LoadConfig = LoadConfig()
+) -> DataFrame:
+    """Every admit row's patient, stay and unit, with the unit's provider key."""
+    return _with_provider(admit_rows(transfers, config.admit_event), providers)
+
+
 def _lookback_windows(admissions: DataFrame, years: int) -> DataFrame:
     """The first and last date on which a test result describes each stay."""
     return admissions.select(
@@ -143,7 +157,8 @@ def cohort_code_reach(diagnoses_icd: DataFrame, transfusions: DataFrame) -> Data
     )
 
 
-def _cohort_diagnoses(diagnoses_icd: DataFrame, transfusions: DataFrame, scope: str) -> DataFrame:
+def cohort_diagnoses(diagnoses_icd: DataFrame, transfusions: DataFrame, scope: str) -> DataFrame:
+    """The diagnosis rows on a transfused ``stay``, or on any stay if their ``code`` is on one."""
     coded = diagnoses_icd.where("icd_code IS NOT NULL").select(*STAY, "icd_code", "icd_version")
     on_transfused_stays = on_stays_of(coded, transfusions)
     if scope == "stay":
@@ -153,46 +168,33 @@ def _cohort_diagnoses(diagnoses_icd: DataFrame, transfusions: DataFrame, scope:
 
 
 def diagnosis_facts(
-    diagnoses_icd: DataFrame,
-    transfusions: DataFrame,
-    transfers: DataFrame,
-    stays: DataFrame,
-    diagnoses: DataFrame,
-    providers: DataFrame,
-    config: LoadConfig = LoadConfig(),
+    cohort: DataFrame, units: DataFrame, stays: DataFrame, diagnoses: DataFrame
 ) -> DataFrame:
     """A fact from admission to discharge for every diagnosis of the cohort, once per admit row.
 
-    ``stays``, ``diagnoses`` and ``providers`` are dimensions. A missed lookup leaves a null, for
-    the fact table's constraints to report.
+    ``units`` comes from :func:`admitting_units`, and ``stays`` and ``diagnoses`` are dimensions. A
+    missed lookup leaves a null, for the fact table's constraints to report.
     """
     dictionary_key = ["icd_code", "icd_version"]
-    cohort = _cohort_diagnoses(diagnoses_icd, transfusions, config.cohort_scope)
     rows = (
         lookup(cohort, diagnoses.select(*dictionary_key, "diagnosis_cd"), dictionary_key)
         .join(stays.select(*STAY, "admittime", "dischtime"), STAY, "left")
-        .join(_with_provider(admit_rows(transfers, config.admit_event), providers), STAY, "left")
+        .join(units, STAY, "left")
     )
     values = {"VALTYPE_CD": F.lit(NUMERIC_VALUE)}
     return _as_facts(rows, F.col("diagnosis_cd"), "admittime", "dischtime", values)
 
 
-def admitting_units(
-    transfers: DataFrame, providers: DataFrame, config: LoadConfig = LoadConfig()
-) -> DataFrame:
-    """The admit rows that name a unit, with its provider key."""
-    admits = admit_rows(transfers, config.admit_event).where("careunit IS NOT NULL")
-    return _with_provider(admits, providers)
-
-
 def transfusion_facts(transfusions: DataFrame, units: DataFrame) -> DataFrame:
-    """A numeric fact for every transfusion with a start and an end, once per admitting unit row.
+    """A numeric fact for every transfusion with both times, once per admit row that has a unit.
 
     ``transfusions`` may be a stream, and ``units`` comes from :func:`admitting_units`. The measures
     are rounded but still doubles, so that one too large for the table can be reported.
     """
+    timed = transfusions.where("starttime IS NOT NULL AND endtime IS NOT NULL")
+
     # With the ids taken from the units, later checks on them run per stay and not per event.
-    rows = units.join(transfusions.where("starttime IS NOT NULL AND endtime IS NOT NULL"), STAY)
+    rows = units.where("careunit IS NOT NULL").join(timed, STAY)
     values = {
         "VALTYPE_CD": F.lit(NUMERIC_VALUE),
         "TVAL_CHAR": F.col("ordercategoryname"),

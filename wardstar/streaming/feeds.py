@@ -1,67 +1,37 @@
-"""Reads folders of arriving files as streams, and replays stored history through them."""
+"""Reads folders of arriving files as streams of the source tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wardstar.session import apply_defaults, concurrently
 from wardstar.sources import schemas
 from wardstar.sources.records import Records
-from wardstar.storage.files import Folder
-from wardstar.storage.scratch import scratch_folder
-from wardstar.streaming.sinks import LiveTable
+from wardstar.sources.selections import events_of, items_labelled
 
 
-def read_feed(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream of one source table."""
-    reader = apply_defaults(spark).readStream.schema(schemas.ddl(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default, a file that is a week older than the newest one is skipped without a word.
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
+class Feeds:
+    """The live side of a hospital's records: one inbox folder per table, named after the table.
 
-
-class Backlog:
-    """A stored table, dealt at random into deliveries that are released into an inbox in turn."""
-
-    def __init__(self, records: Records, table: str, deliveries: int):
-        self._folder = Folder(records.spark, scratch_folder(records.spark, f"{table}_feed"))
-        delivery = F.floor(F.rand(seed=0) * deliveries)
-        dealt = records[table].withColumn("delivery", delivery)
-        dealt.write.partitionBy("delivery").parquet(f"{self._folder.location}/waiting")
-        self._folder.create("inbox")
-
-        files = len(self._folder.find("waiting/delivery=*/*.parquet"))
-        inbox = f"{self._folder.location}/inbox"
-        self.feed = read_feed(records.spark, inbox, table, -(-files // deliveries))
-
-    def release(self, delivery: int) -> None:
-        if self._folder.has(f"waiting/delivery={delivery}"):
-            self._folder.move(f"waiting/delivery={delivery}", f"inbox/{delivery}")
-
-
-def replay(
-    records: Records,
-    tables: Sequence[str],
-    job: Callable[..., LiveTable],
-    runs: Sequence[int] = (2, 1),
-) -> DataFrame:
-    """Put whole stored tables through a streaming job, and return the table that it builds.
-
-    ``job`` takes one stream per table and a ``location``. ``runs`` lists how many deliveries each
-    run of the job finds waiting. Between runs the job stops, and it resumes from saved progress.
+    ``records`` holds the tables that don't move, such as the item dictionary. ``files_per_batch``
+    bounds a table's batches, so that a long backlog is worked off in steps.
     """
-    spark = records.spark
-    backlogs = concurrently(spark, lambda table: Backlog(records, table, sum(runs)), tables)
-    live = job(*(backlog.feed for backlog in backlogs), location=scratch_folder(spark, "live"))
-    released = 0
-    for waiting in runs:
-        for delivery in range(released, released + waiting):
-            for backlog in backlogs:
-                backlog.release(delivery)
-        released += waiting
-        live.catch_up()
-    return live.read()
+
+    def __init__(
+        self, records: Records, inboxes: str, files_per_batch: Mapping[str, int] | None = None
+    ):
+        self.records = records
+        self._inboxes = inboxes
+        self._files_per_batch = files_per_batch or {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        """The Parquet files that arrive anywhere under a table's inbox, under its schema."""
+        # By default, a file that is a week older than the newest one is skipped without a word.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        if limit := self._files_per_batch.get(table):
+            options["maxFilesPerTrigger"] = limit
+        reader = self.records.spark.readStream.schema(schemas.ddl(table)).options(**options)
+        return reader.parquet(f"{self._inboxes}/{table}")
+
+    def labelled(self, table: str, label: str) -> DataFrame:
+        """A table's arriving events of the items with this label."""
+        return events_of(self[table], items_labelled(self.records["d_items"], label))

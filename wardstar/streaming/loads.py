@@ -23,13 +23,13 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     return seen.agg((F.min("_batch") == F.max("_batch")).alias("_new")).where("_new").drop("_new")
 
 
-def deduplicated_events(events: DataFrame, *, location: str) -> LiveTable:
+def deduplicated_events(events: DataFrame, location: str) -> LiveTable:
     """Land a feed without its re-sent copies. A row that differs in any column is kept."""
     return sinks.appended(first_occurrences(events), location)
 
 
 def transfusion_facts(
-    events: DataFrame, products: DataFrame, units: DataFrame, *, location: str
+    events: DataFrame, products: DataFrame, units: DataFrame, location: str
 ) -> LiveTable:
     """Append the transfusion facts of arriving events. A measure that is too large becomes null.
 
@@ -39,7 +39,7 @@ def transfusion_facts(
     return sinks.appended(facts.plain_names(candidates), location)
 
 
-def date_dimension(values: DataFrame, *, location: str) -> LiveTable:
+def date_dimension(values: DataFrame, location: str) -> LiveTable:
     """Add each unseen ``full_date`` of a stream to a stored date dimension.
 
     The dimension itself is the memory of what was seen, so the stream keeps no state.

@@ -45,7 +45,7 @@ def _merge_pieces(pieces: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def transfusion_sessions(events: DataFrame, *, location: str, gap_hours: int = 6) -> LiveTable:
+def transfusion_sessions(events: DataFrame, location: str, gap_hours: int = 6) -> LiveTable:
     """Each stay's runs of administrations that start at most ``gap_hours`` apart.
 
     Without a watermark, ``session_window`` would rewrite all sessions in every batch. Here a batch
@@ -66,7 +66,6 @@ def transfusion_sessions(events: DataFrame, *, location: str, gap_hours: int = 6
 def low_hemoglobin_response(
     readings: DataFrame,
     red_cell_events: DataFrame,
-    *,
     location: str,
     threshold: float = 7,
     window_hours: int = 6,

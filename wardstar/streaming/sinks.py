@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardstar.storage.tables import StoredTable, UpsertTable
 
@@ -20,6 +20,14 @@ class LiveTable:
         """Resume from the saved progress, process what has arrived since, and stop."""
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
+    def follow(self, seconds: int) -> StreamingQuery:
+        """Resume from the saved progress, and keep looking for new files at this interval."""
+        return self.writer.trigger(processingTime=f"{seconds} seconds").start()
+
+    def showing(self, *columns: str) -> "LiveTable":
+        """The same stream, read back with some of its columns."""
+        return LiveTable(self.writer, lambda: self.read().select(*columns))
+
 
 def batch_label(batch_id: int) -> str:
     """The label under which a table records a batch, so that a replayed one isn't stored twice."""

@@ -10,9 +10,7 @@ from wardstar.streaming import sinks
 from wardstar.streaming.sinks import LiveTable
 
 
-def product_usage(
-    events: DataFrame, *, location: str, rebasing: Rebasing = Rebasing()
-) -> LiveTable:
+def product_usage(events: DataFrame, location: str, rebasing: Rebasing = Rebasing()) -> LiveTable:
     """Per stay, the number, volume and rebased hours of one product's timed administrations."""
     minutes = times.minutes_between(
         times.rebase("starttime", rebasing), times.rebase("endtime", rebasing)
@@ -30,7 +28,7 @@ def product_usage(
 
 
 def daily_item_volume(
-    events: DataFrame, d_items: DataFrame, *, location: str, late_after_hours: int = 24
+    events: DataFrame, d_items: DataFrame, location: str, late_after_hours: int = 24
 ) -> LiveTable:
     """Per item and source day, the events, their volume and how many were entered late."""
     late = times.seconds_between("starttime", "storetime") > late_after_hours * times.HOUR
@@ -48,7 +46,7 @@ def daily_item_volume(
     return sinks.upserted(days, ["itemid", "start_day"], location)
 
 
-def current_unit(transfers: DataFrame, *, location: str) -> LiveTable:
+def current_unit(transfers: DataFrame, location: str) -> LiveTable:
     """Per stay, its latest ward movement, the unit that admitted it and its number of movements.
 
     Movements are compared by time and id, so the order in which they arrive doesn't matter.
