@@ -20,9 +20,11 @@ _ERAS = [
     at("2160-12-29"),
     at("2181-11-02"),
 ]
+_PLACEHOLDER_TIMES = [at("1969-12-31 23:59:59"), at("1970-01-01")]
 _UNITS = ["Ward A", "Ward A ", "ward a", "Ward B", "Soins intensifs é", "discharge", None]
 _CODES = [(f"C{number}", 9 + number % 2) for number in range(24)] + [("C0", 10), ("C 1", 9)]
-_RESULT_NAMES = ["Weight (kg)"] * 4 + ["WEIGHT (KG) ", " Weight (kg)", "Height (cm)", "Resting Pulse"]
+_RESULT_NAMES = ["Weight (kg)"] * 4 + ["WEIGHT (KG) ", " Weight (kg)"]
+_RESULT_NAMES += ["Height (cm)", "Resting Pulse"]
 _RESULT_NAMES += ["Blood Pressure", "Blood_Pressure", "a/b", "", None, "n" * 51, "1", "5", "C1_10"]
 _RESULT_VALUES = ["80", " 79.6 ", "64.25", "101", "0", "-3.5", "120/80", "1.5/2.25", "<0.5", ">9"]
 _RESULT_VALUES += ["70\n", "7,5", "1e3", "5.", "1234567890", "٨٠", "-1/2", "< 5", "1/2/3", "", "  "]
@@ -118,7 +120,8 @@ def _admit_row(dice: _Dice, number: int, stay: dict) -> dict:
     ids = {name: stay[name] for name in ("subject_id", "hadm_id")}
     unit = "Ward A" if number == 0 else dice.rarely("u" * 1001, dice.choice(_UNITS))
     eventtype = dice.choice(["admit", "ADMIT", "admit  "])
-    return _transfer(dice, number, ids, stay["began"]) | ids | {"eventtype": eventtype, "careunit": unit}
+    movement = _transfer(dice, number, ids, stay["began"])
+    return movement | ids | {"eventtype": eventtype, "careunit": unit}
 
 
 def _transfer(dice: _Dice, number: int, ids: dict, began: datetime) -> dict:
@@ -186,7 +189,8 @@ def _items() -> list[dict]:
 
 
 def _dictionary() -> list[dict]:
-    titles = {"C0": "Ulcer with BLEEDING", "C2": "Fever", "C3": "fever ", "C4": None, "C5": "t" * 1001}
+    titles = {"C0": "Ulcer with BLEEDING", "C2": "Fever", "C3": "fever "}
+    titles |= {"C4": None, "C5": "t" * 1001}
     return [
         {"icd_code": code, "icd_version": version, "long_title": titles.get(code, f"Title {code}")}
         for code, version in [*_CODES, ("LONGCODE", 9), ("LONGCODE", 10), ("#NEVER", 9)]
@@ -243,7 +247,7 @@ def _prescription(dice: _Dice, number: int, ids: dict, began: datetime) -> dict:
         "medication": dice.choice(["Drug 1 ", "DRUG 1", None, *(f"Drug {n}" for n in range(30))]),
         "starttime": dice.maybe(started, 0.03),
         "stoptime": dice.maybe(stopped, 0.03),
-        "expirationdate": dice.maybe(dice.choice([at("1969-12-31 23:59:59"), at("1970-01-01")]), 0.9),
+        "expirationdate": dice.maybe(dice.choice(_PLACEHOLDER_TIMES), 0.9),
     }
 
 

@@ -59,7 +59,8 @@ def connect(source: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SOURCE_TABLES:
         path = Path(source, table_file(table))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 

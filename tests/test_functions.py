@@ -51,7 +51,8 @@ def test_minutes_truncate_toward_zero_and_ignore_clock_changes(spark):
 
 
 def test_lookback_includes_its_first_day_only_from_midnight(spark):
-    admitted = [at("2150-06-01"), at("2150-06-01 00:00:01"), at("2152-02-29"), at("2152-02-29 08:00")]
+    admitted = [at("2150-06-01"), at("2150-06-01 00:00:01")]
+    admitted += [at("2152-02-29"), at("2152-02-29 08:00")]
     assert evaluate(spark, "timestamp_ntz", admitted, times.first_day_of_lookback("x", 2)) == [
         date(2148, 6, 1),
         date(2148, 6, 2),

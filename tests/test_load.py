@@ -8,10 +8,11 @@ import pytest
 from tests.support.small_hospital import clean_tables, small_tables
 from tests.support.tables import assert_matches_sql, at, rows_of, write_source
 from wardstar import cli
+from wardstar.plain_sql import has_statement, statement
 from wardstar.plans.load import published_row_counts, run_load
 from wardstar.plans.staging import StagedLoad
 from wardstar.plans.warehouse import Warehouse, publish
-from wardstar.plain_sql import has_statement, statement
+from wardstar.quality.differences import star_differences
 from wardstar.sources.records import Records, SchemaMismatch
 from wardstar.star import model
 from wardstar.star.constraints import ConstraintViolation
@@ -20,7 +21,7 @@ from wardstar.storage.layers import Layer
 
 @pytest.fixture
 def layers(tmp_path):
-    return Layer("test_staging", str(tmp_path / "staging")), Layer("test_star", str(tmp_path / "star"))
+    return tuple(Layer(f"test_{name}", str(tmp_path / name)) for name in ("staging", "star"))
 
 
 def data_files(location: str) -> dict[Path, int]:
@@ -42,16 +43,19 @@ def test_a_second_run_replaces_the_first(spark, tmp_path, layers):
         "product_usage_report": 3,
     }
     assert rows_of(published_row_counts(run_load(spark, source, *layers))) == first
+    editions = (Warehouse(spark, layers[1].location, back) for back in (1, 0))
+    assert rows_of(star_differences(*editions), "rows_removed", "rows_added") == [(0, 0)] * 8
 
     for table in model.TABLES:
         staged, published = (spark.table(layer.qualified(table.name)) for layer in layers)
         assert published.schema == table.schema
         assert rows_of(published) == rows_of(staged)
-    assert len(spark.catalog.listTables("test_star")) == 8
+    listed = {each.name for each in spark.catalog.listTables("test_star") if not each.isTemporary}
+    assert listed == {table.name for table in model.TABLES}
     stamps = "SELECT UPDATE_DATE FROM test_star.observation_fact UNION "
     stamps += "SELECT UPDATE_DATE FROM test_star.concept_dimension"
     assert [row[0] is not None for row in spark.sql(stamps).collect()] == [True]
-    stay = spark.sql("SELECT admittime, dischtime FROM test_staging.admissions_v WHERE hadm_id = 201")
+    stay = spark.table("test_staging.admissions_v").where("hadm_id = 201")["admittime", "dischtime"]
     assert rows_of(stay) == [(at("2013-12-30 20:00"), at("2013-01-03 06:00"))]
 
 
@@ -83,7 +87,8 @@ def test_a_stopped_load_is_not_resumed_on_new_sources(spark, tmp_path, layers):
     source = write_source(tmp_path / "source", **small_tables())
     StagedLoad(Records(spark, source), layers[0]).stage_dimensions()
     write_source(tmp_path / "source", **clean_tables())
-    assert not StagedLoad(Records(spark, source), layers[0]).table(model.DATES).has("date_dimension")
+    dates = StagedLoad(Records(spark, source), layers[0]).table(model.DATES)
+    assert not dates.has(model.DATES.name)
 
 
 def test_a_strict_load_publishes_all_or_nothing(spark, tmp_path, layers):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import at, frame_of, write_source
+from tests.support.tables import assert_same_rows, at, frame_of, write_source
 from wardstar.jobs import jobs_of
 from wardstar.models import demand, expected_use, jobs, matching, phenotypes
 from wardstar.models.case_mix import case_mix, is_held_out
@@ -51,6 +51,7 @@ def test_a_hospital_with_one_stay_breaks_no_model(spark, tmp_path, name):
     source = write_source(
         tmp_path,
         admissions=[ids],
+        transfers=[ids | {"transfer_id": 1, "eventtype": "admit"}],
         d_items=[{"itemid": 1, "label": "Packed Red Blood Cells"}],
         inputevents=[ids | given | {"orderid": 1, "itemid": 1}],
         diagnoses_icd=[ids | {"seq_num": 1, "icd_code": "A", "icd_version": 9}],
@@ -85,6 +86,22 @@ def test_held_out_labels_do_not_reach_the_model(confounded):
     assert np.allclose(with_labels, without, atol=1e-6)
 
 
+def test_only_the_unit_that_overuses_blood_stands_out(spark):
+    stays = spark.range(400).selectExpr(
+        "id AS hadm_id",
+        "id AS subject_id",
+        "'admit' AS eventtype",
+        "IF(id < 200, 'sicker', NULL) AS careunit",
+        "IF(id < 200, 0.5D, 0.1D) AS probability",
+        "id BETWEEN 100 AND 239 AS transfused",
+    )
+    need = stays.select("hadm_id", "transfused", "probability")
+    assert_same_rows(
+        expected_use.observed_against_expected(need, stays.union(stays)).collect(),
+        [(None, 200, 40, 20.0, 2.0, 20 / 18**0.5), ("sicker", 200, 100, 100.0, 1.0, 0.0)],
+    )
+
+
 def test_matching_removes_a_confounded_difference(confounded):
     stays = matching.scored_stays(*confounded)
     deaths = matching.compare_outcomes(stays).where("measure = 'died'").collect()

@@ -21,7 +21,7 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(90_000, numPartitions=12).selectExpr("IF(rand(1) < 0.34, 0, id) AS key", "id")
+    rows = spark.range(90_000, numPartitions=12).selectExpr("IF(rand(1) < 0.34, 0, id) key", "id")
     totals = spark.range(90_000).groupBy(F.expr("id DIV 2").alias("key")).count()
     joined = lookup(rows, totals, ["key"]).groupBy("key").agg(F.max("id"), F.max("count"))
     joined.collect()
@@ -60,4 +60,5 @@ def test_the_date_dimension_scans_each_table_once_and_shuffles_once(spark, awkwa
 
 def test_the_owners_settings_are_left_alone(spark, settings):
     settings({"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "9"})
-    assert apply_defaults(spark).conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "9"
+    apply_defaults(spark)
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "9"

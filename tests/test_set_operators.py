@@ -93,5 +93,6 @@ def test_components_follow_long_chains_and_hubs(spark):
     components = {}
     for node, component in found:
         components.setdefault(component, []).append(node)
-    assert sorted(map(sorted, components.values())) == sorted(map(sorted, (chain, star, pair, loop)))
+    expected = sorted(map(sorted, (chain, star, pair, loop)))
+    assert sorted(map(sorted, components.values())) == expected
     assert all(name in members for name, members in components.items())

@@ -53,7 +53,8 @@ def test_a_sample_survives_reordering_and_growth(spark, tmp_path):
     def sample(name, subjects, **choice):
         source = write_source(tmp_path / name, patients=[{"subject_id": s} for s in subjects])
         target = str(tmp_path / f"{name}-sample")
-        written = write_patient_sample(Records(spark, source), target, tables=["patients"], **choice)
+        records = Records(spark, source)
+        written = write_patient_sample(records, target, tables=["patients"], **choice)
         return {row[0] for row in rows_of(written["patients"], "subject_id")}
 
     subjects = list(range(2**40, 2**40 + 10_000))
@@ -69,7 +70,9 @@ def test_a_sampled_patient_keeps_every_record(spark, sample_data):
     source = str(sample_data / "sf0.01")
     extract = patient_sample_extract(spark, source).collect()
     tables = ("admissions", "transfers", "inputevents", "diagnoses_icd", "omr")
-    counts = ", ".join(f"(SELECT count(*) FROM {t} WHERE subject_id = p.subject_id)" for t in tables)
+    counts = ", ".join(
+        f"(SELECT count(*) FROM {table} WHERE subject_id = p.subject_id)" for table in tables
+    )
     everyone = connect(source).execute(f"SELECT subject_id, {counts} FROM patients p").fetchall()
     chosen = {row.subject_id for row in extract}
     assert abs(len(chosen) - len(everyone) / 10) <= 1.2 * len(everyone) ** 0.5

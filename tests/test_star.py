@@ -1,5 +1,6 @@
 """The star of a hospital that is small enough to check by hand."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -7,6 +8,8 @@ import pytest
 from tests.support.small_hospital import small_tables
 from tests.support.tables import at, rows_of, write_source
 from wardstar.config import LoadConfig
+from wardstar.quality.differences import star_differences
+from wardstar.quality.jobs import case_blind_load_impact
 from wardstar.reports.cohorts import ConceptName, cohort_selection
 from wardstar.reports.usage import AmbiguousName, product_usage_report
 from wardstar.sources import schemas
@@ -90,7 +93,11 @@ def test_dimensions(star_of):
             [(101, 2), (102, 2), (201, 1)],
             ["D62_10", "V10_9"],
         ),
-        ({"lookback_years": 0, "blood_keyword": "FLUID"}, [(101, 4)], ["I10_10", "V10_10", "V10_9"]),
+        (
+            {"lookback_years": 0, "blood_keyword": "FLUID"},
+            [(101, 4)],
+            ["I10_10", "V10_10", "V10_9"],
+        ),
     ],
 )
 def test_parameters_decide_what_is_loaded(star_of, config, results, diagnoses):
@@ -154,3 +161,39 @@ def test_trusted_keys_are_still_checked_and_misfits_are_kept_whole(spark, star_o
     (end, _), (measure, original) = rows_of(stored.quarantined(), "reasons", "original")
     assert (end, measure) == ("end", "measure")
     assert '"RATE-NVAL_NUM":5.0E13' in original
+
+
+def test_a_case_blind_load_equals_a_load_of_tidy_sources(spark, tmp_path):
+    tidy, untidy = small_tables(), small_tables()
+    for tables in (tidy, untidy):
+        tables["transfers"][-1]["careunit"] = "MICU"
+    untidy["transfers"][0]["careunit"] = "micu "
+    untidy["omr"][1]["result_name"] = "WEIGHT (LBS)"
+    untidy["diagnoses_icd"][1]["icd_code"] = "v10  "
+
+    def star(name, tables, **config):
+        source = write_source(tmp_path / name, **tables)
+        return StarBuilder(Records(spark, source), LoadConfig(**config))
+
+    unified = star("unified", untidy, unify_spellings=True)
+    changes = rows_of(star_differences(star("tidy", tidy), unified), "rows_removed", "rows_added")
+    assert changes == [(0, 0)] * 8
+    exact = star("exact", untidy)
+    assert rows_of(star_differences(exact, unified, [model.CONCEPTS, model.PROVIDERS])) == [
+        ("concept_dimension", 9, 8, 1, 0),
+        ("provider_dimension", 3, 2, 1, 0),
+    ]
+
+
+def test_the_impact_of_a_case_blind_load_counts_repeats(spark, awkward_source):
+    before, after = (
+        Counter(star.facts().drop(model.LOAD_TIME).collect())
+        for star in (
+            StarBuilder.over(spark, awkward_source),
+            StarBuilder.over(spark, awkward_source, config=LoadConfig(unify_spellings=True)),
+        )
+    )
+    expected = (before.total(), after.total(), (before - after).total(), (after - before).total())
+    impact = case_blind_load_impact(spark, awkward_source)
+    assert ("observation_fact", *expected) in rows_of(impact)
+    assert all(expected)

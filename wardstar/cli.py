@@ -11,6 +11,7 @@ from wardstar.config import RED_CELLS, LoadConfig
 from wardstar.operators.counts import row_counts
 from wardstar.plans.load import published_row_counts, run_load
 from wardstar.plans.warehouse import Warehouse
+from wardstar.quality.differences import star_differences
 from wardstar.reports import cohorts, control_totals, usage
 from wardstar.session import build_session
 from wardstar.sources.extracts import ingest
@@ -63,6 +64,11 @@ def _report(options: argparse.Namespace) -> DataFrame:
     return report(warehouse)
 
 
+def _diff(options: argparse.Namespace) -> DataFrame:
+    spark = build_session()
+    return star_differences(*(Warehouse(spark, options.warehouse, back) for back in (1, 0)))
+
+
 def _ingest(options: argparse.Namespace) -> DataFrame:
     return ingest_receipt(ingest(build_session(), options.extracts, options.target, options.tables))
 
@@ -125,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     for reporting in (load, report):
         reporting.add_argument("--product", default=RED_CELLS, help="for the usage report")
 
+    command("diff", _diff, "count what the last publish changed", "warehouse")
+
     typed = command("ingest", _ingest, "turn CSV extracts into raw tables", "extracts", "target")
     typed.add_argument("--tables", nargs="+", default=list(SOURCE_TABLES), metavar="TABLE")
 

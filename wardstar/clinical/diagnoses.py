@@ -38,7 +38,7 @@ def top_diagnoses_per_product(
 def transfusion_risk(
     admissions: DataFrame, diagnoses_icd: DataFrame, transfusions: DataFrame
 ) -> DataFrame:
-    """Per diagnosis, the transfused share of its stays, and its ratio to that of all other stays."""
+    """Per diagnosis, the transfused share of its stays, and its ratio to that of all others."""
     population = mark_transfused(admissions.select("hadm_id"), transfusions)
     counts = [F.count("*").alias("stays"), F.count_if("transfused").alias("transfused_stays")]
     overall = population.agg(F.struct(*counts)).scalar()
@@ -52,6 +52,7 @@ def transfusion_risk(
         .groupBy(*DIAGNOSIS)
         .agg(*counts)
         .withColumn("overall", overall)
-        .withColumns({"transfused_share": share, "relative_risk": F.try_divide(share, share_without)})
+        .withColumn("transfused_share", share)
+        .withColumn("relative_risk", F.try_divide(share, share_without))
         .drop("overall")
     )

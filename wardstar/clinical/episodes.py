@@ -24,7 +24,8 @@ def transfusion_episodes(transfusions: DataFrame, gap_hours: int = 6) -> DataFra
     )
     stay, week = ["hadm_id"], time_slot("starttime", WEEK)
     starts = runs.groupBy("hadm_id", "starttime").agg(F.max("endtime").alias("endtime"))
-    starts = running(starts, stay, ["starttime"], week, {"busy_until": (F.max, "endtime")}, inclusive=False)
+    latest_end = {"busy_until": (F.max, "endtime")}
+    starts = running(starts, stay, ["starttime"], week, latest_end, inclusive=False)
 
     continues = seconds_between("busy_until", "starttime") <= gap_hours * HOUR
     added = F.greatest(seconds_between(F.greatest("starttime", "busy_until"), "endtime"), F.lit(0))

@@ -35,7 +35,7 @@ def massive_transfusion_stays(spark: SparkSession, source: str) -> DataFrame:
 
 
 def hemoglobin_around_transfusion(spark: SparkSession, source: str) -> DataFrame:
-    """Hemoglobin before and after each red-cell transfusion, to judge its need and its effect."""
+    """Hemoglobin before and after each red-cell transfusion, to weigh its need and its effect."""
     records = Records(spark, source)
     readings = events_of(records["chartevents"], items_labelled(records["d_items"], HEMOGLOBIN))
     return safety.hemoglobin_around_transfusion(records.red_cell_events, readings)
@@ -56,7 +56,14 @@ def medications_during_transfusion(spark: SparkSession, source: str) -> DataFram
 def transfusion_unit_at_start(spark: SparkSession, source: str) -> DataFrame:
     """Each transfusion with the unit where it began, which need not be the admitting one."""
     records = Records(spark, source)
-    return units.unit_at_start(records.transfusions, records["transfers"])
+    transfusions = records.transfusions.select("orderid", "hadm_id", "itemid", "starttime")
+    return units.unit_at_start(transfusions, records["transfers"])
+
+
+def transfusion_trigger_review(spark: SparkSession, source: str) -> DataFrame:
+    """How often each unit gave red cells at a low, borderline, high or unknown hemoglobin."""
+    runs = hemoglobin_around_transfusion(spark, source)
+    return units.trigger_review(runs, Records(spark, source)["transfers"])
 
 
 def icu_product_use_rate(spark: SparkSession, source: str) -> DataFrame:

@@ -61,7 +61,9 @@ def time_to_first_transfusion(admissions: DataFrame, transfusions: DataFrame) ->
     )
 
 
-def readmissions(admissions: DataFrame, transfusions: DataFrame, within_days: int = 30) -> DataFrame:
+def readmissions(
+    admissions: DataFrame, transfusions: DataFrame, within_days: int = 30
+) -> DataFrame:
     """Each transfused stay that ended alive, with the patient's next admission if there is one.
 
     Discharges and admissions share one timeline per patient, which is scanned from its end. A stay
@@ -71,9 +73,10 @@ def readmissions(admissions: DataFrame, transfusions: DataFrame, within_days: in
         "followed",
         F.col("transfused") & F.col("dischtime").isNotNull() & F.col("deathtime").isNull(),
     )
+    discharged = F.when(F.col("followed"), F.col("dischtime"))
     entries = F.array(
         F.struct(F.col("admittime").alias("at"), F.lit(True).alias("admitted")),
-        F.struct(F.when(F.col("followed"), F.col("dischtime")).alias("at"), F.lit(False).alias("admitted")),
+        F.struct(discharged.alias("at"), F.lit(False).alias("admitted")),
     )
     timeline = stays.select(
         "subject_id", "hadm_id", "transfused", "followed", F.inline(entries)

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from wardstar.functions.times import DAY, seconds_between
 from wardstar.operators.intervals import as_instants, as_spans, overlap_join
 from wardstar.operators.joins import lookup
+from wardstar.storage.scratch import materialize
+
+# In g/dL.
+HIGHEST_HEMOGLOBIN = 25
 
 
 def unit_at_start(transfusions: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Each transfusion with the ward movement that covers its start, or nulls if none does.
+    """Add the ``transfer_id`` and ``careunit`` that cover each start, or nulls if none does.
 
     Where movements overlap, the one entered last wins, then the highest id.
     """
@@ -24,8 +28,33 @@ def unit_at_start(transfusions: DataFrame, transfers: DataFrame) -> DataFrame:
         .groupBy(*moment)
         .agg(F.max("latest").alias("latest"))
     )
-    return lookup(transfusions, covering, moment).select(
-        "orderid", "hadm_id", "itemid", "starttime", "latest.transfer_id", "latest.careunit"
+    covered = lookup(transfusions, covering, moment)
+    return covered.select(*transfusions.columns, "latest.transfer_id", "latest.careunit")
+
+
+def trigger_review(
+    runs: DataFrame, transfers: DataFrame, restrictive_below: float = 7, liberal_from: float = 8
+) -> DataFrame:
+    """Per unit, its red-cell transfusions by the hemoglobin that prompted them.
+
+    ``runs`` comes from :func:`wardstar.clinical.safety.hemoglobin_around_transfusion`. A reading
+    that no patient could have, such as a placeholder, counts as none.
+    """
+    value = F.col("before_value")
+    hemoglobin = F.when((value > 0) & (value <= HIGHEST_HEMOGLOBIN), value)
+    restrictive, liberal = hemoglobin < restrictive_below, hemoglobin >= liberal_from
+    prompted = materialize(runs.select("hadm_id", "starttime", "before_value"))
+    return (
+        unit_at_start(prompted, transfers)
+        .groupBy("careunit")
+        .agg(
+            F.count("*").alias("transfusions"),
+            F.count_if(hemoglobin.isNull()).alias("unmeasured"),
+            F.count_if(restrictive).alias("restrictive"),
+            F.count_if(~restrictive & ~liberal).alias("borderline"),
+            F.count_if(liberal).alias("liberal"),
+            F.avg(hemoglobin).alias("mean_hemoglobin"),
+        )
     )
 
 
@@ -42,7 +71,8 @@ def icu_product_use_rate(icustays: DataFrame, transfusions: DataFrame) -> DataFr
         .where("starts > 1")
         .select(*order, F.col("orderid").alias("restarted"))
     )
-    bags = as_instants(lookup(starts, restarted, order), "starttime", "hadm_id", "itemid", "restarted")
+    starts = lookup(starts, restarted, order)
+    bags = as_instants(starts, "starttime", "hadm_id", "itemid", "restarted")
     spells = as_spans(icustays, "intime", "outtime", "hadm_id", "stay_id", "first_careunit")
     single = {"single": (F.sum, F.col("restarted").isNull().cast("bigint"))}
     use = (

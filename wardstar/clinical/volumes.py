@@ -39,7 +39,7 @@ def running_volumes(transfusions: DataFrame, rebasing: Rebasing = Rebasing()) ->
 
 
 def volume_outliers(transfusions: DataFrame, spreads: float = 3) -> DataFrame:
-    """The transfusions more than ``spreads`` interquartile ranges beyond their product's quartiles."""
+    """The transfusions over ``spreads`` interquartile ranges beyond their product's quartiles."""
     percents = {"lower_quartile": 25, "upper_quartile": 75}
     quartiles = exact_quantiles(transfusions, ["itemid"], "totalamount", percents)
     volume, lower, upper = F.col("totalamount"), F.col("lower_quartile"), F.col("upper_quartile")

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardstar.functions import as_column
-
 # A number in a test result: up to nine ASCII digits and an optional fraction.
 NUMBER_PATTERN = r"[0-9]{1,9}(?:\.[0-9]+)?"
 
@@ -24,9 +22,9 @@ def mentions(text: Column | str, keyword: str) -> Column:
     return F.lower(text).contains(keyword.lower())
 
 
-def diagnosis_code(code: Column | str = "icd_code", version: Column | str = "icd_version") -> Column:
+def diagnosis_code() -> Column:
     """``<code>_<version>``, or null if either is. One code can mean two things in two versions."""
-    return F.concat(code, F.lit("_"), as_column(version).cast("string"))
+    return F.concat("icd_code", F.lit("_"), F.col("icd_version").cast("string"))
 
 
 def matches_whole(text: Column, pattern: str) -> Column:

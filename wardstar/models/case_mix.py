@@ -62,4 +62,5 @@ def on_case_mix(learner: Estimator, numbers: Sequence[str] = ()) -> Pipeline:
         inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS, minDF=MIN_TRAIT_STAYS
     )
     inputs = ["trait_flags", "age", "coding_depth", *numbers]
-    return Pipeline(stages=[traits, VectorAssembler(inputCols=inputs, outputCol="features"), learner])
+    features = VectorAssembler(inputCols=inputs, outputCol="features")
+    return Pipeline(stages=[traits, features, learner])

@@ -69,7 +69,8 @@ def _coverage(used: DataFrame) -> DataFrame:
     by_span = years.groupBy("span").agg(F.avg("bags").alias("bags"))
     widest = by_span.agg(F.max(F.struct("span", "bags"))).scalar()
     share = F.when(F.col("span") < F.col("full.span"), F.col("bags") / F.col("full.bags"))
-    return years.withColumn("full", widest).select("year", F.least(share, F.lit(1)).alias("coverage"))
+    coverage = F.least(share, F.lit(1)).alias("coverage")
+    return years.withColumn("full", widest).select("year", coverage)
 
 
 def _year() -> Column:
@@ -155,7 +156,8 @@ def forecast_demand(demand: DataFrame, horizon: int = 12) -> DataFrame:
     # Past errors flatter a model that was fitted to them: widen them as Akaike's final prediction
     # error does, counting the level, its weight and as much of the season as was trusted.
     months, fitted = F.col("covered_months"), 2 + 11 * F.col("trust")
-    variance = F.col("fit.error") / months * (months + fitted) / F.greatest(months - fitted, F.lit(1))
+    widening = (months + fitted) / F.greatest(months - fitted, F.lit(1))
+    variance = F.col("fit.error") / months * widening
     margin = _INTERVAL_WIDTH * F.sqrt(variance * (1 + (ahead - 1) * F.col("weight") ** 2))
     return _with_season(future, indexes).select(
         "itemid",

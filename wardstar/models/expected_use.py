@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardstar.clinical.outcomes import stay_hours
 from wardstar.models.case_mix import is_held_out, on_case_mix
-from wardstar.sources.selections import mark_transfused
+from wardstar.sources.selections import admit_rows, mark_transfused
 from wardstar.storage.scratch import materialize
 
 # What is predicted when there is nothing to learn from.
@@ -44,6 +44,29 @@ def transfusion_need(case_mix: DataFrame, transfusions: DataFrame) -> DataFrame:
     return scored.select("hadm_id", "transfused", is_held_out().alias("held_out"), "probability")
 
 
+def observed_against_expected(need: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per admitting unit, the stays transfused against those that :func:`transfusion_need` expects.
+
+    A ``z_score`` beyond 3 either way is unlikely to be chance. A stay that several units admitted
+    counts once for each.
+    """
+    units = admit_rows(transfers).select("hadm_id", "careunit").distinct()
+    chance = F.col("probability")
+    observed, expected = F.count_if("transfused"), F.sum(chance)
+    deviation = F.sqrt(F.sum(chance * (1 - chance)))
+    return (
+        units.join(need, "hadm_id")
+        .groupBy("careunit")
+        .agg(
+            F.count("*").alias("stays"),
+            observed.alias("observed"),
+            expected.alias("expected"),
+            F.try_divide(observed, expected).alias("ratio"),
+            F.try_divide(observed - expected, deviation).alias("z_score"),
+        )
+    )
+
+
 def red_cell_volume(case_mix: DataFrame, red_cell_events: DataFrame) -> DataFrame:
     """The volume that each stay with red cells got, and that expected of its case mix and course.
 

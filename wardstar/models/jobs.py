@@ -17,6 +17,12 @@ def transfusion_need_model(spark: SparkSession, source: str) -> DataFrame:
     return expected_use.transfusion_need(_case_mix(records), records.transfusions)
 
 
+def unit_observed_expected_use(spark: SparkSession, source: str) -> DataFrame:
+    """Which admitting units transfuse more or fewer stays than their case mix explains."""
+    need = transfusion_need_model(spark, source)
+    return expected_use.observed_against_expected(need, Records(spark, source)["transfers"])
+
+
 def red_cell_volume_model(spark: SparkSession, source: str) -> DataFrame:
     """The red-cell volume that each stay got beside that expected, to single out heavy use."""
     records = Records(spark, source)

@@ -69,7 +69,8 @@ def compare_outcomes(stays: DataFrame, caliper: float = 0.1) -> DataFrame:
     """
     matched = match(stays, caliper).select(F.inline(F.array("treated", "control")))
     samples = union_all(
-        rows.withColumn("sample", F.lit(name)) for name, rows in (("all", stays), ("matched", matched))
+        rows.withColumn("sample", F.lit(name))
+        for name, rows in (("all", stays), ("matched", matched))
     )
     measures = [F.col(name).cast("double").alias(name) for name in (*OUTCOMES, *COVARIATES)]
     values = samples.unpivot(["sample", "transfused"], measures, "measure", "value")
@@ -79,6 +80,7 @@ def compare_outcomes(stays: DataFrame, caliper: float = 0.1) -> DataFrame:
         figures = {"stays": F.count(value), "mean": F.avg(value), "variance": F.var_pop(value)}
         return [figure.alias(f"{name}_{what}") for what, figure in figures.items()]
 
+    role = F.when(F.col("measure").isin(*OUTCOMES), "outcome").otherwise("covariate")
     difference = F.col("treated_mean") - F.col("control_mean")
     pooled_spread = F.sqrt((F.col("treated_variance") + F.col("control_variance")) / 2)
     error = F.sqrt(
@@ -91,7 +93,7 @@ def compare_outcomes(stays: DataFrame, caliper: float = 0.1) -> DataFrame:
         .select(
             "sample",
             "measure",
-            F.when(F.col("measure").isin(*OUTCOMES), "outcome").otherwise("covariate").alias("role"),
+            role.alias("role"),
             "treated_stays",
             "control_stays",
             "treated_mean",

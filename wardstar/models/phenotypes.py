@@ -102,7 +102,9 @@ def phenotype_profiles(attributed: DataFrame, d_icd_diagnoses: DataFrame) -> Dat
     )
 
 
-def stay_mixes(attributed: DataFrame, d_icd_diagnoses: DataFrame, label_names: int = 3) -> DataFrame:
+def stay_mixes(
+    attributed: DataFrame, d_icd_diagnoses: DataFrame, label_names: int = 3
+) -> DataFrame:
     """Each stay's phenotypes, labelled by their leading diagnoses, with shares that add up to 1."""
     leading = F.struct("place", F.coalesce("diagnosis_name", "diagnosis_cd").alias("name"))
     labels = (

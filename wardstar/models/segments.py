@@ -38,7 +38,8 @@ def usage_segments(transfusions: DataFrame, segments: int = 5, attempts: int = 4
         return stays.withColumn("segment", F.lit(0))
 
     logs = {f"log_{name}": F.log1p(name) for name in USAGE}
-    points = VectorAssembler(inputCols=list(logs), outputCol="logs").transform(stays.withColumns(logs))
+    assembler = VectorAssembler(inputCols=list(logs), outputCol="logs")
+    points = assembler.transform(stays.withColumns(logs))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
 

@@ -60,7 +60,8 @@ def overlap_join(
 
     crowded = broadcast_if_small(crowded)
     sides = (left, right)
-    ordinary = _join_directly(*(side.join(crowded, list(keys), "left_anti") for side in sides), keys)
+    uncrowded = (side.join(crowded, list(keys), "left_anti") for side in sides)
+    ordinary = _join_directly(*uncrowded, keys)
     left, right = (
         materialize(spread(side.join(crowded, list(keys), "left_semi"), *side.columns))
         for side in sides
@@ -97,7 +98,8 @@ def _join_by_cells(
     slot, cell = [*keys, "_slot"], [*keys, "_level", "_cell"]
 
     def totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*by, *labels).agg(F.count("*").alias("_rows"), *measure_totals(measures))
+        # The count stands in when there are no measures, as an aggregate can't be empty.
+        return rows.groupBy(*by, *labels).agg(F.count("*"), *measure_totals(measures))
 
     # Left rows that start inside a right one.
     starts, levels = _starts(left, bits), _levels(right, bits)
@@ -105,7 +107,8 @@ def _join_by_cells(
     if levels:
         slots = _enclosing_cells(starts.select(*slot).distinct(), levels)
         covers = totals(_covering_cells(right, bits, levels), cell)
-        found.append(lookup(starts, totals(lookup(slots, covers, cell, "inner"), slot), slot, "inner"))
+        per_slot = totals(lookup(slots, covers, cell, "inner"), slot)
+        found.append(lookup(starts, per_slot, slot, "inner"))
 
     # Right rows that start later, inside a left one.
     rest = left.withColumn("_from", F.col("_from") + 1).where("_from < _until")

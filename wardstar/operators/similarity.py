@@ -47,8 +47,9 @@ def similar_sets(
     )
     copied = sets.where("copies > 1")
 
+    signatures = _signatures(sets, min_percent, min_size)
     candidates = (
-        pairs.tiled_self_join(_signatures(sets, min_percent, min_size), "signature", "set", tile_rows)
+        pairs.tiled_self_join(signatures, "signature", "set", tile_rows)
         .where(_similar_enough(F.least("at_most_a", "at_most_b"), min_percent))
         .select("set_a", "set_b")
         .distinct()

@@ -144,7 +144,7 @@ def _referenced_values(tables: Tables, relationship: Relationship) -> DataFrame:
 def foreign_key_check(
     tables: Tables, relationships: Sequence[Relationship] | None = None
 ) -> DataFrame:
-    """Per reference, the rows checked, those without a parent and the values that are missing.
+    """Per foreign key, the rows checked, those without a parent and the values that are missing.
 
     All children of one parent are reduced to counts per value and then share one join.
     """

@@ -10,6 +10,7 @@ from wardstar.functions import times
 from wardstar.functions.numbers import or_zero
 from wardstar.operators.counts import literal_rows
 from wardstar.operators.joins import union_all
+from wardstar.operators.time_sets import distinct_times
 
 
 def time_column_coverage(
@@ -55,8 +56,7 @@ def time_column_coverage(
 def rebase_collisions(values: DataFrame, rebasing: Rebasing = Rebasing()) -> DataFrame:
     """The rebased times that several distinct ``full_date`` values fall on."""
     return (
-        values.select("full_date")
-        .distinct()
+        distinct_times(values, "full_date")
         .groupBy(times.rebase("full_date", rebasing).alias("taarich_amiti"))
         .agg(
             F.count("*").alias("source_times"),

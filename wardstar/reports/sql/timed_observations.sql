@@ -1,4 +1,4 @@
--- The accepted facts that have an end, with their minutes on both clocks and their start's calendar.
+-- The accepted facts with an end, their minutes on both clocks and their start's calendar.
 -- needs: checked_observations, date_dimension
 SELECT
     f.*, s.shana, s.semester, s.quarter, s.chodesh, s.yom_shavua, s.shaa,

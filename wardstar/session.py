@@ -35,6 +35,10 @@ LOCAL_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles several hundred classes, and its three fact loads share many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -72,7 +72,7 @@ def ingest(
         return spark.read.schema(rows.schema).parquet(path)
 
     def load(table: str) -> Ingested:
-        # Parsing once also makes both writes judge a record by all its fields.
+        # Parsed once, in full: a reader that skipped a column wouldn't notice it is spoiled.
         parsed = read_extract(spark, f"{extracts}/{extract_file(table)}", table).persist()
         try:
             readable = F.col(RAW_RECORD).isNull()

@@ -11,6 +11,7 @@ from wardstar.functions.numbers import hashed_key
 from wardstar.functions.text import diagnosis_code
 from wardstar.operators.joins import union_all
 from wardstar.operators.scans import running
+from wardstar.operators.time_sets import distinct_times
 from wardstar.sources.selections import admit_rows
 from wardstar.star.model import ADMISSIONS, CONCEPTS, DIAGNOSES
 
@@ -57,7 +58,7 @@ def all_time_values(
 
 def date_dimension(values: DataFrame, rebasing: Rebasing = Rebasing()) -> DataFrame:
     """One row per distinct ``full_date``: its key, its real time and that time's calendar."""
-    dates = values.select("full_date").distinct()
+    dates = distinct_times(values, "full_date")
     return dates.select(
         times.date_key("full_date").alias("date_id"),
         "full_date",
@@ -72,7 +73,7 @@ def dense_date_keys(values: DataFrame) -> DataFrame:
     Each week is numbered on its own. Only the weekly counts, about 5,000 for a century, meet in
     one task.
     """
-    dates = values.select("full_date").distinct()
+    dates = distinct_times(values, "full_date")
     week = times.time_slot("full_date", times.WEEK)
     keyed = running(dates, [], ["full_date"], week, {"date_id": (F.sum, F.lit(1))})
     return keyed.select("date_id", "full_date")

@@ -72,6 +72,12 @@ def admissions_rebased(spark: SparkSession, source: str) -> DataFrame:
     return spark.table(views.ADMISSIONS_VIEW)
 
 
+def admissions_anchored(spark: SparkSession, source: str) -> DataFrame:
+    """Stays moved to their real years by each patient's anchor, without distorting durations."""
+    records = Records(spark, source)
+    return views.admissions_anchored(records["admissions"], records["patients"])
+
+
 def latest_result_date(spark: SparkSession, source: str) -> DataFrame:
     """Each stay's latest test date and number of results from two years before it to discharge."""
     records = Records(spark, source)

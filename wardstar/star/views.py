@@ -1,9 +1,12 @@
-"""The staging layer's views: the date dimension in three roles, and stays on the real calendar."""
+"""Stays on the real calendar, and the staging layer's views of them and of the date dimension."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardstar.config import Rebasing
+from wardstar.functions.text import matches_whole
 from wardstar.functions.times import rebase, rebase_sql
+from wardstar.operators.joins import lookup
 
 STAY_TIMES = ("admittime", "dischtime", "deathtime")
 STAY_DETAILS = (
@@ -28,6 +31,26 @@ def admissions_rebased(admissions: DataFrame, rebasing: Rebasing = Rebasing()) -
     return admissions.select("subject_id", "hadm_id", *rebased, *STAY_DETAILS)
 
 
+def admissions_anchored(admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    """Every stay moved by its patient's own offset, which keeps order and durations intact.
+
+    The offset takes the patient's anchor year to the middle of the real period that it stands for,
+    such as ``2009 - 2011``. Without a usable anchor, the offset and the times are null.
+    """
+    period = F.col("anchor_year_group")
+    first, last = (F.substring_index(period, " - ", end).try_cast("int") for end in (1, -1))
+    usable = F.col("anchor_year").between(1, 9999) & matches_whole(period, "[0-9]{4} - [0-9]{4}")
+
+    def new_year(year: Column) -> Column:
+        return F.make_date(F.when(usable, year), F.lit(1), F.lit(1))
+
+    shift = F.date_diff(new_year(((first + last) / 2).cast("int")), new_year(F.col("anchor_year")))
+    shifts = patients.select("subject_id", shift.alias("shift_days"))
+    moved = [(F.col(time) + F.make_dt_interval("shift_days")).alias(time) for time in STAY_TIMES]
+    stays = lookup(admissions, shifts, ["subject_id"])
+    return stays.select("subject_id", "hadm_id", "shift_days", *moved)
+
+
 def register_session_views(
     dates: DataFrame, admissions: DataFrame, rebasing: Rebasing = Rebasing()
 ) -> None:

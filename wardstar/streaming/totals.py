@@ -52,14 +52,14 @@ def current_unit(transfers: DataFrame, location: str) -> LiveTable:
     Movements are compared by time and id, so the order in which they arrive doesn't matter.
     """
     movement = F.struct("intime", "transfer_id", "eventtype", "careunit")
-    latest = F.max(movement)
+    latest, shown = F.max(movement), ("transfer_id", "eventtype", "careunit", "intime")
     admission = F.min(F.when(is_named("eventtype", ADMIT_EVENT), movement))
     stays = (
         transfers.where("hadm_id IS NOT NULL AND intime IS NOT NULL")
         .dropDuplicates(["transfer_id"])
         .groupBy("hadm_id")
         .agg(
-            *(latest[name].alias(name) for name in ("transfer_id", "eventtype", "careunit", "intime")),
+            *(latest[name].alias(name) for name in shown),
             admission["careunit"].alias("admit_unit"),
             F.count("*").alias("movements"),
         )
