@@ -38,7 +38,7 @@ class LoadConfig:
         cohort_scope: Load a diagnosis when its ``code`` occurs on any transfused stay, or only
             when its own ``stay`` was transfused.
         unify_spellings: Treat units, test names and diagnosis codes that differ only in case or
-            trailing spaces as one, under their most common spelling.
+            trailing spaces as one, under the dictionary's or else the most common spelling.
     """
 
     source_name: str = "hospital"

@@ -4,16 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.text import folded
-from wardstar.operators.joins import broadcast_if_small, union_all
+from wardstar.operators.joins import broadcast_if_small, lookup
 from wardstar.sources.records import Records
 
-# The text key of each table that the star joins or groups on. A column name that occurs twice is
-# one key, and is spelled alike in both tables.
+# The text key of each table that the star joins or groups on, and its dictionary if it has one.
 SPELLED_KEYS = {
-    "transfers": "careunit",
-    "omr": "result_name",
-    "diagnoses_icd": "icd_code",
-    "d_icd_diagnoses": "icd_code",
+    "transfers": ("careunit", None),
+    "omr": ("result_name", None),
+    "diagnoses_icd": ("icd_code", "d_icd_diagnoses"),
 }
 
 
@@ -23,16 +21,19 @@ def usual_spelling(spelling: str, rows: str) -> Column:
 
 
 def unify_spellings(records: Records, table: str) -> DataFrame:
-    """A raw table in which each value of its text key has its usual spelling."""
-    column = SPELLED_KEYS[table]
-    holders = [name for name, key in SPELLED_KEYS.items() if key == column]
-    usual = (
-        union_all(records[name].select(column) for name in holders)
-        .groupBy(column)
-        .count()
-        .groupBy(folded(column).alias("_folded"))
-        .agg(usual_spelling(column, "count").alias(column))
-    )
-    rows = records[table]
-    keyed = rows.withColumn("_folded", folded(column)).drop(column)
-    return keyed.join(broadcast_if_small(usual), "_folded", "left").select(*rows.columns)
+    """A raw table whose text key is spelled as in its dictionary or, without one, as is usual.
+
+    Codes that the dictionary itself tells apart stay apart.
+    """
+    rows, (column, dictionary) = records[table], SPELLED_KEYS[table]
+    doubtful = authority = rows.groupBy(column).count()
+    if dictionary:
+        authority = records[dictionary].groupBy(column).count()
+        doubtful = doubtful.join(authority, column, "left_anti")
+
+    form = folded(column).alias("_folded")
+    usual = authority.groupBy(form).agg(usual_spelling(column, "count").alias("_usual"))
+    respelled = lookup(doubtful.select(column, form), usual, ["_folded"], "inner")
+    corrections = broadcast_if_small(respelled.where(F.col(column) != F.col("_usual")))
+    corrected = rows.join(corrections, column, "left")
+    return corrected.withColumn(column, F.coalesce("_usual", column)).select(*rows.columns)

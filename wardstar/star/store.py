@@ -76,19 +76,19 @@ class CheckedTable:
             version = self._write(checked, label, loaded_at)
         self._versions.commit(version)
 
-    def paths(self) -> Verdicts:
-        """Paths, or path patterns, that cover every committed write and no unfinished one."""
-        location = self._versions.folder.location
-        names = [version.name for version in self._versions.current()]
-        if not names:
-            raise FileNotFoundError(f"no table at {location}")
-        folders = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
-        return Verdicts(f"{location}/{folders}")
+    def writes(self) -> list[Verdicts]:
+        """The folders of the finished writes that make up the table."""
+        versions = self._versions.current()
+        if not versions:
+            raise FileNotFoundError(f"no table at {self._versions.folder.location}")
+        return [Verdicts(version.path) for version in versions]
 
     def accepted(self) -> DataFrame:
-        return self.spark.read.schema(self.table.schema).parquet(self.paths().accepted)
+        paths = (write.accepted for write in self.writes())
+        return self.spark.read.schema(self.table.schema).parquet(*paths)
 
     def quarantined(self) -> DataFrame:
         """The rejected rows: the table's columns, ``reasons`` and ``original``."""
         schema = self.table.schema.add(REASONS, StringType()).add(ORIGINAL, StringType())
-        return self.spark.read.schema(schema).parquet(self.paths().quarantined)
+        paths = (write.quarantined for write in self.writes())
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -1,7 +1,9 @@
 """Catalog databases through which stored tables can be queried in SQL."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -35,13 +37,19 @@ class Layer:
             args={"location": Folder(spark, self.location).location},
         )
 
-    def register_table(self, spark: SparkSession, name: str, schema: StructType, path: str) -> None:
-        """Declare an external table over stored files, or point the existing one at them."""
-        table = self.qualified(name)
-        if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": path})
-        else:
-            spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+    def register_table(
+        self, spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]
+    ) -> None:
+        """Declare an external table over stored folders, or point the existing one at them."""
+        table, location = self.qualified(name), folders[0]
+        if not spark.catalog.tableExists(table):
+            spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
+        if len(folders) > 1:
+            # A table has one location, but that may be a pattern.
+            parent = commonprefix(folders).rpartition("/")[0]
+            choices = ",".join(folder.removeprefix(f"{parent}/") for folder in folders)
+            location = f"{parent}/{{{choices}}}"
+        spark.sql(f"ALTER TABLE {table} SET LOCATION :location", args={"location": location})
 
     def register_view(self, spark: SparkSession, name: str, query: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
