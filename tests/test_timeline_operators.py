@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, at
 from wardstar.operators.asof import Reach, as_of_day, distinct_within, nearest_within
-from wardstar.operators.intervals import as_instants, as_spans, overlap_join
+from wardstar.operators.intervals import as_instants, as_spans, overlap_join, overlapping_labels
 from wardstar.operators.quantiles import exact_quantiles
 from wardstar.operators.scans import RANGE_BLOCK, numbered, running, with_range_blocks
 
@@ -149,6 +149,8 @@ def test_each_overlap_counts_exactly_once(spark, seconds, direct_rows, left_is_i
     found = overlap_join(left_rows, right_rows, ["key"], ["label"], ones, direct_rows)
     totals = found.groupBy("id", "label").sum("overlaps").collect()
     assert_same_rows(totals, [(*pair, count) for pair, count in expected.items()])
+    labelled = overlapping_labels(left_rows, right_rows, ["key"], ["label"], direct_rows)
+    assert_same_rows(labelled.select("id", "label").collect(), expected)
 
 
 def test_exact_quantiles_match_sorting(spark):

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from wardstar.functions.text import folded
 from wardstar.functions.times import HOUR, wall_clock
 from wardstar.operators.asof import Reach, distinct_within, nearest_within
-from wardstar.operators.intervals import as_spans, overlap_join
+from wardstar.operators.counts import with_repeated_id
+from wardstar.operators.intervals import as_spans, overlapping_labels
+from wardstar.session import together
+from wardstar.storage.scratch import materialize
 
 
 def hemoglobin_around_transfusion(
@@ -81,21 +84,19 @@ def medications_during_transfusion(pharmacy: DataFrame, transfusions: DataFrame)
     themselves are never paired on a crowded stay.
     """
     bags = as_spans(transfusions, "starttime", "endtime", "hadm_id", "itemid", "orderid")
+    bags = materialize(bags.distinct())
     named = pharmacy.where("medication IS NOT NULL").withColumn("medication", folded("medication"))
     orders = as_spans(named, "starttime", "stoptime", "hadm_id", "medication", "pharmacy_id")
 
-    pair = ["itemid", "medication"]
-    bag_counts = (
-        overlap_join(bags, orders, ["hadm_id"], labels=["medication"])
-        .groupBy(*pair)
-        .agg(F.count_distinct("orderid").alias("bags"))
+    marked_bags = with_repeated_id(bags, "orderid", within=["itemid"])
+    bag_matches, order_matches = together(
+        pharmacy.sparkSession,
+        lambda: overlapping_labels(marked_bags, orders, ["hadm_id"], ["medication"]),
+        lambda: overlapping_labels(orders, bags, ["hadm_id"], ["itemid"]),
     )
-    order_counts = (
-        overlap_join(orders, bags, ["hadm_id"], labels=["itemid"])
-        .groupBy(*pair)
-        .agg(
-            F.count_distinct("pharmacy_id").alias("pharmacy_orders"),
-            F.count_distinct("hadm_id").alias("stays"),
-        )
+    pair = ["itemid", "medication"]
+    distinct_bags = F.count_if(F.col("repeated_id").isNull()) + F.count_distinct("repeated_id")
+    order_counts = order_matches.groupBy(*pair).agg(
+        F.count("*").alias("pharmacy_orders"), F.count_distinct("hadm_id").alias("stays")
     )
-    return bag_counts.join(order_counts, pair)
+    return bag_matches.groupBy(*pair).agg(distinct_bags.alias("bags")).join(order_counts, pair)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.times import DAY, seconds_between
+from wardstar.operators.counts import with_repeated_id
 from wardstar.operators.intervals import as_instants, as_spans, overlap_join
 from wardstar.operators.joins import lookup
 from wardstar.storage.scratch import materialize
@@ -24,7 +25,7 @@ def unit_at_start(transfusions: DataFrame, transfers: DataFrame) -> DataFrame:
     )
     movements = as_spans(placed, "intime", "outtime", "hadm_id", "movement", open_ended=True)
     covering = (
-        overlap_join(starts, movements, ["hadm_id"], measures={"latest": (F.max, "movement")})
+        overlap_join(starts, movements, ["hadm_id"], [], {"latest": (F.max, "movement")})
         .groupBy(*moment)
         .agg(F.max("latest").alias("latest"))
     )
@@ -60,26 +61,16 @@ def trigger_review(
 
 def icu_product_use_rate(icustays: DataFrame, transfusions: DataFrame) -> DataFrame:
     """Bags of each product per 100 days of intensive care, by the unit where a spell began."""
-    order = ["hadm_id", "itemid", "orderid"]
-    starts = transfusions.where("starttime IS NOT NULL").select(*order, "starttime").distinct()
-
-    # An order with one start can simply be counted. Only the rare one with several keeps its id,
-    # so that it counts once in a spell that holds more than one of them.
-    restarted = (
-        starts.groupBy(*order)
-        .agg(F.count("starttime").alias("starts"))
-        .where("starts > 1")
-        .select(*order, F.col("orderid").alias("restarted"))
-    )
-    starts = lookup(starts, restarted, order)
-    bags = as_instants(starts, "starttime", "hadm_id", "itemid", "restarted")
+    starts = transfusions.select("hadm_id", "itemid", "orderid", "starttime").dropna().distinct()
+    starts = with_repeated_id(materialize(starts), "orderid", within=["hadm_id", "itemid"])
+    bags = as_instants(starts, "starttime", "hadm_id", "itemid", "repeated_id")
     spells = as_spans(icustays, "intime", "outtime", "hadm_id", "stay_id", "first_careunit")
-    single = {"single": (F.sum, F.col("restarted").isNull().cast("bigint"))}
+    single = {"single": (F.sum, F.col("repeated_id").isNull().cast("bigint"))}
     use = (
-        overlap_join(spells, bags, ["hadm_id"], ["itemid", "restarted"], single)
+        overlap_join(spells, bags, ["hadm_id"], ["itemid", "repeated_id"], single)
         .groupBy("first_careunit", "itemid")
         .agg(
-            (F.sum("single") + F.count_distinct("stay_id", "restarted")).alias("bags"),
+            (F.sum("single") + F.count_distinct("stay_id", "repeated_id")).alias("bags"),
             F.count_distinct("stay_id").alias("treated_stays"),
         )
     )

@@ -1,11 +1,11 @@
-"""Small summary tables: one row per table, rule or other thing that a job reports on."""
+"""Counting rows and distinct ids, and the small tables in which counts are reported."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.operators.joins import union_all
+from wardstar.operators.joins import lookup, union_all
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
@@ -24,3 +24,13 @@ def row_counts(tables: Mapping[str, DataFrame], name_column: str, count_column:
     ]
     counted = union_all([zeros, *ones]).groupBy(name_column)
     return counted.agg(F.sum(count_column).alias(count_column))
+
+
+def with_repeated_id(rows: DataFrame, identifier: str, within: Sequence[str]) -> DataFrame:
+    """Add ``repeated_id``: the identifier if several rows of its group have it, else null.
+
+    A distinct count then needs to shuffle only these rare ids, and can simply count the other rows.
+    """
+    key = [*within, identifier]
+    repeated = rows.groupBy(*key).count().where("count > 1")
+    return lookup(rows, repeated.select(*key, F.col(identifier).alias("repeated_id")), key)

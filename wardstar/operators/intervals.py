@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.times import END_OF_TIME, to_seconds
+from wardstar.functions.times import END_OF_TIME, WEEK, to_seconds
 from wardstar.operators.joins import broadcast_if_small, lookup, spread, union_all
-from wardstar.operators.scans import Measure, measure_inputs, measure_totals
+from wardstar.operators.scans import Measure, measure_inputs, measure_totals, running
+from wardstar.session import together
 from wardstar.storage.scratch import materialize
 
 DIRECT_JOIN_ROWS = 128
@@ -39,8 +40,8 @@ def overlap_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    labels: Sequence[str] = (),
-    measures: Mapping[str, Measure] | None = None,
+    labels: Sequence[str],
+    measures: Mapping[str, Measure],
     direct_rows: int = DIRECT_JOIN_ROWS,
 ) -> DataFrame:
     """Pair each left row with partial aggregates of the right rows of its key that overlap it.
@@ -49,25 +50,70 @@ def overlap_join(
     the right side's ``labels`` and the ``measures``. Each overlap is counted in exactly one
     result row, so aggregating the result equals aggregating all overlapping pairs.
 
-    A left row is never compared with more than ``direct_rows`` right rows at a time. Keys with no
-    more than that are simply joined, and the others go through :func:`_join_by_cells`.
+    A key with at most ``direct_rows`` rows on either side is simply joined, which keeps its pairs
+    linear in its rows. The others go through :func:`_join_by_cells`.
     """
-    measures = measures or {}
     right = right.select(*keys, *labels, *measure_inputs(measures), "_from", "_until")
-    crowded = right.groupBy(*keys).count().where(F.col("count") > direct_rows).select(*keys)
+    direct, crowded = _set_crowds_apart(left, right, keys, direct_rows)
+    if not crowded:
+        return direct
+    by_cells = _join_by_cells(*crowded, keys, labels, measures, direct_rows)
+    return union_all([direct, by_cells.select(*direct.columns)])
+
+
+def overlapping_labels(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    labels: Sequence[str],
+    direct_rows: int = DIRECT_JOIN_ROWS,
+) -> DataFrame:
+    """Each left row exactly once per label whose right rows overlap it. No left row may repeat.
+
+    On a crowded key, each label's spans are first trimmed so that they don't overlap each other,
+    and a left row is kept only with the first of them that it meets.
+    """
+    right = right.select(*keys, *labels, "_from", "_until")
+    left = left.withColumn("_span", F.struct("_from", "_until"))
+    direct, crowded = _set_crowds_apart(left, right, keys, direct_rows)
+    found = direct.distinct()
+    if crowded:
+        left, right = crowded
+        trimmed = materialize(_trimmed(right, [*keys, *labels]))
+        earlier = {"_covered": (F.min, "_covered")}
+        by_cells = _join_by_cells(left, trimmed, keys, labels, earlier, direct_rows)
+        found = union_all([found, by_cells.where("_covered <= _span._from").select(*found.columns)])
+    return found.drop("_span")
+
+
+def _trimmed(spans: DataFrame, group: Sequence[str]) -> DataFrame:
+    """What each span adds to its group's earlier ones, which had ``_covered`` time until then."""
+    longest = spans.groupBy(*group, "_from").agg(F.max("_until").alias("_until"))
+    week, so_far = F.floor(F.col("_from") / WEEK), {"_covered": (F.max, "_until")}
+    return (
+        running(longest, group, ["_from"], week, so_far, inclusive=False)
+        .fillna({"_covered": 0})
+        .withColumn("_from", F.greatest("_from", "_covered"))
+        .where("_from < _until")
+    )
+
+
+def _set_crowds_apart(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], direct_rows: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The overlapping pairs of ordinary keys, and both sides' rows of crowded keys if any exist."""
+    many_left, many_right = (
+        side.groupBy(*keys).count().where(F.col("count") > direct_rows).select(*keys)
+        for side in (left, right)
+    )
+    crowded = many_left.join(many_right, list(keys))
     if crowded.isEmpty():
-        return _join_directly(left, right, keys)
+        return _join_directly(left, right, keys), []
 
     crowded = broadcast_if_small(crowded)
-    sides = (left, right)
-    uncrowded = (side.join(crowded, list(keys), "left_anti") for side in sides)
-    ordinary = _join_directly(*uncrowded, keys)
-    left, right = (
-        materialize(spread(side.join(crowded, list(keys), "left_semi"), *side.columns))
-        for side in sides
-    )
-    by_cells = _join_by_cells(left, right, keys, labels, measures, direct_rows)
-    return union_all([ordinary, by_cells.select(*ordinary.columns)])
+    ordinary = (side.join(crowded, list(keys), "left_anti") for side in (left, right))
+    crowds = (side.join(crowded, list(keys), "left_semi") for side in (left, right))
+    return _join_directly(*ordinary, keys), [materialize(spread(c, *c.columns)) for c in crowds]
 
 
 def _join_directly(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,26 +144,28 @@ def _join_by_cells(
     slot, cell = [*keys, "_slot"], [*keys, "_level", "_cell"]
 
     def totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        # The count stands in when there are no measures, as an aggregate can't be empty.
-        return rows.groupBy(*by, *labels).agg(F.count("*"), *measure_totals(measures))
+        return rows.groupBy(*by, *labels).agg(*measure_totals(measures))
 
-    # Left rows that start inside a right one.
-    starts, levels = _starts(left, bits), _levels(right, bits)
-    found = [_join_directly(starts, _ends(right, bits), slot)]
-    if levels:
+    def left_starts_inside() -> DataFrame:
+        starts = _starts(left, bits)
+        at_ends = _join_directly(starts, broadcast_if_small(_ends(right, bits)), slot)
+        if not (levels := _levels(right, bits)):
+            return at_ends
         slots = _enclosing_cells(starts.select(*slot).distinct(), levels)
         covers = totals(_covering_cells(right, bits, levels), cell)
-        per_slot = totals(lookup(slots, covers, cell, "inner"), slot)
-        found.append(lookup(starts, per_slot, slot, "inner"))
-
-    # Right rows that start later, inside a left one.
-    rest = left.withColumn("_from", F.col("_from") + 1).where("_from < _until")
-    starts, levels = _starts(right, bits), _levels(rest, bits)
-    found.append(_join_directly(_ends(rest, bits), starts, slot))
-    if levels:
-        inside = totals(_enclosing_cells(totals(starts, slot), levels), cell)
-        found.append(lookup(_covering_cells(rest, bits, levels), inside, cell, "inner"))
-    return union_all(found)
+        per_slot = broadcast_if_small(totals(lookup(slots, covers, cell, "inner"), slot))
+        return union_all([at_ends, starts.join(per_slot, slot)])
+
+    def right_starts_later_inside() -> DataFrame:
+        rest = left.withColumn("_from", F.col("_from") + 1).where("_from < _until")
+        starts = _starts(right, bits)
+        at_ends = _join_directly(_ends(rest, bits), broadcast_if_small(starts), slot)
+        if not (levels := _levels(rest, bits)):
+            return at_ends
+        per_cell = broadcast_if_small(totals(_enclosing_cells(totals(starts, slot), levels), cell))
+        return union_all([at_ends, _covering_cells(rest, bits, levels).join(per_cell, cell)])
+
+    return union_all(together(left.sparkSession, left_starts_inside, right_starts_later_inside))
 
 
 def _slot_bits(spans: DataFrame, keys: Sequence[str], direct_rows: int) -> int:

@@ -46,15 +46,15 @@ def keep_listed(
 def broadcaster(
     table: DataFrame, limit: int = BROADCAST_BYTES
 ) -> Callable[[DataFrame], DataFrame]:
-    """Measure a table of flat columns, for a loop that joins to tables no larger than it.
+    """Measure a table, for a loop that joins to tables no larger than it.
 
     Returns ``F.broadcast`` if it takes at most ``limit`` bytes. Otherwise the returned function
     does nothing, and the tables are joined by shuffle as usual.
     """
     text_bytes = [
-        F.coalesce(F.octet_length(name), F.lit(0))
+        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
         for name, kind in table.dtypes
-        if kind == "string"
+        if kind.startswith(("string", "binary", "struct", "array", "map"))
     ]
     row_bytes = sum(text_bytes, F.lit(8 * (len(table.columns) + 1)))
     size = table.agg(F.sum(row_bytes)).first()[0] or 0

@@ -78,6 +78,6 @@ def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[
     return {item: future.result() for item, future in futures.items()}
 
 
-def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent steps :func:`concurrently`."""
-    concurrently(spark, lambda step: step(), steps)
+def together(spark: SparkSession, *steps: Callable[[], R]) -> list[R]:
+    """Run independent steps :func:`concurrently`, and return their results in order."""
+    return list(concurrently(spark, lambda step: step(), steps).values())
