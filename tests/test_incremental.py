@@ -80,15 +80,17 @@ def test_a_late_earlier_stay_overwrites_even_with_nulls(spark, table):
     assert deliver(1, at("2100-01-01"), "C") == [(9, None, "unchanged")]
 
 
-def test_only_corrected_orders_are_restamped(spark, table):
+def test_only_corrected_orders_are_restamped(spark, tmp_path):
+    table = merges.order_table(spark, str(tmp_path))
+
     def merge(day, *versions):
         rows = [
             {"orderid": order, "hadm_id": 1, "itemid": 1, "storetime": time, "totalamount": ml}
             for order, time, ml in versions
         ]
         now = datetime(2030, 1, day, 12, tzinfo=timezone.utc)
-        merged = merges.merge_corrections(table, frame_of(spark, "inputevents", rows), now)
-        stamped = merged.withColumn("day", F.dayofmonth("updated_at"))
+        merges.merge_corrections(table, frame_of(spark, "inputevents", rows), day, now)
+        stamped = table.read().withColumn("day", F.dayofmonth("updated_at"))
         return rows_of(stamped, "orderid", "totalamount", "first_totalamount", "day")
 
     early, late = at("2150-01-01"), at("2150-01-02")

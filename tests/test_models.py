@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, at, frame_of, write_source
+from tests.support.tables import assert_matches_sql, assert_same_rows, at, frame_of, write_source
 from wardstar.jobs import jobs_of
 from wardstar.models import demand, expected_use, jobs, matching, phenotypes
 from wardstar.models.case_mix import case_mix, is_held_out
 from wardstar.models.segments import USAGE
+from wardstar.plain_sql import self_contained
 
 
 def area_under_curve(labels, scores) -> float:
@@ -36,12 +37,37 @@ def test_red_cell_volume_beats_the_median_on_held_out_stays(spark, sample_data):
     assert errors[0] <= errors[1]
 
 
-def test_odd_stays_are_scored_too(spark, awkward_source):
-    need = jobs.transfusion_need_model(spark, awkward_source).toPandas()
-    assert len(need) == need.hadm_id.nunique() == 89
-    assert need.probability.between(0, 1).all()
-    volume = jobs.red_cell_volume_model(spark, awkward_source).toPandas().predicted_ml
-    assert len(volume) and (volume > 0).all() and np.isfinite(volume).all()
+def test_every_odd_stay_gets_its_label_and_a_chance(spark, awkward_source):
+    need = jobs.transfusion_need_model(spark, awkward_source)
+    labels = """-- needs: transfused_stays
+        SELECT hadm_id, hadm_id IN (FROM transfused_stays) transfused, subject_id % 5 = 0 held_out
+        FROM admissions
+    """
+    assert_matches_sql(need.drop("probability"), awkward_source, self_contained(labels))
+    assert need.toPandas().probability.between(0, 1).all()
+
+
+def test_every_odd_stay_with_red_cells_gets_a_volume(spark, awkward_source):
+    volumes = jobs.red_cell_volume_model(spark, awkward_source)
+    labels = """-- needs: red_cell_events
+        SELECT hadm_id, sum(totalamount) AS actual_ml, a.subject_id % 5 = 0 AS held_out
+        FROM admissions AS a JOIN red_cell_events USING (hadm_id) WHERE totalamount > 0 GROUP BY ALL
+    """
+    assert_matches_sql(volumes.drop("predicted_ml"), awkward_source, self_contained(labels))
+    predicted = volumes.toPandas().predicted_ml
+    assert (predicted > 0).all() and np.isfinite(predicted).all()
+
+
+def test_segments_describe_odd_stays_exactly(spark, awkward_source):
+    usage = """-- needs: transfusions
+        SELECT
+            hadm_id, count(*) AS events, count(DISTINCT itemid) AS products,
+            count(DISTINCT starttime::DATE) AS active_days,
+            coalesce(sum(totalamount) FILTER (totalamount > 0), 0) AS volume_ml
+        FROM transfusions GROUP BY ALL
+    """
+    stays = jobs.stay_usage_segments(spark, awkward_source)
+    assert_matches_sql(stays.drop("segment"), awkward_source, self_contained(usage))
 
 
 @pytest.mark.parametrize("name", jobs_of("models"))
@@ -133,7 +159,8 @@ def test_planted_disease_patterns_are_recovered(spark):
         codes = dice.sample(patterns[stay // 100], 4) + [f"noise{dice.randrange(300)}"]
         rows += [{"hadm_id": stay, "icd_code": code, "icd_version": 9} for code in codes * 2]
     attributed = phenotypes.attribute_diagnoses(frame_of(spark, "diagnoses_icd", rows))
-    mixes = phenotypes.stay_mixes(attributed, frame_of(spark, "d_icd_diagnoses", [])).toPandas()
+    dictionary = frame_of(spark, "d_icd_diagnoses", [])
+    mixes = phenotypes.stay_mixes(attributed, dictionary).toPandas()
 
     totals = mixes.groupby("hadm_id").share.sum()
     assert len(totals) == 800 and np.allclose(totals, 1)
@@ -142,6 +169,12 @@ def test_planted_disease_patterns_are_recovered(spark):
     assert mixes.share[mixes.phenotype == phenotypes.BACKGROUND].sum() / 800 >= 0.2
     assert mixes.phenotype.nunique() == len(patterns) + 1
 
+    profiles = phenotypes.phenotype_profiles(attributed, dictionary).toPandas()
+    learned = profiles[profiles.phenotype != phenotypes.BACKGROUND].groupby("phenotype")
+    members = sorted(sorted(codes.str[:2]) for _, codes in learned.diagnosis_cd)
+    assert members == patterns
+    assert np.allclose(learned.typicality.sum(), 1)
+
 
 def test_demand_forecast_follows_the_season_into_a_held_out_year(spark):
     dice = random.Random(3)

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from wardstar.config import Rebasing
 from wardstar.functions.times import calendar_attributes
-from wardstar.star.dimensions import date_dimension
+from wardstar.incremental import upload_label
+from wardstar.operators.joins import hint_if_small
+from wardstar.operators.time_sets import distinct_times
+from wardstar.star.dimensions import describe_times
+from wardstar.storage.scratch import materialize
 from wardstar.storage.tables import StoredTable
 
 
-def upload_label(upload_id: int) -> str:
-    """The label under which a table records that it holds a delivery."""
-    return f"upload-{upload_id}"
-
-
 def append_times(
     dimension: StoredTable,
     values: DataFrame,
@@ -23,13 +22,19 @@ def append_times(
 ) -> None:
     """Add the ``full_date`` values that the dimension lacks, noting the upload that brought them.
 
-    Stored rows aren't rewritten, and only their times are read. A new time can't take a key
-    that is in use, because keys are computed from times.
+    Stored rows aren't rewritten, and for a small delivery they aren't shuffled either. A new time
+    can't take a key that is in use, because keys are computed from times.
     """
-    dates = date_dimension(values, rebasing).withColumn("upload_id", F.lit(upload_id))
+    label = label or upload_label(upload_id)
+    if dimension.has(label):
+        return
+    times = distinct_times(values, "full_date")
     if dimension.exists():
-        dates = dates.join(dimension.read(), "full_date", "left_anti").select(*dates.columns)
-    dimension.append(dates, label or upload_label(upload_id))
+        times = materialize(times)
+        known = dimension.read().join(hint_if_small(times), "full_date", "left_semi")
+        times = times.join(known, "full_date", "left_anti")
+    rows = describe_times(times, rebasing).withColumn("upload_id", F.lit(upload_id))
+    dimension.append(rows, label)
 
 
 def backfill_calendar(dimension: StoredTable) -> DataFrame:

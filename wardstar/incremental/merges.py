@@ -3,13 +3,14 @@
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.incremental import upload_label
 from wardstar.star.constraints import require_primary_key
 from wardstar.star.dimensions import admissions_dim, first_stays
 from wardstar.star.model import ADMISSIONS, PATIENTS
-from wardstar.storage.tables import StoredTable
+from wardstar.storage.tables import StoredTable, UpsertTable
 
 OUTCOME = "outcome"
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -18,16 +19,19 @@ ORDER = ("orderid", "hadm_id", "itemid")
 
 
 def merged(
-    table: StoredTable,
+    table: StoredTable | UpsertTable,
     incoming: DataFrame,
     key: Sequence[str],
     supersedes: Callable[[Column, Column], Column],
+    *,
     keep_stored: Sequence[str] = (),
+    changes_only: bool = False,
 ) -> DataFrame:
     """The table's rows after a merge by key, each with the ``outcome`` for it.
 
     ``supersedes(new, old)`` sees the incoming and the stored row as structs and tells whether to
-    update. The ``keep_stored`` columns are set on insert and never updated.
+    update. The ``keep_stored`` columns are set on insert and never updated. With
+    ``changes_only``, unchanged rows are left out.
     """
     if not table.exists():
         return incoming.withColumn(OUTCOME, F.lit(INSERTED))
@@ -46,8 +50,9 @@ def merged(
         takes_new = old.isNull() if name in keep_stored else F.col(OUTCOME) != UNCHANGED
         return F.when(takes_new, new[name]).otherwise(old[name]).alias(name)
 
-    both = stored.join(offered, list(key), "full").withColumn(OUTCOME, outcome)
-    return both.select(*key, *map(value, values), OUTCOME)
+    both = stored.join(offered, list(key), "right" if changes_only else "full")
+    rows = both.withColumn(OUTCOME, outcome).select(*key, *map(value, values), OUTCOME)
+    return rows.where(F.col(OUTCOME) != UNCHANGED) if changes_only else rows
 
 
 def _replace(table: StoredTable, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -88,11 +93,18 @@ def refresh_patients(
     return _replace(dimension, rows, key, PATIENTS.name)
 
 
-def merge_corrections(orders: StoredTable, events: DataFrame, loaded_at: datetime) -> DataFrame:
+def order_table(spark: SparkSession, location: str) -> UpsertTable:
+    """The table of transfusion orders that :func:`merge_corrections` maintains."""
+    return UpsertTable(spark, location, ORDER)
+
+
+def merge_corrections(
+    orders: UpsertTable, events: DataFrame, upload_id: int, loaded_at: datetime
+) -> None:
     """Keep each order at its latest version, by entry time and then volume.
 
-    An order also keeps the volume that it was first stored with. ``updated_at`` becomes
-    ``loaded_at`` on inserted and updated rows only.
+    An order also keeps the volume that it was first stored with. Only new and corrected orders are
+    written, so only their ``updated_at`` becomes ``loaded_at``.
     """
     version = ["storetime", "totalamount"]
     versions = events.groupBy(*ORDER).agg(
@@ -110,5 +122,6 @@ def merge_corrections(orders: StoredTable, events: DataFrame, loaded_at: datetim
         ORDER,
         lambda new, old: _fields(new, version) > _fields(old, version),
         keep_stored=["first_totalamount"],
+        changes_only=True,
     )
-    return _replace(orders, rows, ORDER, "transfusion orders")
+    orders.upsert(rows, upload_label(upload_id))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.config import LoadConfig
-from wardstar.incremental.dates import append_times, upload_label
+from wardstar.incremental import upload_label
+from wardstar.incremental.dates import append_times
 from wardstar.session import together
 from wardstar.sources.selections import blood_items, events_of
 from wardstar.star import facts

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.joins import broadcaster, spread, union_all
+from wardstar.operators.joins import hint_if_small, spread, union_all
 from wardstar.storage.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def frequent_itemsets(
         counts = rows.groupBy(*members).agg(F.sum("copies").alias("baskets"))
         frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
         levels.append(frequent.select(F.array(*members).alias("items"), "baskets"))
-        return rows.join(broadcaster(frequent)(frequent), members, "left_semi")
+        return rows.join(hint_if_small(frequent), members, "left_semi")
 
     singles = memberships.select(basket, F.col(item).alias("item_1"), F.lit(1).alias("copies"))
     baskets = (

@@ -61,14 +61,18 @@ def broadcaster(
     return F.broadcast if size <= limit else lambda rows: rows
 
 
+def hint_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored or checkpointed table for broadcast if it measures at most ``limit`` bytes."""
+    return broadcaster(table, limit)(table)
+
+
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a table now, and mark it for broadcast if it measures at most ``limit`` bytes.
+    """Compute a derived table now, and :func:`hint_if_small`.
 
-    Left alone, Spark learns that a derived table is small only after it has shuffled the other
-    side of the join.
+    Left alone, Spark learns that such a table is small only after it has shuffled the other side
+    of the join.
     """
-    table = materialize(table)
-    return broadcaster(table, limit)(table)
+    return hint_if_small(materialize(table), limit)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

@@ -58,7 +58,11 @@ def all_time_values(
 
 def date_dimension(values: DataFrame, rebasing: Rebasing = Rebasing()) -> DataFrame:
     """One row per distinct ``full_date``: its key, its real time and that time's calendar."""
-    dates = distinct_times(values, "full_date")
+    return describe_times(distinct_times(values, "full_date"), rebasing)
+
+
+def describe_times(dates: DataFrame, rebasing: Rebasing = Rebasing()) -> DataFrame:
+    """The date dimension's columns for each ``full_date``."""
     return dates.select(
         times.date_key("full_date").alias("date_id"),
         "full_date",

@@ -166,6 +166,9 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self._newest().drop(self._WRITTEN)
 
+    def exists(self) -> bool:
+        return self._changes.exists()
+
     def has(self, label: str) -> bool:
         return self._changes.has(label)
 
