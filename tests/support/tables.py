@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.sources.records import table_file
+from wardstar.sources.locations import table_file
 from wardstar.sources.schemas import SOURCE_TABLES, ddl, declared_columns
 
 _ARROW_TYPES = {

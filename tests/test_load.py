@@ -106,6 +106,15 @@ def test_a_strict_load_publishes_all_or_nothing(spark, tmp_path, layers):
     assert Warehouse(spark, layers[1].location).facts().count() == 16
 
 
+def test_the_source_may_be_a_catalog_database(spark, tmp_path, layers):
+    hospital = Layer("test_hospital", write_source(tmp_path / "source", **small_tables()))
+    hospital.create(spark)
+    for path in Path(hospital.location).iterdir():
+        spark.catalog.createTable(hospital.qualified(path.stem), str(path))
+    assert run_load(spark, "catalog:test_hospital", *layers).facts().count() == 15
+    assert spark.table("test_staging.admissions_v").count() == 4
+
+
 @pytest.mark.parametrize("damage", ["missing", "string"])
 def test_a_bad_source_column_stops_the_load_before_it_writes(spark, tmp_path, layers, damage):
     source = write_source(tmp_path / "source", **small_tables())

@@ -1,13 +1,14 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
 from tests.support.tables import physical_plan, rows_of
 from wardstar.operators.joins import broadcast_if_small, keep_listed, lookup
 from wardstar.reports.jobs import product_usage_report
-from wardstar.session import apply_defaults
+from wardstar.session import apply_defaults, concurrently
 from wardstar.sources.records import Records
 from wardstar.star.builder import StarBuilder
 from wardstar.star.model import DATES
@@ -62,3 +63,16 @@ def test_the_owners_settings_are_left_alone(spark, settings):
     settings({"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "9"})
     apply_defaults(spark)
     assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "9"
+
+
+def test_concurrent_actions_inherit_properties_but_do_not_share_them(spark):
+    context, both_set = spark.sparkContext, Barrier(2, timeout=30)
+
+    def action(name):
+        inherited = context.getLocalProperty("owner")
+        context.setLocalProperty("owner", name)
+        both_set.wait()
+        return inherited, context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "main")
+    assert concurrently(spark, action, "ab") == {"a": ("main", "a"), "b": ("main", "b")}

@@ -155,7 +155,8 @@ def test_trusted_keys_are_still_checked_and_misfits_are_kept_whole(spark, star_o
     dates = star.dimension(model.DATES).where("full_date != TIMESTAMP_NTZ '2150-03-11 11:30:00'")
     stored = CheckedTable(spark, str(tmp_path / "facts"), model.FACTS)
     candidates = star.fact_candidates(model.TRANSFUSION)
-    stored.load(candidates, "blood", star.loaded_at, trusted_parents={model.DATES: dates})
+    others = {model.DATES: dates, model.PROVIDERS: star.dimension(model.PROVIDERS)}
+    stored.load(candidates, "blood", star.loaded_at, star.parents(), others.get)
 
     assert stored.accepted().count() == 2
     (end, _), (measure, original) = rows_of(stored.quarantined(), "reasons", "original")

@@ -25,8 +25,7 @@ def _scratch_layers(spark: SparkSession) -> tuple[Layer, Layer]:
 
 def _staged_tables(spark: SparkSession, source: str, config: LoadConfig) -> StagedLoad:
     staged = StagedLoad(Records(spark, source), Layer.scratch(spark, "staging"), config)
-    staged.stage_dimensions()
-    staged.stage_facts()
+    staged.build()
     return staged
 
 
@@ -40,6 +39,7 @@ def staging_build(spark: SparkSession, source: str) -> DataFrame:
     layer = Layer.scratch(spark, "staging")
     staged = StagedLoad(Records(spark, source), layer)
     staged.build()
+    staged.register()
     staged.close()
 
     names = [table.name for table in model.TABLES] + list(views.VIEWS)

@@ -30,6 +30,7 @@ RUNTIME_DEFAULTS = {
 LOCAL_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
 }
 
 STARTUP_DEFAULTS = {
@@ -72,9 +73,12 @@ def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[
 
     Every action has ended when this returns or raises. Job groups and tags are inherited.
     """
-    items, inherit = list(items), inheritable_thread_target(spark)
+    items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = {item: pool.submit(inherit(action), item) for item in items}
+        # Wrapped anew for each item, or the threads would share one set of Spark properties.
+        futures = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
     return {item: future.result() for item, future in futures.items()}
 
 

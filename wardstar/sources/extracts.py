@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardstar.session import concurrently
 from wardstar.sources import schemas
-from wardstar.sources.records import table_file
+from wardstar.sources.locations import table_file
 
 # Options that Spark's CSV reader and writer both need for this format.
 EXTRACT_FORMAT = {

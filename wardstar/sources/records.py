@@ -1,4 +1,4 @@
-"""Opens a folder of raw hospital tables."""
+"""Opens a hospital's raw tables."""
 
 from collections.abc import Iterable
 from functools import cached_property
@@ -8,24 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstar.config import RED_CELLS
 from wardstar.session import apply_defaults, concurrently
 from wardstar.sources import schemas, selections
-from wardstar.storage.files import Folder
+from wardstar.sources.locations import locate
 
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds it under another type."""
 
 
-def table_file(table: str) -> str:
-    """The name of a table's Parquet file or folder within a source folder."""
-    return f"{table}.parquet"
-
-
 class Records:
-    """The raw tables in one folder, each opened on first use and held to its declared schema."""
+    """The raw tables of one source, each opened on first use and held to its declared schema."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, source: str):
         self.spark = apply_defaults(spark)
-        self.folder = Folder(spark, location)
+        self.source = locate(spark, source)
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -36,7 +31,7 @@ class Records:
     def _read(self, table: str) -> DataFrame:
         # Handing the declared schema to the reader would turn a missing column into nulls.
         declared = schemas.declared_columns(table)
-        rows = self.spark.read.parquet(self.path(table))
+        rows = self.source.read(table)
         found = dict(rows.dtypes)
         problems = [
             f"{name} should be {kind} but is {found.get(name, 'missing')}"
@@ -47,17 +42,14 @@ class Records:
             raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
         return rows if list(found) == list(declared) else rows.select(*declared)
 
-    def path(self, table: str) -> str:
-        return f"{self.folder.location}/{table_file(table)}"
-
     def open(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Open several tables at once, so that a bad one fails a job before any work is done."""
         return concurrently(self.spark, self.__getitem__, tables)
 
     @cached_property
     def delivered(self) -> list[str]:
-        """All required tables, and the optional ones that the folder holds."""
-        optional = [name for name in schemas.OPTIONAL_TABLES if self.folder.has(table_file(name))]
+        """All required tables, and the optional ones that the source holds."""
+        optional = [name for name in schemas.OPTIONAL_TABLES if self.source.has(name)]
         return [*schemas.SOURCE_TABLES, *optional]
 
     @cached_property

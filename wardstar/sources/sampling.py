@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from wardstar.functions.numbers import stable_fraction
 from wardstar.session import concurrently
-from wardstar.sources.records import Records, table_file
+from wardstar.sources.locations import table_file
+from wardstar.sources.records import Records
 from wardstar.sources.schemas import SOURCE_TABLES
 
 

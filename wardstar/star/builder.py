@@ -39,8 +39,7 @@ class Star(Protocol):
 class StarBuilder:
     """The star derived on demand. Only what a caller asks for is computed, and no table is kept.
 
-    A load that has stored a dimension hands it back through :meth:`use`, and later tables are then
-    built on the stored rows. Several threads may share one builder.
+    Several threads may share one builder: each part is derived once, and others wait for it.
     """
 
     def __init__(
@@ -112,15 +111,13 @@ class StarBuilder:
                 return dimensions.concept_dimension(products, diagnoses, source("omr"), config)
         raise ValueError(f"{table.name} is not a dimension")
 
-    def use(self, table: Table, stored: DataFrame) -> None:
-        self._derived[table] = stored
-
     def dimension(self, table: Table) -> DataFrame:
-        def derive() -> DataFrame:
-            rows = valid_rows(self.dimension_candidates(table), table, self.loaded_at)
-            return broadcast_if_small(rows) if table in _CONDENSED else rows
+        return self._once(table, lambda: self._accept(table))
 
-        return self._once(table, derive)
+    def _accept(self, table: Table) -> DataFrame:
+        """Check a dimension's candidates. Here the source's own keys are taken on trust."""
+        rows = valid_rows(self.dimension_candidates(table), table, self.loaded_at)
+        return broadcast_if_small(rows) if table in _CONDENSED else rows
 
     def fact_candidates(self, load: str) -> DataFrame:
         """One load's facts before the fact table's constraints are checked."""

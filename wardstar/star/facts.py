@@ -228,14 +228,17 @@ def load_of_numeric_code(concept_code: str) -> str:
     return DIAGNOSIS if "_" in concept_code else TRANSFUSION
 
 
-def with_date_roles(facts: DataFrame, dates: DataFrame, time: str = "full_date") -> DataFrame:
+def with_date_roles(
+    facts: DataFrame, dates: DataFrame, time: str = "full_date", *, ended_only: bool = False
+) -> DataFrame:
     """Add ``start_time`` and ``end_time`` from one of the date dimension's time columns."""
     start = dates.select(F.col("date_id").alias("START_DATE"), F.col(time).alias("start_time"))
     end = dates.select(F.col("date_id").alias("_end"), F.col(time).alias("end_time"))
 
     # Most facts have no end. Their negated start matches no key either, but isn't one hot value.
     keyed = facts.withColumn("_end", F.coalesce("END_DATE", -F.col("START_DATE")))
-    joined = lookup(lookup(keyed, start, ["START_DATE"]), end, ["_end"])
+    started = lookup(keyed, start, ["START_DATE"], "inner")
+    joined = lookup(started, end, ["_end"], "inner" if ended_only else "left")
     return joined.select(*facts.columns, "start_time", "end_time")
 
 

@@ -1,6 +1,6 @@
 """Stores a declared table together with its quarantine."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,20 +52,23 @@ class CheckedTable:
         label: str,
         loaded_at: datetime,
         parents: Mapping[Table, DataFrame] | None = None,
-        trusted_parents: Mapping[Table, DataFrame] | None = None,
+        dimension: Callable[[Table], DataFrame] | None = None,
     ) -> None:
         """Check rows against all the table's constraints and store them under a label.
 
         The rows replace a table that has a primary key, and are appended to one that has none.
 
-        The primary key and the keys to ``trusted_parents`` are expected to hold. They are checked
-        on the written key columns, which is far cheaper than shuffling whole rows. Only if one
-        fails are the rows written again, with the offenders in quarantine.
+        Keys to the given ``parents`` are checked row by row. The primary key and the other foreign
+        keys, whose tables ``dimension`` supplies, are expected to hold. They are checked on the
+        written key columns, which is far cheaper than shuffling whole rows. Only if one fails are
+        the rows written again, with the offenders in quarantine.
         """
-        table, parents, trusted = self.table, dict(parents or {}), dict(trusted_parents or {})
+        table, parents = self.table, dict(parents or {})
         version = self._write(flag_violations(candidates, table, parents), label, loaded_at)
 
         written = self.spark.read.schema(table.schema).parquet(Verdicts(version.path).accepted)
+        unchecked = {field.references for field in table.foreign_keys}.difference(parents)
+        trusted = {parent: dimension(parent) for parent in unchecked}
         offenders = [orphan_keys(written, table, *parent) for parent in trusted.items()]
         repeated = None
         if table.primary_key:
