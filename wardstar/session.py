@@ -29,6 +29,7 @@ RUNTIME_DEFAULTS = {
 # One machine's partitions are far smaller than a cluster's, and so are its lopsided ones.
 LOCAL_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
 }

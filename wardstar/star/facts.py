@@ -192,9 +192,7 @@ def transfusion_facts(transfusions: DataFrame, units: DataFrame) -> DataFrame:
     are rounded but still doubles, so that one too large for the table can be reported.
     """
     timed = transfusions.where("starttime IS NOT NULL AND endtime IS NOT NULL")
-
-    # With the ids taken from the units, later checks on them run per stay and not per event.
-    rows = units.where("careunit IS NOT NULL").join(timed, STAY)
+    rows = timed.join(units.where("careunit IS NOT NULL"), STAY)
     values = {
         "VALTYPE_CD": F.lit(NUMERIC_VALUE),
         "TVAL_CHAR": F.col("ordercategoryname"),
