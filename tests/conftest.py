@@ -14,7 +14,9 @@ from wardstar.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes, so that any result that depends on it comes out wrong.

@@ -7,7 +7,7 @@ be the only one at its location.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,14 +53,21 @@ class Versions:
     def begun(self) -> list[Version]:
         return self._parse(self.folder.find())
 
-    def committed(self) -> list[Version]:
-        return self._parse(self.folder.find(f"*/{_MARKER}"))
+    def is_committed(self, version: Version) -> bool:
+        return self.folder.has(f"{version.name}/{_MARKER}")
+
+    def newest_first(self) -> Iterator[Version]:
+        """The committed versions. Markers are looked up only as far back as the caller reads."""
+        return filter(self.is_committed, reversed(self.begun()))
 
     def current(self) -> list[Version]:
-        """The latest full version and everything committed since."""
-        committed = self.committed()
-        start = max((version.number for version in committed if version.full), default=0)
-        return [version for version in committed if version.number >= start]
+        """The latest full version and everything committed since, oldest first."""
+        versions = []
+        for version in self.newest_first():
+            versions.append(version)
+            if version.full:
+                break
+        return versions[::-1]
 
     def labelled(self, label: str) -> Version | None:
         """The committed version with this label, if there is one."""
@@ -117,7 +124,7 @@ class StoredTable:
         return self._scan(self.versions.current())
 
     def exists(self) -> bool:
-        return bool(self.versions.committed())
+        return any(self.versions.newest_first())
 
     def has(self, label: str) -> bool:
         return self.versions.labelled(label) is not None
