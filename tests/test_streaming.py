@@ -12,7 +12,7 @@ from wardstar.jobs import all_streams
 from wardstar.plain_sql import statement
 from wardstar.sources.records import Records
 from wardstar.star.dimensions import time_values
-from wardstar.streaming import loads, monitors, totals
+from wardstar.streaming import loads, monitors, sinks, totals
 from wardstar.streaming.feeds import Feeds
 
 
@@ -133,3 +133,20 @@ def test_an_old_time_seen_late_changes_no_key(events, location):
     dates.catch_up()
     after = rows_of(dates.read())
     assert len(after) == 2 and after[1:] == before
+
+
+def test_a_followed_feed_is_picked_up_while_it_runs(events, location):
+    usage = totals.product_usage(events.feed, location)
+    query = usage.follow(seconds=1)
+    try:
+        events.receive(bag(1, "22:00"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(usage.read()) == [(1, 1, 100.0, 1.0)]
+
+
+def test_a_table_without_its_progress_is_not_written_to(events, location):
+    Path(sinks.table_location(location)).mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="lost its progress"):
+        loads.deduplicated_events(events.feed, location)

@@ -21,6 +21,10 @@ from wardstar.storage.scratch import materialize
 UNINFORMED_CHANCE = 0.5
 UNINFORMED_ML = 300.0
 
+# Each model's penalty, before it is divided by the square root of the number of training stays.
+CHANCE_PENALTY = 1.2
+VOLUME_PENALTY = 2.2
+
 _SOLVER = {"elasticNetParam": 0.5, "maxIter": 50, "tol": 1e-4}
 
 
@@ -32,7 +36,8 @@ def with_transfusion_chance(stays: DataFrame, is_training: Column) -> DataFrame:
     if not size:
         return stays.withColumn("probability", F.lit(UNINFORMED_CHANCE))
 
-    regression = LogisticRegression(family="binomial", regParam=1.2 / sqrt(size), **_SOLVER)
+    penalty = CHANCE_PENALTY / sqrt(size)
+    regression = LogisticRegression(family="binomial", regParam=penalty, **_SOLVER)
     model = on_case_mix(regression).fit(training)
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(stays).select(*stays.columns, chance.alias("probability"))
@@ -89,7 +94,8 @@ def red_cell_volume(case_mix: DataFrame, red_cell_events: DataFrame) -> DataFram
 
     predicted = F.lit(UNINFORMED_ML)
     if size := training.count():
-        regression = LinearRegression(solver="l-bfgs", regParam=2.2 / sqrt(size), **_SOLVER)
+        penalty = VOLUME_PENALTY / sqrt(size)
+        regression = LinearRegression(solver="l-bfgs", regParam=penalty, **_SOLVER)
         model = on_case_mix(regression, list(course)).fit(training)
         stays, predicted = model.transform(stays), F.exp("prediction")
     return stays.select("hadm_id", "actual_ml", "held_out", predicted.alias("predicted_ml"))

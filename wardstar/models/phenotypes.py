@@ -17,8 +17,9 @@ from wardstar.operators.pairs import cooccurrences
 from wardstar.sources.selections import stay_diagnoses, stays_of
 from wardstar.storage.scratch import materialize
 
-# The phenotype that explains the diagnoses that no pattern does.
+# The phenotype for the diagnoses that no pattern explains, and the link strength it starts with.
 BACKGROUND = "background"
+BACKGROUND_STRENGTH = 0.1
 
 # Two diagnoses are associated if they reach all three of these.
 MIN_SHARED_STAYS = 5
@@ -59,7 +60,9 @@ def attribute_diagnoses(diagnoses_icd: DataFrame, steps: int = 3) -> DataFrame:
     normalised = F.col("weight") / F.sum("weight").over(one_diagnosis)
 
     in_patterns = coded.join(broadcast_if_small(_seed_memberships(coded)), "diagnosis_cd")
-    in_background = coded.withColumns({"phenotype": F.lit(BACKGROUND), "weight": F.lit(0.1)})
+    in_background = coded.withColumns(
+        {"phenotype": F.lit(BACKGROUND), "weight": F.lit(BACKGROUND_STRENGTH)}
+    )
     rows = materialize(union_all([in_patterns, in_background]).withColumn("weight", normalised))
 
     # A phenotype is as likely as the stay's other diagnoses make it, plus its share of all stays.

@@ -1,6 +1,6 @@
 """Jobs that run the load, or a part of it, in scratch layers and report on what it stored.
 
-They try out a delivery without touching the real warehouse. For that, see
+They try out a delivery without touching the real warehouse, which is loaded by
 :func:`wardstar.plans.load.run_load`.
 """
 

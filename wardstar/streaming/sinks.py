@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardstar.storage.files import Folder
 from wardstar.storage.tables import StoredTable, UpsertTable
 
+_TABLE, _PROGRESS = "table", "progress"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -35,15 +38,19 @@ def batch_label(batch_id: int) -> str:
 
 
 def table_location(location: str) -> str:
-    return f"{location}/table"
+    return f"{location}/{_TABLE}"
 
 
 def each_batch(
     stream: DataFrame, location: str, store: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Hand each batch of new or changed rows to ``store``, saving progress under ``location``."""
+    folder = Folder(stream.sparkSession, location)
+    if folder.has(_TABLE) and not folder.has(_PROGRESS):
+        # Batches would be numbered from 0 again and be skipped as already stored.
+        raise FileNotFoundError(f"{location} has lost its progress; start in a new location")
     writer = stream.writeStream.outputMode("update").foreachBatch(store)
-    return writer.option("checkpointLocation", f"{location}/progress")
+    return writer.option("checkpointLocation", f"{location}/{_PROGRESS}")
 
 
 def _discard(batch: DataFrame) -> None:
