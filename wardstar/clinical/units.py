@@ -18,7 +18,7 @@ def unit_at_start(transfusions: DataFrame, transfers: DataFrame) -> DataFrame:
 
     Where movements overlap, the one entered last wins, then the highest id.
     """
-    moment = ["hadm_id", "starttime"]
+    transfusions, moment = materialize(transfusions), ["hadm_id", "starttime"]
     starts = as_instants(transfusions.select(*moment).distinct(), "starttime", *moment)
     placed = transfers.where("hadm_id IS NOT NULL AND careunit IS NOT NULL").withColumn(
         "movement", F.struct("intime", "transfer_id", "careunit")
@@ -44,9 +44,8 @@ def trigger_review(
     value = F.col("before_value")
     hemoglobin = F.when((value > 0) & (value <= HIGHEST_HEMOGLOBIN), value)
     restrictive, liberal = hemoglobin < restrictive_below, hemoglobin >= liberal_from
-    prompted = materialize(runs.select("hadm_id", "starttime", "before_value"))
     return (
-        unit_at_start(prompted, transfers)
+        unit_at_start(runs.select("hadm_id", "starttime", "before_value"), transfers)
         .groupBy("careunit")
         .agg(
             F.count("*").alias("transfusions"),

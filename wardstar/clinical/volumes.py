@@ -13,7 +13,7 @@ from wardstar.operators.scans import running
 
 def running_volumes(transfusions: DataFrame, rebasing: Rebasing = Rebasing()) -> DataFrame:
     """Per product and rebased start time, the volume then, since the start and since New Year."""
-    steps = (
+    steps = materialize(
         transfusions.where("starttime IS NOT NULL")
         .groupBy("itemid", rebase("starttime", rebasing).alias("rebased_start"))
         .agg(F.sum(or_zero("totalamount")).alias("volume_ml"))
