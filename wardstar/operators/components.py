@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.joins import broadcaster, lookup
-from wardstar.storage.scratch import materialize
+from wardstar.storage.scratch import store
 
 
 def both_directions(edges: DataFrame, one: str, other: str, *columns: str) -> DataFrame:
@@ -23,15 +23,15 @@ def both_directions(edges: DataFrame, one: str, other: str, *columns: str) -> Da
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each ``node`` that has an edge, and as ``component`` one node that names its component."""
-    graph = materialize(both_directions(edges, one, other))
+    graph = store(both_directions(edges, one, other))
     hinted = broadcaster(graph)
     passes = []
     while not graph.isEmpty():
         lowest = F.min(F.least(_priority("node", len(passes)), _priority("neighbour", len(passes))))
-        groups = materialize(graph.groupBy("node").agg(lowest["name"].alias("component")))
+        groups = store(graph.groupBy("node").agg(lowest["name"].alias("component")))
         passes.append(groups)
         graph = _rename(_rename(graph, "node", hinted(groups)), "neighbour", hinted(groups))
-        graph = materialize(graph.where("node != neighbour").distinct())
+        graph = store(graph.where("node != neighbour").distinct())
 
     if not passes:
         return graph.withColumnRenamed("neighbour", "component")

@@ -53,8 +53,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Tell whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Tell whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

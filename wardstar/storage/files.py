@@ -28,6 +28,11 @@ class Folder:
         self.create(name)
         self._files.deleteOnExit(self._child(name))
 
+    def remove_temporary(self) -> None:
+        """Remove this folder early, if :meth:`create_temporary` made it in this application."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

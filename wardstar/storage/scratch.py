@@ -1,8 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.session import is_local
@@ -12,13 +14,17 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in one process may leave it unset. That one uses the application's own
+    folder, which Spark removes when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all nodes share")
-        folder = tempfile.mkdtemp(prefix="wardstar-")
+        folder = SparkFiles.getRootDirectory()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -33,6 +39,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a reliable checkpoint and cut their lineage."""
+    """Compute rows once into a reliable checkpoint and cut their lineage.
+
+    The checkpoint inherits the size estimate of its plan. In a loop, use :func:`store`.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table and read them from there.
+
+    Spark knows such a table by the size of its files, so estimates don't compound from one pass of
+    a loop to the next. Later steps also read only the columns that they need.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`store`, for a large table whose space is given back when the block ends."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    try:
+        yield _written(rows, folder)
+    finally:
+        Folder(rows.sparkSession, folder).remove_temporary()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
