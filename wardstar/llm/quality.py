@@ -44,20 +44,22 @@ def train_quality(
     """Learn from up to ``max_rows`` documents that ``labels`` marks 0 (bad) or 1 (good).
 
     A third of them calibrate the score. From the others, up to ``max_pieces`` pieces per class go
-    into the dictionaries. These are equally large, so that size favours neither.
+    into the dictionaries. The class with more text gets ``dictionary_bytes``, and the other less in
+    proportion, down to an eighth.
 
-    Null and contradictory labels are ignored. Without text of both classes all margins are zero,
-    and every document scores the smoothed share of good examples, or a half if there are none.
+    Null and contradictory labels are ignored. Unless both classes are there to calibrate, every
+    document scores the smoothed share of good examples, or a half if there are none.
     """
     examples = corpus.labelled_sample(documents, labels, label, max_rows)
     calibrates = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
-    pieces = [
-        _some_pieces(examples.where(~calibrates & (F.col("label") == value)), max_pieces)
-        for value in (0, 1)
-    ]
-    size = min(dictionary_bytes, *(sum(map(len, each)) // 4 for each in pieces))
-    bad, good = (_dictionary(each, size) for each in pieces)
+    amounts = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text")) + 1).collect())
 
+    def dictionary(value: int) -> bytes:
+        pieces = _some_pieces(examples.where(~calibrates & (F.col("label") == value)), max_pieces)
+        share = amounts.get(value, 0) / max(amounts.values(), default=1)
+        return _dictionary(pieces, int(dictionary_bytes * max(share, 1 / 8)))
+
+    bad, good = dictionary(0), dictionary(1)
     margins = examples.where(calibrates).select(_margin(bad, good).alias("margin"), "label")
     found = margins.limit(max_rows).toArrow().sort_by("label").sort_by("margin")
     line = fit_sigmoid(found["margin"].to_numpy(), found["label"].to_numpy() == 1)
@@ -109,6 +111,7 @@ def _some_pieces(examples: DataFrame, limit: int) -> list[bytes]:
 
 
 def _dictionary(pieces: list[bytes], size: int) -> bytes:
+    size = min(size, sum(map(len, pieces)) // 4)
     try:
         options = {"k": _SEGMENT_BYTES, "d": _MATCH_BYTES, "level": _LEVEL}
         return zstandard.train_dictionary(size, pieces, **options).as_bytes()

@@ -1,8 +1,8 @@
 """A toxicity classifier over character n-grams that are scaled by naive Bayes log-count ratios.
 
-A text is the set of its n-grams, so one insult counts in full however long the text is. Each n-gram
-enters with the log of how much more often toxic texts have it than clean ones, and a logistic
-regression weighs these values (Wang and Manning, "Baselines and bigrams", ACL 2012).
+A text is the set of the n-grams of its words, so one insult counts in full however long the text
+is. Each n-gram enters with the log of how much more often toxic texts have it than clean ones, and
+a logistic regression weighs these values (Wang and Manning, "Baselines and bigrams", ACL 2012).
 """
 
 import math
@@ -27,6 +27,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # The leading bits of a hash index a table that turns most unknown n-grams away at once.
 _SIEVE_BITS = 20
 _ROWS_PER_PARTITION = 10_000
+# An n-gram that has nothing to do with the label reaches this G statistic once in a hundred times.
+_SIGNIFICANT = 6.63
 
 
 @dataclass(frozen=True)
@@ -44,18 +46,20 @@ def train_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     *,
-    lengths: tuple[int, ...] = (3, 4, 5, 6),
+    lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8, 9),
     max_rows: int = 20_000,
     max_features: int = 8192,
-    penalty: float = 1.0,
+    penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of up to ``max_rows`` documents that ``labels`` marks 0 or 1.
 
-    The model has the ``max_features`` n-grams whose log-count ratios lie the most standard errors
-    from zero. ``penalty`` is the weight of the squared coefficients against the summed loss.
+    The model has up to ``max_features`` n-grams, those that differ most significantly between the
+    classes. The toxic examples together weigh as much as the clean ones, and ``penalty`` is the
+    weight of the squared coefficients against their summed loss.
 
-    Null and contradictory labels are ignored. Unless both classes occur, every text gets the same
-    score: the smoothed share of toxic examples, which without any is a third and rejects nothing.
+    Null and contradictory labels are ignored. If no n-gram tells the classes apart, as when one is
+    missing, every text scores the smoothed share of toxic examples. Without any examples that is a
+    third, so nothing is rejected.
     """
     examples = corpus.labelled_sample(documents, labels, label, max_rows).select("text", "label")
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -65,8 +69,11 @@ def train_toxicity(
     if not len(grams):
         return ToxicityModel(lengths, grams, ratios, math.log((toxic + 0.5) / (total - toxic + 1)))
 
-    vectors = _scaled_features(examples, lengths, grams, ratios)
-    regression = LogisticRegression(regParam=penalty / total, standardization=False, tol=1e-5)
+    weight = F.when(F.col("label") == 1, (total - toxic) / toxic).otherwise(1.0)
+    vectors = _scaled_features(examples, lengths, grams, ratios).withColumn("weight", weight)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=penalty / 2 / (total - toxic), standardization=False, tol=1e-5
+    )
     fitted = regression.fit(store(vectors).coalesce(math.ceil(total / _ROWS_PER_PARTITION)))
     return ToxicityModel(lengths, grams, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
@@ -118,20 +125,24 @@ def _log_count_ratios(
         if pending:
             yield tally(pending)
 
-    def smoothed(label: int) -> Column:
-        return F.sum(F.when(F.col("label") == label, F.col("texts")).otherwise(0)) + 1
+    def texts_with(label: int) -> Column:
+        return F.sum(F.when(F.col("label") == label, F.col("texts")).otherwise(0))
 
     counts = store(
         examples.mapInArrow(count, "gram long, label long, texts long")
         .groupBy("gram")
-        .agg(smoothed(1).alias("toxic"), smoothed(0).alias("clean"))
+        .agg(texts_with(1).alias("toxic"), texts_with(0).alias("clean"))
     )
-    all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     toxic, clean = F.col("toxic"), F.col("clean")
-    ratio = F.log(toxic / F.lit(all_toxic)) - F.log(clean / F.lit(all_clean))
-    certainty = F.abs(ratio) / F.sqrt(1 / toxic + 1 / clean)
-    best = counts.orderBy(certainty.desc(), "gram").limit(max_features)
-    chosen = best.select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
+    share = counts.agg((F.sum(toxic) + 1) / (F.sum(toxic + clean) + 2)).first()[0] or 0.5
+    # Two imagined texts are shared out like all counts, so that a rare n-gram leans neither way.
+    ratio = F.log(toxic / share + 2) - F.log(clean / (1 - share) + 2)
+    g_statistic = 2 * sum(
+        F.when(seen > 0, seen * F.log(seen / (toxic + clean) / expected)).otherwise(0)
+        for seen, expected in ((toxic, share), (clean, 1 - share))
+    )
+    best = counts.where(g_statistic > _SIGNIFICANT).orderBy(g_statistic.desc(), "gram")
+    chosen = best.limit(max_features).select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
     return chosen["gram"].to_numpy().astype(np.uint32), chosen["ratio"].to_numpy()
 
 
@@ -179,19 +190,22 @@ def _distinct_grams(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sorted pairs of a text's number and the hash of an n-gram that it has.
 
-    Case is folded, and punctuation and both ends of the text count as spaces.
+    Case is folded, and punctuation and both ends of the text count as spaces. An n-gram may begin
+    or end with a space but has none inside.
     """
     padded = [f" {each} " for each in arrays.blank_punctuation(pc.utf8_lower(texts)).to_pylist()]
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     owners = arrays.owners_of(np.array([len(each) for each in padded]))
+    is_letter, in_word = characters != ord(" "), np.ones(len(characters) + 1, bool)
     pairs, hashes = [], np.ones(len(characters) + 1, np.uint32)
     for length in range(1, max(lengths) + 1):
         hashes = (hashes[:-1] + characters[length - 1 :]) * _MULTIPLIER
         hashes ^= hashes >> 15
+        in_word = in_word[:-1] & is_letter[length - 2 : -1] if length > 2 else in_word[:-1]
         if length in lengths:
-            wanted = owners[: len(hashes)] == owners[length - 1 :]
+            wanted = in_word if length != 2 else is_letter[:-1] | is_letter[1:]
             if sieve is not None:
-                wanted &= sieve.take(hashes >> (32 - _SIEVE_BITS))
+                wanted = wanted & sieve.take(hashes >> (32 - _SIEVE_BITS))
             places = np.flatnonzero(wanted)
             pairs.append(owners[places] << 32 | hashes[places])
     pairs = arrays.distinct(np.concatenate(pairs))
