@@ -14,6 +14,7 @@ from wardstar.models import demand, expected_use, jobs, matching, phenotypes
 from wardstar.models.case_mix import case_mix, is_held_out
 from wardstar.models.segments import USAGE
 from wardstar.plain_sql import self_contained
+from wardstar.sources.records import Records
 
 
 def area_under_curve(labels, scores) -> float:
@@ -112,6 +113,28 @@ def test_held_out_labels_do_not_reach_the_model(confounded):
     assert np.allclose(with_labels, without, atol=1e-6)
 
 
+def test_a_code_rarer_than_twenty_thousand_others_moves_the_score(spark):
+    stays = spark.range(840).selectExpr(
+        "id < 8 AS transfused",
+        "60D AS age",
+        "1D AS coding_depth",
+        """concat(
+            transform(sequence(0, 249), n -> string(n * 84 + (id + n * (id DIV 84)) % 84)),
+            IF(id < 8, array('rare'), array())
+        ) AS traits""",
+    )
+    unseen = stays.limit(1).withColumn("traits", F.explode(F.lit([["rare"], ["unknown"]])))
+    scored = expected_use.with_transfusion_chance(stays.union(unseen), F.size("traits") > 1)
+    chances = {row.traits[0]: row.probability for row in scored.where("size(traits) = 1").collect()}
+    assert chances["rare"] > 2 * chances["unknown"]
+
+
+def test_a_model_without_training_stays_says_so(confounded):
+    stays = confounded[0].limit(1).withColumn("transfused", F.lit(True))
+    with pytest.warns(UserWarning, match="no stay to learn from"):
+        expected_use.with_transfusion_chance(stays, F.lit(False))
+
+
 def test_only_the_unit_that_overuses_blood_stands_out(spark):
     stays = spark.range(400).selectExpr(
         "id AS hadm_id",
@@ -159,6 +182,7 @@ def test_planted_disease_patterns_are_recovered(spark):
         codes = dice.sample(patterns[stay // 100], 4) + [f"noise{dice.randrange(300)}"]
         rows += [{"hadm_id": stay, "icd_code": code, "icd_version": 9} for code in codes * 2]
     attributed = phenotypes.attribute_diagnoses(frame_of(spark, "diagnoses_icd", rows))
+    assert phenotypes.fitting_step(attributed).agg(F.max("moved")).first()[0] <= 0.01
     dictionary = frame_of(spark, "d_icd_diagnoses", [])
     mixes = phenotypes.stay_mixes(attributed, dictionary).toPandas()
 
@@ -203,6 +227,34 @@ def test_copies_and_a_partly_recorded_year_do_not_distort_demand(spark):
         for order in orders
     ]
     events = frame_of(spark, "inputevents", [*orders, *corrected, orders[0] | {"starttime": None}])
-    forecast = demand.forecast_demand(demand.monthly_demand(events), horizon=2)
+    forecast = demand.forecast_demand(demand.monthly_demand(events, events), horizon=2)
     rounded = forecast.select(F.round("forecast_bags", 6), F.round("forecast_ml", 3))
     assert [tuple(row) for row in rounded.collect()] == [(25.0, 7500.0)] * 2
+
+
+def test_more_bags_per_stay_in_a_partly_recorded_year_raise_the_forecast(spark):
+    starts = [at(f"{year}-{month:02}-15") for year in range(2125, 2190) for month in range(1, 13)]
+    orders = [
+        {"itemid": 1, "hadm_id": stay, "orderid": order, "starttime": start}
+        for stay, start in enumerate(starts)
+        for order in range(3 if start.year >= 2175 else 1)
+    ]
+    events = frame_of(spark, "inputevents", orders)
+    forecast = demand.forecast_demand(demand.monthly_demand(events, events), horizon=1).first()
+    assert forecast.forecast_bags == pytest.approx(75, rel=0.01)
+    assert forecast.low_bags < forecast.forecast_bags < forecast.high_bags
+
+
+def test_the_forecast_beats_last_years_figures_in_a_backtest(spark, sample_data):
+    records = Records(spark, str(sample_data / "sf0.1"))
+    history = demand.monthly_demand(records.transfusions, records["inputevents"])
+    bags = {(row.itemid, row.month): row.bags for row in history.where("coverage = 1").collect()}
+    known = max(month for _, month in bags) - 12
+    errors = [
+        [abs(guess - bags[row.itemid, month]) for guess in (row.forecast_bags, year_before)]
+        for row in demand.forecast_demand(history.where(F.col("month") <= known)).collect()
+        for month in [known + row.months_ahead]
+        for year_before in [bags[row.itemid, month - 12]]
+    ]
+    smoothed, seasonal_naive = np.mean(errors, axis=0)
+    assert smoothed < seasonal_naive

@@ -6,7 +6,8 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, rows_of, write_source
+from wardstar.mining.jobs import comorbidity_clusters
 from wardstar.operators.components import connected_components
 from wardstar.operators.itemsets import frequent_itemsets
 from wardstar.operators.pairs import cooccurrences, tiled_self_join
@@ -96,3 +97,14 @@ def test_components_follow_long_chains_and_hubs(spark):
     expected = sorted(map(sorted, (chain, star, pair, loop)))
     assert sorted(map(sorted, components.values())) == expected
     assert all(name in members for name, members in components.items())
+
+
+def test_a_chain_of_twelve_thousand_diagnoses_is_one_cluster(spark, tmp_path):
+    coded = [
+        {"hadm_id": 3 * link + copy, "icd_code": f"{link + side:05}", "icd_version": 9}
+        for link in range(11_999)
+        for copy in range(3)
+        for side in (0, 1)
+    ]
+    clusters = comorbidity_clusters(spark, write_source(tmp_path, diagnoses_icd=coded)).collect()
+    assert Counter(row[1:3] for row in clusters) == {("00000_9", 12_000): 12_000}

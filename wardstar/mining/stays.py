@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardstar.operators.joins import broadcaster, spread
 from wardstar.operators.similarity import similar_sets
 from wardstar.sources.selections import mark_transfused, stay_diagnoses
-from wardstar.storage.scratch import materialize
+from wardstar.storage.scratch import materialize, store
 
 
 def similar_stays(
@@ -39,7 +39,7 @@ def cohort_affinity(
         scored = links.withColumn("affinity", own_flag)
         hinted = broadcaster(_diagnosis_values(scored))
         for _ in range(steps):
-            values = hinted(materialize(_diagnosis_values(scored)))
+            values = hinted(store(_diagnosis_values(scored)))
             scored = links.join(values, "diagnosis_cd").withColumn(
                 "affinity", (1 - damping) * own_flag + damping * from_diagnoses
             )

@@ -14,10 +14,6 @@ from wardstar.star.views import STAY_TIMES
 
 CATEGORIES = ("admission_type", "admission_location", "insurance", "gender")
 
-# A trait gets a coefficient if this many training stays have it and it is among the most common.
-MIN_TRAIT_STAYS = 10
-MAX_TRAITS = 20_000
-
 # One patient in this many is kept out of training, with all their stays.
 HOLD_OUT_EVERY = 5
 
@@ -57,10 +53,11 @@ def is_held_out() -> Column:
 
 
 def on_case_mix(learner: Estimator, numbers: Sequence[str] = ()) -> Pipeline:
-    """Feed a learner the traits, age and coding depth of case-mix rows, and any further numbers."""
-    traits = CountVectorizer(
-        inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS, minDF=MIN_TRAIT_STAYS
-    )
+    """Feed a learner the traits, age and coding depth of case-mix rows, and any further numbers.
+
+    Every trait of a training stay gets a coefficient. The learner's penalty decides which matter.
+    """
+    traits = CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=2**31 - 1)
     inputs = ["trait_flags", "age", "coding_depth", *numbers]
     features = VectorAssembler(inputCols=inputs, outputCol="features")
     return Pipeline(stages=[traits, features, learner])

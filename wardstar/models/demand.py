@@ -20,12 +20,15 @@ SMOOTHING_WEIGHTS = (0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
 _INTERVAL_WIDTH = 1.645
 
 
-def monthly_demand(transfusions: DataFrame, rebasing: Rebasing = Rebasing()) -> DataFrame:
+def monthly_demand(
+    transfusions: DataFrame, events: DataFrame, rebasing: Rebasing = Rebasing()
+) -> DataFrame:
     """Bags and volume per product and rebased month, with zeros for the months without any.
 
     A bag is an order at its first start and with its last entered volume, so that copies and
     corrections don't count as demand. ``month`` counts months from January of year 0, and
-    ``coverage`` tells how much of the month the records cover.
+    ``coverage`` tells how much of the month the records cover, judging by the ``events`` of
+    all items.
     """
     bags = (
         transfusions.where("starttime IS NOT NULL")
@@ -37,7 +40,7 @@ def monthly_demand(transfusions: DataFrame, rebasing: Rebasing = Rebasing()) ->
     )
     month = rebased_year("started", rebasing) * 12 + F.month("started") - 1
     used = materialize(
-        bags.groupBy("itemid", month.alias("month"), F.year("started").alias("source_year")).agg(
+        bags.groupBy("itemid", month.alias("month")).agg(
             F.count("*").alias("bags"), F.sum(F.greatest("ml", F.lit(0))).alias("volume_ml")
         )
     )
@@ -52,23 +55,31 @@ def monthly_demand(transfusions: DataFrame, rebasing: Rebasing = Rebasing()) ->
         union_all([used, quiet_months])
         .groupBy("itemid", "month", _year().alias("year"))
         .agg(F.sum("bags").alias("bags"), F.sum("volume_ml").alias("volume_ml"))
-        .join(_coverage(used), "year", "left")
+        .join(_coverage(events, rebasing), "year", "left")
         .fillna(0, ["bags", "volume_ml", "coverage"])
         .drop("year")
     )
 
 
-def _coverage(used: DataFrame) -> DataFrame:
-    """Each real year's activity relative to a fully recorded year, or 1 if it is one.
+def _coverage(events: DataFrame, rebasing: Rebasing) -> DataFrame:
+    """Each real year's stays under treatment relative to a fully recorded year, or 1 if it is one.
 
     The first and last real year fold fewer source years than the others, which would otherwise
-    pass for a collapse in demand.
+    pass for a collapse in demand. Stays are counted, once per month, and not bags, so that a change
+    in the use of blood still shows.
     """
-    span = F.max("source_year") - F.min("source_year")
-    years = used.groupBy(_year().alias("year")).agg(span.alias("span"), F.sum("bags").alias("bags"))
-    by_span = years.groupBy("span").agg(F.avg("bags").alias("bags"))
-    widest = by_span.agg(F.max(F.struct("span", "bags"))).scalar()
-    share = F.when(F.col("span") < F.col("full.span"), F.col("bags") / F.col("full.bags"))
+    months = events.where("starttime IS NOT NULL").select(
+        "hadm_id", F.trunc(F.col("starttime").cast("date"), "month").alias("month")
+    )
+    span = F.max(F.year("month")) - F.min(F.year("month"))
+    years = materialize(
+        months.distinct()
+        .groupBy(rebased_year("month", rebasing).alias("year"))
+        .agg(span.alias("span"), F.count("*").alias("stays"))
+    )
+    by_span = years.groupBy("span").agg(F.avg("stays").alias("stays"))
+    widest = by_span.agg(F.max(F.struct("span", "stays"))).scalar()
+    share = F.when(F.col("span") < F.col("full.span"), F.col("stays") / F.col("full.stays"))
     coverage = F.least(share, F.lit(1)).alias("coverage")
     return years.withColumn("full", widest).select("year", coverage)
 

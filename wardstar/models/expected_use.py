@@ -4,6 +4,7 @@ Both models are linear with an elastic-net penalty. Most diagnoses say nothing a
 a penalty that falls with the square root of the training size removes them at any scale.
 """
 
+import warnings
 from math import sqrt
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,7 +18,7 @@ from wardstar.models.case_mix import is_held_out, on_case_mix
 from wardstar.sources.selections import admit_rows, mark_transfused
 from wardstar.storage.scratch import materialize
 
-# What is predicted when there is nothing to learn from.
+# What is predicted, with a warning, when there is nothing to learn from.
 UNINFORMED_CHANCE = 0.5
 UNINFORMED_ML = 300.0
 
@@ -28,13 +29,18 @@ VOLUME_PENALTY = 2.2
 _SOLVER = {"elasticNetParam": 0.5, "maxIter": 50, "tol": 1e-4}
 
 
+def _uninformed(value: float) -> Column:
+    warnings.warn(f"no stay to learn from, so every prediction is {value}", stacklevel=3)
+    return F.lit(value)
+
+
 def with_transfusion_chance(stays: DataFrame, is_training: Column) -> DataFrame:
     """Add ``probability`` to case-mix rows, learned from the training rows' ``transfused``."""
     stays = materialize(stays.withColumn("label", F.col("transfused").cast("double")))
     training = stays.where(is_training)
     size = training.count()
     if not size:
-        return stays.withColumn("probability", F.lit(UNINFORMED_CHANCE))
+        return stays.withColumn("probability", _uninformed(UNINFORMED_CHANCE))
 
     penalty = CHANCE_PENALTY / sqrt(size)
     regression = LogisticRegression(family="binomial", regParam=penalty, **_SOLVER)
@@ -92,10 +98,11 @@ def red_cell_volume(case_mix: DataFrame, red_cell_events: DataFrame) -> DataFram
     stays = materialize(case_mix.join(given, "hadm_id").withColumns(course | labelled))
     training = stays.where("NOT held_out")
 
-    predicted = F.lit(UNINFORMED_ML)
     if size := training.count():
         penalty = VOLUME_PENALTY / sqrt(size)
         regression = LinearRegression(solver="l-bfgs", regParam=penalty, **_SOLVER)
         model = on_case_mix(regression, list(course)).fit(training)
         stays, predicted = model.transform(stays), F.exp("prediction")
+    else:
+        predicted = _uninformed(UNINFORMED_ML)
     return stays.select("hadm_id", "actual_ml", "held_out", predicted.alias("predicted_ml"))

@@ -64,5 +64,6 @@ def phenotype_profiles(spark: SparkSession, source: str) -> DataFrame:
 def product_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Each product's expected bags in the next twelve real months, with a range to stock for."""
     records = Records(spark, source)
-    forecast = demand.forecast_demand(demand.monthly_demand(records.transfusions))
+    history = demand.monthly_demand(records.transfusions, records["inputevents"])
+    forecast = demand.forecast_demand(history)
     return records["d_items"].select("itemid", "label").join(forecast, "itemid")

@@ -4,18 +4,24 @@ Diagnosis lists are short and patterns are many, and a topic model started at ra
 unrelated patterns together. So the topics, and their number, are first read off the graph of
 associated diagnoses, and then fitted by expectation-maximisation as in probabilistic latent
 semantic analysis. A diagnosis can belong only to the patterns that it is linked to, or to the
-background, which keeps the model about as small as its input.
+background, which keeps the model about as small as its input. What the graph suggested stays half
+of the evidence in every step. Without that prior, small patterns drift for hundreds of steps.
 """
 
-from pyspark.sql import DataFrame, Window
+import warnings
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.functions.numbers import or_zero
 from wardstar.functions.text import diagnosis_code
 from wardstar.operators.components import both_directions, connected_components
-from wardstar.operators.joins import broadcast_if_small, lookup, spread, union_all
+from wardstar.operators.joins import broadcast_if_small, broadcaster, lookup, spread, union_all
 from wardstar.operators.pairs import cooccurrences
+from wardstar.operators.scans import numbered
 from wardstar.sources.selections import stay_diagnoses, stays_of
-from wardstar.storage.scratch import materialize
+from wardstar.storage.scratch import materialize, store
 
 # The phenotype for the diagnoses that no pattern explains, and the link strength it starts with.
 BACKGROUND = "background"
@@ -49,43 +55,65 @@ def _seed_memberships(coded: DataFrame) -> DataFrame:
     )
 
 
-def attribute_diagnoses(diagnoses_icd: DataFrame, steps: int = 3) -> DataFrame:
+def attribute_diagnoses(
+    diagnoses_icd: DataFrame, tolerance: float = 0.01, max_steps: int = 100
+) -> DataFrame:
     """Share each diagnosis of each stay among the phenotypes that can explain it, as ``weight``.
 
-    A pattern is named by the code of one of its diagnoses.
+    A pattern is named by the code of one of its diagnoses. Fitting ends once a step moves no stay's
+    share of any phenotype by more than ``tolerance``, or with a warning after ``max_steps``.
     """
     coded = materialize(stay_diagnoses(diagnoses_icd))
-    membership = ["diagnosis_cd", "phenotype"]
-    one_diagnosis = Window.partitionBy("hadm_id", "diagnosis_cd")
-    normalised = F.col("weight") / F.sum("weight").over(one_diagnosis)
-
     in_patterns = coded.join(broadcast_if_small(_seed_memberships(coded)), "diagnosis_cd")
     in_background = coded.withColumns(
         {"phenotype": F.lit(BACKGROUND), "weight": F.lit(BACKGROUND_STRENGTH)}
     )
-    rows = materialize(union_all([in_patterns, in_background]).withColumn("weight", normalised))
-
-    # A phenotype is as likely as the stay's other diagnoses make it, plus its share of all stays.
-    presence = F.sum("weight").over(Window.partitionBy("hadm_id", "phenotype"))
-    likelihood = F.col("typicality") * (presence - F.col("weight") + F.col("prevalence"))
-    diagnoses = coded.count()
-    for _ in range(steps):
-        model = _profiles(rows).withColumn("prevalence", F.try_divide("size", F.lit(diagnoses)))
-        rows = materialize(
-            spread(rows.join(broadcast_if_small(model), membership), "hadm_id")
-            .select("hadm_id", *membership, likelihood.alias("weight"))
-            .withColumn("weight", normalised)
-        )
+    seeded = union_all([in_patterns, in_background]).withColumn("weight", _normalised())
+    rows = store(seeded.withColumn("seed", F.col("weight")))
+
+    hinted = broadcaster(_profiles(rows))
+    for _ in range(max_steps):
+        following = store(fitting_step(rows, hinted))
+        if (following.agg(F.max("moved")).first()[0] or 0) <= tolerance:
+            return rows
+        rows = following.drop("moved")
+    warnings.warn(f"the phenotypes still move after {max_steps} steps", stacklevel=2)
     return rows
 
 
-def _profiles(attributed: DataFrame) -> DataFrame:
-    """Per phenotype and diagnosis: its expected ``stays``, and their part of the pattern's size."""
+def fitting_step(
+    attributed: DataFrame, hinted: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The next weights, and how far they have ``moved`` the stay's share of each phenotype."""
+    stay, in_stay = Window.partitionBy("hadm_id"), Window.partitionBy("hadm_id", "phenotype")
+    # A phenotype is as likely as the stay's other diagnoses make it, plus its share of all stays.
+    others = F.greatest(F.sum("evidence").over(in_stay) - F.col("evidence"), F.lit(0.0))
+    moved = F.sum(F.col("weight") - F.col("before")).over(in_stay) / F.sum("weight").over(stay)
+    rows = attributed.withColumn("evidence", (F.col("weight") + F.col("seed")) / 2)
+    rows = rows.join(hinted(_profiles(rows, "evidence")), ["diagnosis_cd", "phenotype"])
     return (
-        attributed.groupBy("phenotype", "diagnosis_cd")
-        .agg(F.sum("weight").alias("stays"))
-        .withColumn("size", F.sum("stays").over(Window.partitionBy("phenotype")))
-        .withColumn("typicality", F.col("stays") / F.col("size"))
+        spread(rows.withColumnRenamed("weight", "before"), "hadm_id")
+        .withColumn("weight", F.col("typicality") * (others + F.col("prevalence")))
+        .withColumn("weight", _normalised())
+        .select(*attributed.columns, F.abs(moved).alias("moved"))
+    )
+
+
+def _normalised() -> Column:
+    return F.col("weight") / F.sum("weight").over(Window.partitionBy("hadm_id", "diagnosis_cd"))
+
+
+def _profiles(attributed: DataFrame, weight: str = "weight") -> DataFrame:
+    """Per phenotype and diagnosis: its expected ``stays``, and their part of the pattern's size.
+
+    ``prevalence`` is the pattern's part of all diagnoses.
+    """
+    members = attributed.groupBy("phenotype", "diagnosis_cd").agg(F.sum(weight).alias("stays"))
+    sizes = members.groupBy("phenotype").agg(F.sum("stays").alias("size"))
+    return lookup(members, sizes, ["phenotype"], "inner").select(
+        *members.columns,
+        or_zero(F.try_divide("stays", "size")).alias("typicality"),
+        (F.col("size") / members.agg(F.sum("stays")).scalar()).alias("prevalence"),
     )
 
 
@@ -94,12 +122,9 @@ def phenotype_profiles(attributed: DataFrame, d_icd_diagnoses: DataFrame) -> Dat
     titles = d_icd_diagnoses.select(
         diagnosis_code().alias("diagnosis_cd"), F.col("long_title").alias("diagnosis_name")
     )
-    typical_first = Window.partitionBy("phenotype").orderBy(
-        F.round("stays", 6).desc(), "diagnosis_cd"
-    )
+    typical_first = [F.round("stays", 6).desc(), "diagnosis_cd"]
     return (
-        _profiles(attributed)
-        .withColumn("place", F.row_number().over(typical_first))
+        numbered(_profiles(attributed), ["phenotype"], typical_first, "place")
         .join(titles, "diagnosis_cd", "left")
         .select("phenotype", "place", "diagnosis_cd", "diagnosis_name", "stays", "typicality")
     )
