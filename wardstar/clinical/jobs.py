@@ -62,8 +62,9 @@ def transfusion_unit_at_start(spark: SparkSession, source: str) -> DataFrame:
 
 def transfusion_trigger_review(spark: SparkSession, source: str) -> DataFrame:
     """How often each unit gave red cells at a low, borderline, high or unknown hemoglobin."""
-    runs = hemoglobin_around_transfusion(spark, source)
-    return units.trigger_review(runs, Records(spark, source)["transfers"])
+    records = Records(spark, source)
+    readings = events_of(records["chartevents"], items_labelled(records["d_items"], HEMOGLOBIN))
+    return units.trigger_review(records.red_cell_events, readings, records["transfers"])
 
 
 def icu_product_use_rate(spark: SparkSession, source: str) -> DataFrame:

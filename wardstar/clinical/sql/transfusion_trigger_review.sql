@@ -1,4 +1,4 @@
--- needs: hemoglobin_around_transfusion
+-- needs: hemoglobin_around_transfusion, hemoglobin_readings
 SELECT
     careunit,
     count(*) AS transfusions,
@@ -9,7 +9,12 @@ SELECT
     avg(hemoglobin) AS mean_hemoglobin
 FROM (
     SELECT
-        if(before_value > 0 AND before_value <= 25, before_value, NULL) AS hemoglobin,
+        (
+            SELECT first(valuenum ORDER BY charttime DESC, valuenum)
+            FROM hemoglobin_readings
+            WHERE hadm_id = h.hadm_id AND valuenum > 0 AND valuenum <= 25
+                AND charttime BETWEEN h.starttime - INTERVAL 24 HOUR AND h.starttime
+        ) AS hemoglobin,
         (
             SELECT first(careunit ORDER BY intime DESC, transfer_id DESC)
             FROM transfers

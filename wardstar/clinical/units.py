@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.clinical.safety import hemoglobin_around_transfusion
 from wardstar.functions.times import DAY, seconds_between
 from wardstar.operators.counts import with_repeated_id
 from wardstar.operators.intervals import as_instants, as_spans, overlap_join
@@ -34,15 +35,19 @@ def unit_at_start(transfusions: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def trigger_review(
-    runs: DataFrame, transfers: DataFrame, restrictive_below: float = 7, liberal_from: float = 8
+    red_cell_events: DataFrame,
+    readings: DataFrame,
+    transfers: DataFrame,
+    restrictive_below: float = 7,
+    liberal_from: float = 8,
 ) -> DataFrame:
     """Per unit, its red-cell transfusions by the hemoglobin that prompted them.
 
-    ``runs`` comes from :func:`wardstar.clinical.safety.hemoglobin_around_transfusion`. A reading
-    that no patient could have, such as a placeholder, counts as none.
+    A reading that no patient could have, such as a placeholder, is passed over for the one before.
     """
-    value = F.col("before_value")
-    hemoglobin = F.when((value > 0) & (value <= HIGHEST_HEMOGLOBIN), value)
+    value, hemoglobin = F.col("valuenum"), F.col("before_value")
+    possible = readings.where((value > 0) & (value <= HIGHEST_HEMOGLOBIN))
+    runs = hemoglobin_around_transfusion(red_cell_events, possible)
     restrictive, liberal = hemoglobin < restrictive_below, hemoglobin >= liberal_from
     return (
         unit_at_start(runs.select("hadm_id", "starttime", "before_value"), transfers)

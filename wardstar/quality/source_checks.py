@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from wardstar.functions.numbers import or_zero
 from wardstar.functions.text import diagnosis_code, folded
 from wardstar.operators.counts import literal_rows
-from wardstar.operators.joins import lookup, union_all
+from wardstar.operators.joins import broadcast_if_small, lookup, union_all
+from wardstar.session import concurrently
 from wardstar.sources.schemas import SOURCE_TABLES
 from wardstar.sources.spellings import usual_spelling
 from wardstar.star import model
@@ -76,17 +77,22 @@ DESTINATIONS = {
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key value that is repeated or has a null part, with its rows and its different rows.
 
-    Exact copies are merged before the first shuffle and the rest is counted in partial sums, so a
-    key on most of the rows is no bottleneck.
+    Keys are counted on their own columns first, and only the offenders' rows are compared whole.
+    Both steps count in partial sums, so a key on most of the rows is no bottleneck.
     """
     parts = [F.coalesce(F.col(part).cast("string"), F.lit("<null>")) for part in key]
     has_null = F.greatest(F.lit(False), *(F.col(part).isNull() for part in key))
+    # As a struct, a key with a null part still equals itself.
+    whole_key = F.struct(*key).alias("_key")
+    counted = rows.groupBy(*key).count().where((F.col("count") > 1) | has_null)
+    offenders = broadcast_if_small(counted.select(whole_key))
     return (
-        rows.groupBy(*rows.columns)
+        rows.select("*", whole_key)
+        .join(offenders, "_key", "left_semi")
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where((F.col("row_count") > 1) | has_null)
         .select(
             F.concat_ws("|", *parts).alias("key_text"),
             "row_count",
@@ -100,10 +106,9 @@ def primary_key_check(
     tables: Tables, keys: Mapping[str, Sequence[str]] = EXPECTED_KEYS
 ) -> DataFrame:
     """The :func:`key_violations` of several tables."""
-    return union_all(
-        key_violations(tables[name], key).select(F.lit(name).alias("table_name"), "*")
-        for name, key in keys.items()
-    )
+    spark = next(iter(tables.values())).sparkSession
+    found = concurrently(spark, lambda name: key_violations(tables[name], keys[name]), keys)
+    return union_all(found[name].select(F.lit(name).alias("table_name"), "*") for name in keys)
 
 
 @dataclass(frozen=True)
