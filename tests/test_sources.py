@@ -4,11 +4,12 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support.tables import assert_same_rows, connect, rows_of, write_source
+from tests.support.tables import assert_same_rows, at, connect, rows_of, write_source
+from wardstar.sources.conversion import Conversion
 from wardstar.sources.extracts import EXTRACT_FORMAT, extract_file, ingest
 from wardstar.sources.jobs import patient_sample_extract
 from wardstar.sources.receipts import ingest_receipt
-from wardstar.sources.records import Records
+from wardstar.sources.records import Records, SchemaMismatch
 from wardstar.sources.sampling import write_patient_sample
 from wardstar.sources.schemas import SOURCE_TABLES
 
@@ -43,6 +44,33 @@ def test_unreadable_records_are_quarantined_with_their_text(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_line_breaks_in_fields_survive_either_line_ending(spark, tmp_path, ending):
+    values = ["a\nb", "a\r\nb", "a\rb", "plain"]
+    lines = [OMR_HEADER.strip(), *(f'1,2150-01-01,name,"{value}"' for value in values), ""]
+    (tmp_path / "in box").mkdir()
+    (tmp_path / "in box" / "omr.csv").write_bytes(ending.join(lines).encode())
+    ingested = ingest(spark, str(tmp_path / "in box"), str(tmp_path / "typed"), ["omr"])["omr"]
+    assert rows_of(ingested.loaded, "result_value") == [(value,) for value in values]
+
+
+def test_conversion_reads_times_in_the_source_zone_and_changes_no_value(spark, tmp_path):
+    def converted(table: str, *columns: str) -> list[tuple]:
+        rows = spark.range(1).selectExpr(*columns)
+        rows.write.parquet(f"{tmp_path}/{table}.parquet", "overwrite")
+        return rows_of(Records(spark, str(tmp_path), Conversion("Asia/Kathmandu"))[table])
+
+    zoned = "TIMESTAMP '2150-03-08 02:30:00Z' ordertime"
+    assert converted("poe", zoned) == [(at("2150-03-08 08:15"),)]
+    texts = ("'A' icd_code", "'Title' long_title")
+    assert converted("d_icd_diagnoses", "9.0 icd_version", *texts) == [("A", 9, "Title")]
+    for version in ("9.5D", "3000000000"):
+        with pytest.raises(SchemaMismatch, match="would change 1 of icd_version"):
+            converted("d_icd_diagnoses", f"{version} icd_version", *texts)
+    with pytest.raises(SchemaMismatch, match="should be int but is string"):
+        converted("d_icd_diagnoses", "'9' icd_version", *texts)
+
+
 def test_a_wrong_header_fails_the_ingest(spark, tmp_path):
     (tmp_path / "omr.csv").write_text("subject_id,chartdate,result_value,result_name\n1,,a,b\n")
     with pytest.raises(Py4JJavaError, match="header"):

@@ -2,12 +2,13 @@
 
 An extract has a header line, quotes fields as RFC 4180 does, and tells a null (an empty field)
 from an empty text (``""``). Because fields may hold line breaks, Spark can't split a file, so a
-large table should be delivered as many files.
+large table should be delivered as many files. Its lines all end in LF or all in CRLF.
 """
 
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from wardstar.session import concurrently
 from wardstar.sources import schemas
 from wardstar.sources.locations import table_file
+from wardstar.storage.files import Folder
 
 # Options that Spark's CSV reader and writer both need for this format.
 EXTRACT_FORMAT = {
@@ -42,6 +44,18 @@ def extract_file(table: str) -> str:
     return f"{table}.csv"
 
 
+def _line_ending(spark: SparkSession, path: str) -> str | None:
+    """CRLF if the header of an uncompressed extract ends so.
+
+    Left to find that out itself, the parser would also turn each CRLF inside a field into LF.
+    """
+    for file in spark.read.text(path).inputFiles()[:1]:
+        folder, _, name = unquote(file).rpartition("/")
+        if Folder(spark, folder).head(name, 4096).partition(b"\n")[0].endswith(b"\r"):
+            return "\r\n"
+    return None
+
+
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Parse an extract under the table's declared schema, failing if a header differs from it.
 
@@ -52,6 +66,7 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
         schema=f"{schemas.ddl(table)}, {RAW_RECORD} string",
         enforceSchema=False,
         multiLine=True,
+        lineSep=_line_ending(spark, path),
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=RAW_RECORD,
         # By default "" is null too. With a marker that no text equals, only an empty field is.

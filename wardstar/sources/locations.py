@@ -1,6 +1,7 @@
 """Where raw tables lie: in a folder of Parquet tables, or in a database of Spark's catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstar.storage.files import Folder
 from wardstar.storage.layers import quoted
@@ -31,7 +32,7 @@ class SourceFolder:
         return f"parquet.{quoted(self._path(table))}"
 
     def state_of(self, table: str) -> object:
-        """Something that changes when the table is delivered anew: its size and time."""
+        """Something that changes when the table is delivered anew or added to."""
         return self._folder.state_of(table_file(table))
 
 
@@ -52,8 +53,10 @@ class SourceDatabase:
         return f"{self._database}.{quoted(table)}"
 
     def state_of(self, table: str) -> object:
-        """Catalogs keep no common record of change, so the row count has to do."""
-        return self.read(table).count()
+        """A checksum of all rows, since catalogs keep no common record of change."""
+        self._spark.catalog.refreshTable(self.sql_name(table))
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+        return tuple(self.read(table).agg(F.count("*"), checksum).first())
 
 
 def locate(spark: SparkSession, source: str) -> SourceFolder | SourceDatabase:

@@ -8,19 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstar.config import RED_CELLS
 from wardstar.session import apply_defaults, concurrently
 from wardstar.sources import schemas, selections
+from wardstar.sources.conversion import Conversion
 from wardstar.sources.locations import locate
 
 
 class SchemaMismatch(ValueError):
-    """A source table lacks a declared column or holds it under another type."""
+    """A source table lacks a declared column, or holds it in a form that doesn't fit its type."""
 
 
 class Records:
-    """The raw tables of one source, each opened on first use and held to its declared schema."""
+    """The raw tables of one source, each opened on first use and held to its declared schema.
 
-    def __init__(self, spark: SparkSession, source: str):
+    Types must be exactly the declared ones, unless a ``conversion`` is given.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, conversion: Conversion | None = None):
         self.spark = apply_defaults(spark)
+        self.location = source
         self.source = locate(spark, source)
+        self.conversion = conversion
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -30,17 +36,46 @@ class Records:
 
     def _read(self, table: str) -> DataFrame:
         # Handing the declared schema to the reader would turn a missing column into nulls.
-        declared = schemas.declared_columns(table)
         rows = self.source.read(table)
+        retyped = self._retyped(table, rows)
+        changes = {name: self.conversion.changed(name, *kinds) for name, kinds in retyped.items()}
+        if counts := [f"count_if({sql}) AS `{name}`" for name, sql in changes.items() if sql]:
+            counted = rows.selectExpr(*counts).first().asDict()
+            if spoiled := [f"{count} of {name}" for name, count in counted.items() if count]:
+                raise SchemaMismatch(f"{table}: converting would change {' and '.join(spoiled)}")
+        return rows.selectExpr(*self._columns(table, retyped))
+
+    def _retyped(self, table: str, rows: DataFrame) -> dict[str, tuple[str, str]]:
+        """The found and the declared type of each column that must, and may, be converted."""
         found = dict(rows.dtypes)
-        problems = [
-            f"{name} should be {kind} but is {found.get(name, 'missing')}"
-            for name, kind in declared.items()
+        retyped = {
+            name: (found.get(name, "missing"), kind)
+            for name, kind in schemas.declared_columns(table).items()
             if found.get(name) != kind
+        }
+        problems = [
+            f"{name} should be {declared} but is {kind}"
+            for name, (kind, declared) in retyped.items()
+            if not (self.conversion and self.conversion.allows(kind, declared))
         ]
         if problems:
             raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
-        return rows if list(found) == list(declared) else rows.select(*declared)
+        return retyped
+
+    def _columns(self, table: str, retyped: dict[str, tuple[str, str]]) -> list[str]:
+        values = {name: f"`{name}`" for name in schemas.declared_columns(table)}
+        for name, kinds in retyped.items():
+            values[name] = f"{self.conversion.converted(name, *kinds)} AS `{name}`"
+        return list(values.values())
+
+    def as_sql(self, table: str) -> str:
+        """A subquery that gives a table under its declared types, for a view to be built on."""
+        columns = self._columns(table, self._retyped(table, self.source.read(table)))
+        return f"(SELECT {', '.join(columns)} FROM {self.source.sql_name(table)})"
+
+    def reopened(self) -> "Records":
+        """The same source as it is now. Tables that are open keep showing the files they found."""
+        return Records(self.spark, self.location, self.conversion)
 
     def open(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Open several tables at once, so that a bad one fails a job before any work is done."""
@@ -58,6 +93,11 @@ class Records:
         columns = {table: schemas.time_columns(table) for table in self.delivered}
         return {table: names for table, names in columns.items() if names}
 
+    @cached_property
+    def present_time_columns(self) -> dict[str, tuple[str, ...]]:
+        """The same for the jobs that also run on a source which lacks some required tables."""
+        return {table: own for table, own in self.time_columns.items() if self.source.has(table)}
+
     @cached_property
     def transfusions(self) -> DataFrame:
         """Every administration of a blood item."""

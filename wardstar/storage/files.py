@@ -7,6 +7,7 @@ class Folder:
     """A folder on any Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         path = self._path_type(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -42,8 +43,21 @@ class Folder:
 
     def find(self, pattern: str = "*") -> list[str]:
         """The relative paths that match a glob pattern, in order."""
-        matches = self._files.globStatus(self._child(pattern)) or []
-        return sorted(match.getPath().toString()[len(self.location) + 1 :] for match in matches)
+        matches = self._files.globStatus(self._child(pattern))
+        if not matches:
+            return []
+        # Fetched as one text, "{path,path}", because each path would be a call into the JVM.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.location}/")[1:])
+
+    def head(self, name: str, size: int) -> bytes:
+        """The first bytes of a file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
 
     def move(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._child(name), self._child(new_name)):
