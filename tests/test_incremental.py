@@ -94,9 +94,9 @@ def test_only_corrected_orders_are_restamped(spark, tmp_path):
         return rows_of(stamped, "orderid", "totalamount", "first_totalamount", "day")
 
     early, late = at("2150-01-01"), at("2150-01-02")
-    merge(1, (1, early, 300.0), (2, late, 300.0), (3, None, None))
-    corrections = [(1, late, None), (2, early, 999.0), (3, None, 10.0)]
-    expected = [(1, None, 300.0, 2), (2, 300.0, 300.0, 1), (3, 10.0, None, 2)]
+    merge(1, (1, early, 300.0), (2, late, 300.0), (3, None, None), (4, None, 5.0), (4, late, 7.0))
+    corrections = [(1, late, None), (2, early, 999.0), (3, None, 10.0), (4, early, 6.0)]
+    expected = [(1, None, 300.0, 2), (2, 300.0, 999.0, 2), (3, 10.0, None, 2), (4, 7.0, 5.0, 1)]
     assert merge(2, *corrections) == expected
     assert merge(3, *corrections) == expected
 
@@ -112,6 +112,7 @@ def test_an_interrupted_delivery_is_finished_and_back_filled_once(spark, tmp_pat
     loader = TransfusionLoader(spark, str(tmp_path / "loaded"))
     loader.load(1, events.where("orderid IN (2, 6)"), d_items, units)
     assert loader.facts.read().isEmpty()
+    assert rows_of(loader.held.read(near=d_items.where("itemid = 1")), "orderid") == [(2,)]
     monkeypatch.setattr(loader.facts, "append", fail)
     with pytest.raises(OSError):
         loader.load(2, events.where("orderid = 1"), d_items, units)

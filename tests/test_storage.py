@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import rows_of
 from wardstar.storage import scratch
-from wardstar.storage.tables import StoredTable, UpsertTable
+from wardstar.storage.files import Folder
+from wardstar.storage.tables import Buckets, StoredTable, UpsertTable
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, tmp_path):
@@ -65,6 +66,44 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_compaction_leaves_older_tiers_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(7):
+        table.append(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+        table.compact(after=1)
+    assert [version.tier for version in table.versions.current()] == [2, 1, 0]
+    assert rows_of(table.read()) == [(number,) for number in range(7)]
+    assert table.has("batch-0")
+
+
+def test_only_the_buckets_of_the_wanted_keys_are_read(spark, tmp_path):
+    def opened() -> StoredTable:
+        return StoredTable(spark, str(tmp_path / "with space"), buckets=Buckets("id DIV 10", 8))
+
+    opened().append(spark.range(0), "nothing")
+    assert rows_of(opened().read(near=spark.range(1))) == []
+    opened().append(spark.range(400), "all")
+    near = {row.id for row in opened().read(near=spark.range(35, 36)).collect()}
+    assert set(range(30, 40)) <= near and len(near) < 120
+    assert opened().read().count() == 400
+
+
+def test_size_estimates_do_not_grow_in_a_loop(spark):
+    rows, estimates = spark.range(100), []
+    for _ in range(4):
+        rows = scratch.store(rows.join(rows, "id").join(rows, "id"))
+        estimates.append(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    assert max(estimates) < 2 * estimates[0]
+
+
+def test_only_a_scratch_folder_of_this_application_is_ever_removed(spark, tmp_path):
+    with scratch.stored_briefly(spark.range(1)) as rows:
+        file = Path(rows.inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    Folder(spark, str(tmp_path)).remove_temporary()
+    assert tmp_path.exists() and not file.exists()
+
+
 def stub_session(master: str, setting: str | None):
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None

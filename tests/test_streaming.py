@@ -3,13 +3,16 @@
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.awkward_hospital import awkward_tables
-from tests.support.tables import assert_matches_sql, at, rows_of, write_table
+from tests.support.small_hospital import small_tables
+from tests.support.tables import assert_matches_sql, at, rows_of, write_source, write_table
 from wardstar import cli
 from wardstar.jobs import all_streams
 from wardstar.plain_sql import statement
+from wardstar.session import concurrently
 from wardstar.sources.records import Records
 from wardstar.star.dimensions import time_values
 from wardstar.streaming import loads, monitors, sinks, totals
@@ -135,6 +138,62 @@ def test_an_old_time_seen_late_changes_no_key(events, location):
     assert len(after) == 2 and after[1:] == before
 
 
+def test_a_batch_of_one_stay_opens_only_its_own_buckets(spark, tmp_path, events):
+    def given(stay: int, day: int) -> dict:
+        start = at(f"{2100 + stay}-01-0{day}")
+        ids = {"orderid": day, "subject_id": 1, "hadm_id": stay, "itemid": 1}
+        return ids | {"ordercategoryname": "blood", "starttime": start, "endtime": start}
+
+    history = [given(stay, 1) for stay in range(40)]
+    admit = {"subject_id": 1, "eventtype": "admit", "careunit": "MICU"}
+    transfers = [admit | {"hadm_id": stay} for stay in range(40)]
+    tables = {"d_items": [{"itemid": 1}], "inputevents": history, "transfers": transfers}
+    records = Records(spark, write_source(tmp_path / "source", **tables))
+    readings, live = Inbox(spark, tmp_path, "chartevents").feed, tmp_path / "live"
+    streams = [
+        monitors.transfusion_sessions(events.feed, f"{live}/sessions"),
+        monitors.low_hemoglobin_response(readings, events.feed, f"{live}/responses"),
+        loads.date_dimension(time_values(events.feed, ["starttime"]), f"{live}/dates"),
+        loads.transfusion_facts(events.feed, records, f"{live}/facts"),
+    ]
+    events.receive(*history)
+    concurrently(spark, sinks.LiveTable.catch_up, streams)
+
+    def is_other(file: Path) -> bool:
+        keys = {row.get("hadm_id", row.get("full_date")) for row in pq.read_table(file).to_pylist()}
+        return not keys & {7, at("2107-01-01")}
+
+    # Every other bucket is made unreadable for the next batch, so opening one would fail it.
+    others = {file: file.read_bytes() for file in live.rglob("bucket*/*.parquet") if is_other(file)}
+    assert len({file.relative_to(live).parts[0] for file in others}) == 4 and len(others) > 60
+    for file in others:
+        file.write_bytes(b"spoiled for the test")
+    events.receive(given(7, 2))
+    concurrently(spark, sinks.LiveTable.catch_up, streams)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert [stream.read().count() for stream in streams] == [41, 0, 41, 41]
+
+
+def test_a_transfusion_waits_for_its_admit_row(spark, tmp_path, events, location):
+    tables = small_tables()
+    first, _, third, fourth = tables["inputevents"][:4]
+    source = write_source(tmp_path / "source", **tables | {"transfers": tables["transfers"][:1]})
+    records = Records(spark, source)
+    facts = loads.transfusion_facts(events.feed, records, location, check_seconds=0)
+    events.receive(first, third, first | {"hadm_id": 999})
+    facts.catch_up()
+    assert rows_of(facts.read(), "encounter_num") == [(101,)]
+
+    write_source(tmp_path / "source", **tables)
+    for arrival in ([fourth], []):
+        lose_last_commit(location)
+        events.receive(*arrival)
+        facts.catch_up()
+    assert rows_of(facts.read(), "encounter_num") == [(101,), (102,), (201,)]
+    assert rows_of(loads.held_events(records, location).read(), "hadm_id") == [(999,)]
+
+
 def test_a_followed_feed_is_picked_up_while_it_runs(events, location):
     usage = totals.product_usage(events.feed, location)
     query = usage.follow(seconds=1)

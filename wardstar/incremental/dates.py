@@ -10,7 +10,10 @@ from wardstar.operators.joins import hint_if_small
 from wardstar.operators.time_sets import distinct_times
 from wardstar.star.dimensions import describe_times
 from wardstar.storage.scratch import materialize
-from wardstar.storage.tables import StoredTable
+from wardstar.storage.tables import Buckets, StoredTable
+
+# The layout for a growing date dimension: new times are then compared with their own years only.
+BY_YEAR = Buckets("year(full_date)")
 
 
 def append_times(
@@ -31,10 +34,11 @@ def append_times(
     times = distinct_times(values, "full_date")
     if dimension.exists():
         times = materialize(times)
-        known = dimension.read().join(hint_if_small(times), "full_date", "left_semi")
+        known = dimension.read(near=times).join(hint_if_small(times), "full_date", "left_semi")
         times = times.join(known, "full_date", "left_anti")
     rows = describe_times(times, rebasing).withColumn("upload_id", F.lit(upload_id))
     dimension.append(rows, label)
+    dimension.compact()
 
 
 def backfill_calendar(dimension: StoredTable) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.incremental.dates import append_times
+from wardstar.incremental.dates import BY_YEAR, append_times
 from wardstar.incremental.history import attribute_history
 from wardstar.sources.records import Records
 from wardstar.sources.schemas import BUSINESS_TABLES
@@ -22,7 +22,7 @@ def date_dimension_append(spark: SparkSession, source: str) -> DataFrame:
     first = {table: names for table, names in columns.items() if table in BUSINESS_TABLES}
     second = {table: names for table, names in columns.items() if table not in first}
 
-    dimension = StoredTable(spark, scratch_folder(spark, "date_dimension"))
+    dimension = StoredTable(spark, scratch_folder(spark, "date_dimension"), buckets=BY_YEAR)
     for upload_id, delivery in ((1, first), (2, second), (2, second)):
         append_times(dimension, all_time_values(tables, delivery), upload_id)
     return dimension.read().select("date_id", "full_date", "taarich_amiti", "upload_id")

@@ -10,7 +10,7 @@ from wardstar.incremental import upload_label
 from wardstar.star.constraints import require_primary_key
 from wardstar.star.dimensions import admissions_dim, first_stays
 from wardstar.star.model import ADMISSIONS, PATIENTS
-from wardstar.storage.tables import StoredTable, UpsertTable
+from wardstar.storage.tables import Buckets, StoredTable, UpsertTable
 
 OUTCOME = "outcome"
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -19,19 +19,15 @@ ORDER = ("orderid", "hadm_id", "itemid")
 
 
 def merged(
-    table: StoredTable | UpsertTable,
+    table: StoredTable,
     incoming: DataFrame,
     key: Sequence[str],
     supersedes: Callable[[Column, Column], Column],
-    *,
-    keep_stored: Sequence[str] = (),
-    changes_only: bool = False,
 ) -> DataFrame:
     """The table's rows after a merge by key, each with the ``outcome`` for it.
 
     ``supersedes(new, old)`` sees the incoming and the stored row as structs and tells whether to
-    update. The ``keep_stored`` columns are set on insert and never updated. With
-    ``changes_only``, unchanged rows are left out.
+    update.
     """
     if not table.exists():
         return incoming.withColumn(OUTCOME, F.lit(INSERTED))
@@ -45,14 +41,9 @@ def merged(
         .when(new.isNotNull() & supersedes(new, old), UPDATED)
         .otherwise(UNCHANGED)
     )
-
-    def value(name: str) -> Column:
-        takes_new = old.isNull() if name in keep_stored else F.col(OUTCOME) != UNCHANGED
-        return F.when(takes_new, new[name]).otherwise(old[name]).alias(name)
-
-    both = stored.join(offered, list(key), "right" if changes_only else "full")
-    rows = both.withColumn(OUTCOME, outcome).select(*key, *map(value, values), OUTCOME)
-    return rows.where(F.col(OUTCOME) != UNCHANGED) if changes_only else rows
+    chosen = F.when(F.col(OUTCOME) == UNCHANGED, old).otherwise(new)
+    both = stored.join(offered, list(key), "full").withColumn(OUTCOME, outcome)
+    return both.select(*key, *(chosen[name].alias(name) for name in values), OUTCOME)
 
 
 def _replace(table: StoredTable, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -95,33 +86,34 @@ def refresh_patients(
 
 def order_table(spark: SparkSession, location: str) -> UpsertTable:
     """The table of transfusion orders that :func:`merge_corrections` maintains."""
-    return UpsertTable(spark, location, ORDER)
+    return UpsertTable(spark, location, ORDER, buckets=Buckets("hadm_id"))
 
 
 def merge_corrections(
     orders: UpsertTable, events: DataFrame, upload_id: int, loaded_at: datetime
 ) -> None:
-    """Keep each order at its latest version, by entry time and then volume.
+    """Keep each order's latest and first version, by entry time and then volume.
 
-    An order also keeps the volume that it was first stored with. Only new and corrected orders are
-    written, so only their ``updated_at`` becomes ``loaded_at``.
+    Versions may arrive in any order. Only new and changed orders are written, so only their
+    ``updated_at`` becomes ``loaded_at``.
     """
-    version = ["storetime", "totalamount"]
-    versions = events.groupBy(*ORDER).agg(
-        F.min(F.struct(*version)).alias("first"), F.max(F.struct(*version)).alias("last")
-    )
-    incoming = versions.select(
+    latest = F.struct("storetime", "totalamount")
+    first = F.struct(*(F.col(f"first_{name}").alias(name) for name in ("storetime", "totalamount")))
+    ends = events.groupBy(*ORDER).agg(F.min(latest).alias("first"), F.max(latest).alias("last"))
+    if orders.exists():
+        known = F.struct(first.alias("first"), latest.alias("last")).alias("known")
+        ends = (
+            ends.join(orders.read(near=events).select(*ORDER, known), list(ORDER), "left")
+            .withColumn("first", F.least("first", "known.first"))
+            .withColumn("last", F.greatest("last", "known.last"))
+            .where(~F.struct("first", "last").eqNullSafe(F.col("known")))
+        )
+    rows = ends.select(
         *ORDER,
         "last.*",
+        F.col("first.storetime").alias("first_storetime"),
         F.col("first.totalamount").alias("first_totalamount"),
+        (F.col("first") != F.col("last")).alias("was_updated"),
         F.lit(loaded_at).alias("updated_at"),
     )
-    rows = merged(
-        orders,
-        incoming,
-        ORDER,
-        lambda new, old: _fields(new, version) > _fields(old, version),
-        keep_stored=["first_totalamount"],
-        changes_only=True,
-    )
     orders.upsert(rows, upload_label(upload_id))

@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from wardstar.config import LoadConfig
 from wardstar.incremental import upload_label
-from wardstar.incremental.dates import append_times
+from wardstar.incremental.dates import BY_YEAR, append_times
 from wardstar.session import together
 from wardstar.sources.selections import blood_items, events_of
 from wardstar.star import facts
 from wardstar.star.dimensions import time_values
 from wardstar.star.model import LOAD_TIME
 from wardstar.storage.scratch import materialize
-from wardstar.storage.tables import StoredTable
+from wardstar.storage.tables import Buckets, StoredTable
 
 
 class TransfusionLoader:
     """The stored tables of an incremental transfusion load.
 
     An item may turn out to be a blood product only in a later delivery, and its earlier events are
-    then due as well. Events of other items therefore wait in ``held``, which is read only when a
-    delivery brings a new product.
+    then due as well. Events of other items therefore wait in ``held``. That is laid out by item,
+    and a delivery that brings a new product reads only the product's part of it.
 
     Every table records the deliveries that it holds. Loading a delivery again, or after a failure,
     does only the steps that are missing.
@@ -30,8 +30,8 @@ class TransfusionLoader:
         self.spark = spark
         self.config = config
         self.products = StoredTable(spark, f"{location}/products")
-        self.dates = StoredTable(spark, f"{location}/dates")
-        self.held = StoredTable(spark, f"{location}/held")
+        self.dates = StoredTable(spark, f"{location}/dates", buckets=BY_YEAR)
+        self.held = StoredTable(spark, f"{location}/held", buckets=Buckets("itemid", 128))
         self.quarantine = StoredTable(spark, f"{location}/quarantine")
         self.facts = StoredTable(spark, f"{location}/facts")
 
@@ -48,7 +48,7 @@ class TransfusionLoader:
         products = self.products.read()
         due = events_of(events, products)
         if self.held.exists() and not new_products.isEmpty():
-            due = due.unionByName(events_of(self.held.read(), new_products))
+            due = due.unionByName(events_of(self.held.read(near=new_products), new_products))
         waiting = events.join(products, "itemid", "left_anti")
 
         candidates = facts.transfusion_facts(due, units).withColumn("UPLOAD_ID", F.lit(upload_id))

@@ -9,8 +9,9 @@ be the only one at its location.
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from math import inf
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -18,13 +19,14 @@ from wardstar.storage.files import Folder
 
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d{8})\.(full|part)\.([\w-]+)")
+_MERGED_LABEL = re.compile(r"tier-(\d+)-from-(\d+)")
 
 Audit = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write. A full version supersedes those before it; any other adds to them."""
+    """One write. A full version supersedes all before it, and a merged one those that it holds."""
 
     number: int
     full: bool
@@ -35,6 +37,44 @@ class Version:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def tier(self) -> int:
+        """How often its rows have been merged."""
+        merged = _MERGED_LABEL.fullmatch(self.label)
+        return int(merged[1]) if merged else 0
+
+    @property
+    def covers_from(self) -> int:
+        """The lowest number among itself and the versions that it supersedes."""
+        merged = _MERGED_LABEL.fullmatch(self.label)
+        return 0 if self.full else int(merged[2]) if merged else self.number
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Deals a table's rows into folders by the hash of an SQL expression, fixed for its life."""
+
+    key: str
+    count: int = 32
+
+    @property
+    def column(self) -> str:
+        return f"bucket_of_{self.count}"
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(F.expr(self.key).cast("string")), F.lit(self.count))
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        # Unlike a repartition, a rebalance splits a bucket that holds much of the rows.
+        dealt = rows.withColumn(self.column, self.number()).hint("rebalance", self.column)
+        ordered = dealt.sortWithinPartitions(self.column, F.expr(self.key))
+        ordered.write.partitionBy(self.column).parquet(path)
+
+    def without(self, rows: DataFrame) -> set[str]:
+        """The folders that can hold none of these rows' keys."""
+        used = {number for (number,) in rows.select(self.number()).distinct().collect()}
+        return {f"{self.column}={number}" for number in range(self.count) if number not in used}
+
 
 class Versions:
     """The numbered folders under one location."""
@@ -60,17 +100,18 @@ class Versions:
         """The committed versions. Markers are looked up only as far back as the caller reads."""
         return filter(self.is_committed, reversed(self.begun()))
 
-    def current(self) -> list[Version]:
-        """The latest full version and everything committed since, oldest first."""
+    def current(self, up_to: float = inf) -> list[Version]:
+        """The committed versions that nothing supersedes, oldest first, as of a given number."""
         versions = []
-        for version in self.newest_first():
-            versions.append(version)
-            if version.full:
-                break
+        for version in reversed(self.begun()):
+            if version.number <= up_to and self.is_committed(version):
+                versions.append(version)
+                if version.covers_from < version.number:
+                    up_to = version.covers_from - 1
         return versions[::-1]
 
     def labelled(self, label: str) -> Version | None:
-        """The committed version with this label, if there is one."""
+        """The last committed version with this label, in which ``*`` stands for anything."""
         found = self._parse(self.folder.find(f"*.{label}/{_MARKER}"))
         return found[-1] if found else None
 
@@ -95,33 +136,61 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class StoredTable:
-    """A table that is replaced as a whole or appended to, each write at most once."""
+    """A table that is replaced as a whole or appended to, each write at most once.
+
+    With ``buckets``, a reader that wants a few keys opens only the folders that can hold them.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | None = None,
+        buckets: Buckets | None = None,
+    ):
         self.spark = spark
         self.versions = Versions(spark, location)
         self._schema = schema
+        self._buckets = buckets
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             if self._schema is None:
                 raise FileNotFoundError(f"no table at {self.versions.folder.location}")
             return no_rows(self.spark, self._schema)
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*(version.path for version in versions))
-
-    def _write(self, rows: DataFrame, label: str, *, full: bool, audit: Audit | None) -> Version:
-        version = self.versions.begin(label, full=full)
-        rows.write.parquet(version.path)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _write(
+        self, rows: DataFrame, label: str, *, full: bool, audit: Audit | None = None
+    ) -> Version:
+        version, first = self.versions.begin(label, full=full), full or not self.exists()
+        if self._buckets:
+            self._buckets.write(rows, version.path)
+            if first or version.tier:
+                # A partitioned write without rows leaves no file that would tell the schema.
+                no_rows(self.spark, rows.schema).write.parquet(f"{version.path}/schema")
+        else:
+            rows.write.parquet(version.path)
         if audit:
-            audit(self.spark.read.schema(rows.schema).parquet(version.path))
+            reader = self.spark.read.schema(rows.schema)
+            audit(reader.parquet(version.path, recursiveFileLookup=True))
         self.versions.commit(version)
         self._schema = rows.schema
         return version
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't change the returned rows."""
-        return self._scan(self.versions.current())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes don't change the returned rows.
+
+        With ``near``, only the buckets into which those rows fall are read.
+        """
+        versions, folder = self.versions.current(), self.versions.folder
+        unwanted = near is not None and versions and self._buckets and self._buckets.without(near)
+        if not unwanted:
+            return self._scan([version.path for version in versions])
+        found = folder.find("{" + ",".join(version.name for version in versions) + "}/[^_.]*")
+        paths = [path for path in found if path.rpartition("/")[2] not in unwanted]
+        return self._scan([f"{folder.location}/{path}" for path in paths])
 
     def exists(self) -> bool:
         return any(self.versions.newest_first())
@@ -129,24 +198,41 @@ class StoredTable:
     def has(self, label: str) -> bool:
         return self.versions.labelled(label) is not None
 
-    def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, audit: Audit | None = None, label: str = "all") -> DataFrame:
         """Make rows the whole table, unless the audit of what was written raises.
 
         The rows may be derived from the table itself. Returns them as stored.
         """
-        return self._scan([self._write(rows, "all", full=True, audit=audit)])
+        return self._scan([self._write(rows, label, full=True, audit=audit).path])
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows, unless this label was appended before. Returns the label's stored rows."""
-        version = self.versions.labelled(label) or self._write(rows, label, full=False, audit=None)
-        return self._scan([version])
+        version = self.versions.labelled(label) or self._write(rows, label, full=False)
+        self._schema = rows.schema
+        return self._scan([version.path])
+
+    def compact(
+        self, after: int = 32, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Merge the newest writes into one while more than ``after`` of them are of one tier.
+
+        Older and larger ones are left alone. Both the number of folders to read and the times that
+        a row is rewritten thus grow only with the logarithm of the number of writes.
+        """
+        while True:
+            versions = self.versions.current()
+            newest = [version for version in versions if version.tier == versions[-1].tier]
+            if len(newest) <= after:
+                return
+            label = f"tier-{newest[0].tier + 1}-from-{newest[0].covers_from}"
+            self._write(reduce(self._scan([each.path for each in newest])), label, full=False)
 
 
 class UpsertTable:
     """A table whose rows are replaced key by key, at a cost that follows the change's size.
 
-    An upsert stores only the changed keys, and reading keeps each key's newest rows. Every
-    ``compact_after`` upserts the table is rewritten, which bounds the copies of any one key.
+    An upsert stores only the changed keys, and reading keeps each key's newest rows. Compacting
+    drops the older ones, which bounds the copies of any one key.
     """
 
     _WRITTEN = "_version"
@@ -158,20 +244,21 @@ class UpsertTable:
         key: Sequence[str],
         schema: StructType | None = None,
         compact_after: int = 32,
+        buckets: Buckets | None = None,
     ):
         if schema is not None:
             schema = StructType([*schema, StructField(self._WRITTEN, LongType())])
-        self._changes = StoredTable(spark, location, schema)
+        self._changes = StoredTable(spark, location, schema, buckets)
         self._key = list(key)
         self._compact_after = compact_after
 
-    def _newest(self) -> DataFrame:
+    def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc(self._WRITTEN))
-        ranked = self._changes.read().withColumn("_age", F.rank().over(newest_first))
+        ranked = changes.withColumn("_age", F.rank().over(newest_first))
         return ranked.where("_age = 1").drop("_age")
 
-    def read(self) -> DataFrame:
-        return self._newest().drop(self._WRITTEN)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        return self._newest(self._changes.read(near)).drop(self._WRITTEN)
 
     def exists(self) -> bool:
         return self._changes.exists()
@@ -181,8 +268,6 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replace all stored rows of the keys in ``rows``, unless this label was applied before."""
-        versions = self._changes.versions
-        number = F.lit(versions.next_number()).cast("bigint")
+        number = F.lit(self._changes.versions.next_number()).cast("bigint")
         self._changes.append(rows.withColumn(self._WRITTEN, number), label)
-        if len(versions.current()) > self._compact_after:
-            self._changes.replace(self._newest())
+        self._changes.compact(self._compact_after, self._newest)

@@ -1,16 +1,23 @@
 """Streams that land events, facts and dates."""
 
+import hashlib
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from wardstar.incremental.dates import append_times
-from wardstar.sources.selections import events_of
+from wardstar.incremental.dates import BY_YEAR, append_times
+from wardstar.operators.joins import hint_if_small
+from wardstar.sources.records import Records
+from wardstar.sources.selections import events_of, stays_of
 from wardstar.star import facts
+from wardstar.star.builder import StarBuilder
 from wardstar.star.model import DATES
-from wardstar.storage.tables import StoredTable
+from wardstar.storage.scratch import materialize
+from wardstar.storage.tables import Buckets, StoredTable
 from wardstar.streaming import sinks
-from wardstar.streaming.sinks import LiveTable
+from wardstar.streaming.sinks import BY_STAY, LiveTable
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
@@ -28,24 +35,92 @@ def deduplicated_events(events: DataFrame, location: str) -> LiveTable:
     return sinks.appended(first_occurrences(events), location)
 
 
+class _AdmitRows:
+    """A copy of the source's admit rows, laid out by stay and renewed when the transfers change."""
+
+    def __init__(self, records: Records, location: str, buckets: Buckets, check_seconds: float):
+        self.table = StoredTable(records.spark, location, buckets=buckets)
+        self._records = records
+        self._check_seconds = check_seconds
+        self._next_check = time.monotonic()
+
+    def renew(self) -> None:
+        if time.monotonic() < self._next_check:
+            return
+        state = repr(self._records.source.state_of("transfers"))
+        label = hashlib.sha256(state.encode()).hexdigest()[:16]
+        if [version.label for version in self.table.versions.current()] != [label]:
+            units = StarBuilder(self._records.reopened()).units()
+            self.table.replace(units.where("careunit IS NOT NULL"), label=label)
+        self._next_check = time.monotonic() + self._check_seconds
+
+    def edition(self) -> int:
+        return self.table.versions.current()[-1].number
+
+    def of(self, events: DataFrame) -> DataFrame:
+        """The admit rows of the events' stays. For a small batch, no other is shuffled."""
+        near = self.table.read(near=events)
+        return materialize(near.join(hint_if_small(stays_of(events)), "hadm_id", "left_semi"))
+
+
+def held_events(records: Records, location: str) -> StoredTable:
+    """The transfusions that wait for an admit row, in a stream of :func:`transfusion_facts`."""
+    return StoredTable(records.spark, f"{location}/held")
+
+
 def transfusion_facts(
-    events: DataFrame, products: DataFrame, units: DataFrame, location: str
+    events: DataFrame,
+    records: Records,
+    location: str,
+    check_seconds: float = 600,
+    buckets: Buckets = BY_STAY,
 ) -> LiveTable:
     """Append the transfusion facts of arriving events. A measure that is too large becomes null.
 
-    ``products`` and ``units`` are static, the latter as the batch load takes them.
+    Blood products are those of ``records`` when the stream is set up. Its transfers are looked at
+    again every ``check_seconds``. An event whose stay has no admit row with a unit is held, and
+    tried again with the first batch after the transfers have changed.
     """
-    candidates = facts.transfusion_facts(events_of(events, products), units)
-    return sinks.appended(facts.plain_names(candidates), location)
+    star = StarBuilder(records)
+    timed = events.where("starttime IS NOT NULL AND endtime IS NOT NULL")
+    transfusions = events_of(timed, star.blood_items)
+
+    def as_facts(rows: DataFrame, units: DataFrame) -> DataFrame:
+        return facts.plain_names(facts.transfusion_facts(rows, units))
+
+    schema = as_facts(transfusions, star.units()).schema
+    table = StoredTable(records.spark, sinks.table_location(location), schema)
+    admits = _AdmitRows(records, f"{location}/admits", buckets, check_seconds)
+    held = held_events(records, location)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        label = sinks.batch_label(batch_id)
+        # A replayed batch must see the admit rows from which its stored facts were made.
+        if not table.has(label):
+            admits.renew()
+        edition = f"admits-{admits.edition()}"
+        if held.has(f"{edition}-{label}"):
+            return
+        retry = held.exists() and not held.has(f"{edition}-*")
+        due = materialize(batch.unionByName(held.read()) if retry else batch)
+        units = admits.of(due)
+        table.append(as_facts(due, units), label)
+        waiting = due.join(units, facts.STAY, "left_anti")
+        (held.replace if retry else held.append)(waiting, label=f"{edition}-{label}")
+        table.compact()
+        held.compact()
+
+    return LiveTable(sinks.each_batch(transfusions, location, store), table.read)
 
 
 def date_dimension(values: DataFrame, location: str) -> LiveTable:
     """Add each unseen ``full_date`` of a stream to a stored date dimension.
 
-    The dimension itself is the memory of what was seen, so the stream keeps no state.
+    The dimension itself is the memory of what was seen, so the stream keeps no state. A batch
+    reads only the buckets of its own years.
     """
     schema = DATES.schema.add("upload_id", IntegerType())
-    dimension = StoredTable(values.sparkSession, sinks.table_location(location), schema)
+    dimension = StoredTable(values.sparkSession, sinks.table_location(location), schema, BY_YEAR)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         append_times(dimension, batch, batch_id, label=sinks.batch_label(batch_id))

@@ -7,9 +7,10 @@ from wardstar.clinical.safety import low_hemoglobin_responses
 from wardstar.functions.times import HOUR, seconds_between, time_slot
 from wardstar.operators.joins import lookup, union_all
 from wardstar.sources.selections import on_stays_of
-from wardstar.storage.tables import StoredTable, UpsertTable, no_rows
+from wardstar.storage.scratch import materialize
+from wardstar.storage.tables import Buckets, StoredTable, UpsertTable, no_rows
 from wardstar.streaming import sinks
-from wardstar.streaming.sinks import LiveTable
+from wardstar.streaming.sinks import BY_STAY, LiveTable
 
 
 def _session_pieces(events: DataFrame, gap: int) -> DataFrame:
@@ -45,19 +46,22 @@ def _merge_pieces(pieces: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def transfusion_sessions(events: DataFrame, location: str, gap_hours: int = 6) -> LiveTable:
+def transfusion_sessions(
+    events: DataFrame, location: str, gap_hours: int = 6, buckets: Buckets = BY_STAY
+) -> LiveTable:
     """Each stay's runs of administrations that start at most ``gap_hours`` apart.
 
     Without a watermark, ``session_window`` would rewrite all sessions in every batch. Here a batch
-    is merged with the stored sessions of its own stays and replaces only those.
+    reads only the buckets of its own stays, and replaces only those stays' sessions.
     """
     gap = gap_hours * HOUR
     events = events.where("starttime IS NOT NULL").select("hadm_id", "starttime", "totalamount")
-    schema = _session_pieces(events, gap).schema
-    sessions = UpsertTable(events.sparkSession, sinks.table_location(location), ["hadm_id"], schema)
+    table, schema = sinks.table_location(location), _session_pieces(events, gap).schema
+    sessions = UpsertTable(events.sparkSession, table, ["hadm_id"], schema, buckets=buckets)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        pieces = union_all([_session_pieces(batch, gap), on_stays_of(sessions.read(), batch)])
+        stored = on_stays_of(sessions.read(near=batch), batch)
+        pieces = union_all([_session_pieces(batch, gap), stored])
         sessions.upsert(_merge_pieces(pieces, gap), sinks.batch_label(batch_id))
 
     return LiveTable(sinks.each_batch(events, location, store), sessions.read)
@@ -69,11 +73,13 @@ def low_hemoglobin_response(
     location: str,
     threshold: float = 7,
     window_hours: int = 6,
+    buckets: Buckets = BY_STAY,
 ) -> LiveTable:
     """Each reading below the threshold, with the red-cell bags started within the window after it.
 
     Without a watermark, a stream-to-stream join can't report unanswered readings. So both feeds
-    are logged, and each batch answers again the readings that lie within a window of its rows.
+    are logged. A batch reads the log's buckets of its own stays once, and answers again the
+    readings that lie within a window of its rows.
     """
     spark = readings.sparkSession
     low = readings.where(F.col("valuenum") < threshold).select("hadm_id", "charttime", "valuenum")
@@ -85,7 +91,7 @@ def low_hemoglobin_response(
         low_readings = candidate_readings.where("charttime IS NOT NULL")
         return low_hemoglobin_responses(low_readings, candidate_bags, window_hours)
 
-    log = StoredTable(spark, f"{location}/arrivals", arrivals.schema)
+    log = StoredTable(spark, f"{location}/arrivals", arrivals.schema, buckets)
     nothing = no_rows(spark, arrivals.schema)
     key, schema = ["hadm_id", "charttime"], answer(nothing, nothing).schema
     answers = UpsertTable(spark, sinks.table_location(location), key, schema)
@@ -93,12 +99,14 @@ def low_hemoglobin_response(
     def store(batch: DataFrame, batch_id: int) -> None:
         label = sinks.batch_label(batch_id)
         arrived = log.append(batch, label)
-
-        def logged_near(*offsets: int) -> DataFrame:
-            slots = F.explode(F.array(*(F.col("slot") + offset for offset in offsets)))
-            near = arrived.select("hadm_id", slots.alias("slot")).distinct()
-            return lookup(log.read(), near, ["hadm_id", "slot"], "left_semi")
-
-        answers.upsert(answer(logged_near(-1, 0), logged_near(-1, 0, 1)), label)
+        # A row can change the answers of its own slot and the one before, which need the next too.
+        near = (
+            arrived.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+            .groupBy("hadm_id", (F.col("slot") + F.col("offset")).alias("slot"))
+            .agg((F.min("offset") <= 0).alias("due"))
+        )
+        logged = materialize(lookup(log.read(near=arrived), near, ["hadm_id", "slot"], "inner"))
+        answers.upsert(answer(logged.where("due"), logged), label)
+        log.compact()
 
     return LiveTable(sinks.each_batch(arrivals, location, store), answers.read)

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardstar.storage.files import Folder
-from wardstar.storage.tables import StoredTable, UpsertTable
+from wardstar.storage.tables import Buckets, StoredTable, UpsertTable
 
 _TABLE, _PROGRESS = "table", "progress"
 
+# The layout for a table in which each batch looks up its own stays.
+BY_STAY = Buckets("hadm_id")
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -67,6 +70,7 @@ def appended(stream: DataFrame, location: str) -> LiveTable:
             _discard(batch)
         else:
             table.append(batch, batch_label(batch_id))
+            table.compact()
 
     return LiveTable(each_batch(stream, location, store), table.read)
 

@@ -1,9 +1,7 @@
 """The hospital's streams. Each keeps one table, and its own progress, under a location."""
 
 from wardstar.config import HEMOGLOBIN, RED_CELLS
-from wardstar.operators.joins import broadcast_if_small
 from wardstar.sources import schemas
-from wardstar.star.builder import StarBuilder
 from wardstar.star.dimensions import all_time_values
 from wardstar.streaming import loads, monitors, totals
 from wardstar.streaming.feeds import Feeds
@@ -11,13 +9,8 @@ from wardstar.streaming.sinks import LiveTable
 
 
 def stream_transfusion_facts(feeds: Feeds, location: str) -> LiveTable:
-    """Transfusion facts, appended once each as administrations arrive.
-
-    Blood products and admitting units are those of the static records when the stream is set up.
-    """
-    star = StarBuilder(feeds.records)
-    units = broadcast_if_small(star.units())
-    return loads.transfusion_facts(feeds["inputevents"], star.blood_items, units, location).showing(
+    """Transfusion facts, appended once each as administrations and their admit rows arrive."""
+    return loads.transfusion_facts(feeds["inputevents"], feeds.records, location).showing(
         "encounter_num",
         "patient_num",
         "concept_cd",
