@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,6 +14,8 @@ from wardstar.plans.load import published_row_counts, run_load
 from wardstar.plans.staging import StagedLoad
 from wardstar.plans.warehouse import Warehouse, publish
 from wardstar.quality.differences import star_differences
+from wardstar.reports import usage
+from wardstar.sources.conversion import Conversion
 from wardstar.sources.records import Records, SchemaMismatch
 from wardstar.star import model
 from wardstar.star.constraints import ConstraintViolation
@@ -46,6 +49,9 @@ def test_a_second_run_replaces_the_first(spark, tmp_path, layers):
     editions = (Warehouse(spark, layers[1].location, back) for back in (1, 0))
     assert rows_of(star_differences(*editions), "rows_removed", "rows_added") == [(0, 0)] * 8
 
+    report = usage.product_usage_elapsed(Warehouse(spark, layers[1].location))
+    assert {Path(file).parent.name for file in report.inputFiles()} == {model.TRANSFUSION}
+
     for table in model.TABLES:
         staged, published = (spark.table(layer.qualified(table.name)) for layer in layers)
         assert published.schema == table.schema
@@ -106,13 +112,50 @@ def test_a_strict_load_publishes_all_or_nothing(spark, tmp_path, layers):
     assert Warehouse(spark, layers[1].location).facts().count() == 16
 
 
-def test_the_source_may_be_a_catalog_database(spark, tmp_path, layers):
-    hospital = Layer("test_hospital", write_source(tmp_path / "source", **small_tables()))
+def test_an_ambiguous_product_name_publishes_nothing(spark, tmp_path, layers):
+    tables = small_tables()
+    tables["d_items"][1]["label"] = "PACKED RED BLOOD CELLS"
+    with pytest.raises(usage.AmbiguousName):
+        run_load(spark, write_source(tmp_path / "source", **tables), *layers)
+    assert not Path(layers[1].location).exists()
+
+
+def as_database(spark, name: str, folder: str) -> str:
+    hospital = Layer(name, folder)
     hospital.create(spark)
-    for path in Path(hospital.location).iterdir():
+    for path in Path(folder).iterdir():
         spark.catalog.createTable(hospital.qualified(path.stem), str(path))
-    assert run_load(spark, "catalog:test_hospital", *layers).facts().count() == 15
-    assert spark.table("test_staging.admissions_v").count() == 4
+    return f"catalog:{name}"
+
+
+def test_a_catalog_database_with_ordinary_types_loads_on_request(spark, tmp_path, layers):
+    folder = write_source(tmp_path / "source", **small_tables())
+    ordinary = {pa.int64(): pa.int32(), pa.timestamp("us"): pa.timestamp("us", "UTC")}
+    for path in Path(folder).iterdir():
+        rows = pq.read_table(path)
+        kinds = [(field.name, ordinary.get(field.type, field.type)) for field in rows.schema]
+        pq.write_table(rows.cast(pa.schema(kinds)), path)
+    source = as_database(spark, "test_hospital", folder)
+    with pytest.raises(SchemaMismatch, match="should be bigint but is int"):
+        run_load(spark, source, *layers)
+
+    assert run_load(spark, source, *layers, conversion=Conversion("UTC")).facts().count() == 15
+    stay = spark.table("test_staging.admissions_v").where("hadm_id = 201")
+    assert rows_of(stay, "admittime") == [(at("2013-12-30 20:00"),)]
+
+
+def test_a_stopped_load_is_not_resumed_after_a_correction_in_the_catalog(spark, tmp_path, layers):
+    source = as_database(spark, "test_corrected", write_source(tmp_path / "raw", **small_tables()))
+
+    def is_resumed() -> bool:
+        staged = StagedLoad(Records(spark, source), layers[0])
+        found = staged.table(model.PROVIDERS).has(model.PROVIDERS.name)
+        staged.dimension(model.PROVIDERS)
+        return found
+
+    assert not is_resumed() and is_resumed()
+    write_source(tmp_path / "raw", **clean_tables())
+    assert not is_resumed()
 
 
 @pytest.mark.parametrize("damage", ["missing", "string"])

@@ -1,17 +1,24 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+import shutil
 from threading import Barrier
 
 from pyspark.sql import functions as F
 
-from tests.support.tables import physical_plan, rows_of
+from tests.support.tables import assert_matches_sql, physical_plan, rows_of
 from wardstar.operators.joins import broadcast_if_small, keep_listed, lookup
+from wardstar.plain_sql import statement
+from wardstar.quality.source_checks import key_violations
+from wardstar.reports import usage
 from wardstar.reports.jobs import product_usage_report
 from wardstar.session import apply_defaults, concurrently
 from wardstar.sources.records import Records
 from wardstar.star.builder import StarBuilder
+from wardstar.star.jobs import admissions_rebased
 from wardstar.star.model import DATES
+from wardstar.star.views import ROLE_VIEWS
+from wardstar.storage.scratch import materialize
 
 
 def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark, settings):
@@ -45,12 +52,39 @@ def test_a_long_list_is_joined_instead_of_collected(spark):
         assert ("LeftSemi" in physical_plan(kept)) is joins
 
 
-def test_the_usage_report_filters_and_prunes_at_the_scan(spark, awkward_source):
-    plan = physical_plan(product_usage_report(spark, awkward_source))
-    scans = re.findall(r"inputevents\.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
-    assert scans
+def test_the_usage_report_filters_at_the_scan_and_derives_its_dates_once(
+    spark, awkward_source, monkeypatch
+):
+    plans = []
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(usage, "materialize", recorded)
+    assert "Scan parquet" not in physical_plan(product_usage_report(spark, awkward_source))
+    facts, dates = plans
+    scans = re.findall(r"inputevents\.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)", facts)
+    assert len(scans) == 1
     assert all("In(itemid" in pushed and "orderid" not in read for pushed, read in scans)
-    assert "diagnoses_icd" not in plan
+    assert "diagnoses_icd" not in facts + dates
+    assert len(re.findall(r"\(\d+\) Scan parquet", dates)) == 8
+
+
+def test_whole_rows_are_shuffled_only_for_offending_keys(spark, awkward_source, as_on_a_cluster):
+    violations = key_violations(Records(spark, awkward_source)["inputevents"], ["orderid"])
+    steps = re.findall(r"^\(\d+\) (\w+)", physical_plan(violations), re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
+def test_each_date_view_is_the_whole_dimension_of_the_tables_present(
+    spark, awkward_source, tmp_path
+):
+    admissions_rebased(spark, awkward_source)
+    for view in ROLE_VIEWS:
+        assert_matches_sql(spark.table(view), awkward_source, statement("date_dimension"))
+    shutil.copy(f"{awkward_source}/admissions.parquet", tmp_path)
+    assert admissions_rebased(spark, str(tmp_path)).count() and spark.table(ROLE_VIEWS[0]).count()
 
 
 def test_the_date_dimension_scans_each_table_once_and_shuffles_once(spark, awkward_source):

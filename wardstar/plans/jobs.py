@@ -57,8 +57,8 @@ def staging_build(spark: SparkSession, source: str) -> DataFrame:
 
 def observation_fact(spark: SparkSession, source: str) -> DataFrame:
     """Store the checked fact table, and read it back with units and times in place of keys."""
-    only_fact_times = LoadConfig(time_columns=dict(facts.TIME_SOURCES.values()))
-    staged = _staged_tables(spark, source, only_fact_times)
+    all_times = Records(spark, source).present_time_columns
+    staged = _staged_tables(spark, source, LoadConfig(time_columns=all_times))
     stored, dates, providers = (
         staged.table(table).accepted() for table in (model.FACTS, model.DATES, model.PROVIDERS)
     )

@@ -1,6 +1,7 @@
 """Wires the raw tables to the star's dimensions and fact loads."""
 
 from collections.abc import Callable, Hashable
+from dataclasses import replace
 from datetime import datetime, timezone
 from threading import Lock
 from typing import Protocol
@@ -32,9 +33,6 @@ class Star(Protocol):
     def facts(self, *loads: str) -> DataFrame:
         """The accepted facts of the named loads, or of all three."""
 
-    def dates_of(self, load: str) -> DataFrame:
-        """The date dimension, or a part of it that holds every key of one load's facts."""
-
 
 class StarBuilder:
     """The star derived on demand. Only what a caller asks for is computed, and no table is kept.
@@ -56,8 +54,10 @@ class StarBuilder:
         cls, spark: SparkSession, source: str, *loads: str, config: LoadConfig = LoadConfig()
     ) -> "StarBuilder":
         """A source folder's star, with all that the named loads, or all three, need made ready."""
-        star = cls(Records(spark, source), config)
-        star.records.open(BUSINESS_TABLES)
+        records = Records(spark, source)
+        records.open(BUSINESS_TABLES)
+        times = config.time_columns or records.present_time_columns
+        star = cls(records, replace(config, time_columns=times))
         together(spark, star.parents, lambda: star.loads(*loads))
         return star
 
@@ -132,9 +132,13 @@ class StarBuilder:
         sources = map(self.source, ("omr", "admissions", "transfers"))
         return facts.result_facts(*sources, self.dimension(model.PROVIDERS), self.config)
 
+    def cohort(self) -> DataFrame:
+        """The diagnosis rows that become facts."""
+        coded, scope = self.source("diagnoses_icd"), self.config.cohort_scope
+        return self._once("cohort", lambda: facts.cohort_diagnoses(coded, self.transfusions, scope))
+
     def _diagnosis_facts(self) -> DataFrame:
-        coded = self.source("diagnoses_icd")
-        cohort = facts.cohort_diagnoses(coded, self.transfusions, self.config.cohort_scope)
+        cohort = self.cohort()
         stays, diagnoses = self.dimension(model.ADMISSIONS), self.dimension(model.DIAGNOSES)
         return facts.diagnosis_facts(cohort, self.units(), stays, diagnoses)
 
@@ -160,9 +164,3 @@ class StarBuilder:
     def facts(self, *loads: str) -> DataFrame:
         candidates = union_all(self.loads(*loads).values())
         return valid_rows(candidates, model.FACTS, self.loaded_at, self.parents())
-
-    def dates_of(self, load: str) -> DataFrame:
-        table, columns = facts.TIME_SOURCES[load]
-        rows = self.transfusions if load == model.TRANSFUSION else self.source(table)
-        values = dimensions.time_values(rows, columns)
-        return dimensions.date_dimension(values, self.config.rebasing)

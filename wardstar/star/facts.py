@@ -29,13 +29,6 @@ MEASURE_SOURCES = {
     "PATIENTWEIGHT-NVAL_NUM": "patientweight",
 }
 
-# The source table and columns that give each load its start and end.
-TIME_SOURCES = {
-    RESULT: ("omr", ("chartdate",)),
-    DIAGNOSIS: ("admissions", ("admittime", "dischtime")),
-    TRANSFUSION: ("inputevents", ("starttime", "endtime")),
-}
-
 TEXT_VALUE, NUMERIC_VALUE = "T", "N"
 
 

@@ -23,6 +23,14 @@ def _fact_load(spark: SparkSession, source: str, load: str, config: LoadConfig)
     return facts.plain_names(StarBuilder(Records(spark, source), config).fact_candidates(load))
 
 
+def _offer_views(spark: SparkSession, source: str) -> DataFrame:
+    """Define the session's views, over the times of all tables, and return the admissions."""
+    records = Records(spark, source)
+    star = StarBuilder(records, LoadConfig(time_columns=records.present_time_columns))
+    views.register_session_views(star.dimension(model.DATES), records["admissions"])
+    return records["admissions"]
+
+
 def admissions_dim(spark: SparkSession, source: str) -> DataFrame:
     """The admission dimension: each hospital stay with its source times and locations."""
     return _stored_dimension(spark, source, model.ADMISSIONS)
@@ -66,12 +74,16 @@ def dense_date_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def admissions_rebased(spark: SparkSession, source: str) -> DataFrame:
     """Stays on the real calendar, offered as a view beside the date views of their three times."""
-    admissions = Records(spark, source)["admissions"]
-    dates = dimensions.date_dimension(dimensions.time_values(admissions, views.STAY_TIMES))
-    views.register_session_views(dates, admissions)
+    _offer_views(spark, source)
     return spark.table(views.ADMISSIONS_VIEW)
 
 
+def patient_flow_calendar(spark: SparkSession, source: str) -> DataFrame:
+    """Admissions, discharges and deaths on every real day of the date views, quiet days too."""
+    admissions = _offer_views(spark, source)
+    return views.patient_flow(admissions, spark.table(views.ROLE_VIEWS[0]))
+
+
 def admissions_anchored(spark: SparkSession, source: str) -> DataFrame:
     """Stays moved to their real years by each patient's anchor, without distorting durations."""
     records = Records(spark, source)

@@ -86,8 +86,10 @@ class CheckedTable:
             raise FileNotFoundError(f"no table at {self._versions.folder.location}")
         return [Verdicts(version.path) for version in versions]
 
-    def accepted(self) -> DataFrame:
-        paths = (write.accepted for write in self.writes())
+    def accepted(self, label: str | None = None) -> DataFrame:
+        """The accepted rows, or those of them that were stored under one label."""
+        writes = [Verdicts(self._versions.labelled(label).path)] if label else self.writes()
+        paths = (write.accepted for write in writes)
         return self.spark.read.schema(self.table.schema).parquet(*paths)
 
     def quarantined(self) -> DataFrame:

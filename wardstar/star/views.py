@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.config import Rebasing
+from wardstar.functions.numbers import or_zero
 from wardstar.functions.text import matches_whole
 from wardstar.functions.times import rebase, rebase_sql
 from wardstar.operators.joins import lookup
@@ -51,6 +52,23 @@ def admissions_anchored(admissions: DataFrame, patients: DataFrame) -> DataFrame
     return stays.select("subject_id", "hadm_id", "shift_days", *moved)
 
 
+def patient_flow(admissions: DataFrame, dates: DataFrame) -> DataFrame:
+    """For each real day of the date dimension, its times and the stays that began or ended on it.
+
+    The three roles of the dimension are the same rows. So the stays' times are counted by role
+    first, and one join serves all three.
+    """
+    day, counts = ["shana", "chodesh", "yom", "yom_shavua"], ("admitted", "discharged", "died")
+    moments = admissions.select(F.posexplode(F.array(*STAY_TIMES)).alias("role", "full_date"))
+    by_role = [F.count_if(F.col("role") == role).alias(name) for role, name in enumerate(counts)]
+    totals = [or_zero(F.sum(name)).alias(name) for name in counts]
+    return (
+        dates.join(moments.groupBy("full_date").agg(*by_role), "full_date", "left")
+        .groupBy(*day)
+        .agg(F.count("*").alias("time_points"), *totals)
+    )
+
+
 def register_session_views(
     dates: DataFrame, admissions: DataFrame, rebasing: Rebasing = Rebasing()
 ) -> None:
