@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from wardstar import jobs
 from wardstar.config import RED_CELLS, LoadConfig
 from wardstar.operators.counts import row_counts
+from wardstar.plans.concept_merges import merge_concepts
+from wardstar.plans.deliveries import append_delivery
 from wardstar.plans.load import published_row_counts, run_load
 from wardstar.plans.warehouse import Warehouse
-from wardstar.quality.differences import star_differences
+from wardstar.quality.differences import differences_by_key, star_differences
 from wardstar.reports import cohorts, control_totals, usage
 from wardstar.session import build_session
+from wardstar.sources.conversion import Conversion
 from wardstar.sources.extracts import ingest
 from wardstar.sources.receipts import ingest_receipt
 from wardstar.sources.records import Records, SchemaMismatch
@@ -36,26 +39,53 @@ REPORTS = {
 }
 
 
-def _load(options: argparse.Namespace) -> DataFrame:
-    config = LoadConfig(
+def _config(options: argparse.Namespace) -> LoadConfig:
+    return LoadConfig(
         source_name=options.source_name,
         staging_name=options.staging_name,
         provider_scope=options.provider_scope,
         cohort_scope=options.cohort_scope,
         unify_spellings=options.unify_spellings,
     )
+
+
+def _warehouse(options: argparse.Namespace) -> Layer:
+    return Layer(options.warehouse_name, options.warehouse)
+
+
+def _load(options: argparse.Namespace) -> DataFrame:
     published = run_load(
         build_session(),
         options.source,
         Layer(options.staging_name, options.staging),
-        Layer(options.warehouse_name, options.warehouse),
-        config,
+        _warehouse(options),
+        _config(options),
         strict=options.strict,
         product=options.product,
+        conversion=Conversion(options.source_zone) if options.convert_types else None,
     )
     return published_row_counts(published)
 
 
+def _append(options: argparse.Namespace) -> DataFrame:
+    published = append_delivery(
+        build_session(),
+        options.loaded,
+        options.delivery,
+        options.name,
+        Layer(options.staging_name, options.staging),
+        _warehouse(options),
+        _config(options),
+        options.product,
+    )
+    return published_row_counts(published)
+
+
+def _merge(options: argparse.Namespace) -> DataFrame:
+    mapping = build_session().read.csv(options.mapping, header=True)
+    return published_row_counts(merge_concepts(mapping, _warehouse(options), options.product))
+
+
 def _report(options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(build_session(), options.warehouse)
     report = REPORTS[options.name]
@@ -66,7 +96,8 @@ def _report(options: argparse.Namespace) -> DataFrame:
 
 def _diff(options: argparse.Namespace) -> DataFrame:
     spark = build_session()
-    return star_differences(*(Warehouse(spark, options.warehouse, back) for back in (1, 0)))
+    compare = differences_by_key if options.by_key else star_differences
+    return compare(*(Warehouse(spark, options.warehouse, back) for back in (1, 0)))
 
 
 def _ingest(options: argparse.Namespace) -> DataFrame:
@@ -118,20 +149,33 @@ def _parser() -> argparse.ArgumentParser:
     defaults = LoadConfig()
     load = command("load", _load, "stage and publish the star", "source", "staging", "warehouse")
     load.add_argument("--strict", action="store_true", help="publish only if no row is rejected")
-    load.add_argument("--source-name", default=defaults.source_name)
-    load.add_argument("--staging-name", default=defaults.staging_name)
-    load.add_argument("--warehouse-name", default="warehouse")
-    load.add_argument("--provider-scope", choices=["patient", "stay"], default="patient")
-    load.add_argument("--cohort-scope", choices=["code", "stay"], default="code")
-    load.add_argument("--unify-spellings", action="store_true", help="compare keys case-blind")
+    load.add_argument("--convert-types", action="store_true", help="where no value changes")
+    load.add_argument("--source-zone", default="UTC", help="in which to read zoned timestamps")
+
+    append = command("append", _append, "add new patients", "delivery", "staging", "warehouse")
+    append.add_argument("--name", required=True, help="a name is appended only once")
+    append.add_argument("--loaded", required=True, nargs="+", help="the sources loaded so far")
+
+    for each in (load, append):
+        each.add_argument("--source-name", default=defaults.source_name)
+        each.add_argument("--staging-name", default=defaults.staging_name)
+        each.add_argument("--provider-scope", choices=["patient", "stay"], default="patient")
+        each.add_argument("--cohort-scope", choices=["code", "stay"], default="code")
+        each.add_argument("--unify-spellings", action="store_true", help="compare keys case-blind")
+
+    merge = command("merge", _merge, "merge concepts in the published star", "warehouse")
+    merge.add_argument("--mapping", required=True, help="a CSV file of old_code and new_code")
+    for each in (load, append, merge):
+        each.add_argument("--warehouse-name", default="warehouse")
 
     report = command("report", _report, "answer a report from a published star", "warehouse")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--clock", choices=["rebased", "source"], default="rebased")
-    for reporting in (load, report):
+    for reporting in (load, append, merge, report):
         reporting.add_argument("--product", default=RED_CELLS, help="for the usage report")
 
-    command("diff", _diff, "count what the last publish changed", "warehouse")
+    diff = command("diff", _diff, "count what the last edition changed", "warehouse")
+    diff.add_argument("--by-key", action="store_true", help="list each key that changed")
 
     typed = command("ingest", _ingest, "turn CSV extracts into raw tables", "extracts", "target")
     typed.add_argument("--tables", nargs="+", default=list(SOURCE_TABLES), metavar="TABLE")

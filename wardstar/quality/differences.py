@@ -2,17 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import or_zero
 from wardstar.operators.joins import union_all
 from wardstar.star.builder import Star
-from wardstar.star.model import FACTS, LOAD_TIME, TABLES, Table
+from wardstar.star.facts import with_careunit, with_date_roles
+from wardstar.star.model import AUDIT_TIME, DATES, FACTS, LOAD_TIME, PROVIDERS, TABLES, Table
 
+# What people know a row by, where that isn't its primary key.
+BUSINESS_KEYS = {DATES: "full_date", PROVIDERS: "careunit", FACTS: "ENCOUNTER_NUM"}
+_SURROGATE_KEYS = ("date_id", "provider_cd", "PROVIDER_ID", "START_DATE", "END_DATE")
 
-def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: the sizes of two tables, and the rows that only one has, counting repeats."""
+
+def row_differences(before: DataFrame, after: DataFrame, *by: Column) -> DataFrame:
+    """The sizes of two tables or their groups, and the rows that only one has, counting repeats."""
     old, new = F.col("_old"), F.col("_new")
     figures = {
         "rows_before": old,
@@ -24,6 +29,7 @@ def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
         union_all([before.withColumn("_old", F.lit(1)), after.withColumn("_new", F.lit(1))])
         .groupBy(*before.columns)
         .agg(F.count(old).alias("_old"), F.count(new).alias("_new"))
+        .groupBy(*by)
         .agg(*(or_zero(F.sum(figure)).alias(name) for name, figure in figures.items()))
     )
 
@@ -43,3 +49,28 @@ def star_differences(before: Star, after: Star, tables: Sequence[Table] = TABLES
         )
         for table in tables
     )
+
+
+def differences_by_key(old: Star, new: Star, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """Each business key whose rows differ between two stars, with the rows lost and gained.
+
+    Audit times and surrogate keys are ignored. A fact is compared by the unit and the times to
+    which its keys lead in its own star.
+    """
+
+    def content(star: Star, table: Table) -> DataFrame:
+        if table is FACTS:
+            placed = with_careunit(star.facts(), star.dimension(PROVIDERS))
+            rows = with_date_roles(placed, star.dimension(DATES))
+        else:
+            rows = star.dimension(table)
+        audit = [field.name for field in table.fields if field.type == AUDIT_TIME]
+        return rows.drop(*_SURROGATE_KEYS, *audit)
+
+    def differences(table: Table) -> DataFrame:
+        key = F.col(BUSINESS_KEYS.get(table, table.primary_key)).cast("string")
+        found = row_differences(content(old, table), content(new, table), key)
+        return found.where("rows_removed + rows_added > 0").select(F.lit(table.name), "*")
+
+    columns = ["table_name", "key_text", "old_rows", "new_rows", "lost_rows", "gained_rows"]
+    return union_all(differences(table).toDF(*columns) for table in tables)
