@@ -55,12 +55,11 @@ def frame_of(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFr
 
 
 def connect(source: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each source table."""
+    """An in-process DuckDB with a view of each table in a source folder."""
     connection = duckdb.connect()
-    for table in SOURCE_TABLES:
-        path = Path(source, table_file(table))
+    for path in Path(source).glob(table_file("*")):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
