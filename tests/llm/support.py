@@ -117,10 +117,8 @@ def similarity_classes(rows: Sequence[tuple], threshold: float, width: int) -> l
 
 def deleted_lines(texts: Sequence[str | None], min_lines: int, min_chars: int) -> list[set[int]]:
     """For texts in order of precedence, the numbers of the lines in later copies of a run."""
-    filled = [
-        [(n, line) for n, raw in enumerate((text or "").split("\n")) if (line := raw.strip(" \t\r"))]
-        for text in texts
-    ]
+    trimmed = ([line.strip(" \t\r") for line in (text or "").split("\n")] for text in texts)
+    filled = [[(number, line) for number, line in enumerate(lines) if line] for lines in trimmed]
     occurrences = defaultdict(list)
     for document, lines in enumerate(filled):
         for start in range(len(lines)):

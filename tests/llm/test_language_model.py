@@ -1,4 +1,4 @@
-"""The sampler has the right distribution, and the model is a distribution that learns word order."""
+"""The sampler draws the right seatings, and the model is a distribution that learns word order."""
 
 import math
 import random

@@ -34,7 +34,8 @@ def test_deletions_match_a_direct_search(spark):
         for n in range(150)
     ]
     long_text = "\n".join(f"line {n}" for n in range(30_000))
-    texts += [texts[3], texts[3], long_text + "\na\nb\nc", "line 7\nline 8\n\nline 9\nend", "b\n" * 7]
+    texts += [texts[3], texts[3], long_text + "\na\nb\nc", "line 7\nline 8\n\nline 9\nend"]
+    texts.append("b\n" * 7)
     expected = []
     for n, (text, gone) in enumerate(zip(texts, deleted_lines(texts, 3, 16), strict=True)):
         left = [line for at, line in enumerate(text.split("\n")) if text and at not in gone]

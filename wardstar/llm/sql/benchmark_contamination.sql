@@ -1,7 +1,8 @@
 -- needs: lowered_documents
 WITH
     texts AS (
-        SELECT row_id, doc_id, regexp_extract_all(lowered, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        SELECT
+            row_id, doc_id, regexp_extract_all(lowered, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
         FROM lowered_documents
     ),
     items AS (

@@ -7,7 +7,10 @@ WITH RECURSIVE
                 array_to_string(words[i:i + 4], ' ')
                 FOR i IN range(1, greatest(len(words) - 4, sign(len(words))) + 1)
             ]) AS shingles
-        FROM (SELECT *, regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words FROM lowered_documents)
+        FROM (
+            SELECT *, regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
+            FROM lowered_documents
+        )
     ),
     postings AS (SELECT row_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
     links AS (
