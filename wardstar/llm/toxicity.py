@@ -26,7 +26,7 @@ _PENDING_GRAMS = 2**22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # The leading bits of a hash index a table that turns most unknown n-grams away at once.
 _SIEVE_BITS = 20
-_ROWS_PER_PARTITION = 10_000
+_ROWS_PER_PARTITION = 20_000
 # An n-gram that has nothing to do with the label reaches this G statistic once in a hundred times.
 _SIGNIFICANT = 6.63
 
@@ -74,7 +74,9 @@ def train_toxicity(
     regression = LogisticRegression(
         weightCol="weight", regParam=penalty / 2 / (total - toxic), standardization=False, tol=1e-5
     )
-    fitted = regression.fit(store(vectors).coalesce(math.ceil(total / _ROWS_PER_PARTITION)))
+    # In a fixed order, so that rounding doesn't make the model differ from run to run.
+    vectors = store(vectors).coalesce(math.ceil(total / _ROWS_PER_PARTITION))
+    fitted = regression.fit(vectors.sortWithinPartitions("label", "features"))
     return ToxicityModel(lengths, grams, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
 
