@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from wardstar.config import ADMIT_EVENT, Rebasing
 from wardstar.functions import times
 from wardstar.functions.text import is_named
+from wardstar.sources.selections import on_stays_of
+from wardstar.storage.scratch import materialize
+from wardstar.storage.tables import UpsertTable
 from wardstar.streaming import sinks
-from wardstar.streaming.sinks import LiveTable
+from wardstar.streaming.loads import first_occurrences
+from wardstar.streaming.sinks import BY_STAY, LiveTable
 
 
 def product_usage(events: DataFrame, location: str, rebasing: Rebasing = Rebasing()) -> LiveTable:
@@ -49,19 +53,27 @@ def daily_item_volume(
 def current_unit(transfers: DataFrame, location: str) -> LiveTable:
     """Per stay, its latest ward movement, the unit that admitted it and its number of movements.
 
-    Movements are compared by time and id, so the order in which they arrive doesn't matter.
+    Movements are compared by time and id, so the order in which they arrive doesn't matter. Re-sent
+    copies are merged before the shuffle, and a batch reads only the buckets of its own stays.
     """
-    movement = F.struct("intime", "transfer_id", "eventtype", "careunit")
-    latest, shown = F.max(movement), ("transfer_id", "eventtype", "careunit", "intime")
-    admission = F.min(F.when(is_named("eventtype", ADMIT_EVENT), movement))
-    stays = (
-        transfers.where("hadm_id IS NOT NULL AND intime IS NOT NULL")
-        .dropDuplicates(["transfer_id"])
-        .groupBy("hadm_id")
-        .agg(
-            *(latest[name].alias(name) for name in shown),
-            admission["careunit"].alias("admit_unit"),
-            F.count("*").alias("movements"),
-        )
+    movement = F.struct("intime", "transfer_id", "eventtype", "careunit").alias("latest")
+    timed = transfers.where("hadm_id IS NOT NULL AND intime IS NOT NULL")
+    admission = F.when(is_named("latest.eventtype", ADMIT_EVENT), F.col("latest"))
+    moves = first_occurrences(timed.select("hadm_id", movement)).withColumns(
+        {"admission": admission, "movements": F.lit(1).cast("bigint")}
     )
-    return sinks.upserted(stays, ["hadm_id"], location)
+    table = sinks.table_location(location)
+    stays = UpsertTable(transfers.sparkSession, table, ["hadm_id"], moves.schema, buckets=BY_STAY)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        known = batch.union(on_stays_of(stays.read(near=batch), batch)).groupBy("hadm_id")
+        merged = known.agg(F.max("latest"), F.min("admission"), F.sum("movements"))
+        stays.upsert(merged.toDF(*batch.columns), sinks.batch_label(batch_id))
+
+    def read() -> DataFrame:
+        shown = (f"latest.{name}" for name in ("transfer_id", "eventtype", "careunit", "intime"))
+        admit_unit = F.col("admission.careunit").alias("admit_unit")
+        return stays.read().select("hadm_id", *shown, admit_unit, "movements")
+
+    return LiveTable(sinks.each_batch(moves, location, store), read)
