@@ -9,13 +9,14 @@ be null or repeated, and an empty table passes through every stage.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.llm import decontamination, exact_dedup, jaccard_join, jobs, mixing, toxicity
 from wardstar.llm.corpus import read_table
 from wardstar.session import build_session
-from wardstar.storage.scratch import store
+from wardstar.storage.scratch import store, stored_briefly
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +55,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each to its predecessor's result as stored in Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, each to its predecessor's result as stored in Parquet.
+
+    A stage's result is removed once the next is stored, so at most two take up space.
+    """
+    docs, held = read_table(spark, sf_dir, "documents"), ExitStack()
+    *filters, (_, last_stage) = STAGES
+    for _, stage in filters:
+        with held.pop_all():
+            docs = held.enter_context(stored_briefly(stage(spark, docs, sf_dir)))
+    with held:
+        return store(last_stage(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
