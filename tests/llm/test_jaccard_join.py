@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import cluttered, frame, odd_rows, prose, similarity_classes
 from tests.support.tables import assert_same_rows, rows_of
-from wardstar.llm import overlap_search
+from wardstar.llm import jaccard_join, overlap_search
 from wardstar.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
 
 SETS = st.sets(st.integers(-8, 8), min_size=1)
@@ -74,6 +74,14 @@ def test_links_across_many_shards_match_all_pairs(spark, threshold, width):
     assert all(row.doc_id == row.component_id for row in found if row.kept)
 
 
+def test_anchoring_large_families_changes_no_component(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_ANCHORED_PARTS", 3)
+    rows = edited_families()
+    found = find_near_duplicates(frame(spark, rows), count_links=False, shard_load=4000)
+    expected = [row[:3] for row in similarity_classes(rows, 0.75, 5)]
+    assert rows_of(found, "doc_id", "n_shingles", "component_id") == expected
+
+
 def test_a_tie_at_the_threshold_links_and_one_row_of_each_group_stays(spark):
     rows = [(3, "a b c d e f g h"), (2, "a b c d e f g"), (2, "a b c d e f g"), (1, "a b c d e f")]
     documents = cluttered(frame(spark, [*rows, (4, None), (5, ""), (None, "A b c d e f g")]))

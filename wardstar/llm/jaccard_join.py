@@ -8,6 +8,10 @@
    to just the shards in which one of those occurs.
 4. DivideSkip finds the query's overlaps there. A task reports how many links each node has and
    enough of them to connect the same nodes, never all pairs.
+
+To count the links inside a huge family of near copies, all its pairs must be compared. If only the
+components are wanted, its nodes are first linked to a few *anchors* among them, and nodes that are
+connected by then are no longer sent to each other's shards.
 """
 
 import math
@@ -34,6 +38,8 @@ _SHINGLES_PER_COUNTER = 1_500_000
 _NODE_LOAD = 1000
 # A task searches for this many times the load that it indexes.
 _QUERY_SHARE = 2
+# Anchors are worth their extra pass for a family that is dealt over more shards than this.
+_ANCHORED_PARTS = 16
 
 _PROFILES = (
     "row long, document struct<doc_id: long, text_hash: long>, size long, twins binary,"
@@ -47,6 +53,7 @@ def find_near_duplicates(
     *,
     threshold: float = 0.75,
     shingle_words: int = 5,
+    count_links: bool = True,
     shard_load: int = 500_000,
     block_bytes: int = blocks.BLOCK_BYTES,
 ) -> DataFrame:
@@ -55,7 +62,7 @@ def find_near_duplicates(
     Words lie between ASCII white space, with A to Z lower-cased. Shingles are compared by 64-bit
     hashes, and similarities in exact arithmetic. Each row gives ``document``, ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own included),
-    ``n_links`` (the other rows that it is similar to) and ``kept``.
+    ``kept``, and with ``count_links`` also ``n_links`` (the other rows that it is similar to).
 
     A text with too few words is one shingle. One without words, or null, has none and links to
     nothing. Repeated rows link to each other. Exactly one row of a component is ``kept``, and it
@@ -74,7 +81,7 @@ def find_near_duplicates(
         .agg(F.count("*").alias("copies"), F.min(preferred).alias("best"), *described)
         .withColumns({"node": F.col("best.row"), "load": F.length("shared") / 8 + _NODE_LOAD})
     )
-    found = store(_search(nodes, ratio, shard_load))
+    found = store(_search(nodes, ratio, shard_load, count_links))
 
     components = connected_components(found.where("other IS NOT NULL"), "node", "other")
     placed = store(
@@ -91,7 +98,7 @@ def find_near_duplicates(
     # Rows that resemble nothing get a key of their own, or they would all meet in one task.
     twins = F.coalesce("twins", F.col("row").cast("string").cast("binary"))
     rows = profiles.select("row", "document", "size", twins.alias("twins"))
-    return rows.join(hint_if_small(verdicts), "twins", "left").select(
+    rows = rows.join(hint_if_small(verdicts), "twins", "left").select(
         "document",
         "document.doc_id",
         F.col("size").alias("n_shingles"),
@@ -99,12 +106,13 @@ def find_near_duplicates(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce(F.col("leader.row") == F.col("row"), F.lit(True)).alias("kept"),
     )
+    return rows if count_links else rows.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with their columns unchanged."""
-    found = find_near_duplicates(documents, **options)
-    return corpus.keep_chosen(documents, found.where("n_links > 0"))
+    found = find_near_duplicates(documents, count_links=False, **options)
+    return corpus.keep_chosen(documents, found)
 
 
 def _profiles(documents: DataFrame, ratio: Fraction, width: int, block_bytes: int) -> DataFrame:
@@ -210,44 +218,97 @@ def _profile(row: int, shingles: np.ndarray, grades: np.ndarray, ratio: Fraction
     }
 
 
-def _search(nodes: DataFrame, ratio: Fraction, shard_load: int) -> DataFrame:
-    """Rows of ``node``, a number of its ``links``, and perhaps an ``other`` node that it reaches.
+def _search(nodes: DataFrame, ratio: Fraction, shard_load: int, count_links: bool) -> DataFrame:
+    """Rows of ``node``, a number of its ``links``, and perhaps an ``other`` that it reaches."""
+    outlines = nodes.select("node", "size", "load", "family", "rarest", "n_listed")
+    homes = _homes(outlines, shard_load)
+    search = partial(_search_shards, nodes, ratio, shard_load)
+    if count_links or homes.where("anchor").isEmpty():
+        return search(homes, _probes(outlines).join(_directory(homes), "shingle"))
 
-    A large family is dealt over several shards, and a shard with many queries over several tasks.
-    """
+    anchors = homes.where("anchor")
+    meetings = _probes(outlines).join(_directory(anchors), "shingle")
+    anchored = store(search(anchors, meetings, one_way=False).where("other IS NOT NULL"))
+    groups = store(connected_components(anchored, "node", "other"))
+    family = F.when(F.col("component").isNull(), F.col("family")).otherwise(F.xxhash64("component"))
+    outlines = outlines.join(groups, "node", "left").withColumn("family", family)
+    homes = _homes(outlines, shard_load).join(groups, "node", "left")
+    return anchored.union(search(homes, _meetings_across_components(outlines, homes)))
 
-    def parts(limit: int) -> Column:
-        return F.ceil(F.sum("load") / limit).alias("parts")
 
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    shards = math.ceil((nodes.agg(F.sum("load")).first()[0] or 1) / shard_load)
-    outlines = nodes.select("node", "size", "load", "family", "rarest", "n_listed")
-    families = nodes.groupBy("family").agg(parts(shard_load // 2))
-    homes = store(
+def _parts(limit: int) -> Column:
+    return F.ceil(F.sum("load") / limit).alias("parts")
+
+
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("node"), F.col("parts"))
+
+
+def _homes(outlines: DataFrame, shard_load: int) -> DataFrame:
+    """Store the ``shard`` that indexes each node. A large family is dealt over several."""
+    shards = F.lit(math.ceil((outlines.agg(F.sum("load")).first()[0] or 1) / shard_load))
+    families = outlines.groupBy("family").agg(_parts(shard_load // 2))
+    return store(
         lookup(outlines, families, ["family"]).select(
             "node",
             "size",
-            F.pmod(F.pmod("family", F.lit(shards)) + part, F.lit(shards)).alias("shard"),
+            F.pmod(F.pmod("family", shards) + _own_part(), shards).alias("shard"),
             F.slice("rarest", 1, F.col("n_listed")).alias("listed"),
+            ((F.col("parts") > _ANCHORED_PARTS) & (_own_part() == 0)).alias("anchor"),
         )
     )
 
-    # Every link is found once, from the side that is later by size and node.
-    directory = (
-        homes.select(F.explode("listed").alias("shingle"), "shard", "size", "node")
-        .groupBy("shingle", "shard")
+
+def _directory(homes: DataFrame, *by: str) -> DataFrame:
+    """The shards in which each shingle is listed, and the range of the nodes that list it."""
+    return (
+        homes.select(F.explode("listed").alias("shingle"), "shard", "size", "node", *by)
+        .groupBy("shingle", "shard", *by)
         .agg(F.min(F.struct("size", "node")).alias("least"), F.max("size").alias("largest"))
     )
-    routes = store(
-        outlines.select("node", "size", "load", F.explode("rarest").alias("shingle"))
-        .join(directory, "shingle")
-        .where(F.col("least") < F.struct("size", "node"))
-        .where(F.col("largest") * ratio.denominator >= F.col("size") * ratio.numerator)
-        .select("node", "load", "shard")
-        .distinct()
+
+
+def _probes(outlines: DataFrame, *kept: str) -> DataFrame:
+    return outlines.select("node", "size", "load", F.explode("rarest").alias("shingle"), *kept)
+
+
+def _meetings_across_components(outlines: DataFrame, homes: DataFrame) -> DataFrame:
+    """Probes joined to the directory, except where both are in the same ``component``.
+
+    A filter after the join would still form all pairs of a huge component. So the component that
+    prevails at a shingle is kept from meeting itself by the join key.
+    """
+    directory = store(_directory(homes, "component"))
+    prevailing = directory.groupBy("shingle").agg(F.mode("component", True).alias("prevailing"))
+    prevails = F.coalesce(F.col("component") == F.col("prevailing"), F.lit(False))
+    sides = F.when(prevails, F.lit([False])).otherwise(F.lit([False, True]))
+    probes = lookup(_probes(outlines, "component"), prevailing, ["shingle"])
+    listed = lookup(directory, prevailing, ["shingle"]).withColumn("side", prevails)
+    return (
+        probes.withColumn("side", F.explode(sides))
+        .join(listed.withColumnRenamed("component", "listed_component"), ["shingle", "side"])
+        .where("(component = listed_component) IS NOT TRUE")
     )
 
-    tasks = hint_if_small(store(routes.groupBy("shard").agg(parts(shard_load * _QUERY_SHARE))))
+
+def _search_shards(
+    nodes: DataFrame,
+    ratio: Fraction,
+    shard_load: int,
+    homes: DataFrame,
+    meetings: DataFrame,
+    one_way: bool = True,
+) -> DataFrame:
+    """Search each shard for the nodes that meet it, in several tasks if they are many.
+
+    With ``one_way``, every link is found once, from the side that is later by size and node.
+    """
+    if one_way:
+        meetings = meetings.where(F.col("least") < F.struct("size", "node"))
+    in_reach = F.col("largest") * ratio.denominator >= F.col("size") * ratio.numerator
+    routes = store(meetings.where(in_reach).select("node", "load", "shard").distinct())
+    tasks = hint_if_small(store(routes.groupBy("shard").agg(_parts(shard_load * _QUERY_SHARE))))
+
     sets = nodes.select("node", "size", "copies", "shared")
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     indexed, queries = (
@@ -256,13 +317,13 @@ def _search(nodes: DataFrame, ratio: Fraction, shard_load: int) -> DataFrame:
         .join(sets, "node")
         .select("shard", which.alias("part"), *(F.col(name).alias(name) for name in sets.columns))
         .groupBy("shard", "part")
-        for rows, which in ((homes, every_part), (routes, part))
+        for rows, which in ((homes, every_part), (routes, _own_part()))
     )
-    search = partial(_search_shard, ratio)
+    search = partial(_search_shard, ratio, one_way)
     return indexed.cogroup(queries).applyInArrow(search, "node long, other long, links long")
 
 
-def _search_shard(ratio: Fraction, indexed: pa.Table, queries: pa.Table) -> pa.Table:
+def _search_shard(ratio: Fraction, one_way: bool, indexed: pa.Table, queries: pa.Table) -> pa.Table:
     indexed = indexed.sort_by([("size", "ascending"), ("node", "ascending")])
     nodes, sizes, copies = (indexed[name].to_numpy() for name in ("node", "size", "copies"))
     order = list(zip(sizes.tolist(), nodes.tolist(), strict=True))
@@ -273,7 +334,7 @@ def _search_shard(ratio: Fraction, indexed: pa.Table, queries: pa.Table) -> pa.T
     for query in queries.to_pylist():
         size, node = query["size"], query["node"]
         start = bisect_left(order, (math.ceil(size * ratio),))
-        stop = bisect_left(order, (size, node))
+        stop = bisect_left(order, (size, node)) if one_way else len(order)
         if start >= stop:
             continue
         needed = math.ceil((size + order[start][0]) * ratio / (1 + ratio))
