@@ -39,27 +39,24 @@ def train_quality(
     *,
     max_rows: int = 20_000,
     max_pieces: int = 8192,
-    dictionary_bytes: int = 2**16,
+    good_bytes: int = 2**18,
+    bad_bytes: int = 2**13,
 ) -> QualityModel:
     """Learn from up to ``max_rows`` documents that ``labels`` marks 0 (bad) or 1 (good).
 
     A third of them calibrate the score. From the others, up to ``max_pieces`` pieces per class go
-    into the dictionaries. The class with more text gets ``dictionary_bytes``, and the other less in
-    proportion, down to an eighth.
+    into dictionaries of up to ``good_bytes`` and ``bad_bytes``. The bad one is small, because text
+    goes bad in a few recurring ways, and with more room it would learn the ordinary words too.
 
     Null and contradictory labels are ignored. Unless both classes are there to calibrate, every
     document scores the smoothed share of good examples, or a half if there are none.
     """
     examples = corpus.labelled_sample(documents, labels, label, max_rows)
     calibrates = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
-    amounts = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text")) + 1).collect())
-
-    def dictionary(value: int) -> bytes:
-        pieces = _some_pieces(examples.where(~calibrates & (F.col("label") == value)), max_pieces)
-        share = amounts.get(value, 0) / max(amounts.values(), default=1)
-        return _dictionary(pieces, int(dictionary_bytes * max(share, 1 / 8)))
-
-    bad, good = dictionary(0), dictionary(1)
+    bad, good = (
+        _dictionary(examples.where(~calibrates & (F.col("label") == value)), max_pieces, size)
+        for value, size in ((0, bad_bytes), (1, good_bytes))
+    )
     margins = examples.where(calibrates).select(_margin(bad, good).alias("margin"), "label")
     found = margins.limit(max_rows).toArrow().sort_by("label").sort_by("margin")
     line = fit_sigmoid(found["margin"].to_numpy(), found["label"].to_numpy() == 1)
@@ -101,16 +98,14 @@ def fit_sigmoid(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
         line += step
 
 
-def _some_pieces(examples: DataFrame, limit: int) -> list[bytes]:
-    """Up to ``limit`` pieces from anywhere in the texts, chosen by their hash."""
+def _dictionary(examples: DataFrame, max_pieces: int, size: int) -> bytes:
+    """Build a dictionary from distinct pieces from anywhere in the texts, chosen by their hash."""
     data = examples.select(F.col("text").cast("binary").alias("data"))
     starts = F.sequence(F.lit(1), F.length("data"), F.lit(PIECE_BYTES))
     cut = F.transform(starts, lambda start: F.substring("data", start, PIECE_BYTES))
     pieces = data.where(F.length("data") > 0).select(F.explode(cut).alias("piece"))
-    return pieces.orderBy(F.xxhash64("piece")).limit(limit).toArrow()["piece"].to_pylist()
-
-
-def _dictionary(pieces: list[bytes], size: int) -> bytes:
+    chosen = pieces.distinct().orderBy(F.xxhash64("piece")).limit(max_pieces)
+    pieces = chosen.toArrow()["piece"].to_pylist()
     size = min(size, sum(map(len, pieces)) // 4)
     try:
         options = {"k": _SEGMENT_BYTES, "d": _MATCH_BYTES, "level": _LEVEL}
