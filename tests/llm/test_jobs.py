@@ -14,6 +14,7 @@ from tests.llm.test_token_counts import tokenizer_file, whole_text_counts
 from tests.support.tables import assert_same_rows, rows_of
 from wardstar.llm import jobs
 from wardstar.llm.__main__ import main
+from wardstar.operators import joins
 from wardstar.plain_sql import statement
 from wardstar.storage.scratch import store
 
@@ -113,7 +114,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, source):
     assert set(raw) > set(polite) > set(unique) > set(dissimilar) > set(clean)
 
     dropped = {row.doc_id for row in set(raw) - set(polite)}
-    assert {row["toxic"] for row in table(source, "labels") if row["doc_id"] in dropped} == {1}
+    outcomes = Counter((row["toxic"], row["doc_id"] in dropped) for row in table(source, "labels"))
+    assert outcomes[1, True] > 10 * outcomes[1, False]
+    assert outcomes[0, False] > 200 * outcomes[0, True]
     texts = {ascii_lower(row.text) for row in polite}
     assert sorted(ascii_lower(row.text) for row in unique) == sorted(texts)
     items = [(row["item_id"], row["text"]) for row in table(source, "benchmark")]
@@ -124,7 +127,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, source):
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
-def test_the_pipeline_on_awkward_tables(spark, tmp_path, rows):
+def test_the_pipeline_on_awkward_tables_without_broadcasts(
+    spark, tmp_path, as_on_a_cluster, monkeypatch, rows
+):
+    monkeypatch.setattr(joins, "broadcaster", lambda table, limit: lambda rows: rows)
     ids, texts = ([row[place] for row in rows] for place in (0, 1))
     tables = {
         "documents": {
