@@ -60,7 +60,8 @@ def edited_families() -> list[tuple]:
 
 
 @pytest.mark.parametrize(("threshold", "width"), [(0.75, 5), (0.9, 2)])
-def test_links_across_many_shards_match_all_pairs(spark, threshold, width):
+def test_links_across_many_shards_match_all_pairs(spark, monkeypatch, threshold, width):
+    monkeypatch.setattr(jaccard_join, "_SHINGLES_PER_COUNTER", 20_000)
     rows = edited_families() + odd_rows()
     found = find_near_duplicates(
         cluttered(frame(spark, rows)),

@@ -10,6 +10,7 @@ import tokenizers
 
 from tests.llm.support import cluttered, frame, odd_rows
 from tests.support.tables import assert_same_rows
+from wardstar.llm import token_counts
 from wardstar.llm.token_counts import count_tokens
 
 FRAGMENTS = [
@@ -34,7 +35,8 @@ def whole_text_counts(path: Path, texts: list[str]) -> list[int]:
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
-def test_counts_match_the_library(spark, name):
+def test_counts_match_the_library(spark, monkeypatch, name):
+    monkeypatch.setattr(token_counts, "_PRE_TOKENS_PER_SHARD", 30_000)
     rng, path = random.Random(1), tokenizer_file(name)
     rows = [(n, "".join(rng.choices(FRAGMENTS, k=n % 30))) for n in range(1500)] + odd_rows()
     counts = whole_text_counts(path, [text or "" for _, text in rows])
