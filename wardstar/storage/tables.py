@@ -164,10 +164,10 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, label: str, *, full: bool, audit: Audit | None = None
     ) -> Version:
-        version, first = self.versions.begin(label, full=full), full or not self.exists()
+        version = self.versions.begin(label, full=full)
         if self._buckets:
             self._buckets.write(rows, version.path)
-            if first or version.tier:
+            if full or version.tier or not self.exists():
                 # A partitioned write without rows leaves no file that would tell the schema.
                 no_rows(self.spark, rows.schema).write.parquet(f"{version.path}/schema")
         else:
@@ -185,7 +185,8 @@ class StoredTable:
         With ``near``, only the buckets into which those rows fall are read.
         """
         versions, folder = self.versions.current(), self.versions.folder
-        unwanted = near is not None and versions and self._buckets and self._buckets.without(near)
+        selective = versions and self._buckets and near is not None
+        unwanted = self._buckets.without(near) if selective else set()
         if not unwanted:
             return self._scan([version.path for version in versions])
         found = folder.find("{" + ",".join(version.name for version in versions) + "}/[^_.]*")
