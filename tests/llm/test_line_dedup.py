@@ -15,7 +15,7 @@ def test_ranks_and_common_prefixes_match_sorting(spark):
     rng = random.Random(1)
     sequences = [rng.choices([0, 5, 2**40], k=rng.randint(1, 9)) for _ in range(25)] + [[5] * 8]
     rows = frame(spark, enumerate(sequences), sequence=pa.int64(), symbols=pa.list_(pa.int64()))
-    suffixes, prefixes = suffix_array(rows)
+    suffixes, prefixes = suffix_array(rows, direct=2)
 
     places = [(n, at) for n, symbols in enumerate(sequences) for at in range(len(symbols))]
     ordered = sorted(sequences[n][at:] for n, at in places)

@@ -158,12 +158,8 @@ def _stretches(documents: DataFrame, min_lines: int, min_chars: int) -> DataFram
 def _shared_runs(sequences: DataFrame) -> DataFrame:
     """The suffixes that start with a repeated run, with its ``length`` and ``first`` occurrence."""
     suffixes, prefixes = suffix_array(sequences)
-    origins = sequences.select(
-        "sequence",
-        "copies",
-        "first.document",
-        "first.start",
-        F.posexplode("first.needed").alias("offset", "needed"),
+    origins = sequences.select("sequence", "copies", "first.*").select(
+        "sequence", "copies", "document", "start", F.posexplode("needed").alias("offset", "needed")
     )
     first = F.struct("document", (F.col("start") + F.col("offset")).alias("place"))
     # A suffix too short for a run lies outside every interval, and the next one opens a new one.

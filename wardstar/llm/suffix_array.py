@@ -6,79 +6,96 @@ the length compared (Manber and Myers, "Suffix arrays", SODA 1990). Equal keys a
 they are ordered, so a symbol that fills a third of the text does not fill a task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstar.operators.joins import union_all
 from wardstar.operators.scans import running
 from wardstar.storage.scratch import store
 
 # Keys are ordered in blocks of this many bits, one window partition each.
 BLOCK_BITS = 20
-_BROADCAST_ROWS = 200_000
 
 
-def suffix_array(sequences: DataFrame) -> tuple[DataFrame, DataFrame]:
+def suffix_array(sequences: DataFrame, direct: int = 64) -> tuple[DataFrame, DataFrame]:
     """Sort all suffixes of all ``(sequence, symbols)``, whose symbols are serial numbers.
 
     Returns the suffixes as ``sequence``, ``offset``, ``length`` and ``rank``, where equal suffixes
     share the first of their ranks. Also returns each distinct ``rank`` with its ``lcp``, the number
-    of leading symbols that it has in common with the rank before.
+    of leading symbols that it has in common with the rank before. Of those, the last ``direct`` at
+    most are compared one by one. That number is a power of two.
     """
-    keyed = sequences.select(
-        "sequence", F.size("symbols").alias("size"), F.posexplode("symbols").alias("offset", "key")
-    ).selectExpr("sequence", "offset", "size - offset AS length", "0L AS rank", "key")
-    settled, ties, width = [], {}, 1
-    while True:
-        ranked = store(_refine(keyed))
-        is_tied = (F.col("members") > 1) & (F.col("length") >= width)
-        tied = ranked.where(is_tied).drop("members")
-        suffixes = union_all([*settled, ranked]).drop("members")
-        count = tied.count()
-        if not count:
-            return suffixes, _common_prefixes(suffixes, ties)
-        settled.append(ranked.where(~is_tied))
-        ties[width] = F.broadcast(tied) if count <= _BROADCAST_ROWS else tied
-        following = suffixes.select(
-            "sequence", (F.col("offset") - width).alias("offset"), F.col("rank").alias("key")
-        )
-        keyed = tied.join(following.where("offset >= 0"), ["sequence", "offset"], "left")
-        keyed = keyed.withColumn("key", F.coalesce("key", F.lit(-1)))
+    keyed = (
+        sequences.withColumn("size", F.size("symbols"))
+        .select("sequence", "size", F.posexplode("symbols").alias("offset", "key"))
+        .selectExpr("sequence", "offset", "size - offset AS length", "0L AS rank", "key")
+    )
+    suffixes, ties, width = store(_refine(keyed, 1)), {}, 1
+    in_order = Window.partitionBy("sequence").orderBy("offset")
+    while not suffixes.where("tied").isEmpty():
+        if width >= direct:
+            ties[width] = suffixes.where("tied").select("sequence", "offset", "rank")
+        keyed = suffixes.withColumn("key", F.lead("rank", width, -1).over(in_order)).where("tied")
         width *= 2
+        suffixes = store(suffixes.where("NOT tied").union(_refine(keyed, width)))
+    return suffixes.drop("tied"), _common_prefixes(sequences, suffixes, ties, direct)
+
 
+def _refine(suffixes: DataFrame, width: int) -> DataFrame:
+    """Move each suffix past those of its rank with a smaller key.
 
-def _refine(suffixes: DataFrame) -> DataFrame:
-    """Move each suffix past those of its rank with a smaller key, and count its equals."""
+    It stays ``tied`` if another has the same ``width`` symbols.
+    """
     groups = suffixes.groupBy("rank", "key").agg(F.count("*").alias("members"))
     block = F.shiftright("key", BLOCK_BITS)
     passed = {"passed": (F.sum, "members")}
     placed = running(groups, ["rank"], ["key"], block, passed, inclusive=False)
     rank = F.col("rank") + F.coalesce("passed", F.lit(0))
+    tied = (F.col("members") > 1) & (F.col("length") >= width)
     return suffixes.join(placed, ["rank", "key"]).select(
-        "sequence", "offset", "length", rank.alias("rank"), "members"
+        "sequence", "offset", "length", rank.alias("rank"), tied.alias("tied")
     )
 
 
-def _common_prefixes(suffixes: DataFrame, ties: dict[int, DataFrame]) -> DataFrame:
-    """Compare neighbours by the ties of each round, from the widest, skipping what is equal."""
+def _common_prefixes(
+    sequences: DataFrame, suffixes: DataFrame, ties: dict[int, DataFrame], direct: int
+) -> DataFrame:
+    """Skip what neighbours share by the ties of each round, from the widest, and count the rest."""
     # Equal suffixes have the same length, so each of them lies in another sequence.
-    distinct = store(
-        suffixes.groupBy("rank").agg(
-            F.count("*").alias("members"),
-            F.min("sequence").alias("sequence"),
-            F.min_by("offset", "sequence").alias("offset"),
-        )
+    distinct = suffixes.groupBy("rank").agg(
+        F.count("*").alias("members"),
+        F.min("sequence").alias("sequence"),
+        F.min_by("offset", "sequence").alias("offset"),
     )
     place = F.struct("sequence", "offset")
     before = distinct.select((F.col("rank") + F.col("members")).alias("rank"), place.alias("other"))
     pairs = distinct.select("rank", place.alias("one"), F.lit(0).alias("lcp"))
-    pairs = pairs.join(before, "rank", "left")
+    pairs = store(pairs.join(before, "rank", "left"))
     for width in sorted(ties, reverse=True):
-        for side in ("one", "other"):
-            ranks = ties[width].select("sequence", "offset", F.col("rank").alias(f"{side}_rank"))
-            offset = F.col(f"{side}.offset") + F.col("lcp")
-            reached = pairs.select("*", f"{side}.sequence", offset.alias("offset"))
-            pairs = reached.join(ranks, ["sequence", "offset"], "left").drop("sequence", "offset")
-        step = F.when(F.col("one_rank") == F.col("other_rank"), width).otherwise(0)
-        pairs = pairs.select("rank", "one", "other", (F.col("lcp") + step).alias("lcp"))
-    return pairs.select("rank", "lcp")
+        step = F.when(F.col("at_one") == F.col("at_other"), width).otherwise(0)
+        skipped = _look_ahead(pairs, ties[width]).withColumn("lcp", F.col("lcp") + step)
+        pairs = store(skipped.select(*pairs.columns))
+
+    compared = _look_ahead(pairs, _beginnings(sequences, direct))
+    equal = F.zip_with("at_one", "at_other", lambda one, other: one.eqNullSafe(other))
+    rest = F.coalesce(F.array_position(F.array_append(equal, False), False) - 1, F.lit(0))
+    return store(compared.select("rank", (F.col("lcp") + rest).cast("int").alias("lcp")))
+
+
+def _beginnings(sequences: DataFrame, length: int) -> DataFrame:
+    """Each suffix's first symbols. Sequences are cut up first, so that no row grows manyfold."""
+    starts = F.sequence(F.lit(0), F.size("symbols"), F.lit(length))
+    cut = F.transform(starts, lambda start: F.slice("symbols", start + 1, 2 * length))
+    pieces = sequences.select("sequence", F.posexplode(cut).alias("number", "piece"))
+    own = F.transform(F.slice("piece", 1, length), lambda _, at: F.slice("piece", at + 1, length))
+    suffixes = pieces.select("sequence", "number", F.posexplode(own).alias("at", "symbols"))
+    return suffixes.select("sequence", F.col("number") * length + F.col("at"), "symbols")
+
+
+def _look_ahead(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the value by sequence and offset that each side has after the ``lcp`` known so far."""
+    place = ["sequence", "offset"]
+    for side in ("one", "other"):
+        offset = F.col(f"{side}.offset") + F.col("lcp")
+        reached = pairs.select("*", f"{side}.sequence", offset.alias("offset"))
+        pairs = reached.join(values.toDF(*place, f"at_{side}"), place, "left").drop(*place)
+    return pairs
