@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm import corpus
-from wardstar.llm.suffix_array import BLOCK_BITS, suffix_array
+from wardstar.llm.suffix_array import block_bits, suffix_array
 from wardstar.operators.joins import hint_if_small, lookup
 from wardstar.operators.scans import running
 from wardstar.storage.scratch import store, stored_briefly
@@ -174,7 +174,7 @@ def _shared_runs(sequences: DataFrame) -> DataFrame:
 
     opens = F.col("lcp") < F.col("needed")
     interval = {"interval": (F.max, F.when(opens, F.col("rank")))}
-    ranks = running(ranks, [], ["rank"], F.shiftright("rank", BLOCK_BITS), interval)
+    ranks = running(ranks, [], ["rank"], F.shiftright("rank", block_bits(sequences)), interval)
     intervals = ranks.groupBy("interval").agg(
         F.min(F.when(opens, F.col("length")).otherwise(F.col("lcp"))).alias("length"),
         F.sum("copies").alias("copies"),

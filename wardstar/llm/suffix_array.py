@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from wardstar.operators.scans import running
 from wardstar.storage.scratch import store
 
-# Keys are ordered in blocks of this many bits, one window partition each.
-BLOCK_BITS = 20
+
+def block_bits(sequences: DataFrame) -> int:
+    """The low bits of a rank that lie within one block, for running totals over ranks.
+
+    Both the size and the number of the blocks are then about the square root of all suffixes.
+    """
+    return (sequences.agg(F.sum(F.size("symbols"))).first()[0] or 0).bit_length() // 2
 
 
 def suffix_array(sequences: DataFrame, direct: int = 64) -> tuple[DataFrame, DataFrame]:
@@ -29,24 +34,25 @@ def suffix_array(sequences: DataFrame, direct: int = 64) -> tuple[DataFrame, Dat
         .select("sequence", "size", F.posexplode("symbols").alias("offset", "key"))
         .selectExpr("sequence", "offset", "size - offset AS length", "0L AS rank", "key")
     )
-    suffixes, ties, width = store(_refine(keyed, 1)), {}, 1
+    bits = block_bits(sequences)
+    suffixes, ties, width = store(_refine(keyed, 1, bits)), {}, 1
     in_order = Window.partitionBy("sequence").orderBy("offset")
     while not suffixes.where("tied").isEmpty():
         if width >= direct:
             ties[width] = suffixes.where("tied").select("sequence", "offset", "rank")
         keyed = suffixes.withColumn("key", F.lead("rank", width, -1).over(in_order)).where("tied")
         width *= 2
-        suffixes = store(suffixes.where("NOT tied").union(_refine(keyed, width)))
+        suffixes = store(suffixes.where("NOT tied").union(_refine(keyed, width, bits)))
     return suffixes.drop("tied"), _common_prefixes(sequences, suffixes, ties, direct)
 
 
-def _refine(suffixes: DataFrame, width: int) -> DataFrame:
+def _refine(suffixes: DataFrame, width: int, bits: int) -> DataFrame:
     """Move each suffix past those of its rank with a smaller key.
 
     It stays ``tied`` if another has the same ``width`` symbols.
     """
     groups = suffixes.groupBy("rank", "key").agg(F.count("*").alias("members"))
-    block = F.shiftright("key", BLOCK_BITS)
+    block = F.shiftright("key", bits)
     passed = {"passed": (F.sum, "members")}
     placed = running(groups, ["rank"], ["key"], block, passed, inclusive=False)
     rank = F.col("rank") + F.coalesce("passed", F.lit(0))
