@@ -101,6 +101,26 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[changes(values)]
 
 
+def distinct_pairs(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both sides of the sorted distinct pairs of 31-bit numbers, and which of them each pair is."""
+    low, spare = int(other.max(initial=0)).bit_length(), len(one).bit_length()
+    keys = one.astype(np.int64) << low | other
+    if int(keys.max(initial=0)).bit_length() + spare < 64:
+        # With each place packed under its key, a plain sort does the work of a far slower argsort.
+        keys <<= spare
+        keys |= np.arange(len(keys))
+        keys.sort()
+        order = keys & (1 << spare) - 1
+        keys >>= spare
+    else:
+        order = np.argsort(keys)
+        keys = keys[order]
+    is_new, numbers = changes(keys), np.empty(len(keys), np.int32)
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    keys = keys.compress(is_new)
+    return keys >> low, keys & (1 << low) - 1, numbers
+
+
 def sums_by(groups: np.ndarray, counts: np.ndarray, size: int = 0) -> np.ndarray:
     """Add up integers by group number."""
     return np.bincount(groups, counts, size).astype(np.int64)
@@ -139,4 +159,8 @@ def pack_strings(strings: pa.Array) -> bytes:
 
 
 def unpack_strings(packed: bytes) -> pa.Array:
-    return pa.array(zstandard.decompress(packed).split(b"\xff")[:-1], pa.string())
+    data = zstandard.decompress(packed)
+    ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 0xFF)
+    offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+    buffers = (pa.py_buffer(offsets), pa.py_buffer(data.translate(None, b"\xff")))
+    return pa.StringArray.from_buffers(len(ends), *buffers)

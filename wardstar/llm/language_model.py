@@ -224,8 +224,7 @@ class _Pairs(NamedTuple):
 
 def _block_pairs(block: dict, stripes: int) -> _Pairs:
     (lengths, tokens), (ids,) = arrays.unpack(block["stream"]), arrays.unpack(block["ids"])
-    pairs, of_token = np.unique(np.roll(tokens, 1) << 32 | tokens, return_inverse=True)
-    contexts, words = pairs >> 32, pairs & 0xFFFFFFFF
+    contexts, words, of_token = arrays.distinct_pairs(np.roll(tokens, 1), tokens)
     place, stripe = (part.astype(np.int32) for part in np.divmod(ids, stripes))
     cells = stripe[contexts] * stripes + stripe[words]
     return _Pairs(cells, place[contexts], place[words], of_token, lengths)
@@ -240,11 +239,9 @@ def _ask_for_pairs(stripes: int, block: dict) -> tuple[np.ndarray, dict]:
 
 def _cell_pairs(messages: pa.Table) -> tuple[np.ndarray, ...]:
     """A cell's distinct pairs as contexts, words and training counts, and each question's pair."""
-    contexts = received(messages, "context").to_numpy().astype(np.int64)
-    keys = contexts << 32 | received(messages, "word").to_numpy()
-    pairs, asked = np.unique(keys, return_inverse=True)
-    counts = arrays.sums_by(asked, received(messages, "count").to_numpy())
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts, asked
+    *pairs, counts = (received(messages, name).to_numpy() for name in ("context", "word", "count"))
+    contexts, words, asked = arrays.distinct_pairs(*pairs)
+    return contexts, words, arrays.sums_by(asked, counts), asked
 
 
 def _count_cell(messages: pa.Table) -> pa.Table:
@@ -310,16 +307,15 @@ def _draw_cell(
 ) -> np.ndarray:
     """The tables of a cell's repeated pairs in the sweep after the given one."""
     row, column = divmod(cell, sweep.stripes)
-    openness = restaurants.draw_openness(
-        _seating_of(seatings, sweep, row).tables,
-        sweep.discount,
-        sweep.strength,
-        sweep.rng("openness", row),
-    )
+    # Words come in order of frequency, and the long tail of those seen once needs no draws.
+    tables = _seating_of(seatings, sweep, row).tables[: contexts.max(initial=0) + 1]
+    dishes = (each[: words.max(initial=0) + 1] for each in _seating_of(seatings, sweep, column))
+    rng = sweep.rng("openness", row)
+    openness = restaurants.draw_openness(tables, sweep.discount, sweep.strength, rng)
     # The parent's distribution is drawn too, around its predictive one, or a rare word's own
     # tables would argue for more of themselves.
     weight = _PARENT_STRENGTH + sweep.orders
-    expected = _parent_predictive(sweep, _seating_of(seatings, sweep, column))
+    expected = _parent_predictive(sweep, _Seating(*dishes))
     parent = sweep.rng("parent", column).gamma(expected * weight) / weight
     rates = openness[contexts] * parent[words]
     return restaurants.draw_tables(counts, rates, sweep.discount, sweep.rng("tables", cell))
