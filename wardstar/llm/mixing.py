@@ -58,7 +58,7 @@ def plan_mix(
     scale: float = 1.0,
     max_copies: int = 2,
     seed: int = 0,
-    leaf_size: int = 20_000,
+    leaf_size: int = 512,
     fan_in: int = 1024,
 ) -> DataFrame:
     """Decide how many ``copies`` of each document the mix takes.
