@@ -11,6 +11,7 @@ from wardstar.config import RED_CELLS, LoadConfig
 from wardstar.operators.counts import row_counts
 from wardstar.plans.concept_merges import merge_concepts
 from wardstar.plans.deliveries import append_delivery
+from wardstar.plans.erasure import erase_patients
 from wardstar.plans.load import published_row_counts, run_load
 from wardstar.plans.warehouse import Warehouse
 from wardstar.quality.differences import differences_by_key, star_differences
@@ -37,6 +38,13 @@ REPORTS = {
     "totals_by_dimension": control_totals.by_dimension,
     "totals_by_encounter": control_totals.by_encounter,
 }
+REFUSALS = (
+    ConstraintViolation,
+    SchemaMismatch,
+    usage.AmbiguousName,
+    FileNotFoundError,
+    FileExistsError,
+)
 
 
 def _config(options: argparse.Namespace) -> LoadConfig:
@@ -86,6 +94,21 @@ def _merge(options: argparse.Namespace) -> DataFrame:
     return published_row_counts(merge_concepts(mapping, _warehouse(options), options.product))
 
 
+def _erase(options: argparse.Namespace) -> DataFrame:
+    # A request that can't be read must stop the erasure, or its patient would silently stay.
+    reader = build_session().read.options(header=True, enforceSchema=False, mode="FAILFAST")
+    erased = erase_patients(
+        reader.csv(options.requests, "subject_id long"),
+        options.staging,
+        options.warehouse,
+        Layer(options.staging_name, options.new_staging),
+        Layer(options.warehouse_name, options.new_warehouse),
+        options.product,
+    )
+    print(f"wardstar: now destroy {options.staging} and {options.warehouse}", file=sys.stderr)
+    return published_row_counts(erased)
+
+
 def _report(options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(build_session(), options.warehouse)
     report = REPORTS[options.name]
@@ -165,13 +188,18 @@ def _parser() -> argparse.ArgumentParser:
 
     merge = command("merge", _merge, "merge concepts in the published star", "warehouse")
     merge.add_argument("--mapping", required=True, help="a CSV file of old_code and new_code")
-    for each in (load, append, merge):
+
+    moved = ("staging", "warehouse", "new-staging", "new-warehouse")
+    erase = command("erase", _erase, "move the star, leaving some patients behind", *moved)
+    erase.add_argument("--requests", required=True, help="a CSV file of subject_id")
+    erase.add_argument("--staging-name", default=defaults.staging_name)
+    for each in (load, append, merge, erase):
         each.add_argument("--warehouse-name", default="warehouse")
 
     report = command("report", _report, "answer a report from a published star", "warehouse")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--clock", choices=["rebased", "source"], default="rebased")
-    for reporting in (load, append, merge, report):
+    for reporting in (load, append, merge, erase, report):
         reporting.add_argument("--product", default=RED_CELLS, help="for the usage report")
 
     diff = command("diff", _diff, "count what the last edition changed", "warehouse")
@@ -199,7 +227,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         result = options.action(options)
-    except (ConstraintViolation, SchemaMismatch, usage.AmbiguousName, FileNotFoundError) as refusal:
+    except REFUSALS as refusal:
         print(f"wardstar: {refusal}", file=sys.stderr)
         return 1
     if result is not None and options.output:

@@ -94,6 +94,17 @@ class CheckedTable:
 
     def quarantined(self) -> DataFrame:
         """The rejected rows: the table's columns, ``reasons`` and ``original``."""
+        return self._with_reasons(*(write.quarantined for write in self.writes()))
+
+    def copy_to(self, location: str, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the rows that ``keep`` returns elsewhere, under the same labels and verdicts."""
+        copies = Versions(self.spark, location)
+        for version in self._versions.current():
+            write, copy = Verdicts(version.path), copies.begin(version.label, full=version.full)
+            rows = keep(self._with_reasons(write.accepted, write.quarantined))
+            write_with_quarantine(rows, F.col(REASONS).isNotNull(), copy.path)
+            copies.commit(copy)
+
+    def _with_reasons(self, *paths: str) -> DataFrame:
         schema = self.table.schema.add(REASONS, StringType()).add(ORIGINAL, StringType())
-        paths = (write.quarantined for write in self.writes())
         return self.spark.read.schema(schema).parquet(*paths)
