@@ -33,7 +33,15 @@ def test_the_index_locates_every_occurrence(text, width):
         assert sorted(index.locate(np.arange(first, first + count))) == places
 
 
-@pytest.mark.parametrize("options", [{}, {"shard_bytes": 900, "benchmark_bytes": 200}])
+@pytest.mark.parametrize(
+    "options",
+    [
+        {},
+        {"shard_bytes": 900, "benchmark_bytes": 200, "blocks_per_pass": 1},
+        {"shard_bytes": 900, "benchmark_bytes": 30, "blocks_per_pass": 5},
+    ],
+    ids=["one block", "a block per pass", "several blocks per pass"],
+)
 def test_hits_match_a_sliding_window(spark, options):
     rng = random.Random(1)
     items = [(n, prose(rng, rng.randint(3, 9), 5)) for n in range(2, 14)]

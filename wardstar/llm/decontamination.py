@@ -7,7 +7,9 @@ or touch into spans to remove. Words are compared exactly, and no text is shuffl
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,21 @@ _FOUND = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
 _BOUNDARY = 1
 
 
+class _Windows(NamedTuple):
+    """The distinct windows of a block of the benchmark, as stretches of its ``tokens``.
+
+    Window ``n`` comes from the items at ``users[user_offsets[n] : user_offsets[n + 1]]``.
+    """
+
+    vocabulary: pa.Array
+    tokens: np.ndarray
+    ends: np.ndarray
+    widths: np.ndarray
+    user_offsets: np.ndarray
+    users: np.ndarray
+    item_ids: pa.Array
+
+
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -35,6 +52,7 @@ def find_contamination(
     window: int = 10,
     shard_bytes: int = 2**21,
     benchmark_bytes: int = 2**21,
+    blocks_per_pass: int = 8,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``spans`` to every row.
 
@@ -44,15 +62,17 @@ def find_contamination(
     ``item_ids`` are the sorted ids, as strings, of the items that occur. ``spans`` are the maximal
     runs of hit words, in words and in characters, counted from 0 and without their ends.
 
-    About ``benchmark_bytes`` of the benchmark are broadcast at a time, and a larger one takes
-    several passes over the documents. Null and empty texts have no words. Rows that share an
-    ``item_id`` are one item. An item without an id hits words but is not listed.
+    The benchmark is cut into blocks of about ``benchmark_bytes``. Up to ``blocks_per_pass`` of them
+    are broadcast and searched in the same index, and a larger benchmark takes several passes over
+    the documents. Null and empty texts have no words. Rows that share an ``item_id`` are one item.
+    An item without an id hits words but is not listed.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
+    if window < 1 or blocks_per_pass < 1:
+        raise ValueError("a window has at least one word, and a pass at least one block")
     context = documents.sparkSession.sparkContext
+    waiting = (_windows(items, window) for items in _benchmark_blocks(benchmark, benchmark_bytes))
     found, shared = None, None
-    for items in _benchmark_blocks(benchmark, benchmark_bytes):
+    while blocks := list(islice(waiting, blocks_per_pass)):
         earlier = corpus.unused_name(documents, "_earlier")
         rows = documents.withColumn(earlier, F.lit(None).cast(f"struct<{_FOUND}>"))
         if found is not None:
@@ -60,7 +80,7 @@ def find_contamination(
             hits = hits.select(corpus.document_key().alias("document"), "item_ids", "spans")
             rows, earlier = corpus.attach(documents, store(hits.distinct()))
             shared.destroy()
-        shared = context.broadcast(_windows(items, window))
+        shared = context.broadcast(blocks)
         found = corpus.with_fields(rows, _search(shared, shard_bytes, F.col(earlier)["spans"]))
         item_ids = F.array_union("item_ids", F.coalesce(F.col(earlier)["item_ids"], F.array()))
         found = found.withColumn("item_ids", F.sort_array(F.array_compact(item_ids))).drop(earlier)
@@ -96,69 +116,83 @@ def _plain_words(texts: pa.Array) -> arrays.Words:
     return arrays.spaced_words(arrays.blank_punctuation(texts))
 
 
-def _windows(items: pa.Table, window: int) -> dict:
-    """The distinct windows as rows of word numbers, and the items that each comes from."""
+def _windows(items: pa.Table, window: int) -> _Windows:
     words = _plain_words(items["text"].combine_chunks())
     widths = np.minimum(words.lengths, window)
     counts = np.where(widths > 0, words.lengths - widths + 1, 0)
-    starts, owners = arrays.offsets_of(words.lengths)[:-1], arrays.owners_of(counts)
-    places = arrays.ranges(starts + widths, counts)[:, None] + np.arange(-window, 0)
-    padded = np.where(places >= starts[owners, None], words.tokens.take(places, mode="clip"), -1)
-    phrases, phrase_of, uses = np.unique(padded, axis=0, return_inverse=True, return_counts=True)
-    return {
-        "vocabulary": words.vocabulary,
-        "phrases": phrases,
-        "uses": uses,
-        "users": owners[np.argsort(phrase_of.ravel())],
-        "item_ids": items["item_id"].combine_chunks(),
-    }
+    owners = arrays.owners_of(counts)
+    ends = arrays.ranges(arrays.offsets_of(words.lengths)[:-1] + widths, counts)
+    phrases = _spell(words.tokens, ends, widths[owners])
+    keys = phrases.view(f"S{phrases.itemsize * phrases.shape[1]}").ravel()
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(arrays.changes(keys[order]))
+    distinct = order[firsts]
+    return _Windows(
+        vocabulary=words.vocabulary,
+        tokens=words.tokens,
+        ends=ends[distinct].astype(np.int32),
+        widths=widths[owners[distinct]].astype(np.int32),
+        user_offsets=np.append(firsts, len(order)).astype(np.int32),
+        users=owners[order].astype(np.int32),
+        item_ids=items["item_id"].combine_chunks(),
+    )
+
 
+def _spell(tokens: np.ndarray, ends: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Stretches of tokens as the rows of a matrix, the short ones padded with -1 in front."""
+    back = np.arange(-widths.max(initial=1), 0)
+    return np.where(back >= -widths[:, None], tokens.take(ends[:, None] + back, mode="clip"), -1)
 
-def _search(windows: Broadcast, shard_bytes: int, earlier_spans: Column) -> Column:
+
+def _search(blocks: Broadcast, shard_bytes: int, earlier_spans: Column) -> Column:
     @F.arrow_udf(_FOUND)
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         shards = arrays.chunks([pa.record_batch({"text": texts, "earlier": earlier})], shard_bytes)
-        return pa.concat_arrays([_search_shard(shard, windows.value) for shard in shards])
+        return pa.concat_arrays([_search_shard(shard, blocks.value) for shard in shards])
 
     # Marked so that a filter on the result does not make Spark search twice.
     return search.asNondeterministic()(F.make_valid_utf8(corpus.text()), earlier_spans)
 
 
-def _search_shard(shard: pa.RecordBatch, windows: dict) -> pa.StructArray:
+def _search_shard(shard: pa.RecordBatch, blocks: Sequence[_Windows]) -> pa.StructArray:
     words = _plain_words(shard["text"])
-    symbols = np.insert(words.tokens + _BOUNDARY + 1, np.cumsum(words.lengths), _BOUNDARY)
+    index = FMIndex(np.insert(words.tokens + _BOUNDARY + 1, np.cumsum(words.lengths), _BOUNDARY))
     origins = arrays.offsets_of(words.lengths + 1)
-    phrases, places = _occurrences(FMIndex(symbols), words.vocabulary, windows)
-    widths = (windows["phrases"] >= 0).sum(axis=1)[phrases]
 
     earlier = shard["earlier"].flatten()
     moved = origins[pc.list_parent_indices(shard["earlier"]).to_numpy()]
-    starts, ends = _merge_spans(
-        np.concatenate([places, earlier.field("first_word").to_numpy() + moved]),
-        np.concatenate([places + widths, earlier.field("end_word").to_numpy() + moved]),
-    )
+    starts, ends = ([earlier.field(name).to_numpy() + moved] for name in ("first_word", "end_word"))
+    items = []
+    for windows in blocks:
+        phrases, places = _occurrences(index, words.vocabulary, windows)
+        starts.append(places)
+        ends.append(places + windows.widths[phrases])
+        items.append(_items_found(np.searchsorted(origins, places, "right") - 1, phrases, windows))
+
+    starts, ends = _merge_spans(np.concatenate(starts), np.concatenate(ends))
     owners = np.searchsorted(origins, starts, "right") - 1
-    found_in = np.searchsorted(origins, places, "right") - 1
+    items = pa.concat_batches(items).sort_by("owner")
+    n_items = np.bincount(items["owner"].to_numpy(), minlength=len(shard))
     found = {
         "n_words": words.lengths,
         "n_hit": arrays.sums_by(owners, ends - starts, len(shard)),
-        "item_ids": _items_found(found_in, phrases, windows, len(shard)),
+        "item_ids": arrays.lists_of(n_items, items["item_id"]),
         "spans": _spans(shard["text"], owners, starts - origins[owners], ends - origins[owners]),
     }
     return pa.record_batch(found).to_struct_array()
 
 
 def _occurrences(
-    index: FMIndex, vocabulary: pa.Array, windows: dict
+    index: FMIndex, vocabulary: pa.Array, windows: _Windows
 ) -> tuple[np.ndarray, np.ndarray]:
     """The number of the window and the place in the shard, for every occurrence of a window."""
-    own = pc.index_in(windows["vocabulary"].cast(vocabulary.type), vocabulary)
-    # A word that the shard lacks becomes 0, and the padding stays -1.
-    symbols = np.append(pc.add(own, _BOUNDARY + 1).fill_null(0).to_numpy(), -1)
-    phrases = symbols[windows["phrases"]]
-    spellable = np.flatnonzero(phrases.all(axis=1))
-    first_rows, counts = index.search(phrases[spellable])
-    return np.repeat(spellable, counts), index.locate(arrays.ranges(first_rows, counts))
+    own = pc.index_in(windows.vocabulary.cast(vocabulary.type), vocabulary)
+    # A word that the shard lacks becomes 0, and windows with such a word need no search.
+    symbols = pc.add(own, _BOUNDARY + 1).fill_null(0).to_numpy()[windows.tokens]
+    lacking = arrays.offsets_of(symbols == 0)
+    wanted = np.flatnonzero(lacking[windows.ends] == lacking[windows.ends - windows.widths])
+    first_rows, counts = index.search(_spell(symbols, windows.ends[wanted], windows.widths[wanted]))
+    return np.repeat(wanted, counts), index.locate(arrays.ranges(first_rows, counts))
 
 
 def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,14 +202,16 @@ def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[opens], ends[np.roll(opens, -1)]
 
 
-def _items_found(owners: np.ndarray, phrases: np.ndarray, windows: dict, size: int) -> pa.ListArray:
+def _items_found(owners: np.ndarray, phrases: np.ndarray, windows: _Windows) -> pa.RecordBatch:
+    """Each text's number as ``owner``, with the ``item_id`` of every item that occurs in it."""
     pairs = arrays.distinct(owners << 32 | phrases)
     phrases = pairs & 0xFFFFFFFF
-    uses = windows["uses"][phrases]
-    items = windows["users"][arrays.ranges(arrays.offsets_of(windows["uses"])[phrases], uses)]
+    firsts = windows.user_offsets[phrases]
+    uses = windows.user_offsets[phrases + 1] - firsts
+    items = windows.users[arrays.ranges(firsts, uses)]
     pairs = arrays.distinct(np.repeat(pairs - phrases, uses) | items)
-    item_ids = windows["item_ids"].take(pairs & 0xFFFFFFFF)
-    return arrays.lists_of(np.bincount(pairs >> 32, minlength=size), item_ids)
+    item_ids = windows.item_ids.take(pairs & 0xFFFFFFFF)
+    return pa.record_batch({"owner": pairs >> 32, "item_id": item_ids})
 
 
 def _spans(
