@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ascii_lower, cluttered, frame, odd_rows, sha256
@@ -57,6 +58,16 @@ def test_dropping_leaves_one_unchanged_row_per_text(spark):
     assert set(kept) <= set(rows)
 
 
+def test_which_delivery_of_a_document_stays_does_not_depend_on_their_order(spark):
+    rows = [(1, "same text", source) for source in ("web", "books", None)]
+    kinds = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}
+    forwards, backwards = (
+        drop_exact_duplicates(frame(spark, each, **kinds).coalesce(1)).collect()
+        for each in (rows, rows[::-1])
+    )
+    assert len(forwards) == 1 and forwards == backwards
+
+
 def test_equal_digests_merge_only_if_the_checksum_agrees():
     # The digest is made up for the test, since no real collision is known.
     def run(checksum: int, order: int) -> bytes:

@@ -81,6 +81,7 @@ def keep_chosen(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Apply verdicts ``(document, kept)``, of which each row has one at most.
 
     Rows without a verdict stay. If a repeated document has both verdicts, one of its rows stays.
+    It is chosen by its content, so that a rerun or a repeated task chooses the same.
     """
     totals = verdicts.groupBy("document").agg(
         F.max("kept").alias("once"), F.min("kept").alias("always")
@@ -89,7 +90,10 @@ def keep_chosen(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     marked, verdict = attach(documents, affected)
     kept = marked.where(F.col(verdict).isNull())
     if not affected.where("once").isEmpty():
-        kept = kept.union(marked.where(F.col(verdict)["once"]).dropDuplicates([verdict]))
+        repeats = marked.where(F.col(verdict)["once"]).select(F.struct("*").alias("row"))
+        chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+        by_document = repeats.groupBy(F.col("row")[verdict].alias("verdict"))
+        kept = kept.union(by_document.agg(chosen).select("row.*"))
     return kept.drop(verdict)
 
 
