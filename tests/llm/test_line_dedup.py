@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from tests.llm.support import cluttered, deleted_lines, frame, odd_rows
 from tests.support.tables import assert_same_rows, rows_of
+from wardstar.llm import jobs
 from wardstar.llm.line_dedup import delete_repeated_runs
 from wardstar.llm.suffix_array import suffix_array
 
@@ -58,5 +59,18 @@ def test_odd_rows_stay_and_runs_name_their_origin(spark):
     assert all(row.n_lines == 0 for row in cleaned if row.doc_id in (-1, -2))
 
 
+def test_the_job_deletes_every_later_copy_however_short(spark, tmp_path):
+    texts = ["one\nMenu\ntwo", "three\nMenu\nfour\nthree", "a\nb", "a\nb", "five\na\nb\nsix"]
+    frame(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = jobs.deduplicated_lines(spark, str(tmp_path))
+    assert rows_of(cleaned, "doc_id", "n_deleted", "n_runs", "text") == [
+        (0, 0, 0, "one\nMenu\ntwo"),
+        (1, 2, 2, "three\nfour"),
+        (2, 0, 0, "a\nb"),
+        (3, 2, 1, ""),
+        (4, 2, 1, "five\nsix"),
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert delete_repeated_runs(frame(spark, [])).count() == 0

@@ -97,7 +97,7 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Each text without the runs of lines that it repeats from earlier in the corpus."""
+    """Each text without the runs of lines, however short, that it repeats from earlier on."""
     cleaned = line_dedup.delete_repeated_runs(read_table(spark, source, "documents"))
     n_runs = F.size("runs").cast("long").alias("n_runs")
     return cleaned.select("doc_id", "n_lines", "n_deleted", n_runs, "text")

@@ -21,7 +21,7 @@ _PADDING = " \t\r"
 
 
 @corpus.frees_shuffles
-def repeated_runs(documents: DataFrame, *, min_lines: int = 3, min_chars: int = 100) -> DataFrame:
+def repeated_runs(documents: DataFrame, *, min_lines: int = 1, min_chars: int = 100) -> DataFrame:
     """The runs to delete: ``document``, ``first_line``, ``last_line`` and ``copy_of``.
 
     Lines end at a line feed and are counted from 0. They are compared without outer spaces, tabs
@@ -29,7 +29,8 @@ def repeated_runs(documents: DataFrame, *, min_lines: int = 3, min_chars: int =
     ``min_lines`` lines or ``min_chars`` characters. If such a run occurs more than once, within a
     document or across documents, it is extended for as long as all its occurrences agree, and all
     but the first are deleted. Deletions that overlap are merged into one run, whose ``copy_of`` is
-    the ``doc_id`` in which its beginning first occurs.
+    the ``doc_id`` in which its beginning first occurs. By default one line is enough, so only the
+    first copy of each line stays.
 
     First means by ``doc_id`` and then by line. Null ids come first, and documents that share an id
     are ordered by a hash of their text. Rows that repeat both id and text are one document.
