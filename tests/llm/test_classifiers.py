@@ -47,6 +47,21 @@ def test_toxicity_is_found_in_new_forms_and_at_the_end_of_a_long_text(spark):
     assert physical_plan(kept).count(") ArrowEvalPython") == 1
 
 
+def test_a_rare_insult_counts_beside_thousands_of_more_telling_n_grams(spark):
+    rng = random.Random(4)
+    # These random words stand for common insults, and are made up for the test.
+    common = ["".join(rng.choices("bcfgijlmpqrstuvwxy", k=12)) for _ in range(300)]
+    texts = [f"{prose(rng, 20, 50)} {insult}" for insult in common * 12 + ["zonkhead"] * 8]
+    marks = [1] * len(texts) + [0] * len(texts)
+    texts += [prose(rng, 80, 50) for _ in texts]
+    documents, labels = frame(spark, enumerate(texts)), labels_of(spark, enumerate(marks))
+    model = train_toxicity(documents, labels, "mark")
+
+    unseen = frame(spark, [(1, "w1 w2"), (2, "w1 w2 zonkhead")])
+    scores = dict(rows_of(score_toxicity(unseen, model), "doc_id", "score"))
+    assert len(model.grams) > 10_000 and scores[2] > max(scores[1], 0.5)
+
+
 def test_quality_is_judged_on_the_whole_text(spark):
     rng = random.Random(2)
 

@@ -48,14 +48,13 @@ def train_toxicity(
     *,
     lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8, 9),
     max_rows: int = 20_000,
-    max_features: int = 8192,
     penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of up to ``max_rows`` documents that ``labels`` marks 0 or 1.
 
-    The model has up to ``max_features`` n-grams, those that differ most significantly between the
-    classes. The toxic examples together weigh as much as the clean ones, and ``penalty`` is the
-    weight of the squared coefficients against their summed loss.
+    The model has every n-gram that differs significantly between the classes. The toxic examples
+    together weigh as much as the clean ones, and ``penalty`` is the weight of the squared
+    coefficients against their summed loss.
 
     Null and contradictory labels are ignored. If no n-gram tells the classes apart, as when one is
     missing, every text scores the smoothed share of toxic examples. Without any examples that is a
@@ -65,7 +64,7 @@ def train_toxicity(
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     grams, ratios = np.zeros(0, np.uint32), np.zeros(0)
     if 0 < toxic < total:
-        grams, ratios = _log_count_ratios(examples, lengths, max_features)
+        grams, ratios = _log_count_ratios(examples, lengths)
     if not len(grams):
         return ToxicityModel(lengths, grams, ratios, math.log((toxic + 0.5) / (total - toxic + 1)))
 
@@ -108,9 +107,9 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _log_count_ratios(
-    examples: DataFrame, lengths: tuple[int, ...], max_features: int
+    examples: DataFrame, lengths: tuple[int, ...]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Count each class's texts per n-gram, and return the most telling n-grams and their ratios."""
+    """Count each class's texts per n-gram, and return all significant n-grams and their ratios."""
 
     def tally(pending: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(pending), return_counts=True)
@@ -143,8 +142,8 @@ def _log_count_ratios(
         F.when(seen > 0, seen * F.log(seen / (toxic + clean) / expected)).otherwise(0)
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    best = counts.where(g_statistic > _SIGNIFICANT).orderBy(g_statistic.desc(), "gram")
-    chosen = best.limit(max_features).select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
+    significant = counts.where(g_statistic > _SIGNIFICANT)
+    chosen = significant.select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
     return chosen["gram"].to_numpy().astype(np.uint32), chosen["ratio"].to_numpy()
 
 
