@@ -37,10 +37,10 @@ def test_the_index_locates_every_occurrence(text, width):
     "options",
     [
         {},
-        {"shard_bytes": 900, "benchmark_bytes": 200, "blocks_per_pass": 1},
-        {"shard_bytes": 900, "benchmark_bytes": 30, "blocks_per_pass": 5},
+        {"shard_bytes": 900, "benchmark_bytes": 200},
+        {"shard_bytes": 900, "benchmark_bytes": 30},
     ],
-    ids=["one block", "a block per pass", "several blocks per pass"],
+    ids=["one block", "a few blocks", "many blocks"],
 )
 def test_hits_match_a_sliding_window(spark, options):
     rng = random.Random(1)
@@ -74,6 +74,15 @@ def test_spans_are_cut_out_and_never_cross_documents(spark):
     assert plan.count(") ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_a_benchmark_of_many_blocks_is_never_collected_and_takes_one_pass(spark, monkeypatch):
+    items = [(n, f"question {n} and its answer") for n in range(40)]
+    documents, benchmark = frame(spark, items), benchmark_of(spark, items)
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("rows were collected"))
+    found = find_contamination(documents, benchmark, benchmark_bytes=30)
+    assert rows_of(found, "doc_id", "n_hit") == [(n, 5) for n in range(40)]
+    assert "Join" not in physical_plan(found)
+
+
 @pytest.mark.parametrize("items", [[], [(1, None), (2, "")]])
 def test_a_benchmark_without_words_hits_nothing(spark, items):
     documents = frame(spark, odd_rows()[:5])

@@ -3,29 +3,36 @@
 Each task cuts its documents into shards and indexes the words of one shard at a time. It searches
 backwards for every window of the benchmark, locates the occurrences, and merges those that overlap
 or touch into spans to remove. Words are compared exactly, and no text is shuffled.
+
+Executors prepare the benchmark's windows and store them in the shared folder, a file per block.
+A shard is indexed once, and reads these files one after the other.
 """
 
 import math
 import re
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.llm import arrays, corpus
 from wardstar.llm.corpus import PLAIN_WORD
 from wardstar.llm.fm_index import FMIndex
-from wardstar.storage.scratch import store
+from wardstar.storage.scratch import scratch_folder
 
 _SPAN_FIELDS = ("first_word", "end_word", "first_char", "end_char")
 _SPANS = f"array<struct<{', '.join(f'{field}: long' for field in _SPAN_FIELDS)}>>"
 _FOUND = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
+_BLOCK = (
+    "vocabulary array<string>, tokens array<int>, ends array<int>, widths array<int>,"
+    " user_offsets array<int>, users array<int>, item_ids array<string>"
+)
 # In a shard's index, this symbol ends each document and the words follow it.
 _BOUNDARY = 1
 
@@ -52,7 +59,6 @@ def find_contamination(
     window: int = 10,
     shard_bytes: int = 2**21,
     benchmark_bytes: int = 2**21,
-    blocks_per_pass: int = 8,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``spans`` to every row.
 
@@ -62,29 +68,16 @@ def find_contamination(
     ``item_ids`` are the sorted ids, as strings, of the items that occur. ``spans`` are the maximal
     runs of hit words, in words and in characters, counted from 0 and without their ends.
 
-    The benchmark is cut into blocks of about ``benchmark_bytes``. Up to ``blocks_per_pass`` of them
-    are broadcast and searched in the same index, and a larger benchmark takes several passes over
-    the documents. Null and empty texts have no words. Rows that share an ``item_id`` are one item.
-    An item without an id hits words but is not listed.
+    The benchmark is cut into blocks of about ``benchmark_bytes``, of which a task holds one at a
+    time. They are stored under ``spark.checkpoint.dir``, which PyArrow must be able to open on the
+    executors. Null and empty texts have no words. Rows that share an ``item_id`` are one item. An
+    item without an id hits words but is not listed.
     """
-    if window < 1 or blocks_per_pass < 1:
-        raise ValueError("a window has at least one word, and a pass at least one block")
-    context = documents.sparkSession.sparkContext
-    waiting = (_windows(items, window) for items in _benchmark_blocks(benchmark, benchmark_bytes))
-    found, shared = None, None
-    while blocks := list(islice(waiting, blocks_per_pass)):
-        earlier = corpus.unused_name(documents, "_earlier")
-        rows = documents.withColumn(earlier, F.lit(None).cast(f"struct<{_FOUND}>"))
-        if found is not None:
-            hits = found.where("n_hit > 0")
-            hits = hits.select(corpus.document_key().alias("document"), "item_ids", "spans")
-            rows, earlier = corpus.attach(documents, store(hits.distinct()))
-            shared.destroy()
-        shared = context.broadcast(blocks)
-        found = corpus.with_fields(rows, _search(shared, shard_bytes, F.col(earlier)["spans"]))
-        item_ids = F.array_union("item_ids", F.coalesce(F.col(earlier)["item_ids"], F.array()))
-        found = found.withColumn("item_ids", F.sort_array(F.array_compact(item_ids))).drop(earlier)
-    return found
+    if window < 1:
+        raise ValueError("a window has at least one word")
+    files = _store_windows(benchmark, window, benchmark_bytes)
+    found = corpus.with_fields(documents, _search(files, shard_bytes))
+    return found.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -102,14 +95,32 @@ def remove_spans(found: DataFrame) -> DataFrame:
     return found.withColumn("text", cleaned)
 
 
-def _benchmark_blocks(benchmark: DataFrame, size: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into one or more blocks of about ``size`` bytes."""
+def _store_windows(benchmark: DataFrame, window: int, size: int) -> list[str]:
+    """Deal the distinct items by hash into blocks of about ``size`` bytes, and name their files."""
+
+    def prepare(items: pa.Table) -> pa.Table:
+        fields = _windows(items, window)._asdict()
+        return pa.table({name: arrays.lists_of([len(each)], each) for name, each in fields.items()})
+
     item_id = F.col("item_id").cast("string")
     items = benchmark.select(item_id, F.make_valid_utf8(corpus.text()).alias("text")).distinct()
     total = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 1
-    count = math.ceil(total / size)
-    for block in range(count):
-        yield items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == block).toArrow()
+    block = F.pmod(F.xxhash64(*items.columns), F.lit(math.ceil(total / size)))
+    blocks = items.withColumn("block", block).groupBy("block").applyInArrow(prepare, _BLOCK)
+    folder = f"{scratch_folder(benchmark.sparkSession, 'windows')}/blocks"
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder, compression="snappy")
+    return benchmark.sparkSession.read.schema(_BLOCK).parquet(folder).inputFiles()
+
+
+def _read_windows(files: Sequence[str]) -> Iterable[_Windows]:
+    for file in files:
+        # Hadoop and PyArrow name the same object store differently.
+        filesystem, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", file))
+        with filesystem.open_input_file(path) as opened:
+            rows = pq.ParquetFile(opened).read(use_threads=False)
+        if len(rows):
+            vocabulary, *numbers, item_ids = (rows[name][0].values for name in _Windows._fields)
+            yield _Windows(vocabulary, *(each.to_numpy() for each in numbers), item_ids)
 
 
 def _plain_words(texts: pa.Array) -> arrays.Words:
@@ -144,25 +155,24 @@ def _spell(tokens: np.ndarray, ends: np.ndarray, widths: np.ndarray) -> np.ndarr
     return np.where(back >= -widths[:, None], tokens.take(ends[:, None] + back, mode="clip"), -1)
 
 
-def _search(blocks: Broadcast, shard_bytes: int, earlier_spans: Column) -> Column:
+def _search(files: Sequence[str], shard_bytes: int) -> Column:
     @F.arrow_udf(_FOUND)
-    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        shards = arrays.chunks([pa.record_batch({"text": texts, "earlier": earlier})], shard_bytes)
-        return pa.concat_arrays([_search_shard(shard, blocks.value) for shard in shards])
+    def search(texts: pa.Array) -> pa.Array:
+        shards = arrays.chunks([pa.record_batch({"text": texts})], shard_bytes)
+        return pa.concat_arrays([_search_shard(shard, _read_windows(files)) for shard in shards])
 
     # Marked so that a filter on the result does not make Spark search twice.
-    return search.asNondeterministic()(F.make_valid_utf8(corpus.text()), earlier_spans)
+    return search.asNondeterministic()(F.make_valid_utf8(corpus.text()))
 
 
-def _search_shard(shard: pa.RecordBatch, blocks: Sequence[_Windows]) -> pa.StructArray:
+def _search_shard(shard: pa.RecordBatch, blocks: Iterable[_Windows]) -> pa.StructArray:
     words = _plain_words(shard["text"])
     index = FMIndex(np.insert(words.tokens + _BOUNDARY + 1, np.cumsum(words.lengths), _BOUNDARY))
     origins = arrays.offsets_of(words.lengths + 1)
 
-    earlier = shard["earlier"].flatten()
-    moved = origins[pc.list_parent_indices(shard["earlier"]).to_numpy()]
-    starts, ends = ([earlier.field(name).to_numpy() + moved] for name in ("first_word", "end_word"))
-    items = []
+    nothing = np.zeros(0, np.int64)
+    starts, ends = [nothing], [nothing]
+    items = [pa.record_batch({"owner": nothing, "item_id": pa.array([], pa.string())})]
     for windows in blocks:
         phrases, places = _occurrences(index, words.vocabulary, windows)
         starts.append(places)
