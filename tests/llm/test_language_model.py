@@ -78,6 +78,20 @@ def test_the_model_is_normalised_learns_order_and_ignores_layout(spark):
     assert scores(rows[::-1], 2**20) == found
 
 
+def test_a_trigram_model_learns_what_the_word_before_last_decides(spark):
+    probes = ["a x b", "c x d", "a x d", "c x b", "a x", "a new b", None]
+    rows = list(enumerate(probes)) + [(-n, probes[n % 2]) for n in range(1, 401)]
+    rows += [(-401, "e x f"), (-402, "g x f")]
+    options = SHORT_RUN | {"order": 3, "cell_tokens": 300, "block_bytes": 5000}
+    found = score_documents(frame(spark, rows), F.col("doc_id") < 0, **options)
+    scores = dict(rows_of(found, "doc_id", "score"))
+    chances = [10 ** scores[n] for n in range(len(probes))]
+    assert chances[:2] == pytest.approx([0.5, 0.5], abs=0.02)
+    assert 0 < min(chances) and max(chances[2:]) < 0.005 and sum(chances) <= 1
+    # A text scores the same whichever text precedes it.
+    assert all(scores[-n] == scores[n % 2] for n in range(1, 401))
+
+
 def test_counts_and_base_scores_of_odd_rows(spark):
     rows = odd_rows()
     tokens = [[*spaced_words(text), None] for _, text in rows]
@@ -101,3 +115,9 @@ def test_counts_and_base_scores_of_odd_rows(spark):
 def test_with_nothing_to_learn_from_scores_are_zero(spark, rows):
     found = score_documents(frame(spark, rows), F.lit(False), burn_in=0, samples=1)
     assert rows_of(found, "base_score", "score") == [(0, 0)] * len(rows)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "a b"), (2, None)]])
+def test_with_nothing_to_learn_from_trigram_scores_are_zero(spark, rows):
+    found = score_documents(frame(spark, rows), F.lit(False), order=3, burn_in=0, samples=1)
+    assert rows_of(found, "base_score", "score") == [(0, 0)] * len(rows)

@@ -84,7 +84,7 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's log probability and perplexity under a model of six sevenths of them."""
     documents = read_table(spark, source, "documents")
-    return language_model.score_documents(documents, ~_in_fold(7, 2)).select(
+    return language_model.score_documents(documents, ~_in_fold(7, 2), order=3).select(
         "doc_id",
         (~F.col("learned")).alias("held_out"),
         "n_tokens",

@@ -10,19 +10,23 @@ Neither the model nor the vocabulary is pruned, collected or broadcast. Words ar
 *stripes*, and a word pair lives in the *cell* where the stripe of its context crosses that of its
 word. Even the restaurant of "the" is thus spread over a whole row of cells. In a sweep, the cells
 reseat their pairs, and then the stripes total the tables and reseat the parent.
+
+A trigram model adds a restaurant for each *history* of two words, whose tables are the customers in
+the restaurant of its last word. A triple lives in the cell of its last two words, so a history is
+spread over a row of cells too. Further shards total its tables after each sweep.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardstar.llm import arrays, blocks, corpus, restaurants
@@ -39,10 +43,16 @@ _NUMBERED = (
     " n_known array<long>, base_score array<double>"
 )
 _CELLS = "shard long, pairs binary, once long, twice long"
+_TRIPLE_CELLS = (
+    "block long, pairs binary, triples binary, histories binary, once long, twice long,"
+    " triples_once long, triples_twice long"
+)
+_DRAWN = "block long, drawn binary, tallies array<struct<stripe: long, tally: binary>>"
 _STRIPES = (
     "sweep long, stripe long, seating binary, orders long, parent_tables long,"
     " evidence array<double>"
 )
+_PREDICTED = f"{blocks.ADDRESS}, log10 array<float>"
 _SCORES = (
     "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -61,6 +71,8 @@ class _Sweep:
     strength: float = 1.0
     orders: int = 0
     parent_tables: int = 0
+    history_discount: float = 0.5
+    history_strength: float = 1.0
 
     def rng(self, purpose: str, place: int = 0) -> np.random.Generator:
         """Draws that come out the same in every task and attempt that asks for them."""
@@ -81,6 +93,7 @@ def score_documents(
     documents: DataFrame,
     learn_from: Column,
     *,
+    order: int = 2,
     burn_in: int = 4,
     samples: int = 3,
     seed: int = 0,
@@ -93,7 +106,7 @@ def score_documents(
     row gives ``doc_id``, ``learned``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``score`` (the log10 probability of its text), ``perplexity``, and for
     comparison ``base_score`` from an add-one unigram model. The same rows and seed always give the
-    same scores.
+    same scores. ``order`` is 2 to predict a token from the one before it, or 3 from the two before.
 
     A null or empty text is its end token alone. A null condition counts as false. Repeated rows are
     all learned from and all scored. With nothing to learn from, every token is the one unknown
@@ -101,6 +114,8 @@ def score_documents(
     """
     if burn_in < 0 or samples < 1:
         raise ValueError("need burn_in >= 0 and samples >= 1")
+    if order not in (2, 3):
+        raise ValueError("the order is 2 or 3")
     carried = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(learn_from, F.lit(False)).alias("learned"),
@@ -116,21 +131,17 @@ def score_documents(
             streams = texts.select("block", "carried", "stream", "words")
             numbered = store(blocks.with_answers(streams, words, read, _NUMBERED))
 
-    pairs = blocks.ask(
+    sent = ["context", "word", "earlier"][:order] + ["count"]
+    grams = blocks.ask(
         numbered.select("block", "carried", "stream", "ids"),
-        partial(_ask_for_pairs, stripes),
-        "context array<int>, word array<int>, count array<int>",
+        partial(_ask_for_grams, stripes, order),
+        ", ".join(f"{name} array<int>" for name in sent),
     ).groupBy("shard")
-    cells = store(pairs.applyInArrow(_count_cell, _CELLS))
-    discount = restaurants.estimate_discount(*_totals(cells, "once", "twice"))
-    start = _Sweep(seed, stripes, known, discount, restaurants.estimate_discount(once, twice))
-    sweeps, seatings = zip(*list(_gibbs(cells, start, burn_in + samples))[burn_in:], strict=True)
-
-    served = pairs.cogroup(_to_cells(seatings, stripes).groupBy("shard"))
-    predicted = served.applyInArrow(
-        partial(_predict_cell, sweeps), f"{blocks.ADDRESS}, log10 array<float>"
-    )
-    scores = blocks.with_answers(numbered, store(predicted), partial(_add_up, stripes), _SCORES)
+    parent_discount = restaurants.estimate_discount(once, twice)
+    start = partial(_Sweep, seed, stripes, known, parent_discount=parent_discount)
+    predict = _predict_pairs if order == 2 else _predict_triples
+    predicted = store(predict(grams, start, burn_in, samples))
+    scores = blocks.with_answers(numbered, predicted, partial(_add_up, stripes, order), _SCORES)
     return scores.withColumns(
         {
             "train_tokens": F.lit(train_tokens).cast("long"),
@@ -212,29 +223,45 @@ def _read_numbers(shards: int, base_total: int, block: dict, replies: pa.Table)
     )
 
 
-class _Pairs(NamedTuple):
-    """A block's distinct word pairs by cell and place in the stripes, and each token's pair."""
+class _Grams(NamedTuple):
+    """A block's distinct n-grams by cell and key within it, and each token's n-gram."""
 
     cells: np.ndarray
-    contexts: np.ndarray
-    words: np.ndarray
+    keys: dict[str, np.ndarray]
     of_token: np.ndarray
     lengths: np.ndarray
 
 
-def _block_pairs(block: dict, stripes: int) -> _Pairs:
+def _block_grams(block: dict, stripes: int, order: int) -> _Grams:
     (lengths, tokens), (ids,) = arrays.unpack(block["stream"]), arrays.unpack(block["ids"])
-    contexts, words, of_token = arrays.distinct_pairs(np.roll(tokens, 1), tokens)
+    before, further = np.roll(tokens, 1), {}
+    contexts, words, of_token = arrays.distinct_pairs(before, tokens)
+    if order == 3:
+        # A history never reaches back into the text before.
+        earlier = np.where(before == 0, 0, np.roll(before, 1))
+        pairs, earlier, of_token = arrays.distinct_pairs(of_token, earlier)
+        contexts, words = contexts[pairs], words[pairs]
+        further = {"earlier": ids.astype(np.int32)[earlier]}
     place, stripe = (part.astype(np.int32) for part in np.divmod(ids, stripes))
     cells = stripe[contexts] * stripes + stripe[words]
-    return _Pairs(cells, place[contexts], place[words], of_token, lengths)
+    keys = {"context": place[contexts], "word": place[words], **further}
+    return _Grams(cells, keys, of_token, lengths)
+
 
+def _ask_for_grams(stripes: int, order: int, block: dict) -> tuple[np.ndarray, dict]:
+    grams = _block_grams(block, stripes, order)
+    learned = grams.of_token[_learned(block["carried"], grams.lengths)]
+    counts = np.bincount(learned, minlength=len(grams.cells)).astype(np.int32)
+    return grams.cells, grams.keys | {"count": counts}
 
-def _ask_for_pairs(stripes: int, block: dict) -> tuple[np.ndarray, dict]:
-    pairs = _block_pairs(block, stripes)
-    learned = pairs.of_token[_learned(block["carried"], pairs.lengths)]
-    counts = np.bincount(learned, minlength=len(pairs.cells)).astype(np.int32)
-    return pairs.cells, {"context": pairs.contexts, "word": pairs.words, "count": counts}
+
+def _predict_pairs(pairs: GroupedData, start: Callable, burn_in: int, samples: int) -> DataFrame:
+    """Answer the blocks' pairs from a bigram model."""
+    cells = store(pairs.applyInArrow(_count_cell, _CELLS))
+    first = start(restaurants.estimate_discount(*_totals(cells, "once", "twice")))
+    sweeps, seatings = zip(*list(_gibbs(cells, first, burn_in + samples))[burn_in:], strict=True)
+    served = pairs.cogroup(_to_cells(seatings, first.stripes).groupBy("shard"))
+    return served.applyInArrow(partial(_predict_cell, sweeps), _PREDICTED)
 
 
 def _cell_pairs(messages: pa.Table) -> tuple[np.ndarray, ...]:
@@ -247,16 +274,20 @@ def _cell_pairs(messages: pa.Table) -> tuple[np.ndarray, ...]:
 def _count_cell(messages: pa.Table) -> pa.Table:
     """Keep the repeated pairs. The others always sit alone, so their totals are enough."""
     contexts, words, counts, _ = _cell_pairs(messages)
+    totals = {"once": [(counts == 1).sum()], "twice": [(counts == 2).sum()]}
+    pairs = _pack_pairs(contexts, words, counts)
+    return pa.table({"shard": messages["shard"][:1], "pairs": [pairs], **totals})
+
+
+def _pack_pairs(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> bytes:
     lone, repeated = counts == 1, counts > 1
-    pairs = arrays.pack(
+    return arrays.pack(
         contexts[repeated],
         words[repeated],
         counts[repeated],
         np.bincount(contexts[lone]),
         np.bincount(words[lone]),
     )
-    totals = {"once": [lone.sum()], "twice": [(counts == 2).sum()]}
-    return pa.table({"shard": messages["shard"][:1], "pairs": [pairs], **totals})
 
 
 def _gibbs(cells: DataFrame, sweep: _Sweep, count: int) -> Iterator[tuple[_Sweep, DataFrame]]:
@@ -265,21 +296,27 @@ def _gibbs(cells: DataFrame, sweep: _Sweep, count: int) -> Iterator[tuple[_Sweep
     by_cell = cells.select("shard", "pairs").groupBy("shard")
     seated = by_cell.applyInArrow(lambda cell: _reseat_cell(sweep, cell, None), tallies)
     for _ in range(count + 1):
-        seating = store(seated.groupBy("stripe").applyInArrow(_parent_reseater(sweep), _STRIPES))
-        totals = seating.drop("seating").toArrow().sort_by("stripe")
-        evidence = np.sum(totals["evidence"].to_pylist(), axis=0)
-        sweep = replace(
-            sweep,
-            number=sweep.number + 1,
-            strength=restaurants.draw_strength(evidence, sweep.rng("strength")),
-            orders=sum(totals["orders"].to_pylist()),
-            parent_tables=sum(totals["parent_tables"].to_pylist()),
-        )
+        sweep, seating = _end_sweep(sweep, seated)
         yield sweep, seating
         served = by_cell.cogroup(_to_cells([seating], sweep.stripes).groupBy("shard"))
         seated = served.applyInArrow(partial(_reseat_cell, sweep), tallies)
 
 
+def _end_sweep(sweep: _Sweep, tallies: DataFrame) -> tuple[_Sweep, DataFrame]:
+    """Total the cells' tallies, reseat the parent and draw the contexts' strength."""
+    seating = store(tallies.groupBy("stripe").applyInArrow(_parent_reseater(sweep), _STRIPES))
+    totals = seating.drop("seating").toArrow().sort_by("stripe")
+    evidence = np.sum(totals["evidence"].to_pylist(), axis=0)
+    ended = replace(
+        sweep,
+        number=sweep.number + 1,
+        strength=restaurants.draw_strength(evidence, sweep.rng("strength")),
+        orders=sum(totals["orders"].to_pylist()),
+        parent_tables=sum(totals["parent_tables"].to_pylist()),
+    )
+    return ended, seating
+
+
 def _to_cells(seatings: Sequence[DataFrame], stripes: int) -> DataFrame:
     """Send each stripe's seating to the cells of its row and of its column."""
     stripe, others = F.col("stripe"), F.sequence(F.lit(0), F.lit(stripes - 1))
@@ -333,18 +370,47 @@ def _parent_predictive(sweep: _Sweep, seating: _Seating) -> np.ndarray:
     )
 
 
+def _pair_predictive(
+    sweep: _Sweep,
+    seatings: pa.Table,
+    cell: int,
+    contexts: np.ndarray,
+    words: np.ndarray,
+    customers: np.ndarray,
+    tables: np.ndarray,
+) -> np.ndarray:
+    own, dishes = (_seating_of(seatings, sweep, each) for each in divmod(cell, sweep.stripes))
+    return restaurants.predictive(
+        customers,
+        tables,
+        own.customers.take(contexts, mode="clip"),
+        own.tables.take(contexts, mode="clip"),
+        sweep.discount,
+        sweep.strength,
+        _parent_predictive(sweep, dishes).take(words, mode="clip"),
+    )
+
+
 def _reseat_cell(sweep: _Sweep, cells: pa.Table, seatings: pa.Table | None) -> pa.Table:
-    """Tally a cell's customers and tables by context, and its tables by word."""
     cell = first_row(cells)
-    contexts, words, counts, lone_by_context, lone_by_word = arrays.unpack(cell["pairs"])
+    pairs = arrays.unpack(cell["pairs"])
+    contexts, words, counts = pairs[:3]
     tables = np.ones_like(counts)
     if seatings is not None:
         tables = _draw_cell(sweep, seatings, cell["shard"], contexts, words, counts)
+    return _tally_cell(divmod(cell["shard"], sweep.stripes), pairs, counts, tables)
+
+
+def _tally_cell(
+    stripes: tuple[int, int], pairs: Sequence[np.ndarray], counts: np.ndarray, tables: np.ndarray
+) -> pa.Table:
+    """Tally a cell's customers and tables by context, and its tables by word."""
+    contexts, words, _, lone_by_context, lone_by_word = pairs
     nothing = np.zeros(0, np.int64)
     by_context = (_add(lone_by_context, arrays.sums_by(contexts, n)) for n in (counts, tables))
     by_word = _add(lone_by_word, arrays.sums_by(words, tables))
     tallies = [arrays.pack(*by_context, nothing), arrays.pack(nothing, nothing, by_word)]
-    return pa.table({"stripe": list(divmod(cell["shard"], sweep.stripes)), "tally": tallies})
+    return pa.table({"stripe": list(stripes), "tally": tallies})
 
 
 def _add(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -396,29 +462,221 @@ def _predict_cell(sweeps: Sequence[_Sweep], messages: pa.Table, seatings: pa.Tab
         tables[repeated] = _draw_cell(
             before, seatings, cell, contexts[repeated], words[repeated], counts[repeated]
         )
-        own, dishes = (_seating_of(seatings, sweep, each) for each in divmod(cell, sweep.stripes))
+        total += _pair_predictive(sweep, seatings, cell, contexts, words, counts, tables)
+    return answer(messages, log10=np.log10(total / (len(sweeps) - 1)).astype(np.float32)[asked])
+
+
+class _Triples(NamedTuple):
+    """A cell's distinct triples, each with the number of its ``pair`` and of its ``history``."""
+
+    pairs: tuple[np.ndarray, ...]
+    histories: tuple[np.ndarray, ...]
+    pair: np.ndarray
+    history: np.ndarray
+    counts: np.ndarray
+    asked: np.ndarray
+
+
+def _cell_triples(messages: pa.Table) -> _Triples:
+    *pairs, asked = _cell_pairs(messages)
+    pair, earlier, asked = arrays.distinct_pairs(asked, received(messages, "earlier").to_numpy())
+    *histories, history = arrays.distinct_pairs(pairs[0][pair], earlier)
+    counts = arrays.sums_by(asked, received(messages, "count").to_numpy())
+    return _Triples(tuple(pairs), tuple(histories), pair, history, counts, asked)
+
+
+def _predict_triples(grams: GroupedData, start: Callable, burn_in: int, samples: int) -> DataFrame:
+    """Answer the blocks' triples from a trigram model.
+
+    Cells ask for the totals of their histories as blocks do, so here a cell's number is ``block``.
+    """
+    with stored_briefly(grams.applyInArrow(_count_triples, _TRIPLE_CELLS)) as counted:
+        rare = _totals(counted, "once", "twice", "triples_once", "triples_twice")
+        sweep = start(
+            restaurants.estimate_discount(*rare[:2]),
+            history_discount=restaurants.estimate_discount(*rare[2:]),
+        )
+        initial = _total_histories(counted.select("block", "histories"), sweep)
+        kept = counted.select("block", "pairs", "triples", "histories")
+        narrow = partial(_keep_open_histories, sweep.stripes)
+        cells = store(blocks.with_answers(kept, initial, narrow, kept.schema.toDDL()))
+    settled = _history_evidence(initial)
+
+    sweeps, needed, by_cell = [], [initial], cells.groupBy("block")
+    seated = by_cell.applyInArrow(lambda cell: _reseat_triples(sweep, cell, None), _DRAWN)
+    for number in range(burn_in + samples + 1):
+        drawn = store(seated)
+        sweep, seating = _end_sweep(sweep, drawn.select(F.inline("tallies")))
+        drawn = drawn.select("block", "drawn", F.lit(number).alias("sweep"))
+        state = cells.join(drawn.hint("merge"), "block")
+        totals = _total_histories(state.drop("pairs"), sweep)
+        evidence, rng = settled + _history_evidence(totals), sweep.rng("history strength")
+        sweep = replace(sweep, history_strength=restaurants.draw_strength(evidence, rng))
+        seating = _to_cells([seating], sweep.stripes).withColumnRenamed("shard", "block")
+        if number > burn_in:
+            sweeps.append(sweep)
+            needed += [seating, totals, drawn]
+        served = state.groupBy("block").cogroup(_by_cell([seating, totals]))
+        seated = served.applyInArrow(partial(_reseat_triples, sweep), _DRAWN)
+    served = grams.cogroup(_by_cell(needed))
+    return served.applyInArrow(partial(_answer_triples, sweeps), _PREDICTED)
+
+
+def _by_cell(tables: Sequence[DataFrame]) -> GroupedData:
+    """Group rows of several kinds together. :func:`_rows_with` tells them apart again."""
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+    return rows.drop("evidence").groupBy("block")
+
+
+def _rows_with(rows: pa.Table, column: str, sweep: int) -> pa.Table:
+    return rows.filter(pc.and_(pc.is_valid(rows[column]), pc.equal(rows["sweep"], sweep)))
+
+
+def _count_triples(messages: pa.Table) -> pa.Table:
+    """Keep the repeated pairs and triples, and each history's customers and dishes in this cell."""
+    pairs, histories, pair, history, counts, _ = _cell_triples(messages)
+    dishes, repeated, kept = arrays.sums_by(pair, counts > 0), counts > 1, pairs[2] > 1
+    among_kept = arrays.offsets_of(kept)[pair[repeated]]
+    by_history = (arrays.sums_by(history, each) for each in (counts, counts > 0))
+    row = {
+        "block": messages["shard"][0].as_py(),
+        "pairs": _pack_pairs(*pairs),
+        "triples": arrays.pack(among_kept, history[repeated], counts[repeated], dishes[kept]),
+        "histories": arrays.pack(*histories, *by_history),
+        "once": (dishes == 1).sum(),
+        "twice": (dishes == 2).sum(),
+        "triples_once": (counts == 1).sum(),
+        "triples_twice": (counts == 2).sum(),
+    }
+    return pa.Table.from_pylist([row])
+
+
+def _history_shards(
+    stripes: int, cell: int, contexts: np.ndarray, earlier: np.ndarray
+) -> np.ndarray:
+    return cell - cell % stripes + (contexts + earlier) % stripes
+
+
+def _total_histories(cells: DataFrame, sweep: _Sweep) -> DataFrame:
+    """Answer each cell's histories with their ``customers`` and ``tables`` in all cells."""
+
+    def questions(cell: dict) -> tuple[np.ndarray, dict]:
+        contexts, earlier, customers, tables = arrays.unpack(cell["histories"])
+        if "drawn" in cell:
+            history, drawn = arrays.unpack(cell["triples"])[1], arrays.unpack(cell["drawn"])[0]
+            tables += arrays.sums_by(history, drawn - 1, len(tables))
+        keys = {"context": contexts.astype(np.int32), "earlier": earlier.astype(np.int32)}
+        shards = _history_shards(sweep.stripes, cell["block"], contexts, earlier)
+        return shards, keys | {"customers": customers, "tables": tables}
+
+    def total(messages: pa.Table) -> pa.Table:
+        contexts, earlier, *counts = (
+            received(messages, name).to_numpy()
+            for name in ("context", "earlier", "customers", "tables")
+        )
+        asked = arrays.distinct_pairs(contexts, earlier)[2]
+        customers, tables = (arrays.sums_by(asked, each) for each in counts)
+        replies = answer(messages, customers=customers[asked], tables=tables[asked])
+        # Histories without a repeated dish are sent only at the start, and give evidence then.
+        chosen = (customers == tables) | (sweep.number >= 0)
+        evidence = restaurants.strength_evidence(
+            customers[chosen], tables[chosen], sweep.history_discount
+        )
+        return replies.append_column("evidence", pa.array([evidence] + [None] * (len(replies) - 1)))
+
+    counts = "customers array<long>, tables array<long>"
+    asked = blocks.ask(cells, questions, f"context array<int>, earlier array<int>, {counts}")
+    replied = f"{blocks.ADDRESS}, {counts}, evidence array<double>"
+    totals = store(asked.groupBy("shard").applyInArrow(total, replied))
+    return totals.withColumn("sweep", F.lit(sweep.number))
+
+
+def _history_evidence(totals: DataFrame) -> np.ndarray:
+    by_shard = totals.select("shard", "evidence").dropna().toArrow().sort_by("shard")
+    return np.sum(by_shard["evidence"].to_pylist(), axis=0)
+
+
+def _keep_open_histories(stripes: int, cell: dict, replies: pa.Table) -> pa.Table:
+    """Only a history with a repeated dish, in whichever cell, can change its number of tables."""
+    histories = arrays.unpack(cell["histories"])
+    shards = _history_shards(stripes, cell["block"], *histories[:2])
+    is_open = answered(replies, "customers", shards) > answered(replies, "tables", shards)
+    pair, history, *counts = arrays.unpack(cell["triples"])
+    kept = {
+        "triples": arrays.pack(pair, arrays.offsets_of(is_open)[history], *counts),
+        "histories": arrays.pack(*(each[is_open] for each in histories)),
+    }
+    return pa.Table.from_pylist([cell | kept])
+
+
+def _reseat_triples(sweep: _Sweep, cells: pa.Table, served: pa.Table | None) -> pa.Table:
+    """Draw the tables of a cell's repeated triples, and seat them as customers of its pairs."""
+    if not len(cells):
+        return pa.table({})
+    row = first_row(cells)
+    cell, pairs = row["block"], arrays.unpack(row["pairs"])
+    stripes, (contexts, words) = divmod(cell, sweep.stripes), pairs[:2]
+    pair, history, counts, customers = arrays.unpack(row["triples"])
+    drawn, tables = np.ones_like(counts), np.ones_like(customers)
+    if served is not None:
+        seatings, totals = (_rows_with(served, n, sweep.number) for n in ("seating", "tables"))
+        shards = _history_shards(sweep.stripes, cell, *arrays.unpack(row["histories"])[:2])
+        rng, discount = sweep.rng("triples", cell), sweep.history_discount
+        all_tables = answered(totals, "tables", shards)
+        openness = restaurants.draw_openness(all_tables, discount, sweep.history_strength, rng)
+        # As with the parent, a pair's probability is drawn around its predictive one.
+        before = arrays.unpack(row["drawn"])[1:]
+        expected = _pair_predictive(sweep, seatings, cell, contexts, words, *before)
+        weight = sweep.strength + _seating_of(seatings, sweep, stripes[0]).customers[contexts]
+        chances = rng.beta(expected * weight, (1 - expected) * weight)
+        drawn = restaurants.draw_tables(counts, openness[history] * chances[pair], discount, rng)
+        customers += arrays.sums_by(pair, drawn - 1, len(customers))
+        tables = _draw_cell(sweep, seatings, cell, contexts, words, customers)
+    tallies = _tally_cell(stripes, pairs, customers, tables).to_pylist()
+    packed = arrays.pack(drawn, customers, tables)
+    return pa.table({"block": [cell], "drawn": [packed], "tallies": [tallies]})
+
+
+def _answer_triples(sweeps: Sequence[_Sweep], messages: pa.Table, served: pa.Table) -> pa.Table:
+    """Answer each triple with its predictive probability, averaged over the sweeps."""
+    if not len(messages):
+        return pa.table({})
+    cell = messages["shard"][0].as_py()
+    pairs, histories, pair, history, counts, asked = _cell_triples(messages)
+    shards = _history_shards(sweeps[0].stripes, cell, *histories)
+    initial = _rows_with(served, "tables", -1)
+    all_customers, all_tables = (answered(initial, n, shards) for n in ("customers", "tables"))
+    is_open, kept, repeated = all_customers > all_tables, pairs[2] > 1, counts > 1
+    drawn, customers, tables = (np.minimum(each, 1) for each in (counts, pairs[2], pairs[2]))
+    total = np.zeros(len(counts))
+    for sweep in sweeps:
+        seatings, totals, own = (
+            _rows_with(served, name, sweep.number) for name in ("seating", "tables", "drawn")
+        )
+        drawn[repeated], customers[kept], tables[kept] = arrays.unpack(own["drawn"][0].as_py())
+        all_tables[is_open] = answered(totals, "tables", shards[is_open])
         total += restaurants.predictive(
             counts,
-            tables,
-            own.customers.take(contexts, mode="clip"),
-            own.tables.take(contexts, mode="clip"),
-            sweep.discount,
-            sweep.strength,
-            _parent_predictive(sweep, dishes).take(words, mode="clip"),
+            drawn,
+            all_customers[history],
+            all_tables[history],
+            sweep.history_discount,
+            sweep.history_strength,
+            _pair_predictive(sweep, seatings, cell, *pairs[:2], customers, tables)[pair],
         )
-    return answer(messages, log10=np.log10(total / (len(sweeps) - 1)).astype(np.float32)[asked])
+    return answer(messages, log10=np.log10(total / len(sweeps)).astype(np.float32)[asked])
 
 
-def _add_up(stripes: int, block: dict, replies: pa.Table) -> pa.Table:
-    pairs = _block_pairs(block, stripes)
-    by_token = answered(replies, "log10", pairs.cells)[pairs.of_token].astype(np.float64)
+def _add_up(stripes: int, order: int, block: dict, replies: pa.Table) -> pa.Table:
+    grams = _block_grams(block, stripes, order)
+    by_token = answered(replies, "log10", grams.cells)[grams.of_token].astype(np.float64)
     return pa.table(
         {
             "doc_id": block["carried"].field("doc_id"),
             "learned": block["carried"].field("learned"),
-            "n_tokens": pairs.lengths,
+            "n_tokens": grams.lengths,
             "n_known": block["n_known"],
             "base_score": block["base_score"],
-            "score": np.add.reduceat(by_token, arrays.offsets_of(pairs.lengths)[:-1]),
+            "score": np.add.reduceat(by_token, arrays.offsets_of(grams.lengths)[:-1]),
         }
     )
