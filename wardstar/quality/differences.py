@@ -1,37 +1,57 @@
 """What changed between two stars: two editions of the warehouse, or two sets of parameters."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions import times
 from wardstar.functions.numbers import or_zero
-from wardstar.operators.joins import union_all
+from wardstar.operators.joins import hint_if_small, union_all
+from wardstar.operators.time_sets import each_minute, hour_of, minute_bit, minute_of
+from wardstar.session import concurrently
 from wardstar.star.builder import Star
-from wardstar.star.facts import with_careunit, with_date_roles
+from wardstar.star.dimensions import DATE_TIMES
+from wardstar.star.facts import dates_of, with_careunit, with_date_roles
 from wardstar.star.model import AUDIT_TIME, DATES, FACTS, LOAD_TIME, PROVIDERS, TABLES, Table
+from wardstar.storage.scratch import store
 
 # What people know a row by, where that isn't its primary key.
 BUSINESS_KEYS = {DATES: "full_date", PROVIDERS: "careunit", FACTS: "ENCOUNTER_NUM"}
 _SURROGATE_KEYS = ("date_id", "provider_cd", "PROVIDER_ID", "START_DATE", "END_DATE")
 
+# How often a row occurs in the old and in the new table.
+_SIDES = ("_old", "_new")
+# A task holds this many facts in memory while it pairs them.
+_TASK_ROWS = 500_000
 
-def row_differences(before: DataFrame, after: DataFrame, *by: Column) -> DataFrame:
+
+def row_differences(before: DataFrame, after: DataFrame, *by: Column | str) -> DataFrame:
     """The sizes of two tables or their groups, and the rows that only one has, counting repeats."""
-    old, new = F.col("_old"), F.col("_new")
+    return _figures(_tallied(_stacked(before, after)), *by)
+
+
+def _stacked(before: DataFrame, after: DataFrame) -> DataFrame:
+    return union_all([before.withColumn("_old", F.lit(1)), after.withColumn("_new", F.lit(1))])
+
+
+def _tallied(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number on either side."""
+    totals = (or_zero(F.sum(side)).alias(side) for side in _SIDES)
+    return rows.groupBy(*rows.drop(*_SIDES).columns).agg(*totals)
+
+
+def _figures(tallies: DataFrame, *by: Column | str) -> DataFrame:
+    old, new = map(F.col, _SIDES)
     figures = {
         "rows_before": old,
         "rows_after": new,
         "rows_removed": F.greatest(old - new, F.lit(0)),
         "rows_added": F.greatest(new - old, F.lit(0)),
     }
-    return (
-        union_all([before.withColumn("_old", F.lit(1)), after.withColumn("_new", F.lit(1))])
-        .groupBy(*before.columns)
-        .agg(F.count(old).alias("_old"), F.count(new).alias("_new"))
-        .groupBy(*by)
-        .agg(*(or_zero(F.sum(figure)).alias(name) for name, figure in figures.items()))
-    )
+    totals = (or_zero(F.sum(figure)).alias(name) for name, figure in figures.items())
+    return tallies.groupBy(*by).agg(*totals)
 
 
 def star_differences(before: Star, after: Star, tables: Sequence[Table] = TABLES) -> DataFrame:
@@ -57,20 +77,93 @@ def differences_by_key(old: Star, new: Star, tables: Sequence[Table] = TABLES) -
     Audit times and surrogate keys are ignored. A fact is compared by the unit and the times to
     which its keys lead in its own star.
     """
+    columns = ["table_name", "key_text", "old_rows", "new_rows", "lost_rows", "gained_rows"]
 
-    def content(star: Star, table: Table) -> DataFrame:
+    def differences(table: Table) -> DataFrame:
+        key = BUSINESS_KEYS.get(table, table.primary_key)
         if table is FACTS:
-            placed = with_careunit(star.facts(), star.dimension(PROVIDERS))
-            rows = with_date_roles(placed, star.dimension(DATES))
+            found = _fact_differences(old, new)
         else:
-            rows = star.dimension(table)
-        audit = [field.name for field in table.fields if field.type == AUDIT_TIME]
-        return rows.drop(*_SURROGATE_KEYS, *audit)
-
-    def differences(table: Table) -> DataFrame:
-        key = F.col(BUSINESS_KEYS.get(table, table.primary_key)).cast("string")
-        found = row_differences(content(old, table), content(new, table), key)
+            ignored = [*_SURROGATE_KEYS, *_audit_times(table)]
+            sides = [star.dimension(table).drop(*ignored) for star in (old, new)]
+            found = row_differences(*(_unpaired_dates(*sides) if table is DATES else sides), key)
+        found = found.withColumn(key, F.col(key).cast("string"))
         return found.where("rows_removed + rows_added > 0").select(F.lit(table.name), "*")
 
-    columns = ["table_name", "key_text", "old_rows", "new_rows", "lost_rows", "gained_rows"]
-    return union_all(differences(table).toDF(*columns) for table in tables)
+    found = concurrently(old.dimension(PROVIDERS).sparkSession, differences, tables)
+    return union_all(found[table].toDF(*columns) for table in tables)
+
+
+def _audit_times(table: Table) -> list[str]:
+    return [field.name for field in table.fields if field.type == AUDIT_TIME]
+
+
+def _unpaired_dates(before: DataFrame, after: DataFrame) -> list[DataFrame]:
+    """Two date dimensions without the times whose rows occur exactly once in each.
+
+    Restated relative to their own minute, which loses nothing, the rows of an hour are usually all
+    alike. They then cross the shuffle as one row, with a mask of minutes for each side. A mask
+    can't tell which of its rows is repeated, so one with a repeat keeps them all.
+    """
+    time, minute = F.col("full_date"), minute_of("second")
+    # Comparing two times costs far less than subtracting them.
+    no_time = F.expr("INTERVAL 0 SECONDS")
+    relative = {
+        name: F.when(F.col(name) == time, no_time).otherwise(F.col(name) - time)
+        for name in DATE_TIMES
+    }
+    relative |= {"daka": F.col("daka").cast("bigint") - minute, "hour": hour_of("second")}
+    masks = (F.bit_or(F.col(side) * minute_bit("second")).alias(side) for side in _SIDES)
+    old, new = map(or_zero, _SIDES)
+    repeats = F.col("rows") > F.bit_count(old) + F.bit_count(new)
+    hours = (
+        _stacked(before, after)
+        .withColumn("elapsed", times.since_origin(time))
+        .withColumn("second", F.col("elapsed").cast("bigint"))
+        .withColumn("fraction", F.col("elapsed") - F.col("second").cast("interval second"))
+        .withColumns(relative)
+        .groupBy(*before.columns, "hour", "fraction")
+        .agg(*masks, F.count("*").alias("rows"))
+        .withColumn("minutes", F.when(repeats, old.bitwiseOR(new)).otherwise(old.bitwiseXOR(new)))
+        .where("minutes != 0")
+    )
+    restored = (times.from_seconds("second") + F.col("fraction")).alias("unpaired")
+    unpaired = hint_if_small(store(each_minute(hours).select(restored)))
+    return [
+        rows.join(unpaired, time == F.col("unpaired"), "left_semi").union(rows.where(time.isNull()))
+        for rows in (before, after)
+    ]
+
+
+def _keys_agree(old: Star, new: Star) -> bool:
+    """Whether the dimensions show that no key leads to another unit or time in the other star."""
+    units = union_all(star.dimension(PROVIDERS)["provider_cd", "careunit"] for star in (old, new))
+    dates = union_all(star.dimension(DATES) for star in (old, new))
+    doubtful = [
+        units.distinct().groupBy("provider_cd").count().where("count > 1"),
+        dates.where(~F.col("date_id").eqNullSafe(times.date_key("full_date"))),
+    ]
+    return not union_all(doubtful).count()
+
+
+def _fact_differences(old: Star, new: Star) -> DataFrame:
+    """The :func:`row_differences` of the stays whose facts may differ in content.
+
+    Where keys mean the same in both stars, facts that are stored alike have the same unit and
+    times. They pair off first, so that only the others are carried through the joins.
+    """
+    key = BUSINESS_KEYS[FACTS]
+    facts = _stacked(*(star.facts().drop(*_audit_times(FACTS)) for star in (old, new)))
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    tallies = _tallied(facts.repartition(max(math.ceil(facts.count() / _TASK_ROWS), cores), key))
+    unpaired = store(tallies.where("_old != _new") if _keys_agree(old, new) else tallies)
+
+    def content(side: str) -> DataFrame:
+        star, other = (old, "_new") if side == "_old" else (new, "_old")
+        rows = unpaired.where(F.col(side) > 0).drop(other)
+        placed = with_careunit(rows, star.dimension(PROVIDERS))
+        return with_date_roles(placed, dates_of(rows, star.dimension(DATES))).drop(*_SURROGATE_KEYS)
+
+    followed = union_all(concurrently(facts.sparkSession, content, _SIDES).values())
+    changes = _figures(_tallied(followed.repartition(key)), key).drop("rows_before", "rows_after")
+    return _tallied(facts.select(key, *_SIDES)).join(changes, key)
