@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstar.config import RED_CELLS
 from wardstar.operators.counts import row_counts
 from wardstar.operators.joins import broadcast_if_small, union_all
-from wardstar.plans.warehouse import Warehouse, write_edition
+from wardstar.plans.warehouse import Part, Warehouse, write_edition
 from wardstar.reports.usage import concept_code
 from wardstar.session import concurrently
 from wardstar.star import model
@@ -57,10 +57,14 @@ class StagedStar:
         return union_all(stored.quarantined() for stored in self._stores(table))
 
     def copy_to(self, location: str, sieve: Sieve) -> "StagedStar":
-        """Store the rows that pass the sieve, accepted or not, in the same layout elsewhere."""
+        """Store the rows that pass the sieve, accepted or not, in the same layout elsewhere.
+
+        Whatever loses no row is copied whole.
+        """
 
         def copy_table(copy: Version, stored: CheckedTable) -> None:
-            stored.copy_to(f"{copy.path}/{stored.table.name}", partial(sieve, stored.table))
+            keep = partial(sieve, stored.table) if stored.table in PATIENT_COLUMNS else None
+            stored.copy_to(f"{copy.path}/{stored.table.name}", keep)
 
         for place, run in self._runs.items():
             copies = Versions(self.spark, f"{location}/{place}")
@@ -122,13 +126,12 @@ def erase_patients(
         staged.quarantined(model.ADMISSIONS),
     ]
     sieve = _without(requests, union_all(admissions))
-    dimensions = {table: sieve(table, published.dimension(table)) for table in model.DIMENSIONS}
-    facts = {load: sieve(model.FACTS, published.facts(load)) for load in model.LOADS}
-    _require_parents(union_all(facts.values()), dimensions)
-    concept_code(dimensions[model.CONCEPTS], product)
+    parts, whole = _remaining_parts(published, sieve)
+    _require_parents(sieve(model.FACTS, published.facts()), parts)
+    concept_code(parts[model.CONCEPTS], product)
 
     moved = staged.copy_to(staging.location, sieve)
-    erased = write_edition(spark, warehouse, "erasure", dimensions | facts, {}, product)
+    erased = write_edition(spark, warehouse, "erasure", parts, {}, product, whole)
     moved.register(staging)
     return erased
 
@@ -149,7 +152,23 @@ def _without(requests: DataFrame, admissions: DataFrame) -> Sieve:
     return sieve
 
 
-def _require_parents(facts: DataFrame, dimensions: dict[Table, DataFrame]) -> None:
+def _remaining_parts(
+    published: Warehouse, sieve: Sieve
+) -> tuple[dict[Part, DataFrame], list[Part]]:
+    """What stays of each published part, and the parts that stay whole."""
+    stored = {table: published.dimension(table) for table in model.DIMENSIONS}
+    stored |= {load: published.facts(load) for load in model.LOADS}
+
+    def remaining(part: Part) -> DataFrame:
+        table, rows = model.FACTS if part in model.LOADS else part, stored[part]
+        kept = sieve(table, rows)
+        return kept if table in PATIENT_COLUMNS and kept.count() < rows.count() else rows
+
+    parts = concurrently(published.spark, remaining, stored)
+    return parts, [part for part, rows in parts.items() if rows is stored[part]]
+
+
+def _require_parents(facts: DataFrame, dimensions: dict[Part, DataFrame]) -> None:
     parents = {field.references for field in model.FACTS.foreign_keys}
     orphans = {
         f"the keys to {parent.name}": orphan_keys(facts, model.FACTS, parent, dimensions[parent])
