@@ -200,6 +200,26 @@ def test_planted_disease_patterns_are_recovered(spark):
     assert np.allclose(learned.typicality.sum(), 1)
 
 
+def test_fitting_in_blocks_gives_the_weights_of_fitting_by_joins(spark):
+    dice = random.Random(4)
+    rows = [(stay, code) for stay in [None, *range(60)] for code in dice.sample("abcdef", 3)]
+    coded = spark.createDataFrame(rows, "hadm_id long, diagnosis_cd string")
+    patterns = {"a": "abc", "d": "cde", phenotypes.BACKGROUND: "abcdef"}
+    members = spark.createDataFrame(
+        [(code, name, dice.uniform(0.1, 1)) for name, codes in patterns.items() for code in codes],
+        "diagnosis_cd string, phenotype string, weight double",
+    )
+
+    def weights(fitted) -> dict:
+        found = fitted[0].collect()
+        assert not fitted[1]
+        return {(row.hadm_id, row.diagnosis_cd, row.phenotype): row.weight for row in found}
+
+    in_blocks = phenotypes.phenotype_blocks.fit(coded, members, 0, 2, block_rows=70)
+    by_joins = phenotypes._fit_by_joins(coded, members, 0, 2)
+    assert weights(in_blocks) == pytest.approx(weights(by_joins), rel=1e-9)
+
+
 def test_demand_forecast_follows_the_season_into_a_held_out_year(spark):
     dice = random.Random(3)
     truth = {month: 200 * (1 + 0.4 * math.cos(month * math.pi / 6)) for month in range(60)}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import or_zero
 from wardstar.functions.text import diagnosis_code
+from wardstar.models import phenotype_blocks
 from wardstar.operators.components import both_directions, connected_components
 from wardstar.operators.joins import broadcast_if_small, broadcaster, lookup, spread, union_all
 from wardstar.operators.pairs import cooccurrences
@@ -32,6 +33,9 @@ MIN_SHARED_STAYS = 5
 MIN_JACCARD_PERCENT = 5
 MIN_LIFT = 3
 
+# A model with more pairs of diagnosis and phenotype than this is joined instead of broadcast.
+BROADCAST_MEMBERS = 500_000
+
 
 def _seed_memberships(coded: DataFrame) -> DataFrame:
     """The patterns that each diagnosis may belong to, with a first ``weight`` for each.
@@ -63,22 +67,31 @@ def attribute_diagnoses(
     A pattern is named by the code of one of its diagnoses. Fitting ends once a step moves no stay's
     share of any phenotype by more than ``tolerance``, or with a warning after ``max_steps``.
     """
-    coded = materialize(stay_diagnoses(diagnoses_icd))
-    in_patterns = coded.join(broadcast_if_small(_seed_memberships(coded)), "diagnosis_cd")
-    in_background = coded.withColumns(
-        {"phenotype": F.lit(BACKGROUND), "weight": F.lit(BACKGROUND_STRENGTH)}
-    )
-    seeded = union_all([in_patterns, in_background]).withColumn("weight", _normalised())
+    coded = store(stay_diagnoses(diagnoses_icd))
+    background = {"phenotype": F.lit(BACKGROUND), "weight": F.lit(BACKGROUND_STRENGTH)}
+    in_background = coded.select("diagnosis_cd").distinct().withColumns(background)
+    members = store(union_all([_seed_memberships(coded), in_background]))
+    fit = phenotype_blocks.fit if 0 < members.count() <= BROADCAST_MEMBERS else _fit_by_joins
+    rows, settled = fit(coded, members, tolerance, max_steps)
+    if not settled:
+        warnings.warn(f"the phenotypes still move after {max_steps} steps", stacklevel=2)
+    return rows
+
+
+def _fit_by_joins(
+    coded: DataFrame, members: DataFrame, tolerance: float, max_steps: int
+) -> tuple[DataFrame, bool]:
+    """The same as :func:`phenotype_blocks.fit`, for a model of any size."""
+    seeded = coded.join(members, "diagnosis_cd").withColumn("weight", _normalised())
     rows = store(seeded.withColumn("seed", F.col("weight")))
 
     hinted = broadcaster(_profiles(rows))
     for _ in range(max_steps):
         following = store(fitting_step(rows, hinted))
         if (following.agg(F.max("moved")).first()[0] or 0) <= tolerance:
-            return rows
+            return rows, True
         rows = following.drop("moved")
-    warnings.warn(f"the phenotypes still move after {max_steps} steps", stacklevel=2)
-    return rows
+    return rows, False
 
 
 def fitting_step(
@@ -143,7 +156,8 @@ def stay_mixes(
     )
     share = F.col("diagnoses") / F.sum("diagnoses").over(Window.partitionBy("hadm_id"))
     return (
-        attributed.groupBy("hadm_id", "phenotype")
+        attributed.repartition("hadm_id")
+        .groupBy("hadm_id", "phenotype")
         .agg(F.sum("weight").alias("diagnoses"))
         .withColumn("share", share)
         .join(broadcast_if_small(labels), "phenotype")
