@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.small_hospital import clean_tables, small_tables
-from tests.support.tables import assert_matches_sql, at, rows_of, write_source
+from tests.support.tables import assert_matches_sql, at, physical_plan, rows_of, write_source
 from wardstar import cli
 from wardstar.plain_sql import has_statement, statement
 from wardstar.plans.load import published_row_counts, run_load
@@ -15,6 +15,7 @@ from wardstar.plans.staging import StagedLoad
 from wardstar.plans.warehouse import Warehouse, publish
 from wardstar.quality.differences import star_differences
 from wardstar.reports import usage
+from wardstar.sources import locations
 from wardstar.sources.conversion import Conversion
 from wardstar.sources.records import Records, SchemaMismatch
 from wardstar.star import model
@@ -158,6 +159,14 @@ def test_a_stopped_load_is_not_resumed_after_a_correction_in_the_catalog(spark,
     assert not is_resumed()
 
 
+def test_a_catalog_checksum_needs_no_json_and_tells_where_the_nulls_are(spark):
+    flat = spark.createDataFrame([(1, None), (None, 1), (None, None)], "a int, b int")
+    for rows in (flat, flat.selectExpr("map('key', array(a, b)) AS nested")):
+        hashes = rows.select(locations._row_hash(rows).alias("hash"))
+        assert hashes.distinct().count() == 3
+        assert ("json" in physical_plan(hashes).lower()) is (rows is not flat)
+
+
 @pytest.mark.parametrize("damage", ["missing", "string"])
 def test_a_bad_source_column_stops_the_load_before_it_writes(spark, tmp_path, layers, damage):
     source = write_source(tmp_path / "source", **small_tables())
