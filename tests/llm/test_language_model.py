@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import cluttered, frame, odd_rows, spaced_words
 from tests.support.tables import assert_same_rows, rows_of
-from wardstar.llm import restaurants
+from wardstar.llm import arrays, blocks, restaurants
 from wardstar.llm.language_model import score_documents
 
 SHORT_RUN = {"burn_in": 1, "samples": 2}
@@ -92,6 +92,28 @@ def test_a_trigram_model_learns_what_the_word_before_last_decides(spark):
     assert all(scores[-n] == scores[n % 2] for n in range(1, 401))
 
 
+def test_packed_lists_keep_empty_lists_and_large_values():
+    values = np.array([0, 7, 300, 2**32 - 1, 2**40, 5])
+    packed = arrays.pack_lists(np.array([3, 0, 2, 1]), values)
+    assert arrays.packed_lengths(packed).tolist() == [3, 0, 2, 1]
+    assert arrays.unpack_lists(packed).tolist() == values.tolist()
+
+
+def test_a_trigram_model_sends_all_its_numbers_packed(spark, monkeypatch):
+    ask, kinds = blocks.ask, set()
+
+    def recorded(*arguments):
+        messages = ask(*arguments)
+        kinds.update(kind for _, kind in messages.drop("block", "shard").dtypes)
+        return messages
+
+    monkeypatch.setattr(blocks, "ask", recorded)
+    documents = frame(spark, [(1, "a b a")])
+    found = score_documents(documents, F.lit(True), order=3, burn_in=0, samples=1)
+    assert found.first().score < 0
+    assert kinds == {"array<string>", "binary"}
+
+
 def test_counts_and_base_scores_of_odd_rows(spark):
     rows = odd_rows()
     tokens = [[*spaced_words(text), None] for _, text in rows]

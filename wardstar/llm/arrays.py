@@ -152,6 +152,29 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     return vectors
 
 
+def pack_lists(lengths: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Like :func:`lists_of` for non-negative integers, with each list packed behind its length."""
+    lists = np.split(values, np.cumsum(lengths))[:-1]
+    return pa.array([len(each).to_bytes(4, "little") + pack(each) for each in lists], pa.binary())
+
+
+def packed_lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    """The lengths that were given to :func:`pack_lists`."""
+    return np.array([int.from_bytes(each.as_buffer()[:4], "little") for each in lists], np.int64)
+
+
+def unpack_lists(lists: pa.ChunkedArray) -> np.ndarray:
+    """The values that were given to :func:`pack_lists`, in 32 bits if they all fit."""
+    offsets = offsets_of(packed_lengths(lists))
+    values = np.empty(offsets[-1], np.int32)
+    for start, packed in zip(offsets, lists, strict=False):
+        (each,) = unpack(packed.as_py()[4:])
+        if each.max(initial=0) > np.iinfo(values.dtype).max:
+            values = values.astype(np.int64)
+        values[start : start + len(each)] = each
+    return values
+
+
 def pack_strings(strings: pa.Array) -> bytes:
     """Compress strings, ending each with a byte that UTF-8 never uses."""
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -5,6 +5,9 @@ its distinct keys, a block sends each *shard* of the key space one row with the
 there. The shard answers every row with values in the same order, and the block reads them back.
 
 However frequent a key is, a shard gets it once per block. Nothing is broadcast.
+
+A column of non-negative integers may be declared ``binary`` instead of as an array. It then travels
+*packed*, in less space, and Spark copies it whole instead of converting it value by value.
 """
 
 from collections.abc import Callable
@@ -14,9 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from wardstar.llm import corpus
-from wardstar.llm.arrays import changes, chunks, lists_of
+from wardstar.llm.arrays import changes, chunks, lists_of, pack_lists, packed_lengths, unpack_lists
 
 BLOCK_BYTES = 12 * 2**20
 ADDRESS = "block long, shard long"
@@ -53,6 +57,7 @@ def ask(
     blocks: DataFrame, questions: Callable[[dict], tuple[np.ndarray, dict]], schema: str
 ) -> DataFrame:
     """Address each block's keys. ``questions`` gives the shard of each, and columns to send."""
+    packed = {field.name for field in StructType.fromDDL(schema) if field.dataType == BinaryType()}
 
     def send(batches):
         for batch in batches:
@@ -66,7 +71,10 @@ def ask(
                     "block": np.full(len(starts), block["block"], np.int64),
                     "shard": shards[order[starts]].astype(np.int64),
                 }
-                sent = {name: lists_of(lengths, each.take(order)) for name, each in columns.items()}
+                sent = {
+                    name: (pack_lists if name in packed else lists_of)(lengths, each.take(order))
+                    for name, each in columns.items()
+                }
                 yield pa.record_batch(address | sent)
 
     return blocks.mapInArrow(send, f"{ADDRESS}, {schema}")
@@ -74,6 +82,8 @@ def ask(
 
 def received(messages: pa.Table, name: str) -> pa.Array:
     """One column of all the messages that a shard or block got, end to end."""
+    if not pa.types.is_nested(messages[name].type):
+        return pa.array(unpack_lists(messages[name]))
     return pc.list_flatten(messages[name]).combine_chunks()
 
 
@@ -84,6 +94,13 @@ def answer(messages: pa.Table, **columns: np.ndarray) -> pa.Table:
     return pa.table(address | {name: lists_of(lengths, each) for name, each in columns.items()})
 
 
+def answer_packed(messages: pa.Table, **columns: np.ndarray) -> pa.Table:
+    """Like :func:`answer`, where both the messages and the replies are packed."""
+    lengths = packed_lengths(messages.columns[-1])
+    address = {name: messages[name].combine_chunks() for name in ("block", "shard")}
+    return pa.table(address | {name: pack_lists(lengths, each) for name, each in columns.items()})
+
+
 def with_answers(
     blocks: DataFrame,
     answers: DataFrame,

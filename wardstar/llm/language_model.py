@@ -18,6 +18,7 @@ spread over a row of cells too. Further shards total its tables after each sweep
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import pairwise
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardstar.llm import arrays, blocks, corpus, restaurants
-from wardstar.llm.blocks import answer, answered, first_row, received
+from wardstar.llm.blocks import answer_packed, answered, first_row, received
 from wardstar.operators.joins import union_all
 from wardstar.storage.scratch import store, stored_briefly
 
@@ -52,7 +53,7 @@ _STRIPES = (
     "sweep long, stripe long, seating binary, orders long, parent_tables long,"
     " evidence array<double>"
 )
-_PREDICTED = f"{blocks.ADDRESS}, log10 array<float>"
+_PREDICTED = f"{blocks.ADDRESS}, log10 binary"
 _SCORES = (
     "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -135,7 +136,7 @@ def score_documents(
     grams = blocks.ask(
         numbered.select("block", "carried", "stream", "ids"),
         partial(_ask_for_grams, stripes, order),
-        ", ".join(f"{name} array<int>" for name in sent),
+        ", ".join(f"{name} binary" for name in sent),
     ).groupBy("shard")
     parent_discount = restaurants.estimate_discount(once, twice)
     start = partial(_Sweep, seed, stripes, known, parent_discount=parent_discount)
@@ -193,15 +194,15 @@ def _number_words(texts: DataFrame, shards: int) -> DataFrame:
             [("count", "descending"), ("word", "ascending")],
         )
         ids = np.argsort(order.to_numpy()) * shards + messages["shard"][0].as_py()
-        replies = answer(messages, id=ids[asked], count=counts[asked])
+        replies = answer_packed(messages, id=ids[asked], count=counts[asked])
         kinds = {"known": counts > 0, "once": counts == 1, "twice": counts == 2}
         for name, chosen in kinds.items():
             on_first_row = np.pad([chosen.sum()], (0, len(replies) - 1))
             replies = replies.append_column(name, pa.array(on_first_row))
         return replies
 
-    sent = "word array<string>, count array<int>"
-    replied = "id array<long>, count array<long>, known long, once long, twice long"
+    sent = "word array<string>, count binary"
+    replied = "id binary, count binary, known long, once long, twice long"
     asked = blocks.ask(texts.select("block", "words", "counts"), questions, sent)
     return asked.groupBy("shard").applyInArrow(number, f"{blocks.ADDRESS}, {replied}")
 
@@ -302,9 +303,11 @@ def _gibbs(cells: DataFrame, sweep: _Sweep, count: int) -> Iterator[tuple[_Sweep
         seated = served.applyInArrow(partial(_reseat_cell, sweep), tallies)
 
 
-def _end_sweep(sweep: _Sweep, tallies: DataFrame) -> tuple[_Sweep, DataFrame]:
+def _end_sweep(
+    sweep: _Sweep, tallies: DataFrame, keep: Callable = store
+) -> tuple[_Sweep, DataFrame]:
     """Total the cells' tallies, reseat the parent and draw the contexts' strength."""
-    seating = store(tallies.groupBy("stripe").applyInArrow(_parent_reseater(sweep), _STRIPES))
+    seating = keep(tallies.groupBy("stripe").applyInArrow(_parent_reseater(sweep), _STRIPES))
     totals = seating.drop("seating").toArrow().sort_by("stripe")
     evidence = np.sum(totals["evidence"].to_pylist(), axis=0)
     ended = replace(
@@ -463,7 +466,12 @@ def _predict_cell(sweeps: Sequence[_Sweep], messages: pa.Table, seatings: pa.Tab
             before, seatings, cell, contexts[repeated], words[repeated], counts[repeated]
         )
         total += _pair_predictive(sweep, seatings, cell, contexts, words, counts, tables)
-    return answer(messages, log10=np.log10(total / (len(sweeps) - 1)).astype(np.float32)[asked])
+    return answer_packed(messages, log10=_log10_bits(total / (len(sweeps) - 1))[asked])
+
+
+def _log10_bits(chances: np.ndarray) -> np.ndarray:
+    """Single-precision logarithms, as integers with the same bits, which can be packed."""
+    return np.log10(chances).astype(np.float32).view(np.uint32)
 
 
 class _Triples(NamedTuple):
@@ -486,7 +494,19 @@ def _cell_triples(messages: pa.Table) -> _Triples:
 
 
 def _predict_triples(grams: GroupedData, start: Callable, burn_in: int, samples: int) -> DataFrame:
-    """Answer the blocks' triples from a trigram model.
+    """Answer the blocks' triples from a trigram model, once the burn-in's space is given back."""
+    with ExitStack() as passing:
+        sweeps, needed = _sample_triples(
+            grams, start, burn_in, samples, lambda rows: passing.enter_context(stored_briefly(rows))
+        )
+    served = grams.cogroup(_by_cell(needed))
+    return served.applyInArrow(partial(_answer_triples, sweeps), _PREDICTED)
+
+
+def _sample_triples(
+    grams: GroupedData, start: Callable, burn_in: int, samples: int, keep_briefly: Callable
+) -> tuple[list[_Sweep], list[DataFrame]]:
+    """The sampled sweeps, and the stored tables that predictions from them need.
 
     Cells ask for the totals of their histories as blocks do, so here a cell's number is ``block``.
     """
@@ -499,17 +519,18 @@ def _predict_triples(grams: GroupedData, start: Callable, burn_in: int, samples:
         initial = _total_histories(counted.select("block", "histories"), sweep)
         kept = counted.select("block", "pairs", "triples", "histories")
         narrow = partial(_keep_open_histories, sweep.stripes)
-        cells = store(blocks.with_answers(kept, initial, narrow, kept.schema.toDDL()))
+        cells = keep_briefly(blocks.with_answers(kept, initial, narrow, kept.schema.toDDL()))
     settled = _history_evidence(initial)
 
     sweeps, needed, by_cell = [], [initial], cells.groupBy("block")
     seated = by_cell.applyInArrow(lambda cell: _reseat_triples(sweep, cell, None), _DRAWN)
     for number in range(burn_in + samples + 1):
-        drawn = store(seated)
-        sweep, seating = _end_sweep(sweep, drawn.select(F.inline("tallies")))
+        keep = store if number > burn_in else keep_briefly
+        drawn = keep(seated)
+        sweep, seating = _end_sweep(sweep, drawn.select(F.inline("tallies")), keep)
         drawn = drawn.select("block", "drawn", F.lit(number).alias("sweep"))
         state = cells.join(drawn.hint("merge"), "block")
-        totals = _total_histories(state.drop("pairs"), sweep)
+        totals = _total_histories(state.drop("pairs"), sweep, keep)
         evidence, rng = settled + _history_evidence(totals), sweep.rng("history strength")
         sweep = replace(sweep, history_strength=restaurants.draw_strength(evidence, rng))
         seating = _to_cells([seating], sweep.stripes).withColumnRenamed("shard", "block")
@@ -518,8 +539,7 @@ def _predict_triples(grams: GroupedData, start: Callable, burn_in: int, samples:
             needed += [seating, totals, drawn]
         served = state.groupBy("block").cogroup(_by_cell([seating, totals]))
         seated = served.applyInArrow(partial(_reseat_triples, sweep), _DRAWN)
-    served = grams.cogroup(_by_cell(needed))
-    return served.applyInArrow(partial(_answer_triples, sweeps), _PREDICTED)
+    return sweeps, needed
 
 
 def _by_cell(tables: Sequence[DataFrame]) -> GroupedData:
@@ -557,7 +577,7 @@ def _history_shards(
     return cell - cell % stripes + (contexts + earlier) % stripes
 
 
-def _total_histories(cells: DataFrame, sweep: _Sweep) -> DataFrame:
+def _total_histories(cells: DataFrame, sweep: _Sweep, keep: Callable = store) -> DataFrame:
     """Answer each cell's histories with their ``customers`` and ``tables`` in all cells."""
 
     def questions(cell: dict) -> tuple[np.ndarray, dict]:
@@ -576,7 +596,7 @@ def _total_histories(cells: DataFrame, sweep: _Sweep) -> DataFrame:
         )
         asked = arrays.distinct_pairs(contexts, earlier)[2]
         customers, tables = (arrays.sums_by(asked, each) for each in counts)
-        replies = answer(messages, customers=customers[asked], tables=tables[asked])
+        replies = answer_packed(messages, customers=customers[asked], tables=tables[asked])
         # Histories without a repeated dish are sent only at the start, and give evidence then.
         chosen = (customers == tables) | (sweep.number >= 0)
         evidence = restaurants.strength_evidence(
@@ -584,10 +604,10 @@ def _total_histories(cells: DataFrame, sweep: _Sweep) -> DataFrame:
         )
         return replies.append_column("evidence", pa.array([evidence] + [None] * (len(replies) - 1)))
 
-    counts = "customers array<long>, tables array<long>"
-    asked = blocks.ask(cells, questions, f"context array<int>, earlier array<int>, {counts}")
+    counts = "customers binary, tables binary"
+    asked = blocks.ask(cells, questions, f"context binary, earlier binary, {counts}")
     replied = f"{blocks.ADDRESS}, {counts}, evidence array<double>"
-    totals = store(asked.groupBy("shard").applyInArrow(total, replied))
+    totals = keep(asked.groupBy("shard").applyInArrow(total, replied))
     return totals.withColumn("sweep", F.lit(sweep.number))
 
 
@@ -646,6 +666,7 @@ def _answer_triples(sweeps: Sequence[_Sweep], messages: pa.Table, served: pa.Tab
     shards = _history_shards(sweeps[0].stripes, cell, *histories)
     initial = _rows_with(served, "tables", -1)
     all_customers, all_tables = (answered(initial, n, shards) for n in ("customers", "tables"))
+    all_tables = all_tables.astype(all_customers.dtype, copy=False)
     is_open, kept, repeated = all_customers > all_tables, pairs[2] > 1, counts > 1
     drawn, customers, tables = (np.minimum(each, 1) for each in (counts, pairs[2], pairs[2]))
     total = np.zeros(len(counts))
@@ -664,12 +685,13 @@ def _answer_triples(sweeps: Sequence[_Sweep], messages: pa.Table, served: pa.Tab
             sweep.history_strength,
             _pair_predictive(sweep, seatings, cell, *pairs[:2], customers, tables)[pair],
         )
-    return answer(messages, log10=np.log10(total / len(sweeps)).astype(np.float32)[asked])
+    return answer_packed(messages, log10=_log10_bits(total / len(sweeps))[asked])
 
 
 def _add_up(stripes: int, order: int, block: dict, replies: pa.Table) -> pa.Table:
     grams = _block_grams(block, stripes, order)
-    by_token = answered(replies, "log10", grams.cells)[grams.of_token].astype(np.float64)
+    by_gram = answered(replies, "log10", grams.cells).astype(np.uint32).view(np.float32)
+    by_token = by_gram[grams.of_token].astype(np.float64)
     return pa.table(
         {
             "doc_id": block["carried"].field("doc_id"),
